@@ -160,7 +160,7 @@ def numeric_id(c) -> Column:
     c = _col(c)
     as_number = c.try_cast("decimal(38,0)")
     return F.when(
-        c.rlike(r"\A\+?[0-9]+\z") & (as_number <= F.lit(U64_MAX).cast("decimal(38,0)")),
+        c.rlike(r"\A\+?[0-9]+\z") & (as_number <= F.lit(str(U64_MAX)).cast("decimal(38,0)")),
         as_number.cast("decimal(20,0)"),
     )
 
