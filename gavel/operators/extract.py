@@ -184,23 +184,43 @@ def distinct_pages(parsed: DataFrame) -> DataFrame:
     return parsed.dropDuplicates(["cycle_id", "fetched_at", "url", "status", "digest"])
 
 
+def auction_record(c: F.Column, base: str = BASE_URL) -> F.Column:
+    """The auction record of one parsed card (a struct column or lambda variable)."""
+    aid = url_param(c["href"], "aid")
+    return F.struct(
+        aid.alias("auction_id"),
+        normalize_text(c["title_text"]).alias("title"),
+        normalize_text(c["date_text"]).alias("date"),
+        badge_state(c["badges"]).alias("state"),
+        badge_auctioneer(c["badges"]).alias("auctioneer"),
+        c["type_title"].alias("auction_type"),
+        c["is_live"].alias("is_live"),
+        absolute_url(c["img_src"], base).alias("image_url"),
+        absolute_url(c["href"], base).alias("details_url"),
+        F.concat(F.lit(f"{base}/AuctionLots.aspx?smode=0&aid="), aid).alias("lots_url"),
+    )
+
+
+def lot_record(link: F.Column, auction_id: F.Column, base: str = BASE_URL) -> F.Column:
+    """The lot record of one parsed lot link, before enrichment."""
+    return F.struct(
+        auction_id.alias("auction_id"),
+        url_param(link["href"], "lid").alias("lot_id"),
+        normalize_text(link["lot_number_text"]).alias("lot_number"),
+        normalize_text(link["title_text"]).alias("title"),
+        parse_bid(normalize_text(link["bid_text"])).alias("current_bid"),
+        normalize_text(link["time_text"]).alias("time_remaining"),
+        parse_countdown(link["seconds_raw"]).alias("seconds_remaining"),
+        absolute_url(link["img_src"], base).alias("image_url"),
+        absolute_url(link["href"], base).alias("lot_url"),
+    )
+
+
 def extract_auctions(pages: DataFrame, base: str = BASE_URL) -> DataFrame:
     """One auction record per card of the (distinct, parsed) list pages."""
     cards = pages.where(F.col("kind") == "list").select(*PAGE_KEY, F.explode("cards").alias("c"))
-    aid = url_param("c.href", "aid")
-    return cards.select(
-        *PAGE_KEY,
-        F.col("c.pos").alias("pos"),
-        aid.alias("auction_id"),
-        normalize_text("c.title_text").alias("title"),
-        normalize_text("c.date_text").alias("date"),
-        badge_state("c.badges").alias("state"),
-        badge_auctioneer("c.badges").alias("auctioneer"),
-        F.col("c.type_title").alias("auction_type"),
-        F.col("c.is_live").alias("is_live"),
-        absolute_url("c.img_src", base).alias("image_url"),
-        absolute_url("c.href", base).alias("details_url"),
-        F.concat(F.lit(f"{base}/AuctionLots.aspx?smode=0&aid="), aid).alias("lots_url"),
+    return cards.select(*PAGE_KEY, F.col("c.pos").alias("pos"), auction_record(F.col("c"), base).alias("r")).select(
+        *PAGE_KEY, "pos", "r.*"
     )
 
 
@@ -220,18 +240,8 @@ def extract_lots(pages: DataFrame, base: str = BASE_URL) -> DataFrame:
     """One lot record per lot link of the (distinct, parsed) lots pages."""
     links = pages.where(F.col("kind") == "lots").select(*PAGE_KEY, "auction_id", F.explode("links").alias("l"))
     return links.select(
-        *PAGE_KEY,
-        F.col("l.pos").alias("pos"),
-        "auction_id",
-        url_param("l.href", "lid").alias("lot_id"),
-        normalize_text("l.lot_number_text").alias("lot_number"),
-        normalize_text("l.title_text").alias("title"),
-        parse_bid(normalize_text("l.bid_text")).alias("current_bid"),
-        normalize_text("l.time_text").alias("time_remaining"),
-        parse_countdown("l.seconds_raw").alias("seconds_remaining"),
-        absolute_url("l.img_src", base).alias("image_url"),
-        absolute_url("l.href", base).alias("lot_url"),
-    )
+        *PAGE_KEY, F.col("l.pos").alias("pos"), lot_record(F.col("l"), F.col("auction_id"), base).alias("r")
+    ).select(*PAGE_KEY, "pos", "r.*")
 
 
 def extract_page_meta(pages: DataFrame) -> DataFrame:

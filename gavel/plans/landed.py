@@ -21,11 +21,21 @@ from gavel.sources.tables import read_table
 class Landed:
     """Records derived from the landed pages of ``folder``."""
 
-    def __init__(self, spark: SparkSession, folder: str, base: str = BASE_URL, pages: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        base: str = BASE_URL,
+        pages: DataFrame | None = None,
+        checkpointed: bool = False,
+    ):
+        """``checkpointed`` parses once and keeps the parsed pages in the shared
+        checkpoint folder, for jobs that run several actions or write tables."""
         self.spark = spark
         self.folder = folder
         self.base = base
         self._raw = pages
+        self.checkpointed = checkpointed
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
@@ -37,7 +47,8 @@ class Landed:
 
     @cached_property
     def pages(self) -> DataFrame:
-        return extract.distinct_pages(extract.read_pages(self.spark, self.routed))
+        parsed = extract.distinct_pages(extract.read_pages(self.spark, self.routed))
+        return parsed.checkpoint() if self.checkpointed else parsed
 
     @cached_property
     def auctions(self) -> DataFrame:
