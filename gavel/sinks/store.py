@@ -63,6 +63,16 @@ def seed_store(spark: SparkSession, folder: str, root: str, buckets: int = DEFAU
     _write_partitions(prices, table_dir(root, "lot_prices"), "cycle_id", "overwrite")
 
 
+def create_store(spark: SparkSession, root: str) -> None:
+    """Create empty stored tables under ``root``."""
+    for name in KEYS:
+        full = T.StructType(schemas.TABLES[name].fields + [T.StructField("bucket", T.IntegerType(), True)])
+        spark.createDataFrame([], full).write.mode("overwrite").partitionBy("bucket").parquet(table_dir(root, name))
+    spark.createDataFrame([], schemas.LOT_PRICES).write.mode("overwrite").partitionBy("cycle_id").parquet(
+        table_dir(root, "lot_prices")
+    )
+
+
 def upsert(
     spark: SparkSession,
     root: str,
