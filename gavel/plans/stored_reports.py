@@ -124,3 +124,19 @@ def conform_types(spark: SparkSession, folder: str) -> DataFrame:
         F.col("bid").cast("string").alias("amount"),
     )
     return stored.conform_types(auctions.unionByName(price_rows), flags=["flag"], doubles=["amount"])
+
+
+def scan_stored(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored price rows of the watched auctions (each with its stored auctioneer).
+
+    The chosen (auctioneer, auction_id) pairs come from auction_state rows whose
+    id is on the watch list; they are applied with a left semi-join, so
+    repeated parameters never repeat stored rows.
+    """
+    from gavel.sources.tables import scan_stored_by_table
+
+    watched = read_table(spark, folder, "watchlist").select("auction_id")
+    pairs = read_table(spark, folder, "auction_state").join(watched, "auction_id", "left_semi").select(
+        "auctioneer", "auction_id"
+    )
+    return scan_stored_by_table(read_table(spark, folder, "lot_prices"), pairs)
