@@ -165,14 +165,16 @@ def _spread(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df
 
 
-def read_pages(spark: SparkSession, routed: DataFrame) -> DataFrame:
-    """Parse every page that can yield records (kinds list/lots/detail with ok true), once.
+def read_pages(spark: SparkSession, routed: DataFrame, kinds: tuple[str, ...] = RECORD_KINDS) -> DataFrame:
+    """Parse every page of the given kinds that was fetched successfully, once.
 
     The result holds the page columns, a digest of the HTML for de-duplication
-    and the raw fields of its kind; the HTML itself is dropped.
+    and the raw fields of its kind; the HTML itself is dropped.  The kind
+    filter runs before the Python stage, so a job reading lots pages never
+    parses detail pages.
     """
     ship_package(spark)
-    todo = routed.where(F.col("ok") & F.col("kind").isin(*RECORD_KINDS)).select(
+    todo = routed.where(F.col("ok") & F.col("kind").isin(*kinds)).select(
         "cycle_id", "fetched_at", "url", "status", "kind", "auction_id", "lot_id",
         F.sha2("html", 256).alias("digest"), "html",
     )

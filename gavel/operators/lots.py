@@ -197,6 +197,48 @@ def seen_keys(observations: DataFrame) -> DataFrame:
     return observations.select("cycle_id", *LOT_KEY).distinct()
 
 
+def lot_decisions(observations: DataFrame, stored_lots: DataFrame, details: DataFrame) -> DataFrame:
+    """Everything a cycle decides about each seen lot, in one pass over each input.
+
+    One row per cycle and seen lot key: its stored flags (``is_new``,
+    ``has_description``, ``has_images``), whether its detail page is needed,
+    the cycle's first successful detail result for it, whether the guard
+    allows that result to replace the stored row, and the resulting action.
+    The work list, the refresh guard and the actions are projections of this
+    table, so a job that needs all three reads the pages once.
+    """
+    state = lot_detail_state(stored_lots)
+    results = detail_results(details).withColumn("has_result", F.lit(True))
+    joined = seen_keys(observations).join(state, LOT_KEY, "left").join(
+        results, ["cycle_id", "auction_id", "lot_id"], "left"
+    )
+    is_new = F.col("complete").isNull()
+    has_description = F.coalesce(F.col("has_description"), F.lit(False))
+    has_images = F.coalesce(F.col("has_images"), F.lit(False))
+    needs = is_new | ~F.col("complete")
+    has_result = F.coalesce(F.col("has_result"), F.lit(False))
+    refused = (has_description & F.col("description").isNull()) | (
+        has_images & (F.coalesce(F.size("lot_images"), F.lit(0)) <= 0)
+    )
+    decided = joined.select(
+        "cycle_id",
+        *LOT_KEY,
+        is_new.alias("is_new"),
+        has_description.alias("has_description"),
+        has_images.alias("has_images"),
+        needs.alias("needs_details"),
+        has_result.alias("has_result"),
+        (needs & has_result).alias("detail_ok"),
+        (~refused).alias("allowed"),
+    )
+    action = (
+        F.when(F.col("is_new"), "insert")
+        .when(F.col("detail_ok") & F.col("allowed"), "refresh")
+        .otherwise("leave")
+    )
+    return decided.withColumn("action", action)
+
+
 def detail_worklist(observations: DataFrame, stored_lots: DataFrame, base: str = BASE_URL) -> DataFrame:
     """Per cycle, the seen lots whose detail page must be fetched: new or incomplete.
 
@@ -204,31 +246,38 @@ def detail_worklist(observations: DataFrame, stored_lots: DataFrame, base: str =
     """
     state = lot_detail_state(stored_lots)
     joined = seen_keys(observations).join(state, LOT_KEY, "left")
-    return joined.where(F.col("complete").isNull() | ~F.col("complete")).select(
+    return worklist_rows(
+        joined.where(F.col("complete").isNull() | ~F.col("complete")).withColumn(
+            "is_new", F.col("complete").isNull()
+        ),
+        base,
+    )
+
+
+def worklist_rows(decisions: DataFrame, base: str = BASE_URL) -> DataFrame:
+    """The work-list columns of lots that need their detail page."""
+    return decisions.select(
         "cycle_id",
         *LOT_KEY,
-        F.col("complete").isNull().alias("is_new"),
+        "is_new",
         F.concat(
             F.lit(f"{base}/LotDetails.aspx?smode=0&aid="), F.col("auction_id"), F.lit("&lid="), F.col("lot_id")
         ).alias("detail_url"),
-        F.coalesce("has_description", F.lit(False)).alias("has_description"),
-        F.coalesce("has_images", F.lit(False)).alias("has_images"),
     )
 
 
-def guard_refresh(worklist: DataFrame, details: DataFrame) -> DataFrame:
+def guard_refresh(observations: DataFrame, stored_lots: DataFrame, details: DataFrame) -> DataFrame:
     """Whether a stored, incomplete lot may take its new detail result.
 
-    Refused when the lot has a stored description and the result has none,
-    or stored images and the result has none.  Location is not guarded.
+    One row per stored lot that needs details and has a successful result in
+    the cycle.  Refused when the lot has a stored description and the result
+    has none, or stored images and the result has none.  Location is not
+    guarded.
     """
-    results = detail_results(details)
-    stored = worklist.where(~F.col("is_new"))
-    joined = stored.join(results, ["cycle_id", "auction_id", "lot_id"], "inner")
-    refused = (F.col("has_description") & F.col("description").isNull()) | (
-        F.col("has_images") & (F.coalesce(F.size("lot_images"), F.lit(0)) <= 0)
+    decisions = lot_decisions(observations, stored_lots, details)
+    return decisions.where(F.col("needs_details") & ~F.col("is_new") & F.col("has_result")).select(
+        "cycle_id", *LOT_KEY, "allowed"
     )
-    return joined.select("cycle_id", *LOT_KEY, (~refused).alias("allowed"))
 
 
 def classify_lot_changes(observations: DataFrame, stored_lots: DataFrame, details: DataFrame) -> DataFrame:
@@ -237,26 +286,6 @@ def classify_lot_changes(observations: DataFrame, stored_lots: DataFrame, detail
     'insert' for a key with no stored row; 'refresh' for a stored, incomplete
     lot whose detail result passes the guard; 'leave' otherwise.
     """
-    work = detail_worklist(observations, stored_lots)
-    guarded = guard_refresh(work, details)
-    results = detail_results(details).select("cycle_id", "auction_id", "lot_id", F.lit(True).alias("has_result"))
-    seen = seen_keys(observations)
-    state = stored_lots.select(*LOT_KEY).distinct().withColumn("stored", F.lit(True))
-    out = (
-        seen.join(state, LOT_KEY, "left")
-        .join(work.select("cycle_id", *LOT_KEY, F.lit(True).alias("needs")), ["cycle_id", *LOT_KEY], "left")
-        .join(results, ["cycle_id", "auction_id", "lot_id"], "left")
-        .join(guarded, ["cycle_id", *LOT_KEY], "left")
-    )
-    is_new = F.col("stored").isNull()
-    needs = F.coalesce(F.col("needs"), F.lit(False))
-    detail_ok = needs & F.coalesce(F.col("has_result"), F.lit(False))
-    action = (
-        F.when(is_new, "insert")
-        .when(detail_ok & F.coalesce(F.col("allowed"), F.lit(False)), "refresh")
-        .otherwise("leave")
-    )
-    return out.select(
-        "cycle_id", *LOT_KEY, is_new.alias("is_new"), needs.alias("needs_details"),
-        detail_ok.alias("detail_ok"), action.alias("action"),
+    return lot_decisions(observations, stored_lots, details).select(
+        "cycle_id", *LOT_KEY, "is_new", "needs_details", "detail_ok", "action"
     )

@@ -19,12 +19,14 @@ JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
 def auction_list_report(pages: DataFrame, base: str = BASE_URL) -> DataFrame:
-    """Per list page: {total, auctions[]}, records in page order.
+    """Per list page with cards: {total, auctions[]}, records in page order.
+
+    A list page without cards is a reject and yields no document.
 
     Built from the page's parsed cards with ``transform``: no shuffle, and a
     page's cards never leave the row they were parsed into.
     """
-    lists = pages.where(F.col("kind") == "list")
+    lists = pages.where((F.col("kind") == "list") & (F.size("cards") > 0))
     records = F.transform("cards", lambda c: auction_record(c, base))
     return lists.select(
         *PAGE_KEY,
@@ -33,12 +35,12 @@ def auction_list_report(pages: DataFrame, base: str = BASE_URL) -> DataFrame:
 
 
 def lot_list_report(pages: DataFrame, enriched: DataFrame) -> DataFrame:
-    """Per lots page: {auction_id, page_title, page_info, total_lots, lots[]}, lots enriched.
+    """Per lots page with lot links: {auction_id, page_title, page_info, total_lots, lots[]}, lots enriched.
 
     Lots are regrouped per page (bounded by the page size), sorted by their
     link position.  The auctioneer is not known from a lots page and is null.
     """
-    lots_pages = pages.where(F.col("kind") == "lots").select(
+    lots_pages = pages.where((F.col("kind") == "lots") & (F.size("links") > 0)).select(
         *PAGE_KEY, "auction_id", "page_title_text", "page_info_text"
     )
     record = F.struct(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gavel import BASE_URL
 from gavel.operators import extract, lots, prices
+from gavel.session import materialize
 from gavel.sources.tables import read_table
 
 
@@ -36,6 +37,7 @@ class Landed:
         self.base = base
         self._raw = pages
         self.checkpointed = checkpointed
+        self._parsed: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
@@ -45,22 +47,31 @@ class Landed:
         raw = self._raw if self._raw is not None else self.table("raw_pages")
         return extract.scan_pages(raw)
 
+    def pages_of(self, kind: str) -> DataFrame:
+        """Distinct parsed pages of one kind (list, lots or detail), parsed once per job."""
+        if kind not in self._parsed:
+            parsed = extract.distinct_pages(extract.read_pages(self.spark, self.routed, (kind,)))
+            self._parsed[kind] = (
+                materialize(parsed, f"parsed-{kind}", partition_by=["cycle_id"]) if self.checkpointed else parsed
+            )
+        return self._parsed[kind]
+
     @cached_property
     def pages(self) -> DataFrame:
-        parsed = extract.distinct_pages(extract.read_pages(self.spark, self.routed))
-        return parsed.checkpoint() if self.checkpointed else parsed
+        """Distinct parsed pages of every record kind."""
+        return self.pages_of("list").unionByName(self.pages_of("lots")).unionByName(self.pages_of("detail"))
 
     @cached_property
     def auctions(self) -> DataFrame:
-        return extract.extract_auctions(self.pages, self.base)
+        return extract.extract_auctions(self.pages_of("list"), self.base)
 
     @cached_property
     def lots(self) -> DataFrame:
-        return extract.extract_lots(self.pages, self.base)
+        return extract.extract_lots(self.pages_of("lots"), self.base)
 
     @cached_property
     def details(self) -> DataFrame:
-        return extract.extract_lot_details(self.pages, self.base)
+        return extract.extract_lot_details(self.pages_of("detail"), self.base)
 
     @cached_property
     def observations(self) -> DataFrame:
@@ -97,7 +108,7 @@ def extract_lots(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_page_meta(spark: SparkSession, folder: str) -> DataFrame:
     """Title, pager text and lot-link count of every landed lots page."""
-    return extract.extract_page_meta(Landed(spark, folder).pages)
+    return extract.extract_page_meta(Landed(spark, folder).pages_of("lots"))
 
 
 def extract_lot_details(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,17 +124,17 @@ def page_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_bids(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct bid text on landed lots pages and the amount it reads as."""
-    return extract.bid_text_audit(Landed(spark, folder).pages)
+    return extract.bid_text_audit(Landed(spark, folder).pages_of("lots"))
 
 
 def parse_countdowns(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct countdown attribute on landed lots pages and its whole seconds."""
-    return extract.countdown_audit(Landed(spark, folder).pages)
+    return extract.countdown_audit(Landed(spark, folder).pages_of("lots"))
 
 
 def pivot_badges(spark: SparkSession, folder: str) -> DataFrame:
     """Each auction card's badges with the state and auctioneer they set."""
-    return extract.pivot_badges(Landed(spark, folder).pages)
+    return extract.pivot_badges(Landed(spark, folder).pages_of("list"))
 
 
 def distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,8 +192,7 @@ def detail_worklist(spark: SparkSession, folder: str) -> DataFrame:
 def guard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each stored, incomplete seen lot may take its new detail result."""
     landed = Landed(spark, folder)
-    work = lots.detail_worklist(landed.observations, landed.table("lots"), landed.base)
-    return lots.guard_refresh(work, landed.details)
+    return lots.guard_refresh(landed.observations, landed.table("lots"), landed.details)
 
 
 def classify_lot_changes(spark: SparkSession, folder: str) -> DataFrame:

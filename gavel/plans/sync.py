@@ -30,6 +30,7 @@ from gavel.operators import prices
 from gavel.plans.landed import Landed
 from gavel.plans.writes import first_storage_rows, new_store
 from gavel.schemas import AUCTION_COLUMNS, LOT_KEY, LOT_STORE_COLUMNS
+from gavel.session import materialize
 from gavel.sinks import store
 
 CYCLE_STATS = T.StructType(
@@ -93,10 +94,12 @@ def sync_cycle(
     if cards.isEmpty():
         raise CycleFailed(f"cycle {cycle}: the list pages hold no auction cards")
 
-    selected = select_auctions(cards, allow, limit).checkpoint()
+    # Decisions, all taken from the tables as they are before this cycle.
     lots_seen_rows = landed.lots.where(F.col("cycle_id") == cycle)
-    eligible = lot_ops.eligible_auctions(selected, lots_seen_rows).checkpoint()
-    processed = eligible.where(F.col("skip_reason").isNull()).select("cycle_id", "numeric_id", "auctioneer")
+    selected = materialize(
+        lot_ops.eligible_auctions(select_auctions(cards, allow, limit), lots_seen_rows), "selected"
+    )
+    processed = selected.where(F.col("skip_reason").isNull())
     processed_ids = processed.select("numeric_id")
 
     def of_processed(df: DataFrame) -> DataFrame:
@@ -104,29 +107,37 @@ def sync_cycle(
             processed_ids, "numeric_id", "left_semi"
         ).drop("numeric_id")
 
-    seen = of_processed(lots_seen_rows)
-    observations = lot_ops.bid_observations(seen, selected).checkpoint()
+    card_columns = ["cycle_id", "url", "fetched_at", "pos", *AUCTION_COLUMNS]
+    observations = materialize(
+        lot_ops.bid_observations(of_processed(lots_seen_rows), processed.select(*card_columns)), "observations"
+    )
     stored_lots = store.read_store(spark, root, "lots")
-    actions = lot_ops.classify_lot_changes(observations, stored_lots, landed.details).checkpoint()
+    decisions = lot_ops.lot_decisions(observations, stored_lots, landed.details)
+    to_write = decisions.where(F.col("action").isin("insert", "refresh")).select(*LOT_KEY, "action")
     rows = of_processed(landed.storage_rows.where(F.col("cycle_id") == cycle))
-    inserts = first_storage_rows(rows.join(actions.where(F.col("action") == "insert"), LOT_KEY, "left_semi")).checkpoint()
-    refreshes = first_storage_rows(rows.join(actions.where(F.col("action") == "refresh"), LOT_KEY, "left_semi")).checkpoint()
+    lot_rows = materialize(
+        first_storage_rows(rows.join(to_write, LOT_KEY, "left_semi")).join(to_write, LOT_KEY, "inner"), "lot-rows"
+    )
     stored_prices = store.read_store(spark, root, "lot_prices").where(F.col("cycle_id") < cycle)
-    changes = prices.changed_bids(observations, stored_prices).checkpoint()
-
-    store.validated(inserts, "lots")
-    store.validated(refreshes, "lots")
-    store.validated(changes, "lot_prices")
-
-    auction_rows = selected.select(
-        *AUCTION_COLUMNS, F.date_trunc("second", F.col("fetched_at")).alias("scraped_at")
+    changes = materialize(prices.changed_bids(observations, stored_prices), "changes")
+    store.validated(
+        lot_rows.select("auctioneer", "auction_id", "lot_id").unionByName(
+            changes.select("auctioneer", "auction_id", "lot_id")
+        ),
+        "lots and lot_prices",
     )
-    written = store.upsert(spark, root, "auction_state", auction_rows)
+
+    # Writes, in the order a retried cycle repeats them.
+    auction_rows = selected.select(*AUCTION_COLUMNS, F.date_trunc("second", F.col("fetched_at")).alias("scraped_at"))
+    written = store.upsert(spark, root, "auction_state", auction_rows, frozen=True)
+    inserts = lot_rows.where(F.col("action") == "insert").select(*LOT_STORE_COLUMNS)
     appended = inserts.count()
     if appended:
-        store.append_rows(root, "lots", inserts.select(*LOT_STORE_COLUMNS))
-    store.upsert(spark, root, "lots", refreshes.select(*LOT_STORE_COLUMNS))
-    price_rows = store.replace_cycle(root, changes, cycle)
+        store.append_rows(root, "lots", inserts)
+    store.upsert(
+        spark, root, "lots", lot_rows.where(F.col("action") == "refresh").select(*LOT_STORE_COLUMNS), frozen=True
+    )
+    price_rows = store.replace_cycle(root, changes, cycle, frozen=True)
 
     n_processed = processed.count()
     stats = {

@@ -16,7 +16,7 @@ from gavel.operators import lots as lot_ops
 from gavel.operators import prices, reports
 from gavel.plans.landed import Landed
 from gavel.schemas import AUCTION_COLUMNS, LOT_KEY, LOT_STORE_COLUMNS
-from gavel.session import job_folder
+from gavel.session import job_folder, materialize
 from gavel.sinks import store
 from gavel.sinks.exports import write_json_lines
 from gavel.sources.tables import read_table
@@ -117,7 +117,7 @@ def new_lot_rows(landed: Landed, stored_lots: DataFrame, cycle: int) -> DataFram
 
 def append_new_lots_into(spark: SparkSession, root: str, landed: Landed, cycle: int) -> DataFrame:
     """Append the cycle's new lots; stored keys are never touched.  Returns the inserted rows."""
-    rows = new_lot_rows(landed, store.read_store(spark, root, "lots"), cycle).checkpoint()
+    rows = materialize(new_lot_rows(landed, store.read_store(spark, root, "lots"), cycle), "new-lots")
     store.validated(rows, "lots")
     store.append_rows(root, "lots", rows)
     return rows
@@ -204,7 +204,7 @@ def catch_up_price_log_into(spark: SparkSession, root: str, observations: DataFr
     at or above the observations' cycles.
     """
     stored = store.read_store(spark, root, "lot_prices")
-    rows = prices.catch_up_price_log(stored, observations).checkpoint()
+    rows = materialize(prices.catch_up_price_log(stored, observations), "catch-up")
     store.validated(rows, "lot_prices")
     count = rows.count()
     if count:
@@ -276,6 +276,7 @@ def page_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def export_json(spark: SparkSession, folder: str) -> DataFrame:
     """Each list page's auctions and each lots page's lots as one JSON document, also written as JSON lines."""
     landed = Landed(spark, folder, checkpointed=True)
-    docs = reports.page_documents(landed.pages, landed.enriched, landed.base).checkpoint()
+    pages = landed.pages_of("list").unionByName(landed.pages_of("lots"))
+    docs = materialize(reports.page_documents(pages, landed.enriched, landed.base), "documents")
     write_json_lines(docs, f"{job_folder(spark, 'export')}/pages")
     return docs

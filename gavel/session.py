@@ -90,3 +90,22 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def materialize(df, name: str = "frozen", partition_by: list[str] | None = None):
+    """Cut the lineage of ``df`` by writing it once as a Parquet table in the shared checkpoint folder.
+
+    The result reads that table back: later actions and writes never
+    recompute ``df`` from its sources, even after an executor loss or after
+    those sources are overwritten.  Unlike ``Dataset.checkpoint`` on an
+    unpersisted plan, the input is computed exactly once.  ``partition_by``
+    lays the table out so later filters on those columns read only their
+    folders.
+    """
+    spark = df.sparkSession
+    path = job_folder(spark, name)
+    writer = df.write
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)

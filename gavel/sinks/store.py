@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from gavel import schemas
 from gavel.operators.stored import assert_auctioneers
+from gavel.session import materialize
 from gavel.sources.tables import read_table
 
 KEYS = {"auction_state": ["auction_id"], "lots": schemas.LOT_KEY}
@@ -46,8 +47,13 @@ def read_store(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def _write_partitions(df: DataFrame, path: str, column: str, mode: str) -> None:
+    """Write ``df`` partitioned by ``column``, one task per partition value.
+
+    Repartitioning by the partition column first keeps the file count at one
+    per touched partition instead of one per task and partition.
+    """
     (
-        df.write.mode(mode)
+        df.repartition(F.col(column)).write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(path)
@@ -79,14 +85,19 @@ def upsert(
     name: str,
     incoming: DataFrame,
     buckets: int = DEFAULT_BUCKETS,
+    frozen: bool = False,
 ) -> int:
     """Replace whole rows by key; rows with other keys stay.  Returns the incoming count.
 
     ``incoming`` must hold one row per key.  Empty input changes nothing.
+    ``frozen`` says ``incoming`` already reads a materialized table, so it is
+    not staged again.
     """
     key = KEYS[name]
     columns = schemas.TABLES[name].fieldNames()
-    staged = incoming.select(*columns).withColumn("bucket", bucket_column(key, buckets)).checkpoint()
+    staged = incoming.select(*columns).withColumn("bucket", bucket_column(key, buckets))
+    if not frozen:
+        staged = materialize(staged, "staged")
     count = staged.count()
     if count == 0:
         return 0
@@ -94,7 +105,7 @@ def upsert(
     stored = spark.read.schema(full).parquet(table_dir(root, name))
     touched = staged.select("bucket").distinct()
     survivors = stored.join(touched, "bucket", "left_semi").join(staged.select(*key), key, "left_anti")
-    rewritten = survivors.unionByName(staged).checkpoint()
+    rewritten = materialize(survivors.unionByName(staged), "rewrite")
     _write_partitions(rewritten, table_dir(root, name), "bucket", "overwrite")
     return count
 
@@ -106,7 +117,7 @@ def append_rows(root: str, name: str, rows: DataFrame, buckets: int = DEFAULT_BU
     _write_partitions(rows.select(*columns).withColumn("bucket", bucket_column(key, buckets)), table_dir(root, name), "bucket", "append")
 
 
-def replace_cycle(root: str, rows: DataFrame, cycle: int) -> int:
+def replace_cycle(root: str, rows: DataFrame, cycle: int, frozen: bool = False) -> int:
     """Make ``rows`` the whole of one cycle's partition of the price log.
 
     Dynamic overwrite replaces only that partition, so running the same cycle
@@ -115,7 +126,9 @@ def replace_cycle(root: str, rows: DataFrame, cycle: int) -> int:
     Returns the number of rows written.
     """
     path = table_dir(root, "lot_prices")
-    staged = rows.where(F.col("cycle_id") == F.lit(cycle)).select(*schemas.LOT_PRICES.fieldNames()).checkpoint()
+    staged = rows.where(F.col("cycle_id") == F.lit(cycle)).select(*schemas.LOT_PRICES.fieldNames())
+    if not frozen:
+        staged = materialize(staged, "prices")
     count = staged.count()
     if count:
         _write_partitions(staged, path, "cycle_id", "overwrite")
