@@ -107,3 +107,25 @@ def test_missing_auctioneer_fails_the_write(spark):
         raise AssertionError("expected a failure")
     ok = spark.createDataFrame([(" ", "10", "x")], "auctioneer string, auction_id string, lot_id string")
     assert_auctioneers(ok.where(F.lit(True)), "lots")
+
+
+def test_stream_of_pages_equals_batch_sync(spark, tmp_path):
+    from gavel.streaming import sync_stream
+
+    rows = scenario_rows()
+    raw = spark.createDataFrame(rows, P.RAW_PAGES_DDL)
+    # Land the pages cycle by cycle as separate files.
+    for cycle in (1, 2, 3, 4):
+        raw.where(F.col("cycle_id") == cycle).coalesce(1).write.parquet(str(tmp_path / f"landing/c{cycle}"))
+    root = job_folder(spark, "stream-scenario")
+    store.create_store(spark, root)
+    query = sync_stream.start_sync_stream(
+        spark, str(tmp_path / "landing/*"), root, str(tmp_path / "checkpoint"), max_files_per_trigger=1
+    )
+    query.awaitTermination()
+    sync_stream.apply_ready_cycles(spark, root, settle=False)
+    stats = spark.read.parquet(store.table_dir(root, "cycle_stats")).orderBy("cycle_id").collect()
+    assert [(s["cycle_id"], s["lots_seen"], s["lots_appended"], s["lot_price_rows"]) for s in stats] == [
+        (1, 3, 3, 2), (2, 3, 0, 1), (4, 2, 0, 2)
+    ]
+    assert store.read_store(spark, root, "lot_prices").count() == 5
