@@ -209,3 +209,31 @@ def changed_bids(spark: SparkSession, folder: str) -> DataFrame:
 
 def landed_cycles(landed: Landed) -> DataFrame:
     return landed.routed.select("cycle_id").distinct().orderBy(F.col("cycle_id").desc())
+
+
+def select_auctions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cycle's auction records that a sync selects: those on the watch list (exact ids)."""
+    from gavel.plans.sync import select_auctions as select
+
+    landed = Landed(spark, folder)
+    return select(lots.distinct_keys(landed.auctions), allow=landed.table("watchlist"))
+
+
+def auction_list_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per list page with cards: the total and the auction records in page order."""
+    from gavel.operators import reports
+
+    landed = Landed(spark, folder)
+    return reports.auction_list_report(landed.pages_of("list"), landed.base).select(
+        "cycle_id", "url", "fetched_at", "report.total", "report.auctions"
+    )
+
+
+def lot_list_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per lots page with lot links: page title, pager text, total and the enriched lots in page order."""
+    from gavel.operators import reports
+
+    landed = Landed(spark, folder)
+    return reports.lot_list_report(landed.pages_of("lots"), landed.enriched).select(
+        "cycle_id", "url", "fetched_at", "report.*"
+    )

@@ -55,6 +55,7 @@ def select_auctions(cards: DataFrame, allow=None, limit: int | None = None) -> D
     partition before the shuffle (window group limit), so no cycle's cards
     gather on one task.
     """
+    columns = cards.columns
     out = cards
     if isinstance(allow, DataFrame):
         out = out.join(allow.select("auction_id").distinct(), "auction_id", "left_semi")
@@ -63,7 +64,7 @@ def select_auctions(cards: DataFrame, allow=None, limit: int | None = None) -> D
     if limit is not None:
         order = Window.partitionBy("cycle_id").orderBy("fetched_at", "url", "pos")
         out = out.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= limit).drop("rank")
-    return out
+    return out.select(*columns)
 
 
 def newest_applied(spark: SparkSession, root: str) -> int | None:

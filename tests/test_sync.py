@@ -129,3 +129,17 @@ def test_stream_of_pages_equals_batch_sync(spark, tmp_path):
         (1, 3, 3, 2), (2, 3, 0, 1), (4, 2, 0, 2)
     ]
     assert store.read_store(spark, root, "lot_prices").count() == 5
+
+
+def test_allow_list_then_cap(spark):
+    from gavel.operators.lots import distinct_keys
+    from gavel.plans.sync import select_auctions
+
+    cards = [P.card(a, a, "Acme") for a in ("30", "10", "20", "40")]
+    raw = spark.createDataFrame(cycle_pages(1, cards, None, {}), P.RAW_PAGES_DDL)
+    records = distinct_keys(Landed(spark, "unused", pages=raw).auctions)
+    assert [r["auction_id"] for r in select_auctions(records).orderBy("pos").collect()] == ["30", "10", "20", "40"]
+    chosen = select_auctions(records, allow=["10", "40", "99"], limit=1).collect()
+    assert [r["auction_id"] for r in chosen] == ["10"]
+    capped = select_auctions(records, limit=2).orderBy("pos").collect()
+    assert [r["auction_id"] for r in capped] == ["30", "10"]
