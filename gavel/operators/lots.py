@@ -207,11 +207,13 @@ def lot_decisions(observations: DataFrame, stored_lots: DataFrame, details: Data
     The work list, the refresh guard and the actions are projections of this
     table, so a job that needs all three reads the pages once.
     """
-    state = lot_detail_state(stored_lots)
+    seen = seen_keys(observations)
+    # Only stored rows of seen keys matter: the semi-join filters the stored
+    # table before it is aggregated, which matters when it is far larger
+    # than one cycle's lots.
+    state = lot_detail_state(stored_lots.join(seen.select(*LOT_KEY).distinct(), LOT_KEY, "left_semi"))
     results = detail_results(details).withColumn("has_result", F.lit(True))
-    joined = seen_keys(observations).join(state, LOT_KEY, "left").join(
-        results, ["cycle_id", "auction_id", "lot_id"], "left"
-    )
+    joined = seen.join(state, LOT_KEY, "left").join(results, ["cycle_id", "auction_id", "lot_id"], "left")
     is_new = F.col("complete").isNull()
     has_description = F.coalesce(F.col("has_description"), F.lit(False))
     has_images = F.coalesce(F.col("has_images"), F.lit(False))
@@ -244,8 +246,9 @@ def detail_worklist(observations: DataFrame, stored_lots: DataFrame, base: str =
 
     Every cycle is judged against the stored table alone.
     """
-    state = lot_detail_state(stored_lots)
-    joined = seen_keys(observations).join(state, LOT_KEY, "left")
+    seen = seen_keys(observations)
+    state = lot_detail_state(stored_lots.join(seen.select(*LOT_KEY).distinct(), LOT_KEY, "left_semi"))
+    joined = seen.join(state, LOT_KEY, "left")
     return worklist_rows(
         joined.where(F.col("complete").isNull() | ~F.col("complete")).withColumn(
             "is_new", F.col("complete").isNull()

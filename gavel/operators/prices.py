@@ -104,7 +104,7 @@ def catch_up_price_log(prices: DataFrame, observations: DataFrame) -> DataFrame:
     return marked.where(~F.col("is_seed") & bid_changed(F.col("bid"), F.col("prev_bid"))).select(*LOT_KEY, "bid", truncate_to_second("scraped_at").alias("scraped_at"), "cycle_id")
 
 
-def changed_bids(observations: DataFrame, prices: DataFrame) -> DataFrame:
+def changed_bids(observations: DataFrame, prices: DataFrame, restrict_to_observed: bool = False) -> DataFrame:
     """Observations whose bid differs from the last recorded bid of an earlier cycle.
 
     Each observation of cycle c is compared with the latest stored row of its
@@ -113,7 +113,13 @@ def changed_bids(observations: DataFrame, prices: DataFrame) -> DataFrame:
     observations; a range window over cycle_id ending one cycle before the
     current row finds the as-of row without a pairwise join.  Repeated
     readings of a key in one cycle are each compared, so repeats stay.
+
+    ``restrict_to_observed`` first semi-joins the log to the observed keys:
+    worth it when the observations are a materialized increment (one cycle)
+    and the log is long; it reads the observations twice.
     """
+    if restrict_to_observed:
+        prices = prices.join(observations.select(*LOT_KEY).distinct(), LOT_KEY, "left_semi")
     stored = prices.groupBy(*LOT_KEY, "cycle_id").agg(F.max(_latest_order()).alias("best"))
     obs = observations.select(*PRICE_COLUMNS).withColumn("best", F.lit(None).cast(stored.schema["best"].dataType))
     stored_rows = stored.select(
@@ -146,10 +152,12 @@ def live_lot_prices(lots: DataFrame, auctions: DataFrame, prices: DataFrame) ->
     live = auctions.where(F.col("is_live") == F.lit(True)).select(
         "auction_id", F.col("title").alias("auction_title")
     ).dropDuplicates(["auction_id"])
-    latest = latest_bids(prices).select(*LOT_KEY, "latest_bid", "last_updated")
+    live_lots = lots.join(live, "auction_id", "inner")
+    # Ended auctions accumulate in the log; only keys of live lots are reduced.
+    wanted = prices.join(live_lots.select(*LOT_KEY), LOT_KEY, "left_semi")
+    latest = latest_bids(wanted).select(*LOT_KEY, "latest_bid", "last_updated")
     return (
-        lots.join(live, "auction_id", "inner")
-        .join(latest, LOT_KEY, "left")
+        live_lots.join(latest, LOT_KEY, "left")
         .select(
             "auctioneer",
             "auction_id",

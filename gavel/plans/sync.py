@@ -113,14 +113,16 @@ def sync_cycle(
         lot_ops.bid_observations(of_processed(lots_seen_rows), processed.select(*card_columns)), "observations"
     )
     stored_lots = store.read_store(spark, root, "lots")
-    decisions = lot_ops.lot_decisions(observations, stored_lots, landed.details)
+    details = landed.details.where(F.col("cycle_id") == cycle)
+    decisions = lot_ops.lot_decisions(observations, stored_lots, details)
     to_write = decisions.where(F.col("action").isin("insert", "refresh")).select(*LOT_KEY, "action")
-    rows = of_processed(landed.storage_rows.where(F.col("cycle_id") == cycle))
+    enriched = lot_ops.enrich_lots(of_processed(lots_seen_rows), details)
+    rows = lot_ops.to_storage_rows(enriched, processed.select(*card_columns))
     lot_rows = materialize(
         first_storage_rows(rows.join(to_write, LOT_KEY, "left_semi")).join(to_write, LOT_KEY, "inner"), "lot-rows"
     )
     stored_prices = store.read_store(spark, root, "lot_prices").where(F.col("cycle_id") < cycle)
-    changes = materialize(prices.changed_bids(observations, stored_prices), "changes")
+    changes = materialize(prices.changed_bids(observations, stored_prices, restrict_to_observed=True), "changes")
     store.validated(
         lot_rows.select("auctioneer", "auction_id", "lot_id").unionByName(
             changes.select("auctioneer", "auction_id", "lot_id")
