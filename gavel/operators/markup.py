@@ -16,6 +16,7 @@ cleaning happens afterwards in Spark expressions.
 from __future__ import annotations
 
 import re
+from html import unescape as _unescape
 from html.parser import HTMLParser
 
 VOID = frozenset(
@@ -354,13 +355,113 @@ class TreeBuilder(HTMLParser):
             self._reconstruct()
         self.current.append(data)
 
+    def handle_pi(self, data):
+        # HTML5 reads '<?...>' as a bogus comment.
+        self.handle_comment("?" + data)
+
     def handle_comment(self, data):
         node = Comment(data)
         node.parent = self.current
         self.current.children.append(node)
 
 
+# -- tokenizer ---------------------------------------------------------------
+# One pass over the page with a few compiled patterns, following the HTML5
+# tokenizer where the site's pages need it: tags start with '<' and an ASCII
+# letter (any other '<' is text), attribute values may be double-, single- or
+# un-quoted, comments run to '-->', '<!...>' and '<?...>' are bogus comments,
+# a tag cut off by the end of the page is dropped, raw-text elements (script,
+# style...) run to their end tag, and character references are decoded in
+# text, title text and attribute values.
+_TAG = re.compile(
+    r"<(/?)([A-Za-z][^\t\n\f\r />]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+)
+_ATTR = re.compile(
+    r"[\t\n\f\r /]*([^\t\n\f\r />][^\t\n\f\r /=>]*)"
+    r"(?:[\t\n\f\r ]*=[\t\n\f\r ]*(?:\"([^\"]*)\"|'([^']*)'|([^\t\n\f\r >]*)))?"
+)
+_RAW_TAGS = frozenset("script style xmp iframe noembed noframes title textarea".split())
+
+
+def _attributes(text: str) -> list[tuple[str, str | None]]:
+    out = []
+    for m in _ATTR.finditer(text):
+        name = m.group(1)
+        if name == "/" or not name:
+            continue
+        value = m.group(2)
+        if value is None:
+            value = m.group(3)
+        if value is None:
+            value = m.group(4)
+        if value is not None and "&" in value:
+            value = _unescape(value)
+        out.append((name.lower(), value))
+    return out
+
+
+def _tokenize(doc: str, builder: "TreeBuilder") -> None:
+    pos, n = 0, len(doc)
+    find = doc.find
+    while pos < n:
+        lt = find("<", pos)
+        if lt < 0:
+            builder.handle_data(_text(doc[pos:]))
+            return
+        if lt > pos:
+            builder.handle_data(_text(doc[pos:lt]))
+        nxt = doc[lt + 1 : lt + 2]
+        if nxt.isascii() and nxt.isalpha() or (nxt == "/" and doc[lt + 2 : lt + 3].isascii() and doc[lt + 2 : lt + 3].isalpha()):
+            m = _TAG.match(doc, lt)
+            if m is None:
+                return  # a tag cut off by the end of the page is dropped
+            pos = m.end()
+            name = m.group(2).lower()
+            if m.group(1):
+                builder.handle_endtag(name)
+                continue
+            builder.handle_starttag(name, _attributes(m.group(3)))
+            if name in _RAW_TAGS:
+                end = re.compile(rf"</{name}[\t\n\f\r />]", re.I).search(doc, pos)
+                stop = end.start() if end else n
+                if stop > pos:
+                    raw = doc[pos:stop]
+                    builder.handle_data(_text(raw) if name in ("title", "textarea") else raw)
+                pos = stop
+            continue
+        if doc.startswith("<!--", lt):
+            end = find("-->", lt + 4)
+            if doc.startswith("<!-->", lt) or doc.startswith("<!--->", lt):
+                builder.handle_comment("")
+                pos = lt + (5 if doc.startswith("<!-->", lt) else 6)
+                continue
+            builder.handle_comment(doc[lt + 4 : end if end >= 0 else n])
+            pos = end + 3 if end >= 0 else n
+            continue
+        if nxt in ("!", "?") or nxt == "/":
+            end = find(">", lt + 2)
+            if nxt != "!" or not doc[lt + 2 : lt + 9].upper().startswith("DOCTYPE"):
+                if nxt != "/" or doc[lt + 2 : lt + 3] != ">":
+                    builder.handle_comment(doc[lt + 2 if nxt == "!" else lt + 1 : end if end >= 0 else n])
+            pos = end + 1 if end >= 0 else n
+            continue
+        builder.handle_data("<")
+        pos = lt + 1
+
+
+def _text(s: str) -> str:
+    return _unescape(s) if "&" in s else s
+
+
 def parse_document(html: str) -> Node:
+    """Read a page into a document tree."""
+    builder = TreeBuilder()
+    _tokenize(html.replace("\r\n", "\n").replace("\r", "\n").replace("\x00", ""), builder)
+    return builder.document
+
+
+def parse_document_stdlib(html: str) -> Node:
+    """The same tree built from the standard library's tokenizer (for comparison)."""
     builder = TreeBuilder()
     builder.feed(html.replace("\r\n", "\n").replace("\r", "\n").replace("\x00", ""))
     builder.close()
@@ -462,91 +563,154 @@ def inner_html(node: Node) -> str:
 
 
 # -- the three page kinds --------------------------------------------------
+def _walk(root: Node, tests, flags):
+    """Element descendants of ``root`` in document order, each with ancestor flags.
+
+    ``tests`` are predicates on elements; the i-th flag of a node is true when
+    its i-th starting value in ``flags`` is true or some element between
+    ``root`` (inclusive) and the node (exclusive) passes the i-th test.
+    """
+    own = tuple(f or t(root) for f, t in zip(flags, tests))
+    todo = [(c, own) for c in reversed(root.children) if isinstance(c, Node)]
+    while todo:
+        node, inherited = todo.pop()
+        yield node, inherited
+        if node.children:
+            mine = tuple(f or t(node) for f, t in zip(inherited, tests))
+            todo.extend((c, mine) for c in reversed(node.children) if isinstance(c, Node))
+
+
+def _outer_flags(node: Node, tests) -> tuple:
+    """Whether some proper ancestor of ``node`` passes each test."""
+    return tuple(has_ancestor(node, t) for t in tests)
+
+
+def _is_title(n: Node) -> bool:
+    return has_class(n, "auct_title")
+
+
+def _is_location(n: Node) -> bool:
+    return has_class(n, "auct_location")
+
+
 def read_list_page(doc: Node) -> list[dict]:
     """Auction cards: one dict per '.auction_list_item' with a details link carrying 'aid='."""
     cards = []
+    tests = (_is_title, _is_location)
     for item in elements(doc):
         if not has_class(item, "auction_list_item"):
             continue
-        link = first(item, lambda n: n.tag == "a" and "AuctionDetails.aspx" in n.attrs.get("href", "\x00"))
+        link = img = kind = live = date = title = None
+        badges = []
+        for n, (in_title, in_location) in _walk(item, tests, _outer_flags(item, tests)):
+            tag = n.tag
+            if link is None and tag == "a" and "AuctionDetails.aspx" in n.attrs.get("href", "\x00"):
+                link = n
+            if tag == "img":
+                if img is None and has_class(n, "auct_img"):
+                    img = n
+                if kind is None and has_class(n, "auct_type_image"):
+                    kind = n
+                if in_location:
+                    badges.append({"src": n.attrs.get("src"), "title": n.attrs.get("title")})
+            if live is None and has_class(n, "auctionList_onLive"):
+                live = n
+            if date is None and has_class(n, "auct_date"):
+                date = n
+            if title is None and tag == "h1" and in_title:
+                title = n
         if link is None or "aid=" not in link.attrs["href"]:
             continue
-        img = first(item, lambda n: n.tag == "img" and has_class(n, "auct_img"))
-        kind = first(item, lambda n: n.tag == "img" and has_class(n, "auct_type_image"))
         cards.append(
             {
                 "pos": len(cards) + 1,
                 "href": link.attrs["href"],
                 "img_src": None if img is None else img.attrs.get("src"),
-                "is_live": first(item, lambda n: has_class(n, "auctionList_onLive")) is not None,
-                "date_text": raw_text(first(item, lambda n: has_class(n, "auct_date"))),
-                "title_text": raw_text(
-                    first(item, lambda n: n.tag == "h1" and has_ancestor(n, lambda p: has_class(p, "auct_title")))
-                ),
-                "badges": [
-                    {"src": b.attrs.get("src"), "title": b.attrs.get("title")}
-                    for b in elements(item)
-                    if b.tag == "img" and has_ancestor(b, lambda p: has_class(p, "auct_location"))
-                ],
+                "is_live": live is not None,
+                "date_text": raw_text(date),
+                "title_text": raw_text(title),
+                "badges": badges,
                 "type_title": None if kind is None else kind.attrs.get("title"),
             }
         )
     return cards
 
 
+def _is_lot_desc(n: Node) -> bool:
+    return class_contains(n, "lot_desc")
+
+
 def read_lots_page(doc: Node) -> tuple[list[dict], str | None, str | None]:
     """Lot links with their raw fields, plus the page title and pager text."""
     links = []
+    page_title = pager = None
+    tests = (_is_lot_desc,)
     for a in elements(doc):
+        if page_title is None and a.tag == "title":
+            page_title = a
+        if pager is None and class_contains(a, "next_prev_page"):
+            pager = a
         if a.tag != "a" or "LotDetails.aspx" not in a.attrs.get("href", "\x00"):
             continue
         href = a.attrs["href"]
         if "lid=" not in href:
             continue
-        img = first(a, lambda n: class_contains(n, "lot_img"))
-        timer = first(a, lambda n: class_contains(n, "time_rem_val_"))
+        number = img = title = bid = timer = None
+        for n, (in_desc,) in _walk(a, tests, _outer_flags(a, tests)):
+            cls = n.attrs.get("class")
+            if cls is not None:
+                if number is None and "lot_num" in cls:
+                    number = n
+                if img is None and "lot_img" in cls:
+                    img = n
+                if bid is None and "current_bid_amount_" in cls:
+                    bid = n
+                if timer is None and "time_rem_val_" in cls:
+                    timer = n
+            if title is None and n.tag == "h1" and in_desc:
+                title = n
         links.append(
             {
                 "pos": len(links) + 1,
                 "href": href,
-                "lot_number_text": raw_text(first(a, lambda n: class_contains(n, "lot_num"))),
+                "lot_number_text": raw_text(number),
                 "img_src": None if img is None else img.attrs.get("src"),
-                "title_text": raw_text(
-                    first(a, lambda n: n.tag == "h1" and has_ancestor(n, lambda p: class_contains(p, "lot_desc")))
-                ),
-                "bid_text": raw_text(first(a, lambda n: class_contains(n, "current_bid_amount_"))),
+                "title_text": raw_text(title),
+                "bid_text": raw_text(bid),
                 "time_text": raw_text(timer),
                 "seconds_raw": None if timer is None else timer.attrs.get("data-seconds_rem"),
             }
         )
-    title = raw_text(first(doc, lambda n: n.tag == "title"))
-    pager = raw_text(first(doc, lambda n: class_contains(n, "next_prev_page")))
-    return links, title, pager
+    return links, raw_text(page_title), raw_text(pager)
+
+
+def _is_carousel(n: Node) -> bool:
+    return has_class(n, "carousel-inner")
 
 
 def read_detail_page(doc: Node) -> tuple[str | None, list[dict], list[dict]]:
     """Description inner HTML, the location-label candidates, and gallery images."""
-    value = first(
-        doc,
-        lambda n: n.tag == "div"
-        and has_class(n, "value")
-        and (lambda p: p is not None and p.tag == "div" and has_class(p, "label"))(previous_element(n)),
-    )
+    value = None
     strongs = []
-    for s in elements(doc):
-        # Only strongs that can read as the label are kept; the exact test on
-        # normalized text is made in Spark.
-        if s.tag == "strong" and _LABEL_LIKE.search(raw_text(s)):
-            parent = s.parent
-            strongs.append(
-                {
-                    "strong_text": raw_text(s),
-                    "parent_text": None if parent is None or parent.tag == "#document" else raw_text(parent),
-                }
-            )
-    images = [
-        {"data_src": img.attrs.get("data-src"), "src": img.attrs.get("src")}
-        for img in elements(doc)
-        if img.tag == "img" and has_ancestor(img, lambda p: has_class(p, "carousel-inner"))
-    ]
+    images = []
+    for n, (in_carousel,) in _walk(doc, (_is_carousel,), (False,)):
+        tag = n.tag
+        if value is None and tag == "div" and has_class(n, "value"):
+            prev = previous_element(n)
+            if prev is not None and prev.tag == "div" and has_class(prev, "label"):
+                value = n
+        elif tag == "strong":
+            # Only strongs that can read as the label are kept; the exact test
+            # on normalized text is made in Spark.
+            text = raw_text(n)
+            if _LABEL_LIKE.search(text):
+                parent = n.parent
+                strongs.append(
+                    {
+                        "strong_text": text,
+                        "parent_text": None if parent is None or parent.tag == "#document" else raw_text(parent),
+                    }
+                )
+        elif tag == "img" and in_carousel:
+            images.append({"data_src": n.attrs.get("data-src"), "src": n.attrs.get("src")})
     return (None if value is None else inner_html(value)), strongs, images

@@ -109,3 +109,35 @@ def test_valueless_and_repeated_attributes():
     doc = markup.parse_document('<img class="a" class="b" src>')
     img = next(n for n in markup.elements(doc) if n.tag == "img")
     assert img.attrs == {"class": "a", "src": ""}
+
+
+TRICKY = [
+    # Made-up markup with constructs the tokenizer must get right.
+    '<div class=value data-x=1 title="a > b">x &amp; y &lt; z</div>',
+    "<p>one<!-- a <b>comment</b> -->two<!---->three</p>",
+    "<script>if (a < b) { document.write('<p>'); }</script><p>after</p>",
+    '<a href="LotDetails.aspx?aid=1&amp;lid=2">x</a><a href=\'y\'>y</a>',
+    "<p>5 < 6 and 7 <3</p><br/><img src=a.png alt=''>",
+    "<!DOCTYPE html><?xml stray?><div>ok</div></nope><p>last",
+    "<DIV CLASS=Value>Upper</DIV><b>1<p>2</b>3</p>",
+]
+
+
+def _shape(node):
+    if isinstance(node, str):
+        return node
+    if isinstance(node, markup.Comment):
+        return ("#comment", node.data)
+    return (node.tag, tuple(sorted(node.attrs.items())), tuple(_shape(c) for c in node.children))
+
+
+def test_tokenizer_matches_standard_library_on_tricky_markup():
+    for html in TRICKY:
+        assert _shape(markup.parse_document(html)) == _shape(markup.parse_document_stdlib(html)), html
+
+
+def test_title_text_is_not_markup():
+    # HTML5 reads a title's content as text, entities decoded.
+    doc = markup.parse_document("<title>A &amp; B <i>not a tag</i></title><p>x</p>")
+    title = next(n for n in markup.elements(doc) if n.tag == "title")
+    assert title.children == ["A & B <i>not a tag</i>"]
