@@ -27,7 +27,6 @@ from gavel.functions import (
     parse_bid,
     parse_countdown,
     trim_unicode,
-    truncate_to_second,
     url_param,
 )
 
@@ -352,7 +351,3 @@ def countdown_audit(pages: DataFrame) -> DataFrame:
         F.explode("links").alias("l")
     ).select(F.col("l.seconds_raw").alias("seconds_raw")).where(F.col("seconds_raw").isNotNull())
     return raw.distinct().select("seconds_raw", parse_countdown("seconds_raw").alias("seconds_remaining"))
-
-
-def scraped_at(col: str = "fetched_at") -> F.Column:
-    return truncate_to_second(col)

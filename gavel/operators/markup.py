@@ -516,10 +516,6 @@ def has_ancestor(node: Node, test) -> bool:
     return False
 
 
-def first(node: Node, test) -> Node | None:
-    return next((n for n in elements(node) if test(n)), None)
-
-
 def previous_element(node: Node) -> Node | None:
     if node.parent is None:
         return None

@@ -11,7 +11,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gavel import BASE_URL
 from gavel.operators import extract, lots, prices
@@ -207,10 +206,6 @@ def changed_bids(spark: SparkSession, folder: str) -> DataFrame:
     return prices.changed_bids(landed.observations, landed.table("lot_prices"))
 
 
-def landed_cycles(landed: Landed) -> DataFrame:
-    return landed.routed.select("cycle_id").distinct().orderBy(F.col("cycle_id").desc())
-
-
 def select_auctions(spark: SparkSession, folder: str) -> DataFrame:
     """Each cycle's auction records that a sync selects: those on the watch list (exact ids)."""
     from gavel.plans.sync import select_auctions as select

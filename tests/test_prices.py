@@ -132,3 +132,25 @@ def test_changed_bids_against_brute_force(spark, sf001):
     want = norm_rows(pd.DataFrame(expected, columns=prices.PRICE_COLUMNS), prices.PRICE_COLUMNS)
     assert got == want
     assert len(got) > 0
+
+
+def test_late_readings_against_file_order(spark, sf001):
+    import pyarrow.parquet as pq
+
+    path = os.path.join(sf001, "bid_observations.parquet")
+    got = {
+        (r["auctioneer"], r["auction_id"], r["lot_id"], r["cycle_id"], r["row_index"])
+        for r in stored_reports.late_bid_readings(spark, sf001).collect()
+    }
+    # Brute force over the file in row order: a reading is late when an
+    # earlier row of its key carries a greater cycle.
+    table = pq.read_table(path).to_pylist()
+    seen_max = {}
+    expected = set()
+    for i, r in enumerate(table):
+        key = (r["auctioneer"], r["auction_id"], r["lot_id"])
+        if key in seen_max and seen_max[key] > r["cycle_id"]:
+            expected.add((*key, r["cycle_id"], i))
+        seen_max[key] = max(seen_max.get(key, r["cycle_id"]), r["cycle_id"])
+    assert got == expected
+    assert len(expected) > 0
