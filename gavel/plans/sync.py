@@ -67,6 +67,33 @@ def select_auctions(cards: DataFrame, allow=None, limit: int | None = None) -> D
     return out.select(*columns)
 
 
+def cycle_counts(selected: DataFrame, observations: DataFrame, lot_rows: DataFrame, changes: DataFrame) -> dict:
+    """The cycle's counters and the number of rows lacking an auctioneer, in one job.
+
+    All four inputs are materialized tables; each counter is a one-row
+    aggregate and their union is collected at once.
+    """
+    missing = F.col("auctioneer").isNull() | (F.col("auctioneer") == F.lit(""))
+    measures = [
+        ("written", selected, F.count(F.lit(1))),
+        ("processed", selected, F.count_if(F.col("skip_reason").isNull())),
+        ("seen", observations, F.count(F.lit(1))),
+        ("inserts", lot_rows, F.count_if(F.col("action") == "insert")),
+        ("refreshes", lot_rows, F.count_if(F.col("action") == "refresh")),
+        ("changes", changes, F.count(F.lit(1))),
+        ("missing_auctioneer", lot_rows, F.count_if(missing)),
+        ("missing_auctioneer", changes, F.count_if(missing)),
+    ]
+    parts = [df.agg(measure.cast("long").alias("v")).select(F.lit(name).alias("k"), "v") for name, df, measure in measures]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    out: dict = {}
+    for row in union.collect():
+        out[row["k"]] = out.get(row["k"], 0) + int(row["v"] or 0)
+    return out
+
+
 def newest_applied(spark: SparkSession, root: str) -> int | None:
     path = store.table_dir(root, "cycle_stats")
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -123,32 +150,33 @@ def sync_cycle(
     )
     stored_prices = store.read_store(spark, root, "lot_prices").where(F.col("cycle_id") < cycle)
     changes = materialize(prices.changed_bids(observations, stored_prices, restrict_to_observed=True), "changes")
-    store.validated(
-        lot_rows.select("auctioneer", "auction_id", "lot_id").unionByName(
-            changes.select("auctioneer", "auction_id", "lot_id")
-        ),
-        "lots and lot_prices",
-    )
+    counts = cycle_counts(selected, observations, lot_rows, changes)
+    if counts["missing_auctioneer"]:
+        store.validated(
+            lot_rows.select("auctioneer", "auction_id", "lot_id").unionByName(
+                changes.select("auctioneer", "auction_id", "lot_id")
+            ),
+            "lots and lot_prices",
+        )
 
     # Writes, in the order a retried cycle repeats them.
     auction_rows = selected.select(*AUCTION_COLUMNS, F.date_trunc("second", F.col("fetched_at")).alias("scraped_at"))
-    written = store.upsert(spark, root, "auction_state", auction_rows, frozen=True)
-    inserts = lot_rows.where(F.col("action") == "insert").select(*LOT_STORE_COLUMNS)
-    appended = inserts.count()
+    written = store.upsert(spark, root, "auction_state", auction_rows, frozen=True, count=counts["written"])
+    appended = counts["inserts"]
     if appended:
-        store.append_rows(root, "lots", inserts)
+        store.append_rows(root, "lots", lot_rows.where(F.col("action") == "insert").select(*LOT_STORE_COLUMNS))
     store.upsert(
-        spark, root, "lots", lot_rows.where(F.col("action") == "refresh").select(*LOT_STORE_COLUMNS), frozen=True
+        spark, root, "lots", lot_rows.where(F.col("action") == "refresh").select(*LOT_STORE_COLUMNS),
+        frozen=True, count=counts["refreshes"],
     )
-    price_rows = store.replace_cycle(root, changes, cycle, frozen=True)
+    price_rows = store.replace_cycle(root, changes, cycle, frozen=True, count=counts["changes"])
 
-    n_processed = processed.count()
     stats = {
         "cycle_id": cycle,
         "auctions_written": written,
-        "auctions_processed": n_processed,
-        "auctions_skipped": written - n_processed,
-        "lots_seen": observations.count(),
+        "auctions_processed": counts["processed"],
+        "auctions_skipped": written - counts["processed"],
+        "lots_seen": counts["seen"],
         "lots_appended": appended,
         "lot_price_rows": price_rows,
     }

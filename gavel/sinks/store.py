@@ -86,19 +86,21 @@ def upsert(
     incoming: DataFrame,
     buckets: int = DEFAULT_BUCKETS,
     frozen: bool = False,
+    count: int | None = None,
 ) -> int:
     """Replace whole rows by key; rows with other keys stay.  Returns the incoming count.
 
     ``incoming`` must hold one row per key.  Empty input changes nothing.
     ``frozen`` says ``incoming`` already reads a materialized table, so it is
-    not staged again.
+    not staged again; ``count``, when known, saves counting it.
     """
     key = KEYS[name]
     columns = schemas.TABLES[name].fieldNames()
     staged = incoming.select(*columns).withColumn("bucket", bucket_column(key, buckets))
     if not frozen:
         staged = materialize(staged, "staged")
-    count = staged.count()
+    if count is None:
+        count = staged.count()
     if count == 0:
         return 0
     full = T.StructType(schemas.TABLES[name].fields + [T.StructField("bucket", T.IntegerType(), True)])
@@ -117,7 +119,7 @@ def append_rows(root: str, name: str, rows: DataFrame, buckets: int = DEFAULT_BU
     _write_partitions(rows.select(*columns).withColumn("bucket", bucket_column(key, buckets)), table_dir(root, name), "bucket", "append")
 
 
-def replace_cycle(root: str, rows: DataFrame, cycle: int, frozen: bool = False) -> int:
+def replace_cycle(root: str, rows: DataFrame, cycle: int, frozen: bool = False, count: int | None = None) -> int:
     """Make ``rows`` the whole of one cycle's partition of the price log.
 
     Dynamic overwrite replaces only that partition, so running the same cycle
@@ -129,7 +131,8 @@ def replace_cycle(root: str, rows: DataFrame, cycle: int, frozen: bool = False)
     staged = rows.where(F.col("cycle_id") == F.lit(cycle)).select(*schemas.LOT_PRICES.fieldNames())
     if not frozen:
         staged = materialize(staged, "prices")
-    count = staged.count()
+    if count is None:
+        count = staged.count()
     if count:
         _write_partitions(staged, path, "cycle_id", "overwrite")
     return count
