@@ -105,16 +105,20 @@ def resolve_auctioneer(auctions: DataFrame, watchlist: DataFrame, max_watched: i
     without one, 'no_auctioneer' when its auctioneer is blank, else NULL.
 
     The result is cycles x watched ids by definition.  The watch list is a
-    small fixed list: its size is checked, then it is broadcast as one array
-    and exploded per cycle, so no shuffle of the cards is needed for it.
+    small fixed parameter table: it is read with a bound (refused above
+    ``max_watched`` ids) and each cycle row explodes the ids as a literal
+    array, so the plan has no join for the grid.
     """
-    watched = watchlist.select("auction_id").where(F.col("auction_id").isNotNull()).distinct()
-    count = watched.count()
-    if count > max_watched:
-        raise ValueError(f"watch list has {count} ids, more than the {max_watched} this job broadcasts")
-    ids = watched.agg(F.collect_list("auction_id").alias("ids"))
+    ids = [
+        r[0]
+        for r in watchlist.select("auction_id").where(F.col("auction_id").isNotNull()).distinct()
+        .limit(max_watched + 1).collect()
+    ]
+    if len(ids) > max_watched:
+        raise ValueError(f"watch list has more than {max_watched} ids")
     cycles = auctions.select("cycle_id").distinct()
-    grid = cycles.crossJoin(F.broadcast(ids)).select("cycle_id", F.explode("ids").alias("auction_id"))
+    watched = F.array(*[F.lit(i) for i in sorted(ids)]) if ids else F.array().cast("array<string>")
+    grid = cycles.select("cycle_id", F.explode(watched).alias("auction_id"))
     first = distinct_keys(auctions).select(
         "cycle_id", "auction_id", F.col("auctioneer").alias("card_auctioneer"), F.lit(True).alias("is_listed")
     )
