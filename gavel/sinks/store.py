@@ -46,14 +46,25 @@ def read_store(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_dir(root, name))
 
 
+# Writer tasks per cycle partition of the price log: a cycle's rows are spread
+# over this many tasks by lot-key hash, so one large cycle never lands on one task.
+CYCLE_WRITERS = 16
+
+
 def _write_partitions(df: DataFrame, path: str, column: str, mode: str) -> None:
-    """Write ``df`` partitioned by ``column``, one task per partition value.
+    """Write ``df`` partitioned by ``column``.
 
-    Repartitioning by the partition column first keeps the file count at one
-    per touched partition instead of one per task and partition.
+    Rows are first grouped so each partition folder gets few files: one task
+    per bucket (buckets are even by construction), and up to CYCLE_WRITERS
+    tasks per cycle, split by lot-key hash.
     """
+    if column == "bucket":
+        grouped = df.repartition(F.col(column))
+    else:
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in schemas.LOT_KEY]), F.lit(CYCLE_WRITERS))
+        grouped = df.repartition(F.col(column), salt)
     (
-        df.repartition(F.col(column)).write.mode(mode)
+        grouped.write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(path)
