@@ -30,7 +30,7 @@ from gavel.operators import prices
 from gavel.plans.landed import Landed
 from gavel.plans.writes import first_storage_rows, new_store
 from gavel.schemas import AUCTION_COLUMNS, LOT_KEY, LOT_STORE_COLUMNS
-from gavel.session import materialize
+from gavel.session import discard, materialize
 from gavel.sinks import store
 
 CYCLE_STATS = T.StructType(
@@ -123,9 +123,10 @@ def sync_cycle(
         raise CycleFailed(f"cycle {cycle}: the list pages hold no auction cards")
 
     # Decisions, all taken from the tables as they are before this cycle.
+    made: list = []
     lots_seen_rows = landed.lots.where(F.col("cycle_id") == cycle)
     selected = materialize(
-        lot_ops.eligible_auctions(select_auctions(cards, allow, limit), lots_seen_rows), "selected"
+        lot_ops.eligible_auctions(select_auctions(cards, allow, limit), lots_seen_rows), "selected", made=made
     )
     processed = selected.where(F.col("skip_reason").isNull())
     processed_ids = processed.select("numeric_id")
@@ -137,7 +138,7 @@ def sync_cycle(
 
     card_columns = ["cycle_id", "url", "fetched_at", "pos", *AUCTION_COLUMNS]
     observations = materialize(
-        lot_ops.bid_observations(of_processed(lots_seen_rows), processed.select(*card_columns)), "observations"
+        lot_ops.bid_observations(of_processed(lots_seen_rows), processed.select(*card_columns)), "observations", made=made
     )
     stored_lots = store.read_store(spark, root, "lots")
     details = landed.details.where(F.col("cycle_id") == cycle)
@@ -146,10 +147,12 @@ def sync_cycle(
     enriched = lot_ops.enrich_lots(of_processed(lots_seen_rows), details)
     rows = lot_ops.to_storage_rows(enriched, processed.select(*card_columns))
     lot_rows = materialize(
-        first_storage_rows(rows.join(to_write, LOT_KEY, "left_semi")).join(to_write, LOT_KEY, "inner"), "lot-rows"
+        first_storage_rows(rows.join(to_write, LOT_KEY, "left_semi")).join(to_write, LOT_KEY, "inner"), "lot-rows", made=made
     )
     stored_prices = store.read_store(spark, root, "lot_prices").where(F.col("cycle_id") < cycle)
-    changes = materialize(prices.changed_bids(observations, stored_prices, restrict_to_observed=True), "changes")
+    changes = materialize(
+        prices.changed_bids(observations, stored_prices, restrict_to_observed=True), "changes", made=made
+    )
     counts = cycle_counts(selected, observations, lot_rows, changes)
     if counts["missing_auctioneer"]:
         store.validated(
@@ -181,6 +184,7 @@ def sync_cycle(
         "lot_price_rows": price_rows,
     }
     spark.createDataFrame([stats], CYCLE_STATS).write.mode("append").parquet(store.table_dir(root, "cycle_stats"))
+    discard(spark, made)
     return stats
 
 

@@ -92,7 +92,7 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
-def materialize(df, name: str = "frozen", partition_by: list[str] | None = None):
+def materialize(df, name: str = "frozen", partition_by: list[str] | None = None, made: list | None = None):
     """Cut the lineage of ``df`` by writing it once as a Parquet table in the shared checkpoint folder.
 
     The result reads that table back: later actions and writes never
@@ -100,12 +100,28 @@ def materialize(df, name: str = "frozen", partition_by: list[str] | None = None)
     those sources are overwritten.  Unlike ``Dataset.checkpoint`` on an
     unpersisted plan, the input is computed exactly once.  ``partition_by``
     lays the table out so later filters on those columns read only their
-    folders.
+    folders.  ``made`` collects the folder for ``discard`` once nothing reads it.
     """
     spark = df.sparkSession
     path = job_folder(spark, name)
+    if made is not None:
+        made.append(path)
     writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def discard(spark: SparkSession, folders: list[str]) -> None:
+    """Remove scratch folders that ``materialize`` made in this run.
+
+    Only folders recorded by ``materialize`` are passed here, after the last
+    DataFrame reading them has been used.
+    """
+    for folder in folders:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            fs.delete(path, True)
+    folders.clear()

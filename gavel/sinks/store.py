@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from gavel import schemas
 from gavel.operators.stored import assert_auctioneers
-from gavel.session import materialize
+from gavel.session import discard, materialize
 from gavel.sources.tables import read_table
 
 KEYS = {"auction_state": ["auction_id"], "lots": schemas.LOT_KEY}
@@ -107,19 +107,22 @@ def upsert(
     """
     key = KEYS[name]
     columns = schemas.TABLES[name].fieldNames()
+    made: list = []
     staged = incoming.select(*columns).withColumn("bucket", bucket_column(key, buckets))
     if not frozen:
-        staged = materialize(staged, "staged")
+        staged = materialize(staged, "staged", made=made)
     if count is None:
         count = staged.count()
     if count == 0:
+        discard(staged.sparkSession, made)
         return 0
     full = T.StructType(schemas.TABLES[name].fields + [T.StructField("bucket", T.IntegerType(), True)])
     stored = spark.read.schema(full).parquet(table_dir(root, name))
     touched = staged.select("bucket").distinct()
     survivors = stored.join(touched, "bucket", "left_semi").join(staged.select(*key), key, "left_anti")
-    rewritten = materialize(survivors.unionByName(staged), "rewrite")
+    rewritten = materialize(survivors.unionByName(staged), "rewrite", made=made)
     _write_partitions(rewritten, table_dir(root, name), "bucket", "overwrite")
+    discard(spark, made)
     return count
 
 
@@ -139,13 +142,15 @@ def replace_cycle(root: str, rows: DataFrame, cycle: int, frozen: bool = False,
     Returns the number of rows written.
     """
     path = table_dir(root, "lot_prices")
+    made: list = []
     staged = rows.where(F.col("cycle_id") == F.lit(cycle)).select(*schemas.LOT_PRICES.fieldNames())
     if not frozen:
-        staged = materialize(staged, "prices")
+        staged = materialize(staged, "prices", made=made)
     if count is None:
         count = staged.count()
     if count:
         _write_partitions(staged, path, "cycle_id", "overwrite")
+    discard(rows.sparkSession, made)
     return count
 
 
