@@ -5,13 +5,15 @@ Layout under one root folder:
 ``auction_state``  partitioned by ``bucket`` = pmod(xxhash64(auction_id), n)
 ``lots``           partitioned by ``bucket`` = pmod(xxhash64(lot key), n)
 ``lot_prices``     partitioned by ``cycle_id`` (append-only; a cycle is replaced whole)
+``_layout.json``   the bucket count n of each keyed table, fixed when the store is made
 
 Parquet has no MERGE, so an upsert rewrites exactly the bucket partitions its
 incoming keys fall in, with dynamic partition overwrite: every surviving row of
-a touched bucket plus the incoming rows.  Decisions are checkpointed to the
-shared checkpoint folder before the files they were read from are replaced,
-so a lost executor or a re-run task never recomputes them from changed files.
-Like the tracker it serves, this assumes one writer per table.
+a touched bucket plus the incoming rows.  Bucket counts are sized to the data
+when a store is seeded (about 128 MB per bucket).  Decisions are written once
+to the shared checkpoint folder before the files they were read from are
+replaced, so a lost executor or a re-run task never recomputes them from
+changed files.  Like the tracker it serves, this assumes one writer per table.
 """
 
 from __future__ import annotations
@@ -23,11 +25,59 @@ from pyspark.sql import types as T
 from gavel import schemas
 from gavel.operators.stored import assert_auctioneers
 from gavel.session import discard, materialize
-from gavel.sources.tables import read_table
+from gavel.sources.tables import read_table, table_path
 
 KEYS = {"auction_state": ["auction_id"], "lots": schemas.LOT_KEY}
 DEFAULT_BUCKETS = 64
 
+# Bucket sizing when a store is seeded: about this many input bytes per bucket,
+# a power of two between 1 and MAX_BUCKETS.
+TARGET_BUCKET_BYTES = 128 * 1024 * 1024
+MAX_BUCKETS = 16384
+LAYOUT_FILE = "_layout.json"
+
+
+def _fs(spark: SparkSession, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def buckets_for_bytes(size: int) -> int:
+    """Power-of-two bucket count giving about TARGET_BUCKET_BYTES per bucket."""
+    wanted = max(1, -(-size // TARGET_BUCKET_BYTES))
+    count = 1
+    while count < wanted and count < MAX_BUCKETS:
+        count *= 2
+    return count
+
+
+def write_layout(spark: SparkSession, root: str, layout: dict[str, int]) -> None:
+    """Record the bucket count of each keyed table in the store root."""
+    import json
+
+    jpath, fs = _fs(spark, f"{root.rstrip('/')}/{LAYOUT_FILE}")
+    out = fs.create(jpath, True)
+    try:
+        out.write(bytearray(json.dumps(layout).encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_layout(spark: SparkSession, root: str) -> dict[str, int]:
+    """The bucket counts recorded for the store, or the defaults."""
+    import json
+
+    jpath, fs = _fs(spark, f"{root.rstrip('/')}/{LAYOUT_FILE}")
+    if not fs.exists(jpath):
+        return {name: DEFAULT_BUCKETS for name in KEYS}
+    stream = fs.open(jpath)
+    try:
+        reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        text = reader.readLine()
+    finally:
+        stream.close()
+    return {name: int(count) for name, count in json.loads(text).items()}
+
 
 def table_dir(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
@@ -71,20 +121,36 @@ def _write_partitions(df: DataFrame, path: str, column: str, mode: str) -> None:
     )
 
 
-def seed_store(spark: SparkSession, folder: str, root: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Create the store under ``root`` from the snapshot tables in ``folder``."""
+def seed_store(spark: SparkSession, folder: str, root: str, buckets: int | None = None) -> None:
+    """Create the store under ``root`` from the snapshot tables in ``folder``.
+
+    Without ``buckets``, each keyed table gets a bucket count sized to its
+    input (about TARGET_BUCKET_BYTES per bucket); the counts are recorded in
+    the store so later writes use the same layout.
+    """
+    layout = {}
     for name, key in KEYS.items():
+        source = table_path(folder, name)
+        if buckets is None:
+            jpath, fs = _fs(spark, source)
+            layout[name] = buckets_for_bytes(fs.getContentSummary(jpath).getLength())
+        else:
+            layout[name] = buckets
         rows = read_table(spark, folder, name)
-        _write_partitions(rows.withColumn("bucket", bucket_column(key, buckets)), table_dir(root, name), "bucket", "overwrite")
+        _write_partitions(
+            rows.withColumn("bucket", bucket_column(key, layout[name])), table_dir(root, name), "bucket", "overwrite"
+        )
+    write_layout(spark, root, layout)
     prices = read_table(spark, folder, "lot_prices")
     _write_partitions(prices, table_dir(root, "lot_prices"), "cycle_id", "overwrite")
 
 
-def create_store(spark: SparkSession, root: str) -> None:
-    """Create empty stored tables under ``root``."""
+def create_store(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Create empty stored tables under ``root`` with ``buckets`` buckets per keyed table."""
     for name in KEYS:
         full = T.StructType(schemas.TABLES[name].fields + [T.StructField("bucket", T.IntegerType(), True)])
         spark.createDataFrame([], full).write.mode("overwrite").partitionBy("bucket").parquet(table_dir(root, name))
+    write_layout(spark, root, {name: buckets for name in KEYS})
     spark.createDataFrame([], schemas.LOT_PRICES).write.mode("overwrite").partitionBy("cycle_id").parquet(
         table_dir(root, "lot_prices")
     )
@@ -95,7 +161,7 @@ def upsert(
     root: str,
     name: str,
     incoming: DataFrame,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     frozen: bool = False,
     count: int | None = None,
 ) -> int:
@@ -107,6 +173,8 @@ def upsert(
     """
     key = KEYS[name]
     columns = schemas.TABLES[name].fieldNames()
+    if buckets is None:
+        buckets = read_layout(spark, root)[name]
     made: list = []
     staged = incoming.select(*columns).withColumn("bucket", bucket_column(key, buckets))
     if not frozen:
@@ -126,8 +194,10 @@ def upsert(
     return count
 
 
-def append_rows(root: str, name: str, rows: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
+def append_rows(root: str, name: str, rows: DataFrame, buckets: int | None = None) -> None:
     """Append rows to a keyed table in its layout."""
+    if buckets is None:
+        buckets = read_layout(rows.sparkSession, root)[name]
     key = KEYS[name]
     columns = schemas.TABLES[name].fieldNames()
     _write_partitions(rows.select(*columns).withColumn("bucket", bucket_column(key, buckets)), table_dir(root, name), "bucket", "append")
