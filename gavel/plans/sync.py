@@ -142,7 +142,7 @@ def sync_cycle(
     )
     stored_lots = store.read_store(spark, root, "lots")
     details = landed.details.where(F.col("cycle_id") == cycle)
-    decisions = lot_ops.lot_decisions(observations, stored_lots, details)
+    decisions = materialize(lot_ops.lot_decisions(observations, stored_lots, details), "decisions", made=made)
     to_write = decisions.where(F.col("action").isin("insert", "refresh")).select(*LOT_KEY, "action")
     enriched = lot_ops.enrich_lots(of_processed(lots_seen_rows), details)
     rows = lot_ops.to_storage_rows(enriched, processed.select(*card_columns))
