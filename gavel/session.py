@@ -68,26 +68,33 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make the package importable by Python workers, once per application.
 
-    Zips the installed ``gavel`` sources on the driver and registers the zip
-    with ``addPyFile``; Spark then serves it to every executor, including ones
-    started after an executor loss.
+    Zips the package's sources in memory, writes the archive to a folder
+    under the shared checkpoint root and registers it with ``addPyFile``;
+    Spark serves it to every executor, including ones started after an
+    executor loss.
     """
+    import io
     import os
-    import tempfile
     import zipfile
 
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    handle, archive = tempfile.mkstemp(prefix="gavel-", suffix=".zip")
-    os.close(handle)
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    archive = f"{job_folder(spark, 'pyfiles')}/gavel.zip"
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(archive)
+    out = jpath.getFileSystem(spark._jsc.hadoopConfiguration()).create(jpath, True)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
 
