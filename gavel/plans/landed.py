@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gavel import BASE_URL
 from gavel.operators import extract, lots, prices
@@ -47,12 +48,19 @@ class Landed:
         return extract.scan_pages(raw)
 
     def pages_of(self, kind: str) -> DataFrame:
-        """Distinct parsed pages of one kind (list, lots or detail), parsed once per job."""
+        """Distinct parsed pages of one kind (list, lots or detail), parsed once per job.
+
+        A lazy job parses only the kind it asks for.  A checkpointed job
+        parses every record kind in one pass and keeps the result partitioned
+        by kind and cycle, so each later step reads only its slice.
+        """
+        if self.checkpointed:
+            if "all" not in self._parsed:
+                parsed = extract.distinct_pages(extract.read_pages(self.spark, self.routed))
+                self._parsed["all"] = materialize(parsed, "parsed-pages", partition_by=["kind", "cycle_id"])
+            return self._parsed["all"].where(F.col("kind") == kind)
         if kind not in self._parsed:
-            parsed = extract.distinct_pages(extract.read_pages(self.spark, self.routed, (kind,)))
-            self._parsed[kind] = (
-                materialize(parsed, f"parsed-{kind}", partition_by=["cycle_id"]) if self.checkpointed else parsed
-            )
+            self._parsed[kind] = extract.distinct_pages(extract.read_pages(self.spark, self.routed, (kind,)))
         return self._parsed[kind]
 
     @cached_property
