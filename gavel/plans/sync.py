@@ -102,6 +102,49 @@ def newest_applied(spark: SparkSession, root: str) -> int | None:
     return spark.read.schema(CYCLE_STATS).parquet(path).agg(F.max("cycle_id")).first()[0]
 
 
+CARD_COLUMNS = ["cycle_id", "url", "fetched_at", "pos", *AUCTION_COLUMNS]
+
+
+class PreparedCycles:
+    """The store-independent inputs of a set of cycles, computed in one pass.
+
+    Card selection, eligibility and bid observations depend only on the
+    landed pages, so they are built for all the cycles at once and kept
+    partitioned by cycle; each cycle's application then reads its slice.
+    """
+
+    def __init__(self, spark: SparkSession, landed: Landed, cycles: list[int], allow=None, limit=None):
+        self.landed = landed
+        self.made: list = []
+        wanted = F.col("cycle_id").isin(list(cycles))
+        cards = lot_ops.distinct_keys(landed.auctions.where(wanted))
+        lots = landed.lots.where(wanted)
+        self.selected = materialize(
+            lot_ops.eligible_auctions(select_auctions(cards, allow, limit), lots),
+            "selected", partition_by=["cycle_id"], made=self.made,
+        )
+        self.cards_per_cycle = {
+            r["cycle_id"]: r["n"] for r in cards.groupBy("cycle_id").agg(F.count(F.lit(1)).alias("n")).collect()
+        }
+        processed = self.selected.where(F.col("skip_reason").isNull())
+        self.observations = materialize(
+            lot_ops.bid_observations(self.of_processed(lots), processed.select(*CARD_COLUMNS)),
+            "observations", partition_by=["cycle_id"], made=self.made,
+        )
+
+    def of_processed(self, df: DataFrame) -> DataFrame:
+        """Rows of processed auctions only, matched per cycle on the numeric auction id."""
+        ids = self.selected.where(F.col("skip_reason").isNull()).select("cycle_id", "numeric_id")
+        return (
+            df.withColumn("numeric_id", lot_ops.numeric_id("auction_id"))
+            .join(ids, ["cycle_id", "numeric_id"], "left_semi")
+            .drop("numeric_id")
+        )
+
+    def release(self, spark: SparkSession) -> None:
+        discard(spark, self.made)
+
+
 def sync_cycle(
     spark: SparkSession,
     root: str,
@@ -109,43 +152,46 @@ def sync_cycle(
     cycle: int,
     allow=None,
     limit: int | None = None,
+    prepared: PreparedCycles | None = None,
 ) -> dict | None:
     """Apply one landed cycle to the store under ``root``; returns its counters.
 
     ``landed`` should be checkpointed (``Landed(..., checkpointed=True)``).
-    Returns None when the cycle was already applied.
+    ``prepared`` holds the cycle's store-independent inputs when several
+    cycles are applied in a row.  Returns None when the cycle was already
+    applied.
     """
     done = newest_applied(spark, root)
     if done is not None and cycle <= done:
         return None
-    cards = lot_ops.distinct_keys(landed.auctions.where(F.col("cycle_id") == cycle))
-    if cards.isEmpty():
+    own = prepared is None
+    if own:
+        prepared = PreparedCycles(spark, landed, [cycle], allow, limit)
+    try:
+        return _apply_cycle(spark, root, prepared, cycle)
+    finally:
+        if own:
+            prepared.release(spark)
+
+
+def _apply_cycle(spark: SparkSession, root: str, prepared: PreparedCycles, cycle: int) -> dict:
+    if not prepared.cards_per_cycle.get(cycle):
         raise CycleFailed(f"cycle {cycle}: the list pages hold no auction cards")
+    landed = prepared.landed
+    this_cycle = F.col("cycle_id") == cycle
 
     # Decisions, all taken from the tables as they are before this cycle.
     made: list = []
-    lots_seen_rows = landed.lots.where(F.col("cycle_id") == cycle)
-    selected = materialize(
-        lot_ops.eligible_auctions(select_auctions(cards, allow, limit), lots_seen_rows), "selected", made=made
-    )
+    selected = prepared.selected.where(this_cycle)
     processed = selected.where(F.col("skip_reason").isNull())
-    processed_ids = processed.select("numeric_id")
-
-    def of_processed(df: DataFrame) -> DataFrame:
-        return df.withColumn("numeric_id", lot_ops.numeric_id("auction_id")).join(
-            processed_ids, "numeric_id", "left_semi"
-        ).drop("numeric_id")
-
-    card_columns = ["cycle_id", "url", "fetched_at", "pos", *AUCTION_COLUMNS]
-    observations = materialize(
-        lot_ops.bid_observations(of_processed(lots_seen_rows), processed.select(*card_columns)), "observations", made=made
-    )
+    observations = prepared.observations.where(this_cycle)
+    lots_seen_rows = landed.lots.where(this_cycle)
     stored_lots = store.read_store(spark, root, "lots")
     details = landed.details.where(F.col("cycle_id") == cycle)
     decisions = materialize(lot_ops.lot_decisions(observations, stored_lots, details), "decisions", made=made)
     to_write = decisions.where(F.col("action").isin("insert", "refresh")).select(*LOT_KEY, "action")
-    enriched = lot_ops.enrich_lots(of_processed(lots_seen_rows), details)
-    rows = lot_ops.to_storage_rows(enriched, processed.select(*card_columns))
+    enriched = lot_ops.enrich_lots(prepared.of_processed(lots_seen_rows), details)
+    rows = lot_ops.to_storage_rows(enriched, processed.select(*CARD_COLUMNS))
     lot_rows = materialize(
         first_storage_rows(rows.join(to_write, LOT_KEY, "left_semi")).join(to_write, LOT_KEY, "inner"), "lot-rows", made=made
     )
@@ -197,17 +243,29 @@ def sync_landed_cycles(
 ) -> list[dict]:
     """Apply every landed cycle not yet applied, in ascending order.
 
-    A failed cycle is reported (its counters are absent) and passed over.
+    The cycles' store-independent inputs are prepared in one pass; each cycle
+    is then applied in turn.  A failed cycle is reported (its counters are
+    absent) and passed over.
     """
-    cycles = [r[0] for r in landed.routed.select("cycle_id").distinct().orderBy("cycle_id").collect()]
+    done = newest_applied(spark, root)
+    cycles = landed.routed.select("cycle_id").distinct()
+    if done is not None:
+        cycles = cycles.where(F.col("cycle_id") > done)
+    todo = sorted(r[0] for r in cycles.collect())
+    if not todo:
+        return []
+    prepared = PreparedCycles(spark, landed, todo, allow, limit)
     out = []
-    for cycle in cycles:
-        try:
-            stats = sync_cycle(spark, root, landed, cycle, allow, limit)
-        except CycleFailed:
-            continue
-        if stats is not None:
-            out.append(stats)
+    try:
+        for cycle in todo:
+            try:
+                stats = sync_cycle(spark, root, landed, cycle, prepared=prepared)
+            except CycleFailed:
+                continue
+            if stats is not None:
+                out.append(stats)
+    finally:
+        prepared.release(spark)
     return out
 
 

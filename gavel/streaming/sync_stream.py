@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from gavel import schemas
 from gavel.plans.landed import Landed
-from gavel.plans.sync import CycleFailed, newest_applied, sync_cycle
+from gavel.plans.sync import newest_applied, sync_landed_cycles
 from gavel.sinks import store
 
 
@@ -49,15 +49,7 @@ def apply_ready_cycles(spark: SparkSession, root: str, allow=None, limit: int |
     if not todo:
         return []
     landed = Landed(spark, root, pages=pages.where(F.col("cycle_id").isin(todo)), checkpointed=True)
-    applied = []
-    for cycle in todo:
-        try:
-            stats = sync_cycle(spark, root, landed, cycle, allow, limit)
-        except CycleFailed:
-            continue
-        if stats is not None:
-            applied.append(stats)
-    return applied
+    return sync_landed_cycles(spark, root, landed, allow, limit)
 
 
 def start_sync_stream(
