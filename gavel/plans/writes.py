@@ -208,9 +208,7 @@ def catch_up_price_log_into(spark: SparkSession, root: str, observations: DataFr
     store.validated(rows, "lot_prices")
     count = rows.count()
     if count:
-        (
-            rows.write.mode("append").partitionBy("cycle_id").parquet(store.table_dir(root, "lot_prices"))
-        )
+        store.write_by_cycle(rows, store.table_dir(root, "lot_prices"), mode="append")
     return count
 
 
@@ -239,7 +237,7 @@ def bid_change_history(spark: SparkSession, folder: str) -> DataFrame:
     """The bid-change log over all observations, written partitioned by cycle, read back."""
     log = prices.bid_change_history(read_table(spark, folder, "bid_observations"))
     path = f"{job_folder(spark, 'price-log')}/lot_prices"
-    log.write.mode("overwrite").partitionBy("cycle_id").parquet(path)
+    store.write_by_cycle(log, path)
     return spark.read.parquet(path).select(*prices.PRICE_COLUMNS)
 
 
@@ -247,7 +245,7 @@ def extract_bid_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Bid observations from the landed lots pages, appended to an observations table by cycle."""
     rows = Landed(spark, folder, checkpointed=True).observations
     path = f"{job_folder(spark, 'observations')}/bid_observations"
-    rows.write.mode("append").partitionBy("cycle_id").parquet(path)
+    store.write_by_cycle(rows, path, mode="append")
     return spark.read.parquet(path).select(*prices.PRICE_COLUMNS)
 
 
@@ -258,7 +256,7 @@ def detail_worklist(spark: SparkSession, folder: str) -> DataFrame:
         "cycle_id", "auctioneer", "auction_id", "lot_id", "is_new", "detail_url"
     )
     path = f"{job_folder(spark, 'worklist')}/detail_worklist"
-    work.write.mode("overwrite").partitionBy("cycle_id").parquet(path)
+    store.write_by_cycle(work, path)
     return spark.read.parquet(path).select("cycle_id", "auctioneer", "auction_id", "lot_id", "is_new", "detail_url")
 
 
@@ -269,7 +267,7 @@ def page_rejects(spark: SparkSession, folder: str) -> DataFrame:
     landed = Landed(spark, folder, checkpointed=True)
     rejects = extract.page_rejects(landed.routed, landed.pages, landed.base)
     path = f"{job_folder(spark, 'quarantine')}/page_rejects"
-    rejects.write.mode("overwrite").partitionBy("cycle_id").parquet(path)
+    store.write_by_cycle(rejects, path)
     return spark.read.parquet(path).select("cycle_id", "url", "fetched_at", "status", "kind", "reason")
 
 

@@ -101,6 +101,20 @@ def read_store(spark: SparkSession, root: str, name: str) -> DataFrame:
 CYCLE_WRITERS = 16
 
 
+def write_by_cycle(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a table partitioned by cycle_id, each cycle by a few tasks (split by lot-key hash when present)."""
+    if all(c in df.columns for c in schemas.LOT_KEY):
+        _write_partitions(df, path, "cycle_id", mode)
+        return
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns if c != "cycle_id"]), F.lit(CYCLE_WRITERS))
+    (
+        df.repartition(F.col("cycle_id"), salt).write.mode(mode)
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("cycle_id")
+        .parquet(path)
+    )
+
+
 def _write_partitions(df: DataFrame, path: str, column: str, mode: str) -> None:
     """Write ``df`` partitioned by ``column``.
 
