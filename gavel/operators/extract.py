@@ -113,6 +113,10 @@ def url_ids(pages: DataFrame) -> DataFrame:
 # copies of a page (re-deliveries) are read once per task.  Bounded in entries.
 PARSE_CACHE_ENTRIES = 256
 
+# Pages converted to Python objects at a time: bounds a worker's memory
+# whatever the Arrow batch size, since pages can be tens of kilobytes.
+PAGES_PER_SLICE = 256
+
 
 def _parse_batches(batches):
     """mapInArrow body: read each page once into raw fields."""
@@ -123,34 +127,40 @@ def _parse_batches(batches):
     from gavel.operators import markup
 
     cache: OrderedDict = OrderedDict()
-    for batch in batches:
-        cols = batch.to_pydict()
-        out = {name: [] for name in PARSED.fieldNames()}
-        for i in range(batch.num_rows):
-            for name in ("cycle_id", "fetched_at", "url", "status", "kind", "auction_id", "lot_id", "digest"):
-                out[name].append(cols[name][i])
-            kind, html, digest = cols["kind"][i], cols["html"][i], cols["digest"][i]
-            fields = cache.get((kind, digest))
-            if fields is None:
-                cards = links = title = pager = desc = strongs = images = None
-                doc = markup.parse_document(html)
-                if kind == "list":
-                    cards = markup.read_list_page(doc)
-                elif kind == "lots":
-                    links, title, pager = markup.read_lots_page(doc)
-                elif kind == "detail":
-                    desc, strongs, images = markup.read_detail_page(doc)
-                fields = (cards, links, title, pager, desc, strongs, images)
-                cache[(kind, digest)] = fields
-                if len(cache) > PARSE_CACHE_ENTRIES:
-                    cache.popitem(last=False)
-            else:
-                cache.move_to_end((kind, digest))
-            for name, value in zip(
-                ("cards", "links", "page_title_text", "page_info_text", "desc_html", "strongs", "images"), fields
-            ):
-                out[name].append(value)
-        yield pa.RecordBatch.from_pydict(out, schema=_arrow_schema())
+    for whole in batches:
+        for start in range(0, whole.num_rows, PAGES_PER_SLICE):
+            yield _parse_slice(whole.slice(start, PAGES_PER_SLICE), cache, markup, pa)
+
+
+def _parse_slice(batch, cache, markup, pa):
+    """Parse one slice of pages into one output batch."""
+    cols = batch.to_pydict()
+    out = {name: [] for name in PARSED.fieldNames()}
+    for i in range(batch.num_rows):
+        for name in ("cycle_id", "fetched_at", "url", "status", "kind", "auction_id", "lot_id", "digest"):
+            out[name].append(cols[name][i])
+        kind, html, digest = cols["kind"][i], cols["html"][i], cols["digest"][i]
+        fields = cache.get((kind, digest))
+        if fields is None:
+            cards = links = title = pager = desc = strongs = images = None
+            doc = markup.parse_document(html)
+            if kind == "list":
+                cards = markup.read_list_page(doc)
+            elif kind == "lots":
+                links, title, pager = markup.read_lots_page(doc)
+            elif kind == "detail":
+                desc, strongs, images = markup.read_detail_page(doc)
+            fields = (cards, links, title, pager, desc, strongs, images)
+            cache[(kind, digest)] = fields
+            if len(cache) > PARSE_CACHE_ENTRIES:
+                cache.popitem(last=False)
+        else:
+            cache.move_to_end((kind, digest))
+        for name, value in zip(
+            ("cards", "links", "page_title_text", "page_info_text", "desc_html", "strongs", "images"), fields
+        ):
+            out[name].append(value)
+    return pa.RecordBatch.from_pydict(out, schema=_arrow_schema())
 
 
 _ARROW_SCHEMAS: list = []
