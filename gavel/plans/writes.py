@@ -222,7 +222,7 @@ def refresh_live_view_into(spark: SparkSession, root: str) -> DataFrame:
     )
     path = store.table_dir(root, "live_lot_prices")
     view.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(view.schema).parquet(path)
 
 
 def refresh_live_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,7 +238,7 @@ def bid_change_history(spark: SparkSession, folder: str) -> DataFrame:
     log = prices.bid_change_history(read_table(spark, folder, "bid_observations"))
     path = f"{job_folder(spark, 'price-log')}/lot_prices"
     store.write_by_cycle(log, path)
-    return spark.read.parquet(path).select(*prices.PRICE_COLUMNS)
+    return spark.read.schema(log.schema).parquet(path).select(*prices.PRICE_COLUMNS)
 
 
 def extract_bid_observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -246,7 +246,7 @@ def extract_bid_observations(spark: SparkSession, folder: str) -> DataFrame:
     rows = Landed(spark, folder, checkpointed=True).observations
     path = f"{job_folder(spark, 'observations')}/bid_observations"
     store.write_by_cycle(rows, path, mode="append")
-    return spark.read.parquet(path).select(*prices.PRICE_COLUMNS)
+    return spark.read.schema(rows.schema).parquet(path).select(*prices.PRICE_COLUMNS)
 
 
 def detail_worklist(spark: SparkSession, folder: str) -> DataFrame:
@@ -257,7 +257,7 @@ def detail_worklist(spark: SparkSession, folder: str) -> DataFrame:
     )
     path = f"{job_folder(spark, 'worklist')}/detail_worklist"
     store.write_by_cycle(work, path)
-    return spark.read.parquet(path).select("cycle_id", "auctioneer", "auction_id", "lot_id", "is_new", "detail_url")
+    return spark.read.schema(work.schema).parquet(path).select("cycle_id", "auctioneer", "auction_id", "lot_id", "is_new", "detail_url")
 
 
 def page_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,7 +268,7 @@ def page_rejects(spark: SparkSession, folder: str) -> DataFrame:
     rejects = extract.page_rejects(landed.routed, landed.pages, landed.base)
     path = f"{job_folder(spark, 'quarantine')}/page_rejects"
     store.write_by_cycle(rejects, path)
-    return spark.read.parquet(path).select("cycle_id", "url", "fetched_at", "status", "kind", "reason")
+    return spark.read.schema(rejects.schema).parquet(path).select("cycle_id", "url", "fetched_at", "status", "kind", "reason")
 
 
 def export_json(spark: SparkSession, folder: str) -> DataFrame:
