@@ -59,3 +59,40 @@ def test_conform_types_round_trips_stored_values(spark, sf001):
     flags = {r["auction_id"]: r["flag"] for r in got.where("table_name = 'auction_state'").collect()}
     stored = {r["auction_id"]: bool(r["is_live"]) for r in spark.read.parquet(f"{sf001}/auction_state.parquet").collect()}
     assert flags == stored
+
+
+def test_arrays_become_json_text_for_publication(spark):
+    from gavel.sinks.exports import arrays_as_json
+
+    df = spark.createDataFrame([("a", ["x", "y"]), ("b", None)], "lot_id string, lot_images array<string>")
+    got = {r["lot_id"]: r["lot_images"] for r in arrays_as_json(df).collect()}
+    assert got == {"a": '["x","y"]', "b": None}
+
+
+def test_bid_percentiles_follow_the_rank_definition(spark):
+    import math
+    import random
+
+    from gavel.operators.prices import bid_percentiles
+
+    rng = random.Random(3)
+    t = datetime(2026, 5, 4, 8, 0)
+    rows = []
+    # Made-up readings: two auctioneers, ties, NULL last bids, several cycles per lot.
+    for auctioneer in ("Acme", "Zed"):
+        for lot in range(57 if auctioneer == "Acme" else 8):
+            last = rng.choice([None, float(rng.randint(1, 20)), float(rng.randint(1, 2000)) / 2])
+            rows.append((auctioneer, "1", str(lot), 999.0, t, 1))
+            rows.append((auctioneer, "1", str(lot), last, t, 2))
+    df = spark.createDataFrame(rows, PRICES_DDL)
+    got = {r["auctioneer"]: r for r in bid_percentiles(df).collect()}
+    for auctioneer in ("Acme", "Zed"):
+        bids = sorted(r[3] for r in rows if r[0] == auctioneer and r[5] == 2 and r[3] is not None)
+        n = len(bids)
+
+        def exact(q):
+            return next(b for b in bids if sum(1 for x in bids if x <= b) >= q * n)
+
+        assert got[auctioneer]["lots"] == n
+        assert math.isclose(got[auctioneer]["median_bid"], exact(0.5), rel_tol=0.01)
+        assert math.isclose(got[auctioneer]["p90_bid"], exact(0.9), rel_tol=0.01)
