@@ -131,3 +131,17 @@ def test_catch_up_rerun_adds_nothing(spark):
     )
     assert writes.catch_up_price_log_into(spark, root, obs) == 1
     assert writes.catch_up_price_log_into(spark, root, obs) == 0
+
+
+def test_bucket_layout_is_sized_and_recorded(spark, sf001):
+    assert store.buckets_for_bytes(0) == 1
+    assert store.buckets_for_bytes(store.TARGET_BUCKET_BYTES) == 1
+    assert store.buckets_for_bytes(store.TARGET_BUCKET_BYTES + 1) == 2
+    assert store.buckets_for_bytes(10**18) == store.MAX_BUCKETS
+    root = job_folder(spark, "layout-test")
+    store.seed_store(spark, sf001, root)
+    assert store.read_layout(spark, root) == {"auction_state": 1, "lots": 1}
+    assert store.read_store(spark, root, "lots").count() == spark.read.parquet(f"{sf001}/lots.parquet").count()
+    other = job_folder(spark, "layout-test")
+    store.create_store(spark, other, buckets=8)
+    assert store.read_layout(spark, other) == {"auction_state": 8, "lots": 8}
