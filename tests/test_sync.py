@@ -143,3 +143,19 @@ def test_allow_list_then_cap(spark):
     assert [r["auction_id"] for r in chosen] == ["10"]
     capped = select_auctions(records, limit=2).orderBy("pos").collect()
     assert [r["auction_id"] for r in capped] == ["30", "10"]
+
+
+def test_sync_applies_the_allow_list_and_cap(spark):
+    rows = scenario_rows()[:5]  # cycle 1 only
+    _, capped, _ = run_with(spark, rows, limit=1)
+    assert [(s["auctions_written"], s["auctions_processed"], s["auctions_skipped"]) for s in capped] == [(1, 1, 0)]
+    _, skipped, _ = run_with(spark, rows, allow=["20"])
+    assert [(s["auctions_written"], s["auctions_processed"], s["lots_seen"]) for s in skipped] == [(1, 0, 0)]
+
+
+def run_with(spark, rows, allow=None, limit=None):
+    root = job_folder(spark, "selection")
+    store.create_store(spark, root)
+    raw = spark.createDataFrame(rows, P.RAW_PAGES_DDL)
+    landed = Landed(spark, "unused", pages=raw, checkpointed=True)
+    return root, sync_landed_cycles(spark, root, landed, allow=allow, limit=limit), landed
