@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import SparkSession
@@ -120,6 +121,17 @@ def materialize(df, name: str = "frozen", partition_by: list[str] | None = None,
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps.
+
+    Spark deletes them once the garbage collector finds their plan unused, which
+    on an idle driver can take half an hour; between two large steps that would
+    keep the files of both on disk.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def discard(spark: SparkSession, folders: list[str]) -> None:
     """Remove scratch folders that ``materialize`` made in this run.
 
