@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,6 +19,8 @@ DEFAULT_CONF = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str | None = None, app: str = "gavel", conf: dict | None = None) -> SparkSession:
     """Create or reuse a session with the package defaults applied."""
@@ -109,6 +110,8 @@ def materialize(df, name: str = "frozen", partition_by: list[str] | None = None,
     unpersisted plan, the input is computed exactly once.  ``partition_by``
     lays the table out so later filters on those columns read only their
     folders.  ``made`` collects the folder for ``discard`` once nothing reads it.
+    The write's shuffle files go as soon as it ends, so a job of many steps holds
+    those of one step at a time.
     """
     spark = df.sparkSession
     path = job_folder(spark, name)
@@ -117,21 +120,18 @@ def materialize(df, name: str = "frozen", partition_by: list[str] | None = None,
     writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        writer.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished steps.
-
-    Spark deletes them once the garbage collector finds their plan unused, which
-    on an idle driver can take half an hour; between two large steps that would
-    keep the files of both on disk.
-    """
-    gc.collect()
-    spark._jvm.System.gc()
-
-
 def discard(spark: SparkSession, folders: list[str]) -> None:
     """Remove scratch folders that ``materialize`` made in this run.
 
