@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavel.llm.text import _BYTE_HASH, _powers, buffer_of, map_text, mix, span_hashes
-from gavel.session import materialize, release_shuffles
+from gavel.session import discard, materialize
 
 GRAM = 16
 RUN = 256  # strings in a run at most; longer ones, from texts that repeat themselves, are cut
@@ -195,21 +195,19 @@ def refined_repeats(docs: DataFrame, open_runs: DataFrame, length: int) -> DataF
 def repeated_places(docs: DataFrame, length: int) -> DataFrame:
     """(doc_id, place): runs of strings that a smaller doc_id holds too."""
     spark = docs.sparkSession
-    shared = materialize(shared_buckets(docs, length), "shared-buckets")
-    release_shuffles(spark)
-    found = materialize(bucket_runs(docs, length).join(shared, "bucket"), "shared-runs")
-    release_shuffles(spark)
+    passed: list[str] = []
+    shared = materialize(shared_buckets(docs, length), "shared-buckets", made=passed)
+    found = materialize(bucket_runs(docs, length).join(shared, "bucket"), "shared-runs", made=passed)
     first = found.groupBy("bucket", "content").agg(F.min("doc_id").alias("first"))
     settled = materialize(found.join(first, ["bucket", "content"]).select(
         "bucket", "content", "doc_id", "place", (F.col("doc_id") > F.col("first")).alias("repeat")), "settled-runs")
-    release_shuffles(spark)
+    discard(spark, passed)
     kinds = settled.where("not repeat").groupBy("bucket").agg(
         F.count("*").alias("n"), F.min("content").alias("a"), F.max("content").alias("b"),
         F.min("doc_id").alias("c"), F.max("doc_id").alias("d")).where("a < b and c < d")
     open_runs = settled.where("not repeat").join(
         kinds.select("bucket", (F.col("n") > CROWD).alias("crowded")), "bucket").select("bucket", "doc_id", "place", "crowded")
     refined = materialize(refined_repeats(docs, open_runs, length), "refined-repeats")
-    release_shuffles(spark)
     return settled.where("repeat").select("doc_id", "place").union(refined)
 
 
