@@ -139,7 +139,8 @@ def side_pairs(compared: DataFrame, threshold: float) -> DataFrame:
     shingles, r = (1 - t) / (1 + t).  If y is not linked with the pivot, x and y
     must share more than (1 - r) / 2 of x's differences from the pivot, and at
     least half of what y's differences have over the bound.  So, in one order of
-    all differences, rarest first, the leading parts of both must meet.
+    all differences, rarest first, the leading parts of both must meet, and from
+    where they first meet enough must be left in both.
     """
     r = (1 - threshold) / (1 + threshold)
     loose = compared.where(~F.col("linked")).select("pivot").distinct()
@@ -147,16 +148,20 @@ def side_pairs(compared: DataFrame, threshold: float) -> DataFrame:
     size = F.size("differences")
     over = size - r * (F.col("n_own") + F.col("n_pivot"))
     rows = compared.join(crowd, "pivot").select(
-        "pivot", "set_id", "linked", F.explode("differences").alias("odd"),
+        "pivot", "set_id", "linked", "n_own", size.alias("size"), F.explode("differences").alias("odd"),
         (size - F.floor(size * (1 - r) / 2 - 1e-6)).alias("lead"),
         (size - F.greatest(F.ceil(over / 2 - 1e-6), F.lit(1)) + 1).alias("loose_lead"))
     often = rows.groupBy("pivot", "odd").count().where("count > 1")
     # differences that one set alone has come first in the order but meet nothing, so they are only counted
     order = Window.partitionBy("pivot", "set_id").orderBy("count", "odd")
     ranked = rows.join(often, ["pivot", "odd"], "left").fillna(1, "count").withColumn("nth", F.row_number().over(order)).where("count > 1")
-    x = ranked.where("nth <= lead").select("pivot", "odd", F.col("set_id").alias("x"))
-    y = ranked.where("not linked and nth <= loose_lead").select("pivot", "odd", F.col("set_id").alias("y"))
-    return x.join(y, ["pivot", "odd"]).where("x != y").select(
+    part = lambda rows, name: rows.select(
+        "pivot", "odd", F.col("set_id").alias(name), F.col("n_own").alias(f"n_{name}"), F.col("size").alias(f"size_{name}"),
+        (F.col("size") - F.col("nth") + 1).alias(f"left_{name}"))
+    x, y = part(ranked.where("nth <= lead"), "x"), part(ranked.where("not linked and nth <= loose_lead"), "y")
+    needed = (F.col("size_x") + F.col("size_y") - r * (F.col("n_x") + F.col("n_y"))) / 2 - 1e-6
+    meets = (F.col("x") != F.col("y")) & (F.least("left_x", "left_y") >= needed)
+    return x.join(y, ["pivot", "odd"]).where(meets).select(
         F.least("x", "y").alias("pivot"), F.greatest("x", "y").alias("set_id")).distinct()
 
 
@@ -195,7 +200,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> D
         return pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array([s.tobytes() for s in _sets(batch, size)], pa.binary())], ["set_id", "shingles"])
 
-    texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("set_id"), "left_semi")
+    # the hint keeps one plan at every size; left alone, Spark would send small lists of ids to all executors
+    texts = docs.select("doc_id", "text").join(wanted.hint("merge"), F.col("doc_id") == F.col("set_id"), "left_semi")
     shingles = materialize(map_text(texts, full, "set_id long, shingles binary"), "shingles")
     compared = materialize(compare(pairs, shingles, threshold), "compared")
     side = compare(side_pairs(compared, threshold), shingles, threshold)
