@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ from gavel.session import discard, materialize
 GRAM = 16
 RUN = 256  # strings in a run at most; longer ones, from texts that repeat themselves, are cut
 CROWD = 20_000  # runs of different bytes in one bucket from which its strings are dealt out one by one
+PART = 1 << 20  # bytes of runs that are refined together
 LAST = 2**63 - 1
 
 
@@ -99,47 +101,62 @@ def shared_buckets(docs: DataFrame, length: int) -> DataFrame:
     return found.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
 
 
+def _numbered(values: np.ndarray) -> np.ndarray:
+    """Replace values by their rank among the distinct ones."""
+    bits = len(values).bit_length()
+    rank = np.empty(len(values), np.int64)
+    if int(values.max(initial=0)) >> (63 - bits) == 0:  # value and position fit one number, which sorts much faster
+        both = (values << bits) | np.arange(len(values))
+        both.sort()
+        order, both = both & ((1 << bits) - 1), both >> bits
+    else:
+        order = np.argsort(values, kind="stable")
+        both = values[order]
+    rank[order] = np.cumsum(np.append(0, both[1:] != both[:-1])[: len(both)])
+    return rank
+
+
 def refine(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """Bucket numbers of the strings at ``starts``: equal for equal strings of ``length`` bytes.
 
-    Bucket pointers of all offsets begin with one byte.  Sorting by the pair of
-    an offset's pointer and the pointer ``depth`` bytes later doubles the depth
-    that they tell apart; each pass works on the pointers of the pass before.
+    The first buckets hold offsets with the same four bytes.  Sorting by the pair
+    of an offset's bucket number and the number ``depth`` bytes later doubles the
+    depth that they tell apart; each pass works on the numbers of the pass before.
     """
-    pointer, depth = data.astype(np.int64), 1
+    padded = np.append(data, np.zeros(3, np.uint8)).astype(np.int64)
+    pointer = _numbered(sum(padded[k : len(data) + k] << (8 * (3 - k)) for k in range(4)))
+    depth = 4
     while depth < length:
         step = min(depth, length - depth)
-        later = np.full(len(pointer), -1, np.int64)
-        later[:-step] = pointer[step:]
-        both = pointer * (int(pointer.max(initial=0)) + 2) + later + 1
-        if depth < 4:  # pairs of up to four bytes, and pairs of these, still fit 64 bits as they are
-            pointer = both
-        else:
-            order = np.argsort(both, kind="stable")
-            pointer = np.empty(len(both), np.int64)
-            pointer[order] = np.cumsum(np.append(0, both[order][1:] != both[order][:-1]))
+        later = np.zeros(len(pointer), np.int64)
+        later[:-step] = pointer[step:] + 1
+        pair = pointer * (len(pointer) + 1) + later
         depth += step
+        if depth >= length:  # only whole strings are asked for
+            return _numbered(pair[starts])
+        pointer = _numbered(pair)
     return pointer[starts]
 
 
-def _settle(rows: list[tuple[int, int, int, bytes]], length: int) -> list[tuple[int, int]]:
-    """For runs (bucket, doc_id, place, bytes) the (doc_id, place) of strings that a smaller doc_id holds too."""
-    data = np.frombuffer(b"".join(r[3] for r in rows), np.uint8)
-    sizes = np.array([r[2] & 0xFFFF for r in rows])
-    base = np.cumsum([0, *(len(r[3]) for r in rows[:-1])])
-    nth = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    number = refine(data, np.repeat(base, sizes) + nth, length)
-    docs = np.repeat(np.array([r[1] for r in rows], np.int64), sizes)
+def _settle(run: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """For runs (bucket, doc_id, place, bytes) the doc_id and place of strings that a smaller doc_id holds too."""
+    column = lambda name: run.column(name).to_numpy()
+    data, base = buffer_of(run.column("bytes"))
+    place, owner = column("place"), column("doc_id")
+    sizes = place & 0xFFFF
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    nth = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    number = refine(data, base[row] + nth, length)
     least = np.full(int(number.max()) + 1, LAST, np.int64)
-    np.minimum.at(least, number, docs)
-    hit = np.flatnonzero(least[number] < docs)
-    where = np.repeat(np.array([r[2] >> 16 for r in rows], np.int64), sizes)[hit] + nth[hit]
-    if not len(hit):
-        return []
-    new = np.append(True, (np.diff(where) != 1) | (np.diff(hit) != 1) | (np.diff(docs[hit]) != 0))
+    np.minimum.at(least, number, owner[row])
+    hit = np.flatnonzero(least[number] < owner[row])
+    new = np.ones(len(hit), bool)
+    new[1:] = (np.diff(hit) != 1) | (np.diff(row[hit]) != 0)
     first = np.flatnonzero(new)
     count = np.diff(np.append(first, len(hit)))
-    return [(int(d), (int(a) << 16) | int(n)) for d, a, n in zip(docs[hit][first], where[first], count)]
+    start = (place >> 16)[row[hit]] + nth[hit]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(owner[row[hit]][first], pa.int64()), pa.array((start[first] << 16) | count, pa.int64())], ["doc_id", "place"])
 
 
 def refined_repeats(docs: DataFrame, open_runs: DataFrame, length: int) -> DataFrame:
@@ -168,26 +185,25 @@ def refined_repeats(docs: DataFrame, open_runs: DataFrame, length: int) -> DataF
     strings = map_text(texts, read, "bucket long, doc_id long, place long, bytes binary")
 
     def settle(batches):
-        held: list[tuple] = []
-        size = 0
-
-        def out(rows):
-            found = _settle(rows, length)
-            return pa.RecordBatch.from_arrays(
-                [pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.int64())], ["doc_id", "place"])
-
+        held = None
         for batch in batches:
-            for row in zip(*(batch.column(c).to_pylist() for c in ("bucket", "doc_id", "place", "bytes"))):
-                if size > 1 << 20 and row[0] != held[-1][0]:
-                    yield out(held)
-                    held, size = [], 0
-                elif size > 1 << 24 and row[0] == held[0][0]:  # one string in very many documents: its first row settles the rest
-                    yield out(held)
-                    held, size = held[:1], length
-                held.append(row)
-                size += len(row[3])
-        if held:
-            yield out(held)
+            held = batch if held is None else pa.concat_batches([held, batch])
+            while held.nbytes > PART:
+                bucket = held.column("bucket").to_numpy()
+                ends = np.flatnonzero(bucket[1:] != bucket[:-1]) + 1
+                sizes = np.cumsum(pc.binary_length(held.column("bytes")).to_numpy())
+                fitting = ends[sizes[ends - 1] <= PART]
+                if len(fitting) or len(ends):
+                    cut = int(fitting[-1] if len(fitting) else ends[0])
+                    yield _settle(held.slice(0, cut), length)
+                    held = held.slice(cut)
+                elif held.nbytes > 16 * PART:  # one string in very many documents: its first row settles the rest
+                    yield _settle(held, length)
+                    held = held.slice(0, 1)
+                else:
+                    break
+        if held is not None and held.num_rows:
+            yield _settle(held, length)
 
     return strings.repartition("bucket").sortWithinPartitions("bucket", "doc_id").mapInArrow(settle, "doc_id long, place long")
 

@@ -62,7 +62,7 @@ def map_text(docs: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch |
 
 def buffer_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts behind each other, and where each text starts (one more offset than texts)."""
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    texts = pc.fill_null(texts, b"" if pa.types.is_binary(texts.type) else "").cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     raw = texts.buffers()[2]
     data = np.frombuffer(raw, np.uint8)[offsets[0] : offsets[-1]] if raw is not None else np.empty(0, np.uint8)
