@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gavel.session import materialize
+
 WINDOW = 13
 GAPS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 BROADCAST_BYTES = 64 << 20
@@ -70,7 +72,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, near: int = 10) -> Data
     whole window; other rows have at least ``near`` agreeing words around.
     ``text_hash`` tells apart documents that share a doc_id.
     """
-    terms = _measured(lookup_terms(docs, benchmark))
+    terms = _measured(materialize(lookup_terms(docs, benchmark), "lookup-terms"))
     words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.split("text", GAPS, -1).alias("words"))
     postings = (
         words.select("*", F.posexplode("words").alias("position", "term")).withColumn("term", F.lower("term"))
