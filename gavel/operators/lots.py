@@ -8,7 +8,7 @@ auction or lot; nothing loops over auctions or lots.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavel import BASE_URL
@@ -73,15 +73,22 @@ def listed_auctioneers(auctions: DataFrame) -> DataFrame:
     return first_per(ok, ["cycle_id", "numeric_id"], PAGE_ORDER, ["auctioneer"])
 
 
+def plain_id(column: str) -> Column:
+    """An id as a number, if that is written in plain decimal; else null."""
+    number = numeric_id(column)
+    return F.when(number.cast("string") == F.col(column), number)
+
+
 def attach_auctioneer(lots: DataFrame, auctions: DataFrame) -> DataFrame:
     """Lots seen in a cycle with the auctioneer of their auction's card in that cycle.
 
-    Lots match a card when their auction ids read as the same number.  Lots of
+    Lots match a card when their auction id is the card's id in plain decimal,
+    so a padded id on a lots page matches nothing.  Lots of
     unlisted or ineligible auctions are dropped; repeated links stay.  The
     card side holds one row per auction and cycle; adaptive execution
     broadcasts it when it is small at run time.
     """
-    keyed = lots.withColumn("numeric_id", numeric_id("auction_id"))
+    keyed = lots.withColumn("numeric_id", plain_id("auction_id"))
     return keyed.join(listed_auctioneers(auctions), ["cycle_id", "numeric_id"], "inner").drop("numeric_id")
 
 
@@ -174,7 +181,7 @@ def enrich_lots(lots: DataFrame, details: DataFrame) -> DataFrame:
 
 def to_storage_rows(enriched: DataFrame, auctions: DataFrame) -> DataFrame:
     """Seen lots of eligible auctions as stored lot rows, stamped with the page's fetch second."""
-    keyed = enriched.withColumn("numeric_id", numeric_id("auction_id"))
+    keyed = enriched.withColumn("numeric_id", plain_id("auction_id"))
     attached = keyed.join(listed_auctioneers(auctions), ["cycle_id", "numeric_id"], "inner")
     return attached.select(
         "cycle_id",

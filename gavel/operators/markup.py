@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 from html import unescape as _unescape
+from html.entities import html5
 from html.parser import HTMLParser
 
 VOID = frozenset(
@@ -290,6 +291,9 @@ class TreeBuilder(HTMLParser):
                 self.stack = [n for n in self.stack if n is not old]
             self._reconstruct()
             node = self._insert(tag, seen)
+            alike = [n for n in self.formatting if n.tag == tag and n.attrs == seen]
+            if len(alike) >= 3:  # of equal open elements only the last three are reopened
+                self._remove_formatting(alike[0])
             self.formatting.append(node)
             return
         self._reconstruct()
@@ -373,9 +377,14 @@ class TreeBuilder(HTMLParser):
 # a tag cut off by the end of the page is dropped, raw-text elements (script,
 # style...) run to their end tag, and character references are decoded in
 # text, title text and attribute values.
+# A quote opens a value only right behind '='; anywhere else it is part of a
+# name or value. A value whose quote is never closed runs to the end of the page.
 _TAG = re.compile(
-    r"<(/?)([A-Za-z][^\t\n\f\r />]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"""<(/?)([A-Za-z][^\t\n\f\r />]*+)((?:[\t\n\f\r /]++|[^\t\n\f\r />][^\t\n\f\r /=>]*+"""
+    r"""(?:[\t\n\f\r ]*+=[\t\n\f\r ]*+(?:"[^"]*+"|'[^']*+'|["'](?s:.)*+|[^\t\n\f\r >]*+))?+)*+)>"""
 )
+# References without a semicolon stay as written in attributes if '=', a letter or a digit follows.
+_REFERENCE = re.compile(r"&(?:#[0-9A-Fa-fxX]+|[A-Za-z][A-Za-z0-9]*+)(?:;|(?!=))")
 _ATTR = re.compile(
     r"[\t\n\f\r /]*([^\t\n\f\r />][^\t\n\f\r /=>]*)"
     r"(?:[\t\n\f\r ]*=[\t\n\f\r ]*(?:\"([^\"]*)\"|'([^']*)'|([^\t\n\f\r >]*)))?"
@@ -383,6 +392,11 @@ _ATTR = re.compile(
 _RAW_TAGS = frozenset("script style xmp iframe noembed noframes title textarea".split())
 
 
+def _reference(m: re.Match) -> str:
+    found = m.group(0)
+    return _unescape(found) if found[1] == "#" or found[1:] in html5 else found
+
+
 def _attributes(text: str) -> list[tuple[str, str | None]]:
     out = []
     for m in _ATTR.finditer(text):
@@ -395,7 +409,7 @@ def _attributes(text: str) -> list[tuple[str, str | None]]:
         if value is None:
             value = m.group(4)
         if value is not None and "&" in value:
-            value = _unescape(value)
+            value = _REFERENCE.sub(_reference, value)
         out.append((name.lower(), value))
     return out
 
@@ -539,22 +553,20 @@ def _escape_attr(s: str) -> str:
 def inner_html(node: Node) -> str:
     """HTML5 serialization of a node's children."""
     out: list[str] = []
-
-    def walk(n, raw: bool):
+    todo: list = [(child, node.tag in RAW_TEXT) for child in reversed(node.children)]
+    while todo:
+        n, raw = todo.pop()
         if isinstance(n, str):
             out.append(n if raw else _escape_text(n))
         elif isinstance(n, Comment):
             out.append(f"<!--{n.data}-->")
+        elif n is None:
+            out.append(f"</{raw}>")
         else:
             out.append("<" + n.tag + "".join(f' {k}="{_escape_attr(v)}"' for k, v in n.attrs.items()) + ">")
-            if n.tag in VOID:
-                return
-            for c in n.children:
-                walk(c, n.tag in RAW_TEXT)
-            out.append(f"</{n.tag}>")
-
-    for child in node.children:
-        walk(child, node.tag in RAW_TEXT)
+            if n.tag not in VOID:
+                todo.append((None, n.tag))  # the end tag, once all children are written
+                todo.extend((c, n.tag in RAW_TEXT) for c in reversed(n.children))
     return "".join(out)
 
 

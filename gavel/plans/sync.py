@@ -269,9 +269,18 @@ def sync_landed_cycles(
     return out
 
 
-def sync_cycles(spark: SparkSession, folder: str) -> DataFrame:
-    """Seed a store from the folder's tables, sync every landed cycle, return the counters."""
+def cap_auctions(spark: SparkSession, folder: str, limit: int = 20) -> DataFrame:
+    """The first ``limit`` listed sales of each landed cycle in page order: what a capped sync would process."""
+    return select_auctions(Landed(spark, folder).auctions, limit=limit)
+
+
+def sync_cycles(spark: SparkSession, folder: str, allow: DataFrame | None = None, limit: int | None = None) -> DataFrame:
+    """Seed a store from the folder's tables, sync every landed cycle, return the counters.
+
+    All listed sales are synced unless ``allow`` (a table with an auction_id
+    column) or ``limit`` (sales per cycle) says otherwise.
+    """
     root = new_store(spark, folder)
     landed = Landed(spark, folder, checkpointed=True)
-    sync_landed_cycles(spark, root, landed, allow=landed.table("watchlist"))
+    sync_landed_cycles(spark, root, landed, allow=allow, limit=limit)
     return spark.read.schema(CYCLE_STATS).parquet(store.table_dir(root, "cycle_stats"))

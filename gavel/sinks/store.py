@@ -221,8 +221,8 @@ def replace_cycle(root: str, rows: DataFrame, cycle: int, frozen: bool = False,
     """Make ``rows`` the whole of one cycle's partition of the price log.
 
     Dynamic overwrite replaces only that partition, so running the same cycle
-    again gives the same table.  With no rows nothing is written (files are
-    never deleted here), which a re-run on the same pages also gives.
+    again gives the same table.  Without rows the partition is replaced by an
+    empty file, if there is one.
     Returns the number of rows written.
     """
     path = table_dir(root, "lot_prices")
@@ -234,6 +234,9 @@ def replace_cycle(root: str, rows: DataFrame, cycle: int, frozen: bool = False,
         count = staged.count()
     if count:
         _write_partitions(staged, path, "cycle_id", "overwrite")
+    elif rows.sparkSession.read.schema(schemas.LOT_PRICES).parquet(path).where(F.col("cycle_id") == cycle).limit(1).count():
+        empty = rows.sparkSession.createDataFrame([], schemas.LOT_PRICES).drop("cycle_id")
+        empty.coalesce(1).write.mode("overwrite").parquet(f"{path}/cycle_id={cycle}")
     discard(rows.sparkSession, made)
     return count
 

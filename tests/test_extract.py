@@ -8,30 +8,30 @@ from gavel.operators import extract, lots as lot_ops, reports
 from gavel.plans.landed import Landed
 from tests import pages as P
 
-AID = "67956"
+AID = "3107"
 
 
 @pytest.fixture(scope="module")
 def landed(spark):
     cards = [
-        P.card(AID, "Test Auction", "Acme Sales"),
+        P.card(AID, "Orchard tools and sheds", "Hill & Daughters"),
         P.card("0200123", "Zero padded", "Zed Co"),
         P.card("20", "No auctioneer", None),
         P.card("abc", "Bad id", "Bad Co"),
         '<div class="auction_list_item"><span>no link</span></div>',
     ]
     lots_html = P.lots_page(
-        "Auction Lots Test",
+        "Orchard lots",
         [
-            P.lot_link(AID, "1234", 1, "Caravan", "$1,250"),
-            P.lot_link(AID, "1234", 1, "Caravan", "$1,250"),
-            P.lot_link(AID, "1235", 2, "Boat", "No bids"),
+            P.lot_link(AID, "88", 1, "Apple press", "$640"),
+            P.lot_link(AID, "88", 1, "Apple press", "$640"),
+            P.lot_link(AID, "91", 2, "Boat", "No bids"),
             f'<a href="LotDetails.aspx?smode=0&amp;aid={AID}">no lot id</a>',
         ],
     )
     zero_lots = P.lots_page("Zero | Lots", [P.lot_link("200123", "77", 1, "Tool", "AUD 99.95 incl GST")])
     detail_ok = P.detail_page(
-        "<p><b>Great caravan<br>Tows well<p><strong>Location of item:</strong> Melbourne, VIC, Australia</div>",
+        "<p><b>Oak frame<br>Two screws<p><strong>Location of item:</strong> Shed 4, Huonville</div>",
         ["/i/1.jpg", "//cdn/i/2.jpg"],
     )
     rows = [
@@ -41,8 +41,8 @@ def landed(spark):
         (1, P.at(1, 2), P.lots_url(AID), 200, lots_html),
         (1, P.at(1, 3), P.lots_url("200123"), 200, zero_lots),
         (1, P.at(1, 4), P.lots_url("20"), 200, P.lots_page("Empty", [])),
-        (1, P.at(1, 5), P.detail_url(AID, "1234"), 200, detail_ok),
-        (1, P.at(1, 6), P.detail_url(AID, "1235"), 404, "<html>not found</html>"),
+        (1, P.at(1, 5), P.detail_url(AID, "88"), 200, detail_ok),
+        (1, P.at(1, 6), P.detail_url(AID, "91"), 404, "<html>not found</html>"),
         (1, P.at(1, 7), P.detail_url("200123", "77"), None, None),
         (1, P.at(1, 8), P.detail_url(AID, "9"), 200, P.detail_page(None, [])),
         (1, P.at(1, 9), f"{P.BASE}/Other.aspx", 200, "<html></html>"),
@@ -65,8 +65,8 @@ def test_auction_records(landed):
     rows = {r["auction_id"]: r for r in landed.auctions.collect()}
     assert landed.auctions.count() == 4
     first = rows[AID]
-    assert first["title"] == "Test Auction"
-    assert first["state"] == "Victoria" and first["auctioneer"] == "Acme Sales"
+    assert first["title"] == "Orchard tools and sheds"
+    assert first["state"] == "Victoria" and first["auctioneer"] == "Hill & Daughters"
     assert first["is_live"] is True
     assert first["image_url"] == f"{P.BASE}/images/{AID}.jpg"
     assert first["details_url"] == f"{P.BASE}/AuctionDetails.aspx?smode=0&aid={AID}"
@@ -78,29 +78,29 @@ def test_lot_records(landed):
     got = landed.lots.orderBy("url", "pos").collect()
     mine = [r for r in got if r["auction_id"] == AID]
     assert [(r["lot_id"], r["pos"], r["current_bid"]) for r in mine] == [
-        ("1234", 1, 1250.0), ("1234", 2, 1250.0), ("1235", 3, None)
+        ("88", 1, 640.0), ("88", 2, 640.0), ("91", 3, None)
     ]
     assert mine[0]["seconds_remaining"] == 600 and mine[0]["lot_number"] == "1"
-    assert mine[0]["lot_url"] == f"{P.BASE}/LotDetails.aspx?smode=0&aid={AID}&lid=1234"
+    assert mine[0]["lot_url"] == f"{P.BASE}/LotDetails.aspx?smode=0&aid={AID}&lid=88"
 
 
 def test_details_and_location(landed):
     rows = {(r["auction_id"], r["lot_id"]): r for r in landed.details.collect()}
-    ok = rows[(AID, "1234")]
+    ok = rows[(AID, "88")]
     assert ok["ok"] is True
-    assert ok["location"] == "Melbourne, VIC, Australia"
-    assert ok["description"].startswith("<p><b>Great caravan Tows well</b></p><p><b><strong>")
+    assert ok["location"] == "Shed 4, Huonville"
+    assert ok["description"].startswith("<p><b>Oak frame Two screws</b></p><p><b><strong>")
     assert ok["lot_images"] == [f"{P.BASE}/i/1.jpg", f"{P.BASE}/cdn/i/2.jpg"]
     empty = rows[(AID, "9")]
     assert empty["ok"] is False and empty["lot_images"] == []
-    assert (AID, "1235") not in rows  # a 404 page is not read
+    assert (AID, "91") not in rows  # a 404 page is not read
 
 
 def test_rejects_and_law(landed):
     rejects = {(r["url"], r["reason"]) for r in extract.page_rejects(landed.routed, landed.pages).collect()}
     assert rejects == {
         (P.lots_url("20"), "no_lots"),
-        (P.detail_url(AID, "1235"), "http"),
+        (P.detail_url(AID, "91"), "http"),
         (P.detail_url("200123", "77"), "http"),
         (P.detail_url(AID, "9"), "no_details"),
         (P.list_url(), "no_auctions"),
@@ -109,36 +109,36 @@ def test_rejects_and_law(landed):
 
 def test_meta_and_audits(landed):
     meta = {r["auction_id"]: r for r in extract.extract_page_meta(landed.pages_of("lots")).collect()}
-    assert meta[AID]["page_title"] == "Auction Lots Test"
+    assert meta[AID]["page_title"] == "Orchard lots"
     assert meta[AID]["page_info"] == "Page 1 of 1"
     assert meta[AID]["lot_links"] == 3
     assert meta["20"]["lot_links"] == 0
     bids = {r["bid_text"]: r["bid"] for r in extract.bid_text_audit(landed.pages_of("lots")).collect()}
-    assert bids == {"$1,250": 1250.0, "No bids": None, "AUD 99.95 incl GST": 99.95}
+    assert bids == {"$640": 640.0, "No bids": None, "AUD 99.95 incl GST": 99.95}
 
 
 def test_observations_match_numeric_ids(landed):
     obs = landed.observations.collect()
     by_lot = {(r["auction_id"], r["lot_id"]): r for r in obs}
     assert by_lot[("200123", "77")]["auctioneer"] == "Zed Co"
-    assert sum(1 for r in obs if r["lot_id"] == "1234") == 2
+    assert sum(1 for r in obs if r["lot_id"] == "88") == 2
     assert all(r["auction_id"] != "20" for r in obs)
-    assert by_lot[(AID, "1234")]["scraped_at"] == P.at(1, 2)
+    assert by_lot[(AID, "88")]["scraped_at"] == P.at(1, 2)
 
 
 def test_enrich_keeps_list_fields_on_failure(landed):
     rows = {r["lot_id"]: r for r in landed.enriched.collect() if r["auction_id"] == AID}
-    assert rows["1234"]["detail_ok"] is True
-    assert rows["1234"]["location"] == "Melbourne, VIC, Australia"
-    assert rows["1235"]["detail_ok"] is False
-    assert rows["1235"]["lot_images"] == [] and rows["1235"]["description"] is None
+    assert rows["88"]["detail_ok"] is True
+    assert rows["88"]["location"] == "Shed 4, Huonville"
+    assert rows["91"]["detail_ok"] is False
+    assert rows["91"]["lot_images"] == [] and rows["91"]["description"] is None
 
 
 def test_resolve_auctioneer(spark, landed):
     watch = spark.createDataFrame([(AID,), ("20",), ("999",), (AID,)], "auction_id string")
     got = {(r["cycle_id"], r["auction_id"]): (r["auctioneer"], r["error"])
            for r in lot_ops.resolve_auctioneer(landed.auctions, watch).collect()}
-    assert got == {(1, AID): ("Acme Sales", None), (1, "20"): (None, "no_auctioneer"), (1, "999"): (None, "not_listed")}
+    assert got == {(1, AID): ("Hill & Daughters", None), (1, "20"): (None, "no_auctioneer"), (1, "999"): (None, "not_listed")}
 
 
 def test_json_documents_round_trip(landed):
@@ -152,9 +152,9 @@ def test_json_documents_round_trip(landed):
     assert "title" in listing["auctions"][2] and listing["auctions"][2]["auctioneer"] is None
     lots_doc = json.loads(next(d["json"] for d in docs if d["kind"] == "lots" and AID in d["url"]))
     assert lots_doc["total_lots"] == 3
-    assert [x["lot_id"] for x in lots_doc["lots"]] == ["1234", "1234", "1235"]
+    assert [x["lot_id"] for x in lots_doc["lots"]] == ["88", "88", "91"]
     assert lots_doc["lots"][2]["lot_images"] == [] and lots_doc["lots"][2]["description"] is None
-    assert lots_doc["lots"][0]["auctioneer"] is None and lots_doc["lots"][0]["current_bid"] == 1250.0
+    assert lots_doc["lots"][0]["auctioneer"] is None and lots_doc["lots"][0]["current_bid"] == 640.0
 
 
 def test_decisions_cover_the_refresh_rules(spark):
