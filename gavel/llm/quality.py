@@ -71,17 +71,18 @@ def _descend(rows: list[np.ndarray], labels: np.ndarray, ratio: np.ndarray, cost
     signs = np.where(labels == 1, 1.0, -1.0)
     share = np.where(labels == 1, labels.mean(), 1 - labels.mean())
     penalty = share / cost  # 1 / (2C) for each row, with C inverse to the row's class share
-    values = [ratio[r] / np.sqrt(max(len(r), 1)) for r in rows]
-    norms = np.array([float(v @ v) for v in values]) + 1.0
+    scale = np.array([1 / np.sqrt(max(len(r), 1)) for r in rows])
+    norms = np.array([float((ratio[r] ** 2).sum()) for r in rows]) * scale**2 + 1.0
     weights, bias, alpha = np.zeros(len(ratio)), 0.0, np.zeros(len(rows))
     rng = np.random.default_rng(seed)
     for _ in range(epochs):
         for i in rng.permutation(len(rows)):
-            gradient = signs[i] * (weights[rows[i]] @ values[i] + bias) - 1 + penalty[i] * alpha[i]
+            values = ratio[rows[i]] * scale[i]
+            gradient = signs[i] * (weights[rows[i]] @ values + bias) - 1 + penalty[i] * alpha[i]
             new = max(alpha[i] - gradient / (norms[i] + penalty[i]), 0.0)
             if new != alpha[i]:
                 step = (new - alpha[i]) * signs[i]
-                weights[rows[i]] += step * values[i]
+                weights[rows[i]] += step * values
                 bias += step
                 alpha[i] = new
     return weights, bias
@@ -127,7 +128,7 @@ def fit(sets: list[np.ndarray], labels: np.ndarray, cost: float = 1.0, epochs: i
     return model
 
 
-def train_quality(docs: DataFrame, labelled: DataFrame, sample_rows: int = 6000) -> QualityModel:
+def train_quality(docs: DataFrame, labelled: DataFrame, sample_rows: int = 3000) -> QualityModel:
     """Fit on at most ``sample_rows`` rows of ``labelled`` (doc_id, quality), chosen by a hash of doc_id."""
     sample = (
         labelled.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-CELL_ROWS = 50_000
+CELL_ROWS = 10_000
 
 
 def random_ranks(rows: DataFrame, group: str, unique: str, name: str, seed: int, total: int) -> DataFrame:
