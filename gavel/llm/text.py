@@ -19,6 +19,7 @@ from gavel.session import ship_package
 
 SLICE_BYTES = 1 << 20  # texts handled at a time: keeps the numpy buffers small
 SLICE_ROWS = 4096
+BATCH_ROWS = 1000  # rows that Spark hands over at a time: texts are long, and each batch is held several times
 
 _BYTE_HASH = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
@@ -49,6 +50,7 @@ def map_text(docs: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch |
              column: str = "text") -> DataFrame:
     """Apply ``work`` to slices of the documents, in Arrow batches, without a shuffle."""
     ship_package(docs.sparkSession)
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
 
     def run(batches):
         for batch in batches:
