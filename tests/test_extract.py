@@ -190,3 +190,13 @@ def test_decisions_cover_the_refresh_rules(spark):
     assert work == {"d", "i", "n"}
     guard = {r["lot_id"]: r["allowed"] for r in lot_ops.guard_refresh(observations, stored, details).collect()}
     assert guard == {"d": False, "i": True}
+
+
+def test_padded_lot_page_ids_match_no_card(spark):
+    raw = spark.createDataFrame([
+        (1, P.at(1, 1), P.list_url(), 200, P.list_page([P.card("0412", "Padded card", "Hill")])),
+        (1, P.at(1, 2), P.lots_url("412"), 200, P.lots_page("Lots", [P.lot_link("412", "a", 1, "Rake", "$7")])),
+        (1, P.at(1, 3), P.lots_url("0412"), 200, P.lots_page("Lots", [P.lot_link("0412", "b", 1, "Hoe", "$8")])),
+    ], P.RAW_PAGES_DDL)
+    pages = Landed(spark, "unused", pages=raw)
+    assert [r.lot_id for r in lot_ops.attach_auctioneer(pages.lots, pages.auctions).collect()] == ["a"]

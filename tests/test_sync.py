@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from gavel.operators import prices
 from gavel.plans.landed import Landed
-from gavel.plans.sync import sync_landed_cycles
+from gavel.plans.sync import sync_cycles, sync_landed_cycles
 from gavel.session import job_folder
 from gavel.sinks import store
 from tests import pages as P
@@ -159,3 +159,20 @@ def run_with(spark, rows, allow=None, limit=None):
     raw = spark.createDataFrame(rows, P.RAW_PAGES_DDL)
     landed = Landed(spark, "unused", pages=raw, checkpointed=True)
     return root, sync_landed_cycles(spark, root, landed, allow=allow, limit=limit), landed
+
+
+def test_sync_covers_every_listed_sale(spark, sf0001):
+    listed = {(r.cycle_id, r.auction_id) for r in Landed(spark, sf0001).auctions.collect()}
+    written = {r.cycle_id: r.auctions_written for r in sync_cycles(spark, sf0001).collect()}
+    for cycle, count in written.items():
+        assert count == len({a for c, a in listed if c == cycle})
+
+
+def test_a_cycle_without_prices_is_emptied(spark):
+    root, _, _ = run_with(spark, [
+        (1, P.at(1, 1), P.list_url(), 200, P.list_page([P.card(AID, "Sale", "Hill")])),
+        (1, P.at(1, 2), P.lots_url(AID), 200, P.lots_page("Lots", [P.lot_link(AID, "5", 1, "Rake", "$7")]))])
+    prices = lambda: store.read_store(spark, root, "lot_prices").where("cycle_id = 1").count()
+    assert prices() == 1
+    store.replace_cycle(root, store.read_store(spark, root, "lot_prices").where("false"), 1)
+    assert prices() == 0
