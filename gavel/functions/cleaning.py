@@ -189,12 +189,13 @@ def loose_flag(c) -> Column:
 
     Anything else is NULL; ``loose_flag(c) == True`` treats it as false.
     """
-    text = F.lower(F.trim(_col(c).cast("string")))
+    text = F.lower(trim_unicode(_col(c).cast("string")))
     return F.when(text.isin("true", "t", "1"), F.lit(True)).when(
         text.isin("false", "f", "0"), F.lit(False)
     )
 
 
 def loose_double(c) -> Column:
-    """A bid returned as double, float, integer or numeric text."""
-    return F.trim(_col(c).cast("string")).try_cast("double")
+    """A bid returned as double, float, integer or numeric text; text that is more than a number is NULL."""
+    text = _col(c).cast("string")
+    return F.when(text.rlike(r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"), text.try_cast("double"))

@@ -17,6 +17,7 @@ from gavel.operators.stored import lot_detail_state
 from gavel.schemas import AUCTION_COLUMNS, LOT_KEY
 
 PAGE_ORDER = ["fetched_at", "url", "pos"]
+PAGE_KEY = ["cycle_id", "url", "fetched_at"]
 
 
 def first_per(df: DataFrame, keys: list[str], order: list[str], keep: list[str]) -> DataFrame:
@@ -104,28 +105,20 @@ def bid_observations(lots: DataFrame, auctions: DataFrame) -> DataFrame:
     )
 
 
-def resolve_auctioneer(auctions: DataFrame, watchlist: DataFrame, max_watched: int = 100_000) -> DataFrame:
+def resolve_auctioneer(auctions: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Strict auctioneer lookup of every watched auction in every cycle's listing.
 
     For each cycle with at least one card and each distinct watched id: the
     first card in page order with exactly that id.  error is 'not_listed'
     without one, 'no_auctioneer' when its auctioneer is blank, else NULL.
 
-    The result is cycles x watched ids by definition.  The watch list is a
-    small fixed parameter table: it is read with a bound (refused above
-    ``max_watched`` ids) and each cycle row explodes the ids as a literal
-    array, so the plan has no join for the grid.
+    The result is cycles x watched ids by definition: each watched id is
+    repeated for the cycles, one number per polling round, that a scalar
+    subquery lists.
     """
-    ids = [
-        r[0]
-        for r in watchlist.select("auction_id").where(F.col("auction_id").isNotNull()).distinct()
-        .limit(max_watched + 1).collect()
-    ]
-    if len(ids) > max_watched:
-        raise ValueError(f"watch list has more than {max_watched} ids")
-    cycles = auctions.select("cycle_id").distinct()
-    watched = F.array(*[F.lit(i) for i in sorted(ids)]) if ids else F.array().cast("array<string>")
-    grid = cycles.select("cycle_id", F.explode(watched).alias("auction_id"))
+    cycles = auctions.agg(F.collect_set("cycle_id")).scalar()
+    watched = watchlist.where(F.col("auction_id").isNotNull()).select("auction_id").distinct()
+    grid = watched.select("auction_id", F.explode(cycles).alias("cycle_id"))
     first = distinct_keys(auctions).select(
         "cycle_id", "auction_id", F.col("auctioneer").alias("card_auctioneer"), F.lit(True).alias("is_listed")
     )
@@ -223,15 +216,22 @@ def lot_decisions(observations: DataFrame, stored_lots: DataFrame, details: Data
     # table before it is aggregated, which matters when it is far larger
     # than one cycle's lots.
     state = lot_detail_state(stored_lots.join(seen.select(*LOT_KEY).distinct(), LOT_KEY, "left_semi"))
-    results = detail_results(details).withColumn("has_result", F.lit(True))
+    # Of details only two flags count here; texts and image lists stay out of the shuffle.
+    flags = details.select(
+        *PAGE_KEY, "auction_id", "lot_id", "ok",
+        F.col("description").isNotNull().alias("has_text"), (F.size("lot_images") > 0).alias("has_gallery"),
+    )
+    results = first_per(
+        flags.where("ok"), ["cycle_id", "auction_id", "lot_id"], ["fetched_at", "url"], ["has_text", "has_gallery"]
+    ).withColumn("has_result", F.lit(True))
     joined = seen.join(state, LOT_KEY, "left").join(results, ["cycle_id", "auction_id", "lot_id"], "left")
     is_new = F.col("complete").isNull()
     has_description = F.coalesce(F.col("has_description"), F.lit(False))
     has_images = F.coalesce(F.col("has_images"), F.lit(False))
     needs = is_new | ~F.col("complete")
     has_result = F.coalesce(F.col("has_result"), F.lit(False))
-    refused = (has_description & F.col("description").isNull()) | (
-        has_images & (F.coalesce(F.size("lot_images"), F.lit(0)) <= 0)
+    refused = (has_description & ~F.coalesce("has_text", F.lit(False))) | (
+        has_images & ~F.coalesce("has_gallery", F.lit(False))
     )
     decided = joined.select(
         "cycle_id",

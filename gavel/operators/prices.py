@@ -153,8 +153,9 @@ def live_lot_prices(lots: DataFrame, auctions: DataFrame, prices: DataFrame) ->
         "auction_id", F.col("title").alias("auction_title")
     ).dropDuplicates(["auction_id"])
     live_lots = lots.join(live, "auction_id", "inner")
-    # Ended auctions accumulate in the log; only keys of live lots are reduced.
-    wanted = prices.join(live_lots.select(*LOT_KEY), LOT_KEY, "left_semi")
+    # Ended auctions accumulate in the log; only live ones are reduced.  Their ids
+    # are few, so the raw log is filtered where it is read and shuffled once reduced.
+    wanted = prices.join(live.select("auction_id"), "auction_id", "left_semi")
     latest = latest_bids(wanted).select(*LOT_KEY, "latest_bid", "last_updated")
     return (
         live_lots.join(latest, LOT_KEY, "left")
@@ -177,9 +178,36 @@ def live_lot_prices(lots: DataFrame, auctions: DataFrame, prices: DataFrame) ->
 def live_lot_prices_current(
     lots: DataFrame, auctions: DataFrame, prices: DataFrame, observations: DataFrame
 ) -> DataFrame:
-    """The live view as it will read once pending observations are folded into the log."""
+    """The live view as it will read once pending observations are folded into the log.
+
+    Only readings and stored prices of live auctions are folded.
+    """
+    live = auctions.where(F.col("is_live") == F.lit(True)).select("auction_id")
+    prices, observations = (df.join(live, "auction_id", "left_semi").select(*PRICE_COLUMNS) for df in (prices, observations))
     pending = catch_up_price_log(prices, observations)
-    return live_lot_prices(lots, auctions, prices.select(*PRICE_COLUMNS).unionByName(pending))
+    return live_lot_prices(lots, auctions, prices.unionByName(pending))
+
+
+def sale_totals(lots: DataFrame, prices: DataFrame, observations: DataFrame) -> DataFrame:
+    """What each auction's lots stand at once pending observations are folded into the log.
+
+    Lots are the distinct keys of all three inputs.  One aggregation over
+    their union finds each lot's latest bid, and a second one the totals; both
+    reduce before they shuffle.  On equal top bids the smallest lot_id wins.
+    """
+    log = prices.select(*PRICE_COLUMNS).unionByName(catch_up_price_log(prices, observations))
+    recorded = log.select(*LOT_KEY, _latest_order().alias("row"))
+    seen = lots.select(*LOT_KEY).unionByName(observations.select(*LOT_KEY)).withColumn(
+        "row", F.lit(None).cast(recorded.schema["row"].dataType)
+    )
+    bids = recorded.unionByName(seen).groupBy(*LOT_KEY).agg(F.max("row")["o_bid"].alias("bid"))
+    top = F.min(F.when(F.col("bid").isNotNull(), F.struct((-F.col("bid")).alias("minus"), "lot_id", "bid")))
+    return bids.groupBy("auctioneer", "auction_id").agg(
+        F.count(F.lit(1)).alias("lots"), F.count("bid").alias("lots_with_bid"), F.sum("bid").alias("total_bid"), top.alias("top")
+    ).select(
+        "auctioneer", "auction_id", "lots", "lots_with_bid", "total_bid",
+        F.col("top.lot_id").alias("top_lot_id"), F.col("top.bid").alias("top_bid"),
+    )
 
 
 def late_bid_readings(observations: DataFrame) -> DataFrame:
@@ -188,7 +216,7 @@ def late_bid_readings(observations: DataFrame) -> DataFrame:
     Arrival order is the order rows were landed: file modification time, file
     path and row position within the file (Parquet row index).  A reading is
     late when an earlier-arrived reading of its key has a greater cycle_id.
-    ``max_cycle_before`` is that greatest earlier cycle; a streaming log must
+    ``newest_cycle_id`` is that greatest earlier cycle; a streaming log must
     re-derive the key's rows from that cycle on.
     """
     arrival = observations.select(
@@ -203,9 +231,9 @@ def late_bid_readings(observations: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        arrival.withColumn("max_cycle_before", F.max("cycle_id").over(before))
-        .where(F.col("max_cycle_before") > F.col("cycle_id"))
-        .select(*PRICE_COLUMNS, "max_cycle_before", "file_path", "row_index")
+        arrival.withColumn("newest_cycle_id", F.max("cycle_id").over(before))
+        .where(F.col("newest_cycle_id") > F.col("cycle_id"))
+        .select(*PRICE_COLUMNS, "newest_cycle_id", "file_path", "row_index")
     )
 
 

@@ -20,6 +20,7 @@ from gavel.functions import (
     loose_double,
     loose_flag,
     normalize_text,
+    trim_unicode,
 )
 from gavel.schemas import LOT_KEY
 
@@ -93,33 +94,76 @@ def validate_lot_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-class MissingAuctioneer(ValueError):
-    """A lot or price row would be written without an auctioneer."""
+def conform_types(auctions: DataFrame, lots: DataFrame, prices: DataFrame) -> DataFrame:
+    """Flags, bids and ids of the three stored tables, read from loose types into the declared ones.
+
+    ``auctions`` has is_live, ``lots`` has_description and has_images, and
+    ``prices`` bid, each as a boolean, a number or text.  One row per input
+    row; columns that a table lacks are NULL.  Text that is no flag reads as
+    NULL in is_live and as false in the other two; a NULL stays NULL.
+    """
+    known = lambda c: F.when(F.col(c).isNotNull(), F.coalesce(loose_flag(c), F.lit(False)))
+    read = {
+        "auction_state": (auctions, {"is_live": loose_flag("is_live")}),
+        "lots": (lots, {"has_description": known("has_description"), "has_images": known("has_images")}),
+        "lot_prices": (prices, {"bid": loose_double("bid")}),
+    }
+    typed = {"is_live": "boolean", "has_description": "boolean", "has_images": "boolean", "bid": "double"}
+    parts = [
+        df.select(
+            F.lit(name).alias("table_name"),
+            *[(F.col(c) if c in df.columns else F.lit(None)).cast("string").alias(c) for c in LOT_KEY],
+            *[values.get(c, F.lit(None)).cast(kind).alias(c) for c, kind in typed.items()],
+        )
+        for name, (df, values) in read.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
-def assert_auctioneers(df: DataFrame, table: str) -> None:
-    """Fail, naming table, auction and lot, when any row lacks an auctioneer.
+def ended_sales(auctions: DataFrame, cards: DataFrame) -> DataFrame:
+    """Stored auctions still marked live whose id is on no card; none if there are no cards at all.
 
-    Runs one small job that stops at the first violating row.
+    Without any card the list pages failed, which proves nothing.
     """
-    bad = df.where(missing_auctioneer(df)).select("auction_id", "lot_id").limit(1).collect()
-    if bad:
-        row = bad[0]
-        raise MissingAuctioneer(
-            f"refusing to write {table}: auction {row['auction_id']} lot {row['lot_id']} has no auctioneer"
-        )
+    any_card = cards.agg(F.count(F.lit(1)) > 0).scalar()
+    return auctions.where(F.col("is_live") & any_card).join(cards.select("auction_id").distinct(), "auction_id", "left_anti")
+
 
+def lots_of_sales(sales: DataFrame, lots: DataFrame) -> DataFrame:
+    """``sales`` with how many stored lots each has, under any auctioneer."""
+    counts = lots.groupBy("auction_id").agg(F.count(F.lit(1)).alias("lots"))
+    return sales.join(counts, "auction_id", "left").withColumn("lots", F.coalesce("lots", F.lit(0).cast("long")))
 
-def conform_types(df: DataFrame, flags: list[str] = (), doubles: list[str] = ()) -> DataFrame:
-    """Read loosely typed flag and bid columns into BOOLEAN and DOUBLE.
 
-    Flags accept true/t/1 and false/f/0 in any case after trimming; anything
-    else reads as false.  Bids accept doubles, integers and numeric text; other
-    values read as NULL.  Other columns pass through.
+def merge_lots(lots: DataFrame, auctions: DataFrame) -> DataFrame:
+    """One row per auction and lot id from lots stored under several auctioneer names.
+
+    The newest row comes first (greatest scraped_at, then smallest name).  The
+    name is the first that equals the auction's own, both trimmed, else the
+    first; every other column takes its first value that is not NULL.
     """
-    out = df
-    for c in flags:
-        out = out.withColumn(c, F.coalesce(loose_flag(c), F.lit(False)))
-    for c in doubles:
-        out = out.withColumn(c, loose_double(c))
-    return out
+    own = auctions.select("auction_id", trim_unicode("auctioneer").alias("own_name"))
+    order = F.struct(F.col("scraped_at").isNull(), -F.unix_micros("scraped_at"), F.col("auctioneer"))
+    first = lambda column, where: F.min_by(column, F.when(where, order))
+    is_own = trim_unicode("auctioneer") == F.col("own_name")
+    merged = lots.join(own, "auction_id", "left").groupBy("auction_id", "lot_id").agg(
+        F.coalesce(first("auctioneer", is_own), F.min_by("auctioneer", order)).alias("auctioneer"),
+        *[first(c, F.col(c).isNotNull()).alias(c) for c in lots.columns if c not in LOT_KEY],
+    )
+    return merged.select(*lots.columns)
+
+
+def rename_prices(prices: DataFrame, merged: DataFrame) -> DataFrame:
+    """Price rows under the name that their lot has in ``merged``; those of other lots stay as they are."""
+    names = merged.select("auction_id", "lot_id", F.col("auctioneer").alias("new_name"))
+    return prices.join(names, ["auction_id", "lot_id"], "left").withColumn(
+        "auctioneer", F.coalesce("new_name", "auctioneer")
+    ).select(*prices.columns)
+
+
+def with_price_rows(merged: DataFrame, prices: DataFrame) -> DataFrame:
+    """Merged lots with the number of their price rows."""
+    counts = prices.groupBy("auction_id", "lot_id").agg(F.count(F.lit(1)).alias("price_rows"))
+    return merged.join(counts, ["auction_id", "lot_id"], "left").select(
+        *merged.columns, F.coalesce("price_rows", F.lit(0).cast("long")).alias("price_rows")
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gavel import BASE_URL
 from gavel.operators import extract, lots, prices
-from gavel.session import materialize
+from gavel.session import discard, materialize
 from gavel.sources.tables import read_table
 
 
@@ -29,14 +29,20 @@ class Landed:
         base: str = BASE_URL,
         pages: DataFrame | None = None,
         checkpointed: bool = False,
+        cycle: int | None = None,
+        kinds: tuple[str, ...] = extract.RECORD_KINDS,
     ):
         """``checkpointed`` parses once and keeps the parsed pages in the shared
-        checkpoint folder, for jobs that run several actions or write tables."""
+        checkpoint folder until ``release``, for jobs that run several actions or
+        write tables.  ``cycle`` and ``kinds`` limit what is read and parsed."""
         self.spark = spark
         self.folder = folder
         self.base = base
         self._raw = pages
         self.checkpointed = checkpointed
+        self.cycle = cycle
+        self.kinds = kinds
+        self.made: list[str] = []
         self._parsed: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
@@ -45,19 +51,27 @@ class Landed:
     @cached_property
     def routed(self) -> DataFrame:
         raw = self._raw if self._raw is not None else self.table("raw_pages")
-        return extract.scan_pages(raw)
+        return extract.scan_pages(raw if self.cycle is None else raw.where(F.col("cycle_id") == self.cycle))
+
+    def release(self) -> None:
+        """Remove the parsed pages; nothing may read this object's records afterwards."""
+        discard(self.spark, self.made)
+        self._parsed.clear()
 
     def pages_of(self, kind: str) -> DataFrame:
         """Distinct parsed pages of one kind (list, lots or detail), parsed once per job.
 
         A lazy job parses only the kind it asks for.  A checkpointed job
-        parses every record kind in one pass and keeps the result partitioned
+        parses all of its kinds in one pass and keeps the result partitioned
         by kind and cycle, so each later step reads only its slice.
         """
         if self.checkpointed:
             if "all" not in self._parsed:
-                parsed = extract.distinct_pages(extract.read_pages(self.spark, self.routed))
-                self._parsed["all"] = materialize(parsed, "parsed-pages", partition_by=["kind", "cycle_id"])
+                parsed = extract.distinct_pages(extract.read_pages(self.spark, self.routed, self.kinds))
+                self._parsed["all"] = materialize(
+                    parsed.hint("rebalance", "kind", "cycle_id"), "parsed-pages",
+                    partition_by=["kind", "cycle_id"], made=self.made,
+                )
             return self._parsed["all"].where(F.col("kind") == kind)
         if kind not in self._parsed:
             self._parsed[kind] = extract.distinct_pages(extract.read_pages(self.spark, self.routed, (kind,)))
@@ -211,7 +225,7 @@ def classify_lot_changes(spark: SparkSession, folder: str) -> DataFrame:
 def changed_bids(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed cycle, the readings that differ from the lot's last recorded bid."""
     landed = Landed(spark, folder)
-    return prices.changed_bids(landed.observations, landed.table("lot_prices"))
+    return prices.changed_bids(landed.observations, landed.table("lot_prices"), restrict_to_observed=True)
 
 
 def select_auctions(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,7 +50,7 @@ def catch_up_price_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_bid_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Bid readings that landed after a reading of a later cycle of the same lot."""
-    return prices.late_bid_readings(read_table(spark, folder, "bid_observations"))
+    return prices.late_bid_readings(read_table(spark, folder, "bid_observations")).drop("file_path", "row_index")
 
 
 def approx_distinct_lots(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,30 +100,13 @@ def validate_lot_keys(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def conform_types(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored flags and bids read back through the loose-type rules.
-
-    Returns one row per stored price row and auction, with the flag and bid
-    as a database driver would hand them back (text), conformed again: a
-    round trip that must give back the declared values.
-    """
-    from pyspark.sql import functions as F
-
-    auctions = read_table(spark, folder, "auction_state").select(
-        F.lit("auction_state").alias("table_name"),
-        "auction_id",
-        F.lit(None).cast("string").alias("lot_id"),
-        F.col("is_live").cast("string").alias("flag"),
-        F.lit(None).cast("string").alias("amount"),
-    )
-    price_rows = read_table(spark, folder, "lot_prices").select(
-        F.lit("lot_prices").alias("table_name"),
-        "auction_id",
-        "lot_id",
-        F.lit(None).cast("string").alias("flag"),
-        F.col("bid").cast("string").alias("amount"),
+def sale_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per auction, its lots with and without bids, the sum of their latest bids and the dearest lot."""
+    return prices.sale_totals(
+        read_table(spark, folder, "lots"),
+        read_table(spark, folder, "lot_prices"),
+        read_table(spark, folder, "bid_observations"),
     )
-    return stored.conform_types(auctions.unionByName(price_rows), flags=["flag"], doubles=["amount"])
 
 
 def scan_stored(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,17 +10,20 @@ For a cycle, in order:
    new keys are inserted, incomplete ones with an acceptable detail result
    are replaced whole, the rest are left;
 4. every seen lot's bid is compared with its last recorded bid of an earlier
-   cycle and the changes become the cycle's partition of the price log;
-5. the cycle's counters are appended to ``cycle_stats`` last.
-
-Every decision is taken from the tables as they were before the cycle and
-checkpointed before the first write, so a retried cycle repeats the same
-writes.  A cycle at or below the newest one in ``cycle_stats`` is skipped,
-and a cycle whose list pages hold no cards fails without changing anything.
+   cycle and the changes become the cycle's rows of the price log;
+5. the cycle's counters are recorded last, in ``cycle_stats``.
+
+A cycle reads the tables as they were before it and writes a step of its own
+to each, so running it again, after a stop or with pages that landed late,
+replaces what it wrote and counts all of it.  Cycles up to the newest recorded
+one are skipped, and a cycle whose list pages hold no cards fails without
+changing anything.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,15 +31,15 @@ from pyspark.sql import types as T
 from gavel.operators import lots as lot_ops
 from gavel.operators import prices
 from gavel.plans.landed import Landed
-from gavel.plans.writes import first_storage_rows, new_store
-from gavel.schemas import AUCTION_COLUMNS, LOT_KEY, LOT_STORE_COLUMNS
+from gavel.plans.writes import catch_up_price_log_into, first_storage_rows, new_store, refresh_live_view_into
+from gavel.schemas import AUCTION_COLUMNS, LOT_KEY
 from gavel.session import discard, materialize
-from gavel.sinks import store
+from gavel.sinks.store import Store, with_auctioneer
+from gavel.sources.tables import read_table
 
 CYCLE_STATS = T.StructType(
     [T.StructField(n, T.LongType(), True) for n in (
-        "cycle_id", "auctions_written", "auctions_processed", "auctions_skipped", "lots_seen",
-        "lots_appended", "lot_price_rows",
+        "cycle_id", "written", "processed", "skipped", "lots_seen", "lots_appended", "lot_price_rows",
     )]
 )
 
@@ -67,39 +70,21 @@ def select_auctions(cards: DataFrame, allow=None, limit: int | None = None) -> D
     return out.select(*columns)
 
 
-def cycle_counts(selected: DataFrame, observations: DataFrame, lot_rows: DataFrame, changes: DataFrame) -> dict:
-    """The cycle's counters and the number of rows lacking an auctioneer, in one job.
+def one_row_each(measures: dict[str, tuple[DataFrame, F.Column]]) -> dict[str, int]:
+    """Aggregates over different tables, computed in one job."""
+    parts = [df.agg(measure.cast("long").alias("v")).select(F.lit(name).alias("k"), "v") for name, (df, measure) in measures.items()]
+    return {row["k"]: row["v"] for row in reduce(DataFrame.unionByName, parts).collect()}
 
-    All four inputs are materialized tables; each counter is a one-row
-    aggregate and their union is collected at once.
-    """
-    missing = F.col("auctioneer").isNull() | (F.col("auctioneer") == F.lit(""))
-    measures = [
-        ("written", selected, F.count(F.lit(1))),
-        ("processed", selected, F.count_if(F.col("skip_reason").isNull())),
-        ("seen", observations, F.count(F.lit(1))),
-        ("inserts", lot_rows, F.count_if(F.col("action") == "insert")),
-        ("refreshes", lot_rows, F.count_if(F.col("action") == "refresh")),
-        ("changes", changes, F.count(F.lit(1))),
-        ("missing_auctioneer", lot_rows, F.count_if(missing)),
-        ("missing_auctioneer", changes, F.count_if(missing)),
-    ]
-    parts = [df.agg(measure.cast("long").alias("v")).select(F.lit(name).alias("k"), "v") for name, df, measure in measures]
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
-    out: dict = {}
-    for row in union.collect():
-        out[row["k"]] = out.get(row["k"], 0) + int(row["v"] or 0)
-    return out
+
+def cycle_stats(store: Store) -> DataFrame:
+    """The counters of every applied cycle."""
+    if not store.exists("cycle_stats"):
+        return store.spark.createDataFrame([], CYCLE_STATS)
+    return store.spark.read.schema(CYCLE_STATS).parquet(store.path("cycle_stats")).select(*CYCLE_STATS.fieldNames())
 
 
-def newest_applied(spark: SparkSession, root: str) -> int | None:
-    path = store.table_dir(root, "cycle_stats")
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if not jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath):
-        return None
-    return spark.read.schema(CYCLE_STATS).parquet(path).agg(F.max("cycle_id")).first()[0]
+def newest_applied(store: Store) -> int | None:
+    return cycle_stats(store).agg(F.max("cycle_id")).first()[0]
 
 
 CARD_COLUMNS = ["cycle_id", "url", "fetched_at", "pos", *AUCTION_COLUMNS]
@@ -145,127 +130,72 @@ class PreparedCycles:
         discard(spark, self.made)
 
 
-def sync_cycle(
-    spark: SparkSession,
-    root: str,
-    landed: Landed,
-    cycle: int,
-    allow=None,
-    limit: int | None = None,
-    prepared: PreparedCycles | None = None,
-) -> dict | None:
-    """Apply one landed cycle to the store under ``root``; returns its counters.
-
-    ``landed`` should be checkpointed (``Landed(..., checkpointed=True)``).
-    ``prepared`` holds the cycle's store-independent inputs when several
-    cycles are applied in a row.  Returns None when the cycle was already
-    applied.
-    """
-    done = newest_applied(spark, root)
-    if done is not None and cycle <= done:
-        return None
-    own = prepared is None
-    if own:
-        prepared = PreparedCycles(spark, landed, [cycle], allow, limit)
-    try:
-        return _apply_cycle(spark, root, prepared, cycle)
-    finally:
-        if own:
-            prepared.release(spark)
-
-
-def _apply_cycle(spark: SparkSession, root: str, prepared: PreparedCycles, cycle: int) -> dict:
+def apply_cycle(store: Store, prepared: PreparedCycles, cycle: int) -> dict:
+    """Apply one prepared cycle to the store; returns its counters."""
     if not prepared.cards_per_cycle.get(cycle):
         raise CycleFailed(f"cycle {cycle}: the list pages hold no auction cards")
-    landed = prepared.landed
     this_cycle = F.col("cycle_id") == cycle
-
-    # Decisions, all taken from the tables as they are before this cycle.
-    made: list = []
     selected = prepared.selected.where(this_cycle)
     processed = selected.where(F.col("skip_reason").isNull())
     observations = prepared.observations.where(this_cycle)
-    lots_seen_rows = landed.lots.where(this_cycle)
-    stored_lots = store.read_store(spark, root, "lots")
-    details = landed.details.where(F.col("cycle_id") == cycle)
-    decisions = materialize(lot_ops.lot_decisions(observations, stored_lots, details), "decisions", made=made)
-    to_write = decisions.where(F.col("action").isin("insert", "refresh")).select(*LOT_KEY, "action")
-    enriched = lot_ops.enrich_lots(prepared.of_processed(lots_seen_rows), details)
-    rows = lot_ops.to_storage_rows(enriched, processed.select(*CARD_COLUMNS))
-    lot_rows = materialize(
-        first_storage_rows(rows.join(to_write, LOT_KEY, "left_semi")).join(to_write, LOT_KEY, "inner"), "lot-rows", made=made
-    )
-    stored_prices = store.read_store(spark, root, "lot_prices").where(F.col("cycle_id") < cycle)
-    changes = materialize(
-        prices.changed_bids(observations, stored_prices, restrict_to_observed=True), "changes", made=made
-    )
-    counts = cycle_counts(selected, observations, lot_rows, changes)
-    if counts["missing_auctioneer"]:
-        store.validated(
-            lot_rows.select("auctioneer", "auction_id", "lot_id").unionByName(
-                changes.select("auctioneer", "auction_id", "lot_id")
-            ),
-            "lots and lot_prices",
-        )
+    details = prepared.landed.details.where(this_cycle)
 
-    # Writes, in the order a retried cycle repeats them.
-    auction_rows = selected.select(*AUCTION_COLUMNS, F.date_trunc("second", F.col("fetched_at")).alias("scraped_at"))
-    written = store.upsert(spark, root, "auction_state", auction_rows, frozen=True, count=counts["written"])
-    appended = counts["inserts"]
-    if appended:
-        store.append_rows(root, "lots", lot_rows.where(F.col("action") == "insert").select(*LOT_STORE_COLUMNS))
-    store.upsert(
-        spark, root, "lots", lot_rows.where(F.col("action") == "refresh").select(*LOT_STORE_COLUMNS),
-        frozen=True, count=counts["refreshes"],
+    made: list = []
+    decisions = materialize(
+        lot_ops.lot_decisions(observations, store.read("lots", before=cycle), details), "decisions", made=made
     )
-    price_rows = store.replace_cycle(root, changes, cycle, frozen=True, count=counts["changes"])
-
-    stats = {
-        "cycle_id": cycle,
-        "auctions_written": written,
-        "auctions_processed": counts["processed"],
-        "auctions_skipped": written - counts["processed"],
-        "lots_seen": counts["seen"],
-        "lots_appended": appended,
-        "lot_price_rows": price_rows,
-    }
-    spark.createDataFrame([stats], CYCLE_STATS).write.mode("append").parquet(store.table_dir(root, "cycle_stats"))
-    discard(spark, made)
+    to_write = decisions.where(F.col("action").isin("insert", "refresh")).select(*LOT_KEY)
+    enriched = lot_ops.enrich_lots(prepared.of_processed(prepared.landed.lots.where(this_cycle)), details)
+    lot_rows = lot_ops.to_storage_rows(enriched, processed.select(*CARD_COLUMNS)).join(to_write, LOT_KEY, "left_semi")
+    earlier = store.read("lot_prices", before=cycle).where(F.col("cycle_id") < cycle)
+    changes = prices.changed_bids(observations, earlier, restrict_to_observed=True)
+
+    scraped_at = F.date_trunc("second", F.col("fetched_at")).alias("scraped_at")
+    store.write("auction_state", cycle, selected.select(*AUCTION_COLUMNS, scraped_at))
+    store.write("lots", cycle, with_auctioneer(first_storage_rows(lot_rows), "lots"))
+    store.write("lot_prices", cycle, with_auctioneer(changes, "lot_prices"))
+
+    rows = F.count(F.lit(1))
+    counts = one_row_each({
+        "written": (selected, rows),
+        "processed": (processed, rows),
+        "lots_seen": (observations, rows),
+        "lots_appended": (decisions, F.count_if(F.col("action") == "insert")),
+        "lot_price_rows": (store.changes("lot_prices").where(F.col("step") == cycle), rows),
+    })
+    stats = {"cycle_id": cycle, **counts, "skipped": counts["written"] - counts["processed"]}
+    recorded = store.spark.createDataFrame([stats], CYCLE_STATS).coalesce(1)
+    recorded.write.mode("overwrite").parquet(f"{store.path('cycle_stats')}/cycle={cycle}")
+    discard(store.spark, made)
     return stats
 
 
 def sync_landed_cycles(
-    spark: SparkSession,
-    root: str,
-    landed: Landed,
-    allow=None,
-    limit: int | None = None,
+    store: Store, landed: Landed, allow=None, limit: int | None = None, again_from: int | None = None
 ) -> list[dict]:
-    """Apply every landed cycle not yet applied, in ascending order.
+    """Apply every landed cycle after the newest applied one, in ascending order.
 
-    The cycles' store-independent inputs are prepared in one pass; each cycle
-    is then applied in turn.  A failed cycle is reported (its counters are
-    absent) and passed over.
+    ``again_from`` names the first cycle to apply again, with all that follow.
+    What does not depend on the store is prepared for all cycles in one pass.
+    A failed cycle has no counters and is passed over.
     """
-    done = newest_applied(spark, root)
+    done = newest_applied(store)
     cycles = landed.routed.select("cycle_id").distinct()
     if done is not None:
-        cycles = cycles.where(F.col("cycle_id") > done)
+        cycles = cycles.where(F.col("cycle_id") >= min(done + 1, done + 1 if again_from is None else again_from))
     todo = sorted(r[0] for r in cycles.collect())
     if not todo:
         return []
-    prepared = PreparedCycles(spark, landed, todo, allow, limit)
+    prepared = PreparedCycles(store.spark, landed, todo, allow, limit)
     out = []
     try:
         for cycle in todo:
             try:
-                stats = sync_cycle(spark, root, landed, cycle, prepared=prepared)
+                out.append(apply_cycle(store, prepared, cycle))
             except CycleFailed:
                 continue
-            if stats is not None:
-                out.append(stats)
     finally:
-        prepared.release(spark)
+        prepared.release(store.spark)
     return out
 
 
@@ -275,12 +205,27 @@ def cap_auctions(spark: SparkSession, folder: str, limit: int = 20) -> DataFrame
 
 
 def sync_cycles(spark: SparkSession, folder: str, allow: DataFrame | None = None, limit: int | None = None) -> DataFrame:
-    """Seed a store from the folder's tables, sync every landed cycle, return the counters.
+    """Sync every landed cycle on top of the folder's tables and return the counters.
 
     All listed sales are synced unless ``allow`` (a table with an auction_id
     column) or ``limit`` (sales per cycle) says otherwise.
     """
-    root = new_store(spark, folder)
+    store, landed = new_store(spark, folder), Landed(spark, folder, checkpointed=True)
+    sync_landed_cycles(store, landed, allow=allow, limit=limit)
+    landed.release()
+    return cycle_stats(store)
+
+
+def bring_up_to_date_into(store: Store, landed: Landed, observations: DataFrame) -> DataFrame:
+    """Fold pending readings, then pending cycles, into the store; returns the live view, stored anew."""
+    catch_up_price_log_into(store, observations)
+    sync_landed_cycles(store, landed)
+    return refresh_live_view_into(store)
+
+
+def bring_up_to_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest bid on every lot of a live auction once all readings and pages are in the stored tables."""
     landed = Landed(spark, folder, checkpointed=True)
-    sync_landed_cycles(spark, root, landed, allow=allow, limit=limit)
-    return spark.read.schema(CYCLE_STATS).parquet(store.table_dir(root, "cycle_stats"))
+    view = bring_up_to_date_into(new_store(spark, folder), landed, read_table(spark, folder, "bid_observations"))
+    landed.release()
+    return view

@@ -1,10 +1,11 @@
 """Jobs that change the stored tables, and the exports.
 
-Each ``*_into`` function works on a store root (see ``gavel.sinks.store``)
-and takes its parameters explicitly.  The functions of (spark, folder) seed a
-fresh store from the folder's snapshot tables under the shared checkpoint root,
-pick the parameters from the data (the newest landed cycle; the first listed
-auction that has lots in it), run the job and return what it wrote.
+Each ``*_into`` function works on a ``gavel.sinks.store.Store`` and takes its
+parameters explicitly.  The functions of (spark, folder) read the folder's
+tables in place, keep their changes in a fresh folder under the shared
+checkpoint root, pick the parameters from the data (the newest landed cycle;
+the first listed auction that has lots in it) and return what they wrote.
+Only the pages that a job needs are parsed.
 """
 
 from __future__ import annotations
@@ -12,14 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gavel.functions import is_blank
+from gavel.operators import extract, prices, reports, stored
 from gavel.operators import lots as lot_ops
-from gavel.operators import prices, reports
 from gavel.plans.landed import Landed
 from gavel.schemas import AUCTION_COLUMNS, LOT_KEY, LOT_STORE_COLUMNS
 from gavel.session import job_folder, materialize
-from gavel.sinks import store
 from gavel.sinks.exports import write_json_lines
-from gavel.sources.tables import read_table
+from gavel.sinks.store import CAUGHT_UP, Store, with_auctioneer, write_by_cycle
+from gavel.sources.tables import read_table, table_path
 
 
 class AuctioneerNotResolved(ValueError):
@@ -27,14 +29,14 @@ class AuctioneerNotResolved(ValueError):
 
 
 # -- parameter choice ------------------------------------------------------
-def newest_cycle(landed: Landed) -> int:
+def newest_cycle(spark: SparkSession, folder: str) -> int:
     """The newest landed cycle (one aggregate value)."""
-    return landed.routed.agg(F.max("cycle_id")).first()[0]
+    return read_table(spark, folder, "raw_pages").agg(F.max("cycle_id")).first()[0]
 
 
 def first_auction_with_lots(landed: Landed, cycle: int) -> str | None:
-    """The first card in page order of ``cycle`` whose auction has lot rows in that cycle."""
-    cards = lot_ops.distinct_keys(landed.auctions.where(F.col("cycle_id") == cycle))
+    """The first card in page order of ``cycle`` with an auctioneer and lot rows in that cycle."""
+    cards = lot_ops.distinct_keys(landed.auctions.where(F.col("cycle_id") == cycle)).where(~is_blank("auctioneer"))
     with_lots = landed.lots.where(F.col("cycle_id") == cycle).select("auction_id").distinct()
     row = (
         cards.join(with_lots, "auction_id", "left_semi")
@@ -45,10 +47,9 @@ def first_auction_with_lots(landed: Landed, cycle: int) -> str | None:
     return None if row is None else row[0]
 
 
-def new_store(spark: SparkSession, folder: str) -> str:
-    root = job_folder(spark, "store")
-    store.seed_store(spark, folder, root)
-    return root
+def new_store(spark: SparkSession, folder: str) -> Store:
+    """A store on top of the folder's tables, without changes yet."""
+    return Store(spark, job_folder(spark, "store"), folder)
 
 
 # -- auctions --------------------------------------------------------------
@@ -71,16 +72,16 @@ def latest_cards(auctions: DataFrame) -> DataFrame:
     ).select(*AUCTION_COLUMNS, "scraped_at")
 
 
-def ingest_auction_list_into(spark: SparkSession, root: str, landed: Landed) -> int:
+def ingest_auction_list_into(store: Store, landed: Landed, step: int) -> None:
     """Upsert every card of the landed list pages into auction_state."""
-    return store.upsert(spark, root, "auction_state", latest_cards(landed.auctions))
+    store.merge("auction_state", step, latest_cards(landed.auctions))
 
 
 def ingest_auction_list(spark: SparkSession, folder: str) -> DataFrame:
     """auction_state after upserting every landed auction card, latest fetch winning."""
-    root = new_store(spark, folder)
-    ingest_auction_list_into(spark, root, Landed(spark, folder, checkpointed=True))
-    return store.read_store(spark, root, "auction_state")
+    store = new_store(spark, folder)
+    ingest_auction_list_into(store, Landed(spark, folder), newest_cycle(spark, folder))
+    return store.read("auction_state")
 
 
 # -- lots ------------------------------------------------------------------
@@ -91,46 +92,39 @@ def first_storage_rows(rows: DataFrame) -> DataFrame:
     return best.select(*LOT_KEY, *[F.col(f"r.{c}").alias(c) for c in rest]).select(*LOT_STORE_COLUMNS)
 
 
-def upsert_lots_into(spark: SparkSession, root: str, landed: Landed, cycle: int) -> int:
+def upsert_lots_into(store: Store, landed: Landed, cycle: int) -> None:
     """Replace whole stored lot rows by key with the cycle's seen lots."""
     incoming = first_storage_rows(landed.storage_rows.where(F.col("cycle_id") == cycle))
-    store.validated(incoming, "lots")
-    return store.upsert(spark, root, "lots", incoming)
+    store.merge("lots", cycle, with_auctioneer(incoming, "lots"))
 
 
 def upsert_lots(spark: SparkSession, folder: str) -> DataFrame:
     """lots after the newest landed cycle's seen lots replace their stored rows."""
-    landed = Landed(spark, folder, checkpointed=True)
-    root = new_store(spark, folder)
-    upsert_lots_into(spark, root, landed, newest_cycle(landed))
-    return store.read_store(spark, root, "lots")
+    store, cycle = new_store(spark, folder), newest_cycle(spark, folder)
+    upsert_lots_into(store, Landed(spark, folder, cycle=cycle), cycle)
+    return store.read("lots")
 
 
 def new_lot_rows(landed: Landed, stored_lots: DataFrame, cycle: int) -> DataFrame:
-    """Storage rows of the cycle's lots whose action is 'insert' (first row per key)."""
+    """Storage rows of the cycle's lots that have no stored row (first row per key)."""
     in_cycle = landed.storage_rows.where(F.col("cycle_id") == cycle)
-    actions = lot_ops.classify_lot_changes(
-        landed.observations.where(F.col("cycle_id") == cycle), stored_lots, landed.details
-    ).where(F.col("action") == "insert").select(*LOT_KEY)
-    return first_storage_rows(in_cycle.join(actions, LOT_KEY, "left_semi"))
+    return first_storage_rows(in_cycle.join(stored_lots.select(*LOT_KEY), LOT_KEY, "left_anti"))
 
 
-def append_new_lots_into(spark: SparkSession, root: str, landed: Landed, cycle: int) -> DataFrame:
+def append_new_lots_into(store: Store, landed: Landed, cycle: int) -> DataFrame:
     """Append the cycle's new lots; stored keys are never touched.  Returns the inserted rows."""
-    rows = materialize(new_lot_rows(landed, store.read_store(spark, root, "lots"), cycle), "new-lots")
-    store.validated(rows, "lots")
-    store.append_rows(root, "lots", rows)
-    return rows
+    rows = new_lot_rows(landed, store.read("lots", before=cycle), cycle)
+    store.write("lots", cycle, with_auctioneer(rows, "lots"))
+    return store.changes("lots").where(F.col("step") == cycle).select(*LOT_STORE_COLUMNS)
 
 
 def append_new_lots(spark: SparkSession, folder: str) -> DataFrame:
     """Lots first seen in the newest landed cycle, appended to the stored lots."""
-    landed = Landed(spark, folder, checkpointed=True)
-    root = new_store(spark, folder)
-    return append_new_lots_into(spark, root, landed, newest_cycle(landed))
+    cycle = newest_cycle(spark, folder)
+    return append_new_lots_into(new_store(spark, folder), Landed(spark, folder, cycle=cycle), cycle)
 
 
-def ingest_auction_lots_into(spark: SparkSession, root: str, landed: Landed, auction_id: str, cycle: int) -> int:
+def ingest_auction_lots_into(store: Store, landed: Landed, auction_id: str, cycle: int) -> None:
     """Write every lot of one auction in one cycle, enriched, with no refresh guard and no prices.
 
     Fails, writing nothing, when the auction has no card in the cycle or its
@@ -162,74 +156,92 @@ def ingest_auction_lots_into(spark: SparkSession, root: str, landed: Landed, auc
         F.col("lot_url").alias("url"),
         F.date_trunc("second", F.col("fetched_at")).alias("scraped_at"),
     )
-    return store.upsert(spark, root, "lots", rows)
+    store.merge("lots", cycle, rows)
 
 
 def ingest_auction_lots(spark: SparkSession, folder: str) -> DataFrame:
     """lots after writing every lot of the first listed auction of the newest cycle."""
-    landed = Landed(spark, folder, checkpointed=True)
-    cycle = newest_cycle(landed)
+    store, cycle = new_store(spark, folder), newest_cycle(spark, folder)
+    landed = Landed(spark, folder, checkpointed=True, cycle=cycle)
     auction_id = first_auction_with_lots(landed, cycle)
-    root = new_store(spark, folder)
     if auction_id is not None:
-        ingest_auction_lots_into(spark, root, landed, auction_id, cycle)
-    return store.read_store(spark, root, "lots")
+        ingest_auction_lots_into(store, landed, auction_id, cycle)
+    landed.release()
+    return store.read("lots")
 
 
 # -- prices ----------------------------------------------------------------
-def append_lot_prices_into(spark: SparkSession, root: str, landed: Landed, cycle: int) -> int:
-    """Make the cycle's changed bids that cycle's partition of the price log.
+def append_lot_prices_into(store: Store, landed: Landed, cycle: int) -> None:
+    """Make the cycle's changed bids that cycle's rows of the price log.
 
     Readings compare only with stored rows of lower cycles, so a re-run of the
-    cycle replaces its partition with the same rows.
+    cycle replaces its rows with the same ones.
     """
-    stored = store.read_store(spark, root, "lot_prices").where(F.col("cycle_id") < cycle)
-    changed = prices.changed_bids(landed.observations.where(F.col("cycle_id") == cycle), stored)
-    store.validated(changed, "lot_prices")
-    return store.replace_cycle(root, changed, cycle)
+    before = store.read("lot_prices", before=cycle).where(F.col("cycle_id") < cycle)
+    changed = prices.changed_bids(landed.observations.where(F.col("cycle_id") == cycle), before)
+    store.write("lot_prices", cycle, with_auctioneer(changed, "lot_prices"))
 
 
 def append_lot_prices(spark: SparkSession, folder: str) -> DataFrame:
     """lot_prices after the newest landed cycle's changed bids are appended."""
-    landed = Landed(spark, folder, checkpointed=True)
-    root = new_store(spark, folder)
-    append_lot_prices_into(spark, root, landed, newest_cycle(landed))
-    return store.read_store(spark, root, "lot_prices")
+    store, cycle = new_store(spark, folder), newest_cycle(spark, folder)
+    append_lot_prices_into(store, Landed(spark, folder, cycle=cycle), cycle)
+    return store.read("lot_prices")
 
 
-def catch_up_price_log_into(spark: SparkSession, root: str, observations: DataFrame) -> int:
+def catch_up_price_log_into(store: Store, observations: DataFrame) -> None:
     """Append the rows that fold pending observations into the stored price log.
 
     A re-run after the append adds nothing: every key then starts from a row
     at or above the observations' cycles.
     """
-    stored = store.read_store(spark, root, "lot_prices")
-    rows = materialize(prices.catch_up_price_log(stored, observations), "catch-up")
-    store.validated(rows, "lot_prices")
-    count = rows.count()
-    if count:
-        store.write_by_cycle(rows, store.table_dir(root, "lot_prices"), mode="append")
-    return count
+    rows = prices.catch_up_price_log(store.read("lot_prices"), observations)
+    store.write("lot_prices", CAUGHT_UP, with_auctioneer(rows, "lot_prices"), mode="append")
 
 
 # -- the live view ----------------------------------------------------------
-def refresh_live_view_into(spark: SparkSession, root: str) -> DataFrame:
+def refresh_live_view_into(store: Store) -> DataFrame:
     """Recompute the live view from the store and replace its stored copy in full."""
-    view = prices.live_lot_prices(
-        store.read_store(spark, root, "lots"),
-        store.read_store(spark, root, "auction_state"),
-        store.read_store(spark, root, "lot_prices"),
-    )
-    path = store.table_dir(root, "live_lot_prices")
+    view = prices.live_lot_prices(store.read("lots"), store.read("auction_state"), store.read("lot_prices"))
+    path = store.path("live_lot_prices")
     view.write.mode("overwrite").parquet(path)
-    return spark.read.schema(view.schema).parquet(path)
+    return store.spark.read.schema(view.schema).parquet(path)
 
 
 def refresh_live_view(spark: SparkSession, folder: str) -> DataFrame:
     """The live-lot latest-bid view, stored as a table replaced in full, read back."""
-    root = new_store(spark, folder)
-    refresh_live_view_into(spark, root)
-    return refresh_live_view_into(spark, root)
+    return refresh_live_view_into(new_store(spark, folder))
+
+
+# -- upkeep of the stored tables ----------------------------------------------
+def close_ended_sales_into(store: Store, auctions: DataFrame, step: int) -> DataFrame:
+    """Set is_live to false for the live auctions that no landed card lists; returns them with their lots."""
+    ended = materialize(stored.ended_sales(store.read("auction_state"), auctions), "ended")
+    store.merge("auction_state", step, ended.withColumn("is_live", F.lit(False)))
+    return stored.lots_of_sales(ended.select("auction_id", "title", "auctioneer", "scraped_at"), store.read("lots"))
+
+
+def close_ended_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored auctions that the site no longer lists, now ended, with their number of lots."""
+    return close_ended_sales_into(new_store(spark, folder), Landed(spark, folder).auctions, newest_cycle(spark, folder))
+
+
+def merge_renamed_lots_to(store: Store, folder: str) -> DataFrame:
+    """Write lots and lot_prices to a new ``folder`` with one name per lot; returns the lots with their price rows.
+
+    The name is part of both tables' keys, so both are written whole.
+    """
+    merged = stored.merge_lots(store.read("lots"), store.read("auction_state"))
+    merged.hint("rebalance").write.parquet(table_path(folder, "lots"))
+    merged = read_table(store.spark, folder, "lots")
+    moved = stored.rename_prices(store.read("lot_prices"), merged)
+    moved.hint("rebalance").write.parquet(table_path(folder, "lot_prices"))
+    return stored.with_price_rows(merged, read_table(store.spark, folder, "lot_prices"))
+
+
+def merge_renamed_lots(spark: SparkSession, folder: str) -> DataFrame:
+    """lots with one row per auction and lot id, whatever names it was stored under; prices move along."""
+    return merge_renamed_lots_to(new_store(spark, folder), job_folder(spark, "renamed"))
 
 
 # -- logs and work lists written for other readers ---------------------------
@@ -237,37 +249,37 @@ def bid_change_history(spark: SparkSession, folder: str) -> DataFrame:
     """The bid-change log over all observations, written partitioned by cycle, read back."""
     log = prices.bid_change_history(read_table(spark, folder, "bid_observations"))
     path = f"{job_folder(spark, 'price-log')}/lot_prices"
-    store.write_by_cycle(log, path)
+    write_by_cycle(log, path)
     return spark.read.schema(log.schema).parquet(path).select(*prices.PRICE_COLUMNS)
 
 
 def extract_bid_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Bid observations from the landed lots pages, appended to an observations table by cycle."""
-    rows = Landed(spark, folder, checkpointed=True).observations
+    rows = Landed(spark, folder).observations
     path = f"{job_folder(spark, 'observations')}/bid_observations"
-    store.write_by_cycle(rows, path, mode="append")
+    write_by_cycle(rows, path, mode="append")
     return spark.read.schema(rows.schema).parquet(path).select(*prices.PRICE_COLUMNS)
 
 
 def detail_worklist(spark: SparkSession, folder: str) -> DataFrame:
     """The per-cycle detail work list, written as a table for the fetcher, read back."""
-    landed = Landed(spark, folder, checkpointed=True)
+    landed = Landed(spark, folder, checkpointed=True, kinds=("list", "lots"))
     work = lot_ops.detail_worklist(landed.observations, landed.table("lots"), landed.base).select(
         "cycle_id", "auctioneer", "auction_id", "lot_id", "is_new", "detail_url"
     )
     path = f"{job_folder(spark, 'worklist')}/detail_worklist"
-    store.write_by_cycle(work, path)
+    write_by_cycle(work, path)
+    landed.release()
     return spark.read.schema(work.schema).parquet(path).select("cycle_id", "auctioneer", "auction_id", "lot_id", "is_new", "detail_url")
 
 
 def page_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Failed landed pages, written to a quarantine table, read back."""
-    from gavel.operators import extract
-
     landed = Landed(spark, folder, checkpointed=True)
     rejects = extract.page_rejects(landed.routed, landed.pages, landed.base)
     path = f"{job_folder(spark, 'quarantine')}/page_rejects"
-    store.write_by_cycle(rejects, path)
+    write_by_cycle(rejects, path)
+    landed.release()
     return spark.read.schema(rejects.schema).parquet(path).select("cycle_id", "url", "fetched_at", "status", "kind", "reason")
 
 
@@ -276,5 +288,6 @@ def export_json(spark: SparkSession, folder: str) -> DataFrame:
     landed = Landed(spark, folder, checkpointed=True)
     pages = landed.pages_of("list").unionByName(landed.pages_of("lots"))
     docs = materialize(reports.page_documents(pages, landed.enriched, landed.base), "documents")
+    landed.release()
     write_json_lines(docs, f"{job_folder(spark, 'export')}/pages")
     return docs

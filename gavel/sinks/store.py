@@ -1,19 +1,21 @@
-"""The stored tables as Parquet folders, and keyed writes to them.
-
-Layout under one root folder:
-
-``auction_state``  partitioned by ``bucket`` = pmod(xxhash64(auction_id), n)
-``lots``           partitioned by ``bucket`` = pmod(xxhash64(lot key), n)
-``lot_prices``     partitioned by ``cycle_id`` (append-only; a cycle is replaced whole)
-``_layout.json``   the bucket count n of each keyed table, fixed when the store is made
-
-Parquet has no MERGE, so an upsert rewrites exactly the bucket partitions its
-incoming keys fall in, with dynamic partition overwrite: every surviving row of
-a touched bucket plus the incoming rows.  Bucket counts are sized to the data
-when a store is seeded (about 128 MB per bucket).  Decisions are written once
-to the shared checkpoint folder before the files they were read from are
-replaced, so a lost executor or a re-run task never recomputes them from
-changed files.  Like the tracker it serves, this assumes one writer per table.
+"""The stored tables: a snapshot that is only read, and the changes written since.
+
+``Store(spark, root, tables)`` reads the snapshot tables in the folder
+``tables`` in place and keeps every change as a folder of its own under
+``root``::
+
+    <root>/auction_state/step=<n>/   rows that replace those with the same key
+    <root>/lots/step=<n>/            the same
+    <root>/lot_prices/step=<n>/      the price rows of cycle n, replacing any it had
+
+Steps are numbered in the order they apply; the sync uses cycle ids.  A write
+touches no file of another step, however large the tables are, and writing a
+step again replaces it, so a stopped job is finished by running it again.
+``before`` reads the tables as they were ahead of a step: what a repeated step
+decides from never includes its own earlier writes.
+
+``snapshot`` folds all changes into a new folder of tables, which the next
+store starts from.  One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -23,225 +25,108 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gavel import schemas
-from gavel.operators.stored import assert_auctioneers
 from gavel.session import discard, materialize
 from gavel.sources.tables import read_table, table_path
 
 KEYS = {"auction_state": ["auction_id"], "lots": schemas.LOT_KEY}
-DEFAULT_BUCKETS = 64
-
-# Bucket sizing when a store is seeded: about this many input bytes per bucket,
-# a power of two between 1 and MAX_BUCKETS.
-TARGET_BUCKET_BYTES = 128 * 1024 * 1024
-MAX_BUCKETS = 16384
-LAYOUT_FILE = "_layout.json"
-
-
-def _fs(spark: SparkSession, path: str):
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-
-
-def buckets_for_bytes(size: int) -> int:
-    """Power-of-two bucket count giving about TARGET_BUCKET_BYTES per bucket."""
-    wanted = max(1, -(-size // TARGET_BUCKET_BYTES))
-    count = 1
-    while count < wanted and count < MAX_BUCKETS:
-        count *= 2
-    return count
-
-
-def write_layout(spark: SparkSession, root: str, layout: dict[str, int]) -> None:
-    """Record the bucket count of each keyed table in the store root."""
-    import json
-
-    jpath, fs = _fs(spark, f"{root.rstrip('/')}/{LAYOUT_FILE}")
-    out = fs.create(jpath, True)
-    try:
-        out.write(bytearray(json.dumps(layout).encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_layout(spark: SparkSession, root: str) -> dict[str, int]:
-    """The bucket counts recorded for the store, or the defaults."""
-    import json
-
-    jpath, fs = _fs(spark, f"{root.rstrip('/')}/{LAYOUT_FILE}")
-    if not fs.exists(jpath):
-        return {name: DEFAULT_BUCKETS for name in KEYS}
-    stream = fs.open(jpath)
-    try:
-        reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        text = reader.readLine()
-    finally:
-        stream.close()
-    return {name: int(count) for name, count in json.loads(text).items()}
-
-
-def table_dir(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}"
-
-
-def bucket_column(key: list[str], buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(c) for c in key]), F.lit(buckets)).cast("int").alias("bucket")
-
-
-def read_store(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A stored table with its declared columns (layout columns dropped)."""
-    schema = schemas.TABLES[name]
-    if name in KEYS:
-        full = T.StructType(schema.fields + [T.StructField("bucket", T.IntegerType(), True)])
-        return spark.read.schema(full).parquet(table_dir(root, name)).select(*schema.fieldNames())
-    return spark.read.schema(schema).parquet(table_dir(root, name))
-
-
-# Writer tasks per cycle partition of the price log: a cycle's rows are spread
-# over this many tasks by lot-key hash, so one large cycle never lands on one task.
-CYCLE_WRITERS = 16
-
-
-def write_by_cycle(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a table partitioned by cycle_id, each cycle by a few tasks (split by lot-key hash when present)."""
-    if all(c in df.columns for c in schemas.LOT_KEY):
-        _write_partitions(df, path, "cycle_id", mode)
-        return
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns if c != "cycle_id"]), F.lit(CYCLE_WRITERS))
-    (
-        df.repartition(F.col("cycle_id"), salt).write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("cycle_id")
-        .parquet(path)
-    )
-
+STEP = T.StructField("step", T.LongType(), True)
+CAUGHT_UP = 0  # the step of price rows that fold older readings into the log; it replaces no cycle
+
+
+class Store:
+    """The stored tables under ``root``, on top of the snapshot in ``tables`` (none: empty tables)."""
+
+    def __init__(self, spark: SparkSession, root: str, tables: str | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.tables = tables
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def exists(self, name: str) -> bool:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+
+    def snapshot_of(self, name: str) -> DataFrame:
+        if self.tables:
+            return read_table(self.spark, self.tables, name)
+        return self.spark.createDataFrame([], schemas.TABLES[name])
+
+    def changes(self, name: str, extra: list[T.StructField] = ()) -> DataFrame:
+        """All rows written to ``name`` with their step, ``extra`` columns included."""
+        schema = T.StructType([*schemas.TABLES[name].fields, *extra, STEP])
+        if not self.exists(name):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(name))
+
+    def steps(self, name: str) -> list[int]:
+        """The numbers of the steps written to ``name``, also of those without rows."""
+        if not self.exists(name):
+            return []
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).listStatus(path)
+        names = [status.getPath().getName() for status in found]
+        return sorted(int(n.removeprefix("step=")) for n in names if n.startswith("step="))
+
+    def read(self, name: str, before: int | None = None) -> DataFrame:
+        """The table as it stands, or as it stood ahead of step ``before``."""
+        columns = schemas.TABLES[name].fieldNames()
+        stored = self.snapshot_of(name)
+        steps = [s for s in self.steps(name) if before is None or s < before]
+        if not steps:
+            return stored
+        changes = self.changes(name).where(F.col("step") <= steps[-1])
+        if name not in KEYS:
+            replaced = [s for s in steps if s != CAUGHT_UP]
+            caught_up, cycles = changes.where(F.col("step") == CAUGHT_UP), changes.where(F.col("step") != CAUGHT_UP)
+            kept = stored.unionByName(caught_up.select(*columns)).where(~F.col("cycle_id").isin(replaced))
+            return kept.unionByName(cycles.select(*columns))
+        # The newest step of each changed key; only this small side is aggregated.
+        newest = changes.groupBy(*KEYS[name]).agg(F.max("step").alias("newest"))
+        return (
+            stored.withColumn("step", F.lit(None).cast("long"))
+            .unionByName(changes)
+            .join(newest, KEYS[name], "left")
+            .where(F.col("step").eqNullSafe(F.col("newest")))
+            .select(*columns)
+        )
 
-def _write_partitions(df: DataFrame, path: str, column: str, mode: str) -> None:
-    """Write ``df`` partitioned by ``column``.
+    def write(self, name: str, step: int, rows: DataFrame, mode: str = "overwrite") -> None:
+        """Make ``rows`` (one per key in keyed tables) the change of ``step``; files are split by size."""
+        rows.hint("rebalance").write.mode(mode).parquet(f"{self.path(name)}/step={step}")
+
+    def merge(self, name: str, step: int, rows: DataFrame) -> None:
+        """Add ``rows`` to the change of ``step``, replacing those with the same key."""
+        if step in self.steps(name):
+            made: list[str] = []
+            incoming = materialize(rows, "incoming", made=made)
+            kept = self.changes(name).where(F.col("step") == step).drop("step")
+            kept = kept.join(incoming.select(*KEYS[name]), KEYS[name], "left_anti")
+            self.write(name, step, materialize(kept.unionByName(incoming), "merged", made=made))
+            discard(self.spark, made)
+        else:
+            self.write(name, step, rows)
 
-    Rows are first grouped so each partition folder gets few files: one task
-    per bucket (buckets are even by construction), and up to CYCLE_WRITERS
-    tasks per cycle, split by lot-key hash.
-    """
-    if column == "bucket":
-        grouped = df.repartition(F.col(column))
-    else:
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in schemas.LOT_KEY]), F.lit(CYCLE_WRITERS))
-        grouped = df.repartition(F.col(column), salt)
-    (
-        grouped.write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(path)
-    )
+    def snapshot(self, folder: str) -> None:
+        """Write all tables as they stand to a new folder, for a store to start from."""
+        for name in (*KEYS, "lot_prices"):
+            self.read(name).hint("rebalance").write.parquet(table_path(folder, name))
 
 
-def seed_store(spark: SparkSession, folder: str, root: str, buckets: int | None = None) -> None:
-    """Create the store under ``root`` from the snapshot tables in ``folder``.
+def with_auctioneer(rows: DataFrame, table: str) -> DataFrame:
+    """``rows``, failing the write that reads them at the first one without an auctioneer.
 
-    Without ``buckets``, each keyed table gets a bucket count sized to its
-    input (about TARGET_BUCKET_BYTES per bucket); the counts are recorded in
-    the store so later writes use the same layout.
+    The check is part of the write's own pass, and a failed write leaves nothing behind.
     """
-    layout = {}
-    for name, key in KEYS.items():
-        source = table_path(folder, name)
-        if buckets is None:
-            jpath, fs = _fs(spark, source)
-            layout[name] = buckets_for_bytes(fs.getContentSummary(jpath).getLength())
-        else:
-            layout[name] = buckets
-        rows = read_table(spark, folder, name)
-        _write_partitions(
-            rows.withColumn("bucket", bucket_column(key, layout[name])), table_dir(root, name), "bucket", "overwrite"
-        )
-    write_layout(spark, root, layout)
-    prices = read_table(spark, folder, "lot_prices")
-    _write_partitions(prices, table_dir(root, "lot_prices"), "cycle_id", "overwrite")
-
-
-def create_store(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Create empty stored tables under ``root`` with ``buckets`` buckets per keyed table."""
-    for name in KEYS:
-        full = T.StructType(schemas.TABLES[name].fields + [T.StructField("bucket", T.IntegerType(), True)])
-        spark.createDataFrame([], full).write.mode("overwrite").partitionBy("bucket").parquet(table_dir(root, name))
-    write_layout(spark, root, {name: buckets for name in KEYS})
-    spark.createDataFrame([], schemas.LOT_PRICES).write.mode("overwrite").partitionBy("cycle_id").parquet(
-        table_dir(root, "lot_prices")
+    message = F.concat(
+        F.lit(f"refusing to write {table}: auction "), F.coalesce("auction_id", F.lit("?")),
+        F.lit(" lot "), F.coalesce("lot_id", F.lit("?")), F.lit(" has no auctioneer"),
     )
+    missing = F.col("auctioneer").isNull() | (F.col("auctioneer") == "")
+    return rows.withColumn("auctioneer", F.when(missing, F.raise_error(message)).otherwise(F.col("auctioneer")))
 
 
-def upsert(
-    spark: SparkSession,
-    root: str,
-    name: str,
-    incoming: DataFrame,
-    buckets: int | None = None,
-    frozen: bool = False,
-    count: int | None = None,
-) -> int:
-    """Replace whole rows by key; rows with other keys stay.  Returns the incoming count.
-
-    ``incoming`` must hold one row per key.  Empty input changes nothing.
-    ``frozen`` says ``incoming`` already reads a materialized table, so it is
-    not staged again; ``count``, when known, saves counting it.
-    """
-    key = KEYS[name]
-    columns = schemas.TABLES[name].fieldNames()
-    if buckets is None:
-        buckets = read_layout(spark, root)[name]
-    made: list = []
-    staged = incoming.select(*columns).withColumn("bucket", bucket_column(key, buckets))
-    if not frozen:
-        staged = materialize(staged, "staged", made=made)
-    if count is None:
-        count = staged.count()
-    if count == 0:
-        discard(staged.sparkSession, made)
-        return 0
-    full = T.StructType(schemas.TABLES[name].fields + [T.StructField("bucket", T.IntegerType(), True)])
-    stored = spark.read.schema(full).parquet(table_dir(root, name))
-    touched = staged.select("bucket").distinct()
-    survivors = stored.join(touched, "bucket", "left_semi").join(staged.select(*key), key, "left_anti")
-    rewritten = materialize(survivors.unionByName(staged), "rewrite", made=made)
-    _write_partitions(rewritten, table_dir(root, name), "bucket", "overwrite")
-    discard(spark, made)
-    return count
-
-
-def append_rows(root: str, name: str, rows: DataFrame, buckets: int | None = None) -> None:
-    """Append rows to a keyed table in its layout."""
-    if buckets is None:
-        buckets = read_layout(rows.sparkSession, root)[name]
-    key = KEYS[name]
-    columns = schemas.TABLES[name].fieldNames()
-    _write_partitions(rows.select(*columns).withColumn("bucket", bucket_column(key, buckets)), table_dir(root, name), "bucket", "append")
-
-
-def replace_cycle(root: str, rows: DataFrame, cycle: int, frozen: bool = False, count: int | None = None) -> int:
-    """Make ``rows`` the whole of one cycle's partition of the price log.
-
-    Dynamic overwrite replaces only that partition, so running the same cycle
-    again gives the same table.  Without rows the partition is replaced by an
-    empty file, if there is one.
-    Returns the number of rows written.
-    """
-    path = table_dir(root, "lot_prices")
-    made: list = []
-    staged = rows.where(F.col("cycle_id") == F.lit(cycle)).select(*schemas.LOT_PRICES.fieldNames())
-    if not frozen:
-        staged = materialize(staged, "prices", made=made)
-    if count is None:
-        count = staged.count()
-    if count:
-        _write_partitions(staged, path, "cycle_id", "overwrite")
-    elif rows.sparkSession.read.schema(schemas.LOT_PRICES).parquet(path).where(F.col("cycle_id") == cycle).limit(1).count():
-        empty = rows.sparkSession.createDataFrame([], schemas.LOT_PRICES).drop("cycle_id")
-        empty.coalesce(1).write.mode("overwrite").parquet(f"{path}/cycle_id={cycle}")
-    discard(rows.sparkSession, made)
-    return count
-
-
-def validated(df: DataFrame, table: str) -> DataFrame:
-    """``df`` after checking no row lacks an auctioneer (fails naming table, auction, lot)."""
-    assert_auctioneers(df, table)
-    return df
+def write_by_cycle(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a table partitioned by cycle_id; each cycle takes as many tasks as its size needs."""
+    df.hint("rebalance", "cycle_id").write.mode(mode).partitionBy("cycle_id").parquet(path)

@@ -2,14 +2,17 @@
 
 Each micro-batch appends its pages to a landed-pages table (by cycle) and then
 applies, in ascending order, every cycle that is complete and not yet applied
-(``gavel.plans.sync.sync_cycle``).  A cycle counts as complete once a page of
-a later cycle has landed; ``settle=False`` applies the newest cycle at once,
-for fetchers that land whole cycles.  Pages of an already applied cycle that
-land late are kept but change nothing, as the sync never revisits a cycle.
+(``gavel.plans.sync``).  A cycle counts as complete once a page of a later
+cycle has landed; ``settle=False`` applies the newest cycle at once, for
+fetchers that land whole cycles.
+
+Pages of an applied cycle may still land late.  That cycle and those after it
+are then applied again with all their pages, so the tables end as if every
+page had come in time.
 
 Replays are harmless: a re-appended page is an exact repeat, which the page
-reader removes, and an applied cycle is skipped.  Progress lives in the
-stream checkpoint and in ``cycle_stats``.
+reader removes, and a cycle applied again writes the same rows.  Progress lives
+in the stream checkpoint and in ``cycle_stats``.
 """
 
 from __future__ import annotations
@@ -20,42 +23,42 @@ from pyspark.sql import functions as F
 from gavel import schemas
 from gavel.plans.landed import Landed
 from gavel.plans.sync import newest_applied, sync_landed_cycles
-from gavel.sinks import store
-
+from gavel.sinks.store import Store, write_by_cycle
 
-def landed_pages_path(root: str) -> str:
-    return store.table_dir(root, "landed_pages")
 
+def apply_pages_batch(batch: DataFrame, store: Store, allow=None, limit: int | None = None, settle: bool = True) -> list:
+    """Land one batch of pages, then apply every complete cycle that is new or got further pages."""
+    pages = batch.select(*schemas.RAW_PAGES.fieldNames())
+    write_by_cycle(pages, store.path("landed_pages"), mode="append")
+    fetched = pages.where(F.col("status").between(200, 299))
+    return apply_ready_cycles(store, allow, limit, settle, again_from=fetched.agg(F.min("cycle_id")).first()[0])
 
-def apply_pages_batch(batch: DataFrame, root: str, allow=None, limit: int | None = None, settle: bool = True) -> list:
-    """Land one batch of pages and apply every complete, unapplied cycle."""
-    spark = batch.sparkSession
-    path = landed_pages_path(root)
-    batch.select(*schemas.RAW_PAGES.fieldNames()).write.mode("append").partitionBy("cycle_id").parquet(path)
-    return apply_ready_cycles(spark, root, allow, limit, settle)
 
+def apply_ready_cycles(
+    store: Store, allow=None, limit: int | None = None, settle: bool = True, again_from: int | None = None
+) -> list:
+    """Apply the landed cycles above the newest applied one, or from ``again_from`` on if that is lower.
 
-def apply_ready_cycles(spark: SparkSession, root: str, allow=None, limit: int | None = None, settle: bool = True) -> list:
-    """Apply, in order, the landed cycles above the newest applied one (all but the newest when settling)."""
-    pages = spark.read.schema(schemas.RAW_PAGES).parquet(landed_pages_path(root))
-    done = newest_applied(spark, root)
-    cycles = pages.select("cycle_id").distinct()
-    if done is not None:
-        cycles = cycles.where(F.col("cycle_id") > done)
-    todo = sorted(r[0] for r in cycles.collect())
-    if settle and todo:
-        newest = pages.agg(F.max("cycle_id")).first()[0]
-        todo = [c for c in todo if c < newest]
-    if not todo:
+    When settling, the newest landed cycle waits.
+    """
+    pages = store.spark.read.schema(schemas.RAW_PAGES).parquet(store.path("landed_pages"))
+    newest, done = pages.agg(F.max("cycle_id")).first()[0], newest_applied(store)
+    if newest is None:
         return []
-    landed = Landed(spark, root, pages=pages.where(F.col("cycle_id").isin(todo)), checkpointed=True)
-    return sync_landed_cycles(spark, root, landed, allow, limit)
+    if settle:
+        pages = pages.where(F.col("cycle_id") < newest)
+    if done is not None:
+        pages = pages.where(F.col("cycle_id") >= min(done + 1, done + 1 if again_from is None else again_from))
+    landed = Landed(store.spark, store.root, pages=pages, checkpointed=True)
+    applied = sync_landed_cycles(store, landed, allow, limit, again_from)
+    landed.release()
+    return applied
 
 
 def start_sync_stream(
     spark: SparkSession,
     source: str,
-    root: str,
+    store: Store,
     checkpoint: str,
     allow=None,
     limit: int | None = None,
@@ -65,7 +68,7 @@ def start_sync_stream(
     max_files_per_trigger: int | None = None,
     path_glob: str | None = None,
 ):
-    """Start the page stream from Parquet files at ``source`` into the store under ``root``."""
+    """Start the page stream from Parquet files at ``source`` into ``store``."""
     reader = spark.readStream.schema(schemas.RAW_PAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -73,7 +76,7 @@ def start_sync_stream(
         reader = reader.option("pathGlobFilter", path_glob)
     writer = (
         reader.parquet(source)
-        .writeStream.foreachBatch(lambda df, _: apply_pages_batch(df, root, allow, limit, settle))
+        .writeStream.foreachBatch(lambda df, _: apply_pages_batch(df, store, allow, limit, settle))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from gavel.operators import prices, reference_sql
 from gavel.plans import stored_reports
+from gavel.sources.tables import read_table
 from tests.compare import assert_same, duckdb_result, spark_rows
 
 EXACT = [
     "live_lot_prices", "live_lot_prices_current", "latest_bids", "catch_up_price_log", "lot_detail_state",
     "normalize_text", "absolutize_urls", "clean_descriptions", "derive_locations", "collect_lot_images",
-    "validate_lot_keys",
+    "validate_lot_keys", "sale_totals",
 ]
 
 
@@ -140,7 +141,7 @@ def test_late_readings_against_file_order(spark, sf001):
     path = os.path.join(sf001, "bid_observations.parquet")
     got = {
         (r["auctioneer"], r["auction_id"], r["lot_id"], r["cycle_id"], r["row_index"])
-        for r in stored_reports.late_bid_readings(spark, sf001).collect()
+        for r in prices.late_bid_readings(read_table(spark, sf001, "bid_observations")).collect()
     }
     # Brute force over the file in row order: a reading is late when an
     # earlier row of its key carries a greater cycle.

@@ -7,25 +7,24 @@ from gavel.plans.landed import Landed
 from gavel.plans.sync import sync_landed_cycles
 from gavel.plans.writes import new_store
 from gavel.schemas import LOT_KEY
-from gavel.sinks import store
 from tests.compare import spark_rows
 
 
 def test_sync_keeps_keys_unique_and_never_loses_details(spark, sf001):
-    root = new_store(spark, sf001)
-    before = store.read_store(spark, root, "lots").select(
+    store = new_store(spark, sf001)
+    before = store.read("lots").select(
         *LOT_KEY,
         F.col("description").isNotNull().alias("had_description"),
         F.col("lot_images").isNotNull().alias("had_images"),
     )
     before_rows = {tuple(r[k] for k in LOT_KEY): (r["had_description"], r["had_images"]) for r in before.collect()}
     landed = Landed(spark, sf001, checkpointed=True)
-    stats = sync_landed_cycles(spark, root, landed)
+    stats = sync_landed_cycles(store, landed)
     assert stats, "no cycle was applied"
 
-    lots = store.read_store(spark, root, "lots")
+    lots = store.read("lots")
     assert lots.count() == lots.select(*LOT_KEY).distinct().count()
-    auctions = store.read_store(spark, root, "auction_state")
+    auctions = store.read("auction_state")
     assert auctions.count() == auctions.select("auction_id").distinct().count()
     after = {tuple(r[k] for k in LOT_KEY): r for r in lots.collect()}
     for key, (had_description, had_images) in before_rows.items():
@@ -33,12 +32,12 @@ def test_sync_keeps_keys_unique_and_never_loses_details(spark, sf001):
         assert not had_description or row["description"] is not None
         assert not had_images or row["lot_images"] is not None
     for s in stats:
-        assert s["auctions_written"] == s["auctions_processed"] + s["auctions_skipped"]
+        assert s["written"] == s["processed"] + s["skipped"]
 
     # A second pass over the same pages changes nothing.
-    prices_before = spark_rows(store.read_store(spark, root, "lot_prices"))
-    assert sync_landed_cycles(spark, root, landed) == []
-    assert spark_rows(store.read_store(spark, root, "lot_prices")) == prices_before
+    prices_before = spark_rows(store.read("lot_prices"))
+    assert sync_landed_cycles(store, landed) == []
+    assert spark_rows(store.read("lot_prices")) == prices_before
 
 
 def test_results_do_not_depend_on_partitioning(spark, sf001):

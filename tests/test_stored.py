@@ -2,6 +2,8 @@
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from gavel.operators.stored import conform_types
 from gavel.plans import stored_reports
 from gavel.sources.tables import scan_stored, scan_stored_by_table
@@ -42,23 +44,23 @@ def test_scan_stored_by_table(spark):
 
 
 def test_conform_types_reads_loose_values(spark):
-    df = spark.createDataFrame(
-        [("T", "1,5"), ("1", "12"), ("f", " 7.25 "), ("yes", "abc"), (None, None)], "flag string, amount string"
-    )
-    got = [(r["flag"], r["amount"]) for r in conform_types(df, flags=["flag"], doubles=["amount"]).collect()]
-    assert got == [(True, None), (True, 12.0), (False, 7.25), (False, None), (False, None)]
-
-
-def test_conform_types_round_trips_stored_values(spark, sf001):
-    got = stored_reports.conform_types(spark, sf001)
-    stored_bids = sorted(
-        (r["bid"] is None, r["bid"] or 0.0) for r in spark.read.parquet(f"{sf001}/lot_prices.parquet").collect()
-    )
-    back = sorted((r["amount"] is None, r["amount"] or 0.0) for r in got.where("table_name = 'lot_prices'").collect())
-    assert back == stored_bids
-    flags = {r["auction_id"]: r["flag"] for r in got.where("table_name = 'auction_state'").collect()}
-    stored = {r["auction_id"]: bool(r["is_live"]) for r in spark.read.parquet(f"{sf001}/auction_state.parquet").collect()}
-    assert flags == stored
+    # Made-up driver output: flags as text or booleans, bids as text or numbers.
+    sales = spark.createDataFrame(
+        [("01", " T "), ("2", "0"), ("3", "yes"), ("4", None)], "auction_id string, is_live string")
+    lots = spark.createDataFrame(
+        [(" A ", "1", "x", "yes", True), ("A", "1", "y", None, False)],
+        "auctioneer string, auction_id string, lot_id string, has_description string, has_images boolean")
+    bids = ["12", "1.50", "1e3", "-.5", " 7.25", "1,5", "abc", "3d", None]
+    prices = spark.createDataFrame([("A", "1", str(i), b) for i, b in enumerate(bids)],
+                                   "auctioneer string, auction_id string, lot_id string, bid string")
+    got = conform_types(sales, lots, prices)
+    rows = lambda name, *columns: [tuple(r[c] for c in columns) for r in got.where(f"table_name = '{name}'").collect()]
+    assert rows("auction_state", "auction_id", "is_live", "bid", "has_images") == [
+        ("01", True, None, None), ("2", False, None, None), ("3", None, None, None), ("4", None, None, None)]
+    assert rows("lots", "auctioneer", "has_description", "has_images", "is_live") == [(" A ", False, True, None), ("A", None, False, None)]
+    assert rows("lot_prices", "bid") == [(12.0,), (1.5,), (1000.0,), (-0.5,), (None,), (None,), (None,), (None,), (None,)]
+    numbers = conform_types(sales, lots, prices.withColumn("bid", F.lit(2.5)))
+    assert {r.bid for r in numbers.where("table_name = 'lot_prices'").collect()} == {2.5}
 
 
 def test_arrays_become_json_text_for_publication(spark):

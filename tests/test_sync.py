@@ -1,13 +1,16 @@
 """The incremental sync over four made-up cycles, and a replay."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from gavel.operators import prices
 from gavel.plans.landed import Landed
-from gavel.plans.sync import sync_cycles, sync_landed_cycles
+from gavel.plans.sync import bring_up_to_date_into, cycle_stats, sync_cycles, sync_landed_cycles
+from gavel.schemas import LOT_PRICES
 from gavel.session import job_folder
-from gavel.sinks import store
+from gavel.sinks.store import Store
 from tests import pages as P
+from tests.compare import spark_rows
 
 AID = "10"
 
@@ -56,57 +59,42 @@ def scenario_rows():
 
 
 def run(spark, rows):
-    root = job_folder(spark, "scenario")
-    store.create_store(spark, root)
+    store = Store(spark, job_folder(spark, "scenario"))
     raw = spark.createDataFrame(rows, P.RAW_PAGES_DDL)
     landed = Landed(spark, "unused", pages=raw, checkpointed=True)
-    stats = sync_landed_cycles(spark, root, landed)
-    return root, stats, landed
+    stats = sync_landed_cycles(store, landed)
+    return store, stats, landed
 
 
 def test_four_cycles(spark):
-    root, stats, landed = run(spark, scenario_rows())
+    store, stats, landed = run(spark, scenario_rows())
     got = [
-        (s["cycle_id"], s["auctions_written"], s["auctions_processed"], s["auctions_skipped"], s["lots_seen"],
+        (s["cycle_id"], s["written"], s["processed"], s["skipped"], s["lots_seen"],
          s["lots_appended"], s["lot_price_rows"])
         for s in stats
     ]
     assert got == [(1, 2, 1, 1, 3, 3, 2), (2, 2, 1, 1, 3, 0, 1), (4, 2, 1, 1, 2, 0, 2)]
-    assert store.read_store(spark, root, "auction_state").count() == 2
-    lots = {r["lot_id"]: r for r in store.read_store(spark, root, "lots").collect()}
+    assert store.read("auction_state").count() == 2
+    lots = {r["lot_id"]: r for r in store.read("lots").collect()}
     assert sorted(lots) == ["x", "y", "z"]
     assert lots["x"]["title"] == "X first"
     assert lots["y"]["description"] == "<p>Lot y </p>"
     assert lots["z"]["lot_images"] == ["https://sales.example/i/z/1.jpg"]
-    assert store.read_store(spark, root, "lot_prices").count() == 5
+    assert store.read("lot_prices").count() == 5
     view = prices.live_lot_prices(
-        store.read_store(spark, root, "lots"),
-        store.read_store(spark, root, "auction_state"),
-        store.read_store(spark, root, "lot_prices"),
+        store.read("lots"),
+        store.read("auction_state"),
+        store.read("lot_prices"),
     )
     rows = {r["lot_id"]: (r["lot_title"], r["latest_bid"]) for r in view.collect()}
     assert rows == {"x": ("X first", None), "y": ("Y", 50.0), "z": ("Z", 4.0)}
-    cycles = {r["lot_id"]: r["cycle_id"] for r in prices.latest_bids(store.read_store(spark, root, "lot_prices")).collect()}
+    cycles = {r["lot_id"]: r["cycle_id"] for r in prices.latest_bids(store.read("lot_prices")).collect()}
     assert cycles == {"x": 4, "y": 2, "z": 4}
 
     # A replay of the same pages changes nothing: every cycle is already applied.
-    again = sync_landed_cycles(spark, root, landed)
+    again = sync_landed_cycles(store, landed)
     assert again == []
-    assert store.read_store(spark, root, "lot_prices").count() == 5
-
-
-def test_missing_auctioneer_fails_the_write(spark):
-    from gavel.operators.stored import MissingAuctioneer, assert_auctioneers
-
-    df = spark.createDataFrame([("", "10", "x")], "auctioneer string, auction_id string, lot_id string")
-    try:
-        assert_auctioneers(df, "lots")
-    except MissingAuctioneer as err:
-        assert "lots" in str(err) and "10" in str(err) and "x" in str(err)
-    else:
-        raise AssertionError("expected a failure")
-    ok = spark.createDataFrame([(" ", "10", "x")], "auctioneer string, auction_id string, lot_id string")
-    assert_auctioneers(ok.where(F.lit(True)), "lots")
+    assert store.read("lot_prices").count() == 5
 
 
 def test_stream_of_pages_equals_batch_sync(spark, tmp_path):
@@ -117,18 +105,17 @@ def test_stream_of_pages_equals_batch_sync(spark, tmp_path):
     # Land the pages cycle by cycle as separate files.
     for cycle in (1, 2, 3, 4):
         raw.where(F.col("cycle_id") == cycle).coalesce(1).write.parquet(str(tmp_path / f"landing/c{cycle}"))
-    root = job_folder(spark, "stream-scenario")
-    store.create_store(spark, root)
+    store = Store(spark, job_folder(spark, "stream-scenario"))
     query = sync_stream.start_sync_stream(
-        spark, str(tmp_path / "landing/*"), root, str(tmp_path / "checkpoint"), max_files_per_trigger=1
+        spark, str(tmp_path / "landing/*"), store, str(tmp_path / "checkpoint"), max_files_per_trigger=1
     )
     query.awaitTermination()
-    sync_stream.apply_ready_cycles(spark, root, settle=False)
-    stats = spark.read.parquet(store.table_dir(root, "cycle_stats")).orderBy("cycle_id").collect()
+    sync_stream.apply_ready_cycles(store, settle=False)
+    stats = cycle_stats(store).orderBy("cycle_id").collect()
     assert [(s["cycle_id"], s["lots_seen"], s["lots_appended"], s["lot_price_rows"]) for s in stats] == [
         (1, 3, 3, 2), (2, 3, 0, 1), (4, 2, 0, 2)
     ]
-    assert store.read_store(spark, root, "lot_prices").count() == 5
+    assert store.read("lot_prices").count() == 5
 
 
 def test_allow_list_then_cap(spark):
@@ -148,31 +135,76 @@ def test_allow_list_then_cap(spark):
 def test_sync_applies_the_allow_list_and_cap(spark):
     rows = scenario_rows()[:5]  # cycle 1 only
     _, capped, _ = run_with(spark, rows, limit=1)
-    assert [(s["auctions_written"], s["auctions_processed"], s["auctions_skipped"]) for s in capped] == [(1, 1, 0)]
+    assert [(s["written"], s["processed"], s["skipped"]) for s in capped] == [(1, 1, 0)]
     _, skipped, _ = run_with(spark, rows, allow=["20"])
-    assert [(s["auctions_written"], s["auctions_processed"], s["lots_seen"]) for s in skipped] == [(1, 0, 0)]
+    assert [(s["written"], s["processed"], s["lots_seen"]) for s in skipped] == [(1, 0, 0)]
 
 
 def run_with(spark, rows, allow=None, limit=None):
-    root = job_folder(spark, "selection")
-    store.create_store(spark, root)
+    store = Store(spark, job_folder(spark, "selection"))
     raw = spark.createDataFrame(rows, P.RAW_PAGES_DDL)
     landed = Landed(spark, "unused", pages=raw, checkpointed=True)
-    return root, sync_landed_cycles(spark, root, landed, allow=allow, limit=limit), landed
+    return store, sync_landed_cycles(store, landed, allow=allow, limit=limit), landed
 
 
 def test_sync_covers_every_listed_sale(spark, sf0001):
     listed = {(r.cycle_id, r.auction_id) for r in Landed(spark, sf0001).auctions.collect()}
-    written = {r.cycle_id: r.auctions_written for r in sync_cycles(spark, sf0001).collect()}
+    written = {r.cycle_id: r.written for r in sync_cycles(spark, sf0001).collect()}
     for cycle, count in written.items():
         assert count == len({a for c, a in listed if c == cycle})
 
 
-def test_a_cycle_without_prices_is_emptied(spark):
-    root, _, _ = run_with(spark, [
-        (1, P.at(1, 1), P.list_url(), 200, P.list_page([P.card(AID, "Sale", "Hill")])),
-        (1, P.at(1, 2), P.lots_url(AID), 200, P.lots_page("Lots", [P.lot_link(AID, "5", 1, "Rake", "$7")]))])
-    prices = lambda: store.read_store(spark, root, "lot_prices").where("cycle_id = 1").count()
-    assert prices() == 1
-    store.replace_cycle(root, store.read_store(spark, root, "lot_prices").where("false"), 1)
-    assert prices() == 0
+def contents(store):
+    """All stored tables and the counters, as comparable rows."""
+    tables = [store.read(name) for name in ("auction_state", "lots", "lot_prices")]
+    return [spark_rows(df) for df in (*tables, cycle_stats(store))]
+
+
+@pytest.mark.parametrize("stopped_before", ["lots", "lot_prices", "cycle_stats"])
+def test_a_stopped_cycle_is_finished_with_the_same_counters(spark, monkeypatch, stopped_before):
+    expected, _, landed = run(spark, scenario_rows())
+    store = Store(spark, job_folder(spark, "stopped"))
+    write = Store.write
+
+    def stop(self, name, step, rows, mode="overwrite"):
+        if name == stopped_before:
+            raise KeyboardInterrupt
+        write(self, name, step, rows, mode)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Store, "write", stop)
+        if stopped_before == "cycle_stats":
+            patched.setattr("gavel.plans.sync.one_row_each", lambda measures: 1 / 0)
+            patched.setattr(Store, "write", write)
+        with pytest.raises((KeyboardInterrupt, ZeroDivisionError)):
+            sync_landed_cycles(store, landed)
+    assert cycle_stats(store).count() == 0
+    sync_landed_cycles(store, landed)
+    assert contents(store) == contents(expected)
+
+
+def test_late_pages_are_folded_in(spark):
+    from gavel.streaming.sync_stream import apply_pages_batch
+
+    rows = scenario_rows()
+    late = [r for r in rows if r[0] == 1 and "AuctionLots" in r[2]]
+    expected, _, _ = run(spark, rows)
+    store = Store(spark, job_folder(spark, "late"))
+    frame = lambda part: spark.createDataFrame(part, P.RAW_PAGES_DDL)
+    apply_pages_batch(frame([r for r in rows if r[0] <= 2 and r not in late]), store)
+    assert store.read("lots").count() == 0
+    apply_pages_batch(frame(late), store)
+    assert store.read("lots").count() == 3
+    apply_pages_batch(frame([r for r in rows if r[0] > 2]), store, settle=False)
+    assert contents(store) == contents(expected)
+
+
+def test_bring_up_to_date_twice_gives_the_same_view(spark):
+    store = Store(spark, job_folder(spark, "current"))
+    landed = Landed(spark, "unused", pages=spark.createDataFrame(scenario_rows(), P.RAW_PAGES_DDL), checkpointed=True)
+    # A made-up older reading: lot z stood at $5 before the first cycle.
+    readings = spark.createDataFrame([("Acme", AID, "z", 5.0, P.at(0, 1), 0)], LOT_PRICES)
+    view = spark_rows(bring_up_to_date_into(store, landed, readings))
+    assert [(r[3], r[8]) for r in view] == [("x", None), ("y", 50.0), ("z", 4.0)]
+    assert store.read("lot_prices").where("lot_id = 'z'").count() == 2
+    assert spark_rows(bring_up_to_date_into(store, landed, readings)) == view
