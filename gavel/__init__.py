@@ -1,7 +1,7 @@
 """gavel: Spark jobs that track online sales, their lots and their bids.
 
 The package turns landed web pages of an auction site into records, keeps
-current-state tables (auctions, lots) and an append-only log of bid changes,
+current-state tables (sales, lots) and an append-only log of bid changes,
 and reports the latest bid on every lot of a live sale.  Everything is a
 DataFrame job: built-in expressions for cleaning, joins and windows for state,
 Structured Streaming for continuous updates.  Only the HTML reading step runs

@@ -240,7 +240,7 @@ def lot_record(link: F.Column, auction_id: F.Column, base: str = BASE_URL) -> F.
     )
 
 
-def extract_auctions(pages: DataFrame, base: str = BASE_URL) -> DataFrame:
+def extract_sales(pages: DataFrame, base: str = BASE_URL) -> DataFrame:
     """One auction record per card of the (distinct, parsed) list pages."""
     cards = pages.where(F.col("kind") == "list").select(*PAGE_KEY, F.explode("cards").alias("c"))
     return cards.select(*PAGE_KEY, F.col("c.pos").alias("pos"), auction_record(F.col("c"), base).alias("r")).select(

@@ -1,9 +1,9 @@
-"""Per-cycle lot logic: which auctions count, which lots are seen, what to write.
+"""Per-cycle lot logic: which sales count, which lots are seen, what to write.
 
-A cycle is one polling round.  Its list pages give the auctions, its lots
+A cycle is one polling round.  Its list pages give the sales, its lots
 pages the lots and their bids, its detail pages the details of lots that
 needed them.  Every step here is a join or an aggregation keyed by cycle and
-auction or lot; nothing loops over auctions or lots.
+auction or lot; nothing loops over sales or lots.
 """
 
 from __future__ import annotations
@@ -35,14 +35,14 @@ def first_per(df: DataFrame, keys: list[str], order: list[str], keep: list[str])
     )
 
 
-def distinct_keys(auctions: DataFrame) -> DataFrame:
+def distinct_keys(sales: DataFrame) -> DataFrame:
     """One auction record per cycle and auction id: the first card in page order."""
     cols = ["url", "fetched_at", "pos", *AUCTION_COLUMNS]
-    out = first_per(auctions, ["cycle_id", "auction_id"], PAGE_ORDER, cols)
+    out = first_per(sales, ["cycle_id", "auction_id"], PAGE_ORDER, cols)
     return out.select("cycle_id", "url", "fetched_at", "pos", *AUCTION_COLUMNS)
 
 
-def eligible_auctions(auctions: DataFrame, lots: DataFrame | None = None) -> DataFrame:
+def eligible_sales(sales: DataFrame, lots: DataFrame | None = None) -> DataFrame:
     """Per cycle, each auction with why it is skipped, if it is.
 
     skip_reason, in order: 'no_auctioneer' (blank after trimming), 'bad_id'
@@ -50,7 +50,7 @@ def eligible_auctions(auctions: DataFrame, lots: DataFrame | None = None) -> Dat
     on the cycle's successful lots pages, when ``lots`` is given), else NULL.
     numeric_id is the id read as a number, used to match lots pages.
     """
-    keyed = distinct_keys(auctions).withColumn("numeric_id", numeric_id("auction_id"))
+    keyed = distinct_keys(sales).withColumn("numeric_id", numeric_id("auction_id"))
     reason = F.when(is_blank("auctioneer"), "no_auctioneer").when(F.col("numeric_id").isNull(), "bad_id")
     if lots is not None:
         seen = lots.select("cycle_id", numeric_id("auction_id").alias("numeric_id")).where(
@@ -64,13 +64,13 @@ def eligible_auctions(auctions: DataFrame, lots: DataFrame | None = None) -> Dat
     return keyed
 
 
-def listed_auctioneers(auctions: DataFrame) -> DataFrame:
+def listed_auctioneers(sales: DataFrame) -> DataFrame:
     """Per cycle and numeric auction id, the auctioneer of the first eligible card.
 
     Cards whose ids differ only in leading zeros or a '+' read as one number;
     the first in page order speaks for it, so every lot gets one auctioneer.
     """
-    ok = eligible_auctions(auctions).where(F.col("skip_reason").isNull())
+    ok = eligible_sales(sales).where(F.col("skip_reason").isNull())
     return first_per(ok, ["cycle_id", "numeric_id"], PAGE_ORDER, ["auctioneer"])
 
 
@@ -80,22 +80,22 @@ def plain_id(column: str) -> Column:
     return F.when(number.cast("string") == F.col(column), number)
 
 
-def attach_auctioneer(lots: DataFrame, auctions: DataFrame) -> DataFrame:
+def attach_auctioneer(lots: DataFrame, sales: DataFrame) -> DataFrame:
     """Lots seen in a cycle with the auctioneer of their auction's card in that cycle.
 
     Lots match a card when their auction id is the card's id in plain decimal,
     so a padded id on a lots page matches nothing.  Lots of
-    unlisted or ineligible auctions are dropped; repeated links stay.  The
+    unlisted or ineligible sales are dropped; repeated links stay.  The
     card side holds one row per auction and cycle; adaptive execution
     broadcasts it when it is small at run time.
     """
     keyed = lots.withColumn("numeric_id", plain_id("auction_id"))
-    return keyed.join(listed_auctioneers(auctions), ["cycle_id", "numeric_id"], "inner").drop("numeric_id")
+    return keyed.join(listed_auctioneers(sales), ["cycle_id", "numeric_id"], "inner").drop("numeric_id")
 
 
-def bid_observations(lots: DataFrame, auctions: DataFrame) -> DataFrame:
+def bid_observations(lots: DataFrame, sales: DataFrame) -> DataFrame:
     """Bid observation rows from lots pages, each lot carrying its card's auctioneer."""
-    return attach_auctioneer(lots, auctions).select(
+    return attach_auctioneer(lots, sales).select(
         "auctioneer",
         "auction_id",
         "lot_id",
@@ -105,7 +105,7 @@ def bid_observations(lots: DataFrame, auctions: DataFrame) -> DataFrame:
     )
 
 
-def resolve_auctioneer(auctions: DataFrame, watchlist: DataFrame) -> DataFrame:
+def resolve_auctioneer(sales: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Strict auctioneer lookup of every watched auction in every cycle's listing.
 
     For each cycle with at least one card and each distinct watched id: the
@@ -116,10 +116,10 @@ def resolve_auctioneer(auctions: DataFrame, watchlist: DataFrame) -> DataFrame:
     repeated for the cycles, one number per polling round, that a scalar
     subquery lists.
     """
-    cycles = auctions.agg(F.collect_set("cycle_id")).scalar()
+    cycles = sales.agg(F.collect_set("cycle_id")).scalar()
     watched = watchlist.where(F.col("auction_id").isNotNull()).select("auction_id").distinct()
     grid = watched.select("auction_id", F.explode(cycles).alias("cycle_id"))
-    first = distinct_keys(auctions).select(
+    first = distinct_keys(sales).select(
         "cycle_id", "auction_id", F.col("auctioneer").alias("card_auctioneer"), F.lit(True).alias("is_listed")
     )
     joined = grid.join(first, ["cycle_id", "auction_id"], "left")
@@ -172,10 +172,10 @@ def enrich_lots(lots: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
-def to_storage_rows(enriched: DataFrame, auctions: DataFrame) -> DataFrame:
-    """Seen lots of eligible auctions as stored lot rows, stamped with the page's fetch second."""
+def to_storage_rows(enriched: DataFrame, sales: DataFrame) -> DataFrame:
+    """Seen lots of eligible sales as stored lot rows, stamped with the page's fetch second."""
     keyed = enriched.withColumn("numeric_id", plain_id("auction_id"))
-    attached = keyed.join(listed_auctioneers(auctions), ["cycle_id", "numeric_id"], "inner")
+    attached = keyed.join(listed_auctioneers(sales), ["cycle_id", "numeric_id"], "inner")
     return attached.select(
         "cycle_id",
         "lot_id",

@@ -139,21 +139,21 @@ def changed_bids(observations: DataFrame, prices: DataFrame, restrict_to_observe
     return with_prev.where(bid_changed(F.col("bid"), F.col("prev.o_bid"))).select(*PRICE_COLUMNS)
 
 
-def live_lot_prices(lots: DataFrame, auctions: DataFrame, prices: DataFrame) -> DataFrame:
+def live_lot_prices(lots: DataFrame, sales: DataFrame, prices: DataFrame) -> DataFrame:
     """Each stored lot of a live auction with its latest recorded bid, if any.
 
-    Lots join auctions on auction_id alone (is_live TRUE); prices join on the
+    Lots join sales on auction_id alone (is_live TRUE); prices join on the
     whole lot key.  The price log is reduced per key before the join, so the
-    join sees one row per key whatever the log's length.  The auctions side is
+    join sees one row per key whatever the log's length.  The sales side is
     one row per auction id and, when small at run time, adaptive execution
     broadcasts it; otherwise both sides shuffle on auction_id with skew-join
     splitting for the largest auction.
     """
-    live = auctions.where(F.col("is_live") == F.lit(True)).select(
+    live = sales.where(F.col("is_live") == F.lit(True)).select(
         "auction_id", F.col("title").alias("auction_title")
     ).dropDuplicates(["auction_id"])
     live_lots = lots.join(live, "auction_id", "inner")
-    # Ended auctions accumulate in the log; only live ones are reduced.  Their ids
+    # Ended sales accumulate in the log; only live ones are reduced.  Their ids
     # are few, so the raw log is filtered where it is read and shuffled once reduced.
     wanted = prices.join(live.select("auction_id"), "auction_id", "left_semi")
     latest = latest_bids(wanted).select(*LOT_KEY, "latest_bid", "last_updated")
@@ -176,16 +176,16 @@ def live_lot_prices(lots: DataFrame, auctions: DataFrame, prices: DataFrame) ->
 
 
 def live_lot_prices_current(
-    lots: DataFrame, auctions: DataFrame, prices: DataFrame, observations: DataFrame
+    lots: DataFrame, sales: DataFrame, prices: DataFrame, observations: DataFrame
 ) -> DataFrame:
     """The live view as it will read once pending observations are folded into the log.
 
-    Only readings and stored prices of live auctions are folded.
+    Only readings and stored prices of live sales are folded.
     """
-    live = auctions.where(F.col("is_live") == F.lit(True)).select("auction_id")
+    live = sales.where(F.col("is_live") == F.lit(True)).select("auction_id")
     prices, observations = (df.join(live, "auction_id", "left_semi").select(*PRICE_COLUMNS) for df in (prices, observations))
     pending = catch_up_price_log(prices, observations)
-    return live_lot_prices(lots, auctions, prices.unionByName(pending))
+    return live_lot_prices(lots, sales, prices.unionByName(pending))
 
 
 def sale_totals(lots: DataFrame, prices: DataFrame, observations: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
 def auction_list_report(pages: DataFrame, base: str = BASE_URL) -> DataFrame:
-    """Per list page with cards: {total, auctions[]}, records in page order.
+    """Per list page with cards: {total, sales[]}, records in page order.
 
     A list page without cards is a reject and yields no document.
 

@@ -1,4 +1,4 @@
--- Stored price rows of the watched auctions, with their stored auctioneer.
+-- Stored price rows of the watched sales, with their stored auctioneer.
 SELECT p.*
 FROM lot_prices p
 WHERE EXISTS (

@@ -25,12 +25,12 @@ from gavel.functions import (
 from gavel.schemas import LOT_KEY
 
 
-def normalize_auction_text(auctions: DataFrame) -> DataFrame:
+def normalize_auction_text(sales: DataFrame) -> DataFrame:
     """Whitespace-normalized title, date, state and auction_type of every stored auction.
 
     The auctioneer is left alone: it is stored untrimmed and compared exactly.
     """
-    return auctions.select(
+    return sales.select(
         "auction_id",
         *[normalize_text(c).alias(c) for c in ("title", "date", "state", "auction_type")],
     )
@@ -94,17 +94,17 @@ def validate_lot_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def conform_types(auctions: DataFrame, lots: DataFrame, prices: DataFrame) -> DataFrame:
+def conform_types(sales: DataFrame, lots: DataFrame, prices: DataFrame) -> DataFrame:
     """Flags, bids and ids of the three stored tables, read from loose types into the declared ones.
 
-    ``auctions`` has is_live, ``lots`` has_description and has_images, and
+    ``sales`` has is_live, ``lots`` has_description and has_images, and
     ``prices`` bid, each as a boolean, a number or text.  One row per input
     row; columns that a table lacks are NULL.  Text that is no flag reads as
     NULL in is_live and as false in the other two; a NULL stays NULL.
     """
     known = lambda c: F.when(F.col(c).isNotNull(), F.coalesce(loose_flag(c), F.lit(False)))
     read = {
-        "auction_state": (auctions, {"is_live": loose_flag("is_live")}),
+        "auction_state": (sales, {"is_live": loose_flag("is_live")}),
         "lots": (lots, {"has_description": known("has_description"), "has_images": known("has_images")}),
         "lot_prices": (prices, {"bid": loose_double("bid")}),
     }
@@ -120,13 +120,13 @@ def conform_types(auctions: DataFrame, lots: DataFrame, prices: DataFrame) -> Da
     return reduce(DataFrame.unionByName, parts)
 
 
-def ended_sales(auctions: DataFrame, cards: DataFrame) -> DataFrame:
-    """Stored auctions still marked live whose id is on no card; none if there are no cards at all.
+def ended_sales(sales: DataFrame, cards: DataFrame) -> DataFrame:
+    """Stored sales still marked live whose id is on no card; none if there are no cards at all.
 
     Without any card the list pages failed, which proves nothing.
     """
     any_card = cards.agg(F.count(F.lit(1)) > 0).scalar()
-    return auctions.where(F.col("is_live") & any_card).join(cards.select("auction_id").distinct(), "auction_id", "left_anti")
+    return sales.where(F.col("is_live") & any_card).join(cards.select("auction_id").distinct(), "auction_id", "left_anti")
 
 
 def lots_of_sales(sales: DataFrame, lots: DataFrame) -> DataFrame:
@@ -135,14 +135,14 @@ def lots_of_sales(sales: DataFrame, lots: DataFrame) -> DataFrame:
     return sales.join(counts, "auction_id", "left").withColumn("lots", F.coalesce("lots", F.lit(0).cast("long")))
 
 
-def merge_lots(lots: DataFrame, auctions: DataFrame) -> DataFrame:
+def merge_lots(lots: DataFrame, sales: DataFrame) -> DataFrame:
     """One row per auction and lot id from lots stored under several auctioneer names.
 
     The newest row comes first (greatest scraped_at, then smallest name).  The
     name is the first that equals the auction's own, both trimmed, else the
     first; every other column takes its first value that is not NULL.
     """
-    own = auctions.select("auction_id", trim_unicode("auctioneer").alias("own_name"))
+    own = sales.select("auction_id", trim_unicode("auctioneer").alias("own_name"))
     order = F.struct(F.col("scraped_at").isNull(), -F.unix_micros("scraped_at"), F.col("auctioneer"))
     first = lambda column, where: F.min_by(column, F.when(where, order))
     is_own = trim_unicode("auctioneer") == F.col("own_name")

@@ -83,8 +83,8 @@ class Landed:
         return self.pages_of("list").unionByName(self.pages_of("lots")).unionByName(self.pages_of("detail"))
 
     @cached_property
-    def auctions(self) -> DataFrame:
-        return extract.extract_auctions(self.pages_of("list"), self.base)
+    def sales(self) -> DataFrame:
+        return extract.extract_sales(self.pages_of("list"), self.base)
 
     @cached_property
     def lots(self) -> DataFrame:
@@ -96,7 +96,7 @@ class Landed:
 
     @cached_property
     def observations(self) -> DataFrame:
-        return lots.bid_observations(self.lots, self.auctions)
+        return lots.bid_observations(self.lots, self.sales)
 
     @cached_property
     def enriched(self) -> DataFrame:
@@ -104,7 +104,7 @@ class Landed:
 
     @cached_property
     def storage_rows(self) -> DataFrame:
-        return lots.to_storage_rows(self.enriched, self.auctions)
+        return lots.to_storage_rows(self.enriched, self.sales)
 
 
 def scan_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,9 +117,9 @@ def extract_url_ids(spark: SparkSession, folder: str) -> DataFrame:
     return extract.url_ids(Landed(spark, folder).table("raw_pages"))
 
 
-def extract_auctions(spark: SparkSession, folder: str) -> DataFrame:
+def extract_sales(spark: SparkSession, folder: str) -> DataFrame:
     """One auction record per card on the landed list pages."""
-    return Landed(spark, folder).auctions
+    return Landed(spark, folder).sales
 
 
 def extract_lots(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,13 +160,13 @@ def pivot_badges(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
     """One auction record per cycle and auction id."""
-    return lots.distinct_keys(Landed(spark, folder).auctions)
+    return lots.distinct_keys(Landed(spark, folder).sales)
 
 
-def eligible_auctions(spark: SparkSession, folder: str) -> DataFrame:
-    """Each cycle's auctions with the reason a sync would skip them, if any."""
+def eligible_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cycle's sales with the reason a sync would skip them, if any."""
     landed = Landed(spark, folder)
-    return lots.eligible_auctions(landed.auctions, landed.lots).drop("numeric_id")
+    return lots.eligible_sales(landed.sales, landed.lots).drop("numeric_id")
 
 
 def extract_bid_observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,7 +177,7 @@ def extract_bid_observations(spark: SparkSession, folder: str) -> DataFrame:
 def attach_auctioneer(spark: SparkSession, folder: str) -> DataFrame:
     """Lots seen on lots pages with their auction card's auctioneer."""
     landed = Landed(spark, folder)
-    return lots.attach_auctioneer(landed.lots, landed.auctions).select(
+    return lots.attach_auctioneer(landed.lots, landed.sales).select(
         "cycle_id", "url", "fetched_at", "pos", "auctioneer", "auction_id", "lot_id", "lot_number", "title",
         "current_bid", "time_remaining", "seconds_remaining", "image_url", "lot_url",
     )
@@ -186,7 +186,7 @@ def attach_auctioneer(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_auctioneer(spark: SparkSession, folder: str) -> DataFrame:
     """Strict auctioneer of each watched auction in each cycle's listing."""
     landed = Landed(spark, folder)
-    return lots.resolve_auctioneer(landed.auctions, landed.table("watchlist"))
+    return lots.resolve_auctioneer(landed.sales, landed.table("watchlist"))
 
 
 def enrich_lots(spark: SparkSession, folder: str) -> DataFrame:
@@ -228,12 +228,12 @@ def changed_bids(spark: SparkSession, folder: str) -> DataFrame:
     return prices.changed_bids(landed.observations, landed.table("lot_prices"), restrict_to_observed=True)
 
 
-def select_auctions(spark: SparkSession, folder: str) -> DataFrame:
+def select_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Each cycle's auction records that a sync selects: those on the watch list (exact ids)."""
-    from gavel.plans.sync import select_auctions as select
+    from gavel.plans.sync import select_sales as select
 
     landed = Landed(spark, folder)
-    return select(lots.distinct_keys(landed.auctions), allow=landed.table("watchlist"))
+    return select(lots.distinct_keys(landed.sales), allow=landed.table("watchlist"))
 
 
 def auction_list_report(spark: SparkSession, folder: str) -> DataFrame:

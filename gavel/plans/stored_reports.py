@@ -110,7 +110,7 @@ def sale_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_stored(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored price rows of the watched auctions (each with its stored auctioneer).
+    """Stored price rows of the watched sales (each with its stored auctioneer).
 
     The chosen (auctioneer, auction_id) pairs come from auction_state rows whose
     id is on the watch list; they are applied with a left semi-join, so

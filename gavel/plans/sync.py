@@ -6,7 +6,7 @@ For a cycle, in order:
    and the cap, and are upserted whole into auction_state (``written``);
 2. an auction is processed when its auctioneer is not blank, its id is a
    number and its lots page yielded lots; otherwise it is skipped;
-3. the lots of processed auctions are classified against the stored lots:
+3. the lots of processed sales are classified against the stored lots:
    new keys are inserted, incomplete ones with an acceptable detail result
    are replaced whole, the rest are left;
 4. every seen lot's bid is compared with its last recorded bid of an earlier
@@ -34,7 +34,7 @@ from gavel.plans.landed import Landed
 from gavel.plans.writes import catch_up_price_log_into, first_storage_rows, new_store, refresh_live_view_into
 from gavel.schemas import AUCTION_COLUMNS, LOT_KEY
 from gavel.session import discard, materialize
-from gavel.sinks.store import Store, with_auctioneer
+from gavel.sinks.store import Store, no_rows, with_auctioneer
 from gavel.sources.tables import read_table
 
 CYCLE_STATS = T.StructType(
@@ -48,7 +48,7 @@ class CycleFailed(RuntimeError):
     """A cycle that cannot be applied (its list pages hold no auction cards)."""
 
 
-def select_auctions(cards: DataFrame, allow=None, limit: int | None = None) -> DataFrame:
+def select_sales(cards: DataFrame, allow=None, limit: int | None = None) -> DataFrame:
     """Allow-listed cards (exact strings; no list keeps all), then the first ``limit`` in page order.
 
     ``allow`` is a list of ids or a DataFrame with an auction_id column (a
@@ -79,7 +79,7 @@ def one_row_each(measures: dict[str, tuple[DataFrame, F.Column]]) -> dict[str, i
 def cycle_stats(store: Store) -> DataFrame:
     """The counters of every applied cycle."""
     if not store.exists("cycle_stats"):
-        return store.spark.createDataFrame([], CYCLE_STATS)
+        return no_rows(store.spark, CYCLE_STATS)
     return store.spark.read.schema(CYCLE_STATS).parquet(store.path("cycle_stats")).select(*CYCLE_STATS.fieldNames())
 
 
@@ -102,10 +102,10 @@ class PreparedCycles:
         self.landed = landed
         self.made: list = []
         wanted = F.col("cycle_id").isin(list(cycles))
-        cards = lot_ops.distinct_keys(landed.auctions.where(wanted))
+        cards = lot_ops.distinct_keys(landed.sales.where(wanted))
         lots = landed.lots.where(wanted)
         self.selected = materialize(
-            lot_ops.eligible_auctions(select_auctions(cards, allow, limit), lots),
+            lot_ops.eligible_sales(select_sales(cards, allow, limit), lots),
             "selected", partition_by=["cycle_id"], made=self.made,
         )
         self.cards_per_cycle = {
@@ -118,7 +118,7 @@ class PreparedCycles:
         )
 
     def of_processed(self, df: DataFrame) -> DataFrame:
-        """Rows of processed auctions only, matched per cycle on the numeric auction id."""
+        """Rows of processed sales only, matched per cycle on the numeric auction id."""
         ids = self.selected.where(F.col("skip_reason").isNull()).select("cycle_id", "numeric_id")
         return (
             df.withColumn("numeric_id", lot_ops.numeric_id("auction_id"))
@@ -164,7 +164,7 @@ def apply_cycle(store: Store, prepared: PreparedCycles, cycle: int) -> dict:
         "lot_price_rows": (store.changes("lot_prices").where(F.col("step") == cycle), rows),
     })
     stats = {"cycle_id": cycle, **counts, "skipped": counts["written"] - counts["processed"]}
-    recorded = store.spark.createDataFrame([stats], CYCLE_STATS).coalesce(1)
+    recorded = store.spark.range(1).coalesce(1).select(*[F.lit(stats[c]).cast("long").alias(c) for c in CYCLE_STATS.fieldNames()])
     recorded.write.mode("overwrite").parquet(f"{store.path('cycle_stats')}/cycle={cycle}")
     discard(store.spark, made)
     return stats
@@ -199,9 +199,9 @@ def sync_landed_cycles(
     return out
 
 
-def cap_auctions(spark: SparkSession, folder: str, limit: int = 20) -> DataFrame:
+def cap_sales(spark: SparkSession, folder: str, limit: int = 20) -> DataFrame:
     """The first ``limit`` listed sales of each landed cycle in page order: what a capped sync would process."""
-    return select_auctions(Landed(spark, folder).auctions, limit=limit)
+    return select_sales(Landed(spark, folder).sales, limit=limit)
 
 
 def sync_cycles(spark: SparkSession, folder: str, allow: DataFrame | None = None, limit: int | None = None) -> DataFrame:

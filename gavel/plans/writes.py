@@ -36,7 +36,7 @@ def newest_cycle(spark: SparkSession, folder: str) -> int:
 
 def first_auction_with_lots(landed: Landed, cycle: int) -> str | None:
     """The first card in page order of ``cycle`` with an auctioneer and lot rows in that cycle."""
-    cards = lot_ops.distinct_keys(landed.auctions.where(F.col("cycle_id") == cycle)).where(~is_blank("auctioneer"))
+    cards = lot_ops.distinct_keys(landed.sales.where(F.col("cycle_id") == cycle)).where(~is_blank("auctioneer"))
     with_lots = landed.lots.where(F.col("cycle_id") == cycle).select("auction_id").distinct()
     row = (
         cards.join(with_lots, "auction_id", "left_semi")
@@ -52,8 +52,8 @@ def new_store(spark: SparkSession, folder: str) -> Store:
     return Store(spark, job_folder(spark, "store"), folder)
 
 
-# -- auctions --------------------------------------------------------------
-def latest_cards(auctions: DataFrame) -> DataFrame:
+# -- sales --------------------------------------------------------------
+def latest_cards(sales: DataFrame) -> DataFrame:
     """Per auction id, the record of its latest card.
 
     Greatest cycle_id, then greatest fetched_at, then first in page order (url,
@@ -61,7 +61,7 @@ def latest_cards(auctions: DataFrame) -> DataFrame:
     fetch, then the latest fetch per id.
     """
     rest = [c for c in AUCTION_COLUMNS if c != "auction_id"]
-    per_fetch = auctions.groupBy("auction_id", "cycle_id", "fetched_at").agg(
+    per_fetch = sales.groupBy("auction_id", "cycle_id", "fetched_at").agg(
         F.min(F.struct("url", "pos", *rest)).alias("r")
     )
     latest = per_fetch.groupBy("auction_id").agg(F.max(F.struct("cycle_id", "fetched_at", "r")).alias("w"))
@@ -74,7 +74,7 @@ def latest_cards(auctions: DataFrame) -> DataFrame:
 
 def ingest_auction_list_into(store: Store, landed: Landed, step: int) -> None:
     """Upsert every card of the landed list pages into auction_state."""
-    store.merge("auction_state", step, latest_cards(landed.auctions))
+    store.merge("auction_state", step, latest_cards(landed.sales))
 
 
 def ingest_auction_list(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,7 +131,7 @@ def ingest_auction_lots_into(store: Store, landed: Landed, auction_id: str, cycl
     card has no auctioneer.
     """
     card = lot_ops.distinct_keys(
-        landed.auctions.where((F.col("cycle_id") == cycle) & (F.col("auction_id") == auction_id))
+        landed.sales.where((F.col("cycle_id") == cycle) & (F.col("auction_id") == auction_id))
     ).select("auctioneer").first()
     if card is None:
         raise AuctioneerNotResolved(f"auction {auction_id} is not listed in cycle {cycle}")
@@ -214,16 +214,16 @@ def refresh_live_view(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- upkeep of the stored tables ----------------------------------------------
-def close_ended_sales_into(store: Store, auctions: DataFrame, step: int) -> DataFrame:
-    """Set is_live to false for the live auctions that no landed card lists; returns them with their lots."""
-    ended = materialize(stored.ended_sales(store.read("auction_state"), auctions), "ended")
+def close_ended_sales_into(store: Store, sales: DataFrame, step: int) -> DataFrame:
+    """Set is_live to false for the live sales that no landed card lists; returns them with their lots."""
+    ended = materialize(stored.ended_sales(store.read("auction_state"), sales), "ended")
     store.merge("auction_state", step, ended.withColumn("is_live", F.lit(False)))
     return stored.lots_of_sales(ended.select("auction_id", "title", "auctioneer", "scraped_at"), store.read("lots"))
 
 
 def close_ended_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored auctions that the site no longer lists, now ended, with their number of lots."""
-    return close_ended_sales_into(new_store(spark, folder), Landed(spark, folder).auctions, newest_cycle(spark, folder))
+    """The stored sales that the site no longer lists, now ended, with their number of lots."""
+    return close_ended_sales_into(new_store(spark, folder), Landed(spark, folder).sales, newest_cycle(spark, folder))
 
 
 def merge_renamed_lots_to(store: Store, folder: str) -> DataFrame:
@@ -284,7 +284,7 @@ def page_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Each list page's auctions and each lots page's lots as one JSON document, also written as JSON lines."""
+    """Each list page's sales and each lots page's lots as one JSON document, also written as JSON lines."""
     landed = Landed(spark, folder, checkpointed=True)
     pages = landed.pages_of("list").unionByName(landed.pages_of("lots"))
     docs = materialize(reports.page_documents(pages, landed.enriched, landed.base), "documents")

@@ -33,6 +33,10 @@ STEP = T.StructField("step", T.LongType(), True)
 CAUGHT_UP = 0  # the step of price rows that fold older readings into the log; it replaces no cycle
 
 
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 class Store:
     """The stored tables under ``root``, on top of the snapshot in ``tables`` (none: empty tables)."""
 
@@ -51,13 +55,13 @@ class Store:
     def snapshot_of(self, name: str) -> DataFrame:
         if self.tables:
             return read_table(self.spark, self.tables, name)
-        return self.spark.createDataFrame([], schemas.TABLES[name])
+        return no_rows(self.spark, schemas.TABLES[name])
 
-    def changes(self, name: str, extra: list[T.StructField] = ()) -> DataFrame:
-        """All rows written to ``name`` with their step, ``extra`` columns included."""
-        schema = T.StructType([*schemas.TABLES[name].fields, *extra, STEP])
+    def changes(self, name: str) -> DataFrame:
+        """All rows written to ``name`` with their step."""
+        schema = T.StructType([*schemas.TABLES[name].fields, STEP])
         if not self.exists(name):
-            return self.spark.createDataFrame([], schema)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     def steps(self, name: str) -> list[int]:

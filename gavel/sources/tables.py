@@ -37,7 +37,7 @@ def read_pages_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 
 def scan_stored(
     prices: DataFrame,
-    auctions: list[tuple[str, str]],
+    sales: list[tuple[str, str]],
     lot_ids: list[str] | None = None,
 ) -> DataFrame:
     """Stored price rows of chosen (auctioneer, auction_id) pairs, optionally chosen lots.
@@ -47,7 +47,7 @@ def scan_stored(
     The pairs become one OR of equalities, which Parquet can push down as
     min/max filters, and a small literal IN list for the lot ids.
     """
-    pairs = sorted(set(auctions))
+    pairs = sorted(set(sales))
     if not pairs:
         return prices.limit(0)
     match = None

@@ -62,8 +62,8 @@ def test_scan_pages_routes_and_keeps_repeats(landed):
 
 
 def test_auction_records(landed):
-    rows = {r["auction_id"]: r for r in landed.auctions.collect()}
-    assert landed.auctions.count() == 4
+    rows = {r["auction_id"]: r for r in landed.sales.collect()}
+    assert landed.sales.count() == 4
     first = rows[AID]
     assert first["title"] == "Orchard tools and sheds"
     assert first["state"] == "Victoria" and first["auctioneer"] == "Hill & Daughters"
@@ -71,7 +71,7 @@ def test_auction_records(landed):
     assert first["image_url"] == f"{P.BASE}/images/{AID}.jpg"
     assert first["details_url"] == f"{P.BASE}/AuctionDetails.aspx?smode=0&aid={AID}"
     assert first["lots_url"] == f"{P.BASE}/AuctionLots.aspx?smode=0&aid={AID}"
-    assert [r["pos"] for r in landed.auctions.orderBy("pos").collect()] == [1, 2, 3, 4]
+    assert [r["pos"] for r in landed.sales.orderBy("pos").collect()] == [1, 2, 3, 4]
 
 
 def test_lot_records(landed):
@@ -137,7 +137,7 @@ def test_enrich_keeps_list_fields_on_failure(landed):
 def test_resolve_auctioneer(spark, landed):
     watch = spark.createDataFrame([(AID,), ("20",), ("999",), (AID,)], "auction_id string")
     got = {(r["cycle_id"], r["auction_id"]): (r["auctioneer"], r["error"])
-           for r in lot_ops.resolve_auctioneer(landed.auctions, watch).collect()}
+           for r in lot_ops.resolve_auctioneer(landed.sales, watch).collect()}
     assert got == {(1, AID): ("Hill & Daughters", None), (1, "20"): (None, "no_auctioneer"), (1, "999"): (None, "not_listed")}
 
 
@@ -199,4 +199,4 @@ def test_padded_lot_page_ids_match_no_card(spark):
         (1, P.at(1, 3), P.lots_url("0412"), 200, P.lots_page("Lots", [P.lot_link("0412", "b", 1, "Hoe", "$8")])),
     ], P.RAW_PAGES_DDL)
     pages = Landed(spark, "unused", pages=raw)
-    assert [r.lot_id for r in lot_ops.attach_auctioneer(pages.lots, pages.auctions).collect()] == ["a"]
+    assert [r.lot_id for r in lot_ops.attach_auctioneer(pages.lots, pages.sales).collect()] == ["a"]

@@ -6,7 +6,7 @@ from gavel.operators import extract, prices
 from gavel.operators.lots import distinct_keys
 from gavel.plans import stored_reports
 from gavel.plans.landed import Landed
-from gavel.plans.sync import select_auctions
+from gavel.plans.sync import select_sales
 from gavel.sources.tables import read_table
 
 
@@ -34,8 +34,8 @@ def test_latest_bids_reduce_before_the_shuffle(spark, sf001):
 
 
 def test_cap_is_a_partial_top_n(spark, sf001):
-    records = distinct_keys(Landed(spark, sf001).auctions)
-    text = plan(select_auctions(records, limit=3))
+    records = distinct_keys(Landed(spark, sf001).sales)
+    text = plan(select_sales(records, limit=3))
     assert "WindowGroupLimit" in text and "Partial" in text
 
 

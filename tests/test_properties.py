@@ -24,8 +24,8 @@ def test_sync_keeps_keys_unique_and_never_loses_details(spark, sf001):
 
     lots = store.read("lots")
     assert lots.count() == lots.select(*LOT_KEY).distinct().count()
-    auctions = store.read("auction_state")
-    assert auctions.count() == auctions.select("auction_id").distinct().count()
+    sales = store.read("auction_state")
+    assert sales.count() == sales.select("auction_id").distinct().count()
     after = {tuple(r[k] for k in LOT_KEY): r for r in lots.collect()}
     for key, (had_description, had_images) in before_rows.items():
         row = after[key]

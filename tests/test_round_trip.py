@@ -90,7 +90,7 @@ def test_auction_cards_round_trip_and_json_lines(spark):
         expected.append((aid, _normalized(title), state, live))
     raw = spark.createDataFrame([(1, P.at(1, 1), P.list_url(), 200, P.list_page(cards))], P.RAW_PAGES_DDL)
     landed = Landed(spark, "unused", pages=raw)
-    got = [(r["auction_id"], r["title"], r["state"], r["is_live"]) for r in landed.auctions.orderBy("pos").collect()]
+    got = [(r["auction_id"], r["title"], r["state"], r["is_live"]) for r in landed.sales.orderBy("pos").collect()]
     assert got == expected
 
     docs = reports.page_documents(landed.pages_of("list"), landed.enriched)

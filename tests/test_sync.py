@@ -120,15 +120,15 @@ def test_stream_of_pages_equals_batch_sync(spark, tmp_path):
 
 def test_allow_list_then_cap(spark):
     from gavel.operators.lots import distinct_keys
-    from gavel.plans.sync import select_auctions
+    from gavel.plans.sync import select_sales
 
     cards = [P.card(a, a, "Acme") for a in ("30", "10", "20", "40")]
     raw = spark.createDataFrame(cycle_pages(1, cards, None, {}), P.RAW_PAGES_DDL)
-    records = distinct_keys(Landed(spark, "unused", pages=raw).auctions)
-    assert [r["auction_id"] for r in select_auctions(records).orderBy("pos").collect()] == ["30", "10", "20", "40"]
-    chosen = select_auctions(records, allow=["10", "40", "99"], limit=1).collect()
+    records = distinct_keys(Landed(spark, "unused", pages=raw).sales)
+    assert [r["auction_id"] for r in select_sales(records).orderBy("pos").collect()] == ["30", "10", "20", "40"]
+    chosen = select_sales(records, allow=["10", "40", "99"], limit=1).collect()
     assert [r["auction_id"] for r in chosen] == ["10"]
-    capped = select_auctions(records, limit=2).orderBy("pos").collect()
+    capped = select_sales(records, limit=2).orderBy("pos").collect()
     assert [r["auction_id"] for r in capped] == ["30", "10"]
 
 
@@ -148,7 +148,7 @@ def run_with(spark, rows, allow=None, limit=None):
 
 
 def test_sync_covers_every_listed_sale(spark, sf0001):
-    listed = {(r.cycle_id, r.auction_id) for r in Landed(spark, sf0001).auctions.collect()}
+    listed = {(r.cycle_id, r.auction_id) for r in Landed(spark, sf0001).sales.collect()}
     written = {r.cycle_id: r.written for r in sync_cycles(spark, sf0001).collect()}
     for cycle, count in written.items():
         assert count == len({a for c, a in listed if c == cycle})

@@ -182,7 +182,7 @@ def test_close_ended_sales(spark):
     rows = [sale(AID, True), sale("0" + AID, True), sale("77", True), sale("78", False), sale("79", None)]
     store = made_up_store(spark, [stored_lot("a"), ("b", "77", *stored_lot("b")[2:]), ("b", "77", "X", *stored_lot("b")[3:])],
                           auction_rows=rows)
-    cards = landed_cycle(spark, 5, [P.card(AID, "Sale", "Acme", live=False)], []).auctions
+    cards = landed_cycle(spark, 5, [P.card(AID, "Sale", "Acme", live=False)], []).sales
     failed = cards.where("false")
     assert writes.close_ended_sales_into(store, failed, 5).count() == 0
     ended = writes.close_ended_sales_into(store, cards, 5).collect()
