@@ -33,6 +33,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")  # leftmost and greedy, so each match is a maximal run
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 DIGIT = re.compile(r"[0-9]")
+WORD = re.compile(r"(?<!\S)\S+")
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
 
 
@@ -53,6 +54,12 @@ def candidate_spans(text: str, known: list[tuple[str, int, int, str]]) -> list[t
     return out
 
 
+def ordinary_word(text: str, places: int = 50) -> str | None:
+    """The longest of the words behind evenly spaced places of the whole text, without those that may be credentials."""
+    found = (WORD.search(text, k) for k in range(0, len(text), len(text) // places + 1))
+    return max((m[0] for m in found if m and not candidate_spans(m[0], [])), key=len, default=None)
+
+
 def symbols(value: str) -> str:
     """Character classes of a credential: digits, a-f, other small letters, A-F, other capitals; signs stay."""
     return "".join(
@@ -66,11 +73,16 @@ END = ""
 
 @dataclass
 class Automaton:
-    """States with counts of the symbols that leave them; END counts strings that stop there."""
+    """States with counts of the symbols that leave them; END counts strings that stop there.
+
+    A string has the format if its likelihood reaches ``floor`` and is over that of
+    ordinary words by more than ``limit``.
+    """
 
     counts: list[dict[str, int]] = field(default_factory=list)
     target: list[dict[str, int]] = field(default_factory=list)
     limit: float = 0.0
+    floor: float = 0.0
 
     def likelihood(self, value: str) -> float:
         """Mean log likelihood of each character, the end included.
@@ -151,14 +163,15 @@ def infer(values: list[str], alpha: float = 0.01) -> Automaton:
 
 
 def fit_formats(labelled: dict[str, list[str]], words: list[str], miss: float = 0.01) -> tuple[dict[str, Automaton], Automaton]:
-    """One automaton per kind with the limit that all but ``miss`` of its own strings pass, and one of ordinary words."""
+    """One automaton per kind with limits that all but ``miss`` of its own strings pass, and one of ordinary words."""
     plain = infer(words or ["word"])
     formats = {}
     for kind, values in labelled.items():
         half = values[::2] or values
         automaton = infer(half)
-        gains = [automaton.likelihood(v) - plain.likelihood(v) for v in values[1::2] or values]
-        automaton.limit = max(0.0, float(np.quantile(gains, miss)))
+        own = [automaton.likelihood(v) for v in values[1::2] or values]
+        gains = [a - plain.likelihood(v) for a, v in zip(own, values[1::2] or values)]
+        automaton.limit, automaton.floor = max(0.0, float(np.quantile(gains, miss))), float(np.quantile(own, miss))
         formats[kind] = automaton
     return formats, plain
 
@@ -176,7 +189,7 @@ def find_secrets(docs: DataFrame, sample_strings: int = 400) -> DataFrame:
             spans = pattern_spans(text or "")
             found.append(spans)
             others.append(candidate_spans(text or "", spans))
-            words.append(max((text or "")[:2000].split()[:50], key=len, default=None))
+            words.append(ordinary_word(text or ""))
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("value", pa.string())]))
         as_rows = lambda all_spans: pa.array([[dict(zip(("kind", "start", "end", "value"), s)) for s in spans] for spans in all_spans], kind)
         return pa.RecordBatch.from_arrays(
@@ -203,7 +216,7 @@ def find_secrets(docs: DataFrame, sample_strings: int = 400) -> DataFrame:
             for found, others in zip(batch.column("found").to_pylist(), batch.column("others").to_pylist()):
                 for s in others:
                     base = ordinary.likelihood(s["value"])
-                    if any(a.likelihood(s["value"]) - base > a.limit for a in automata):
+                    if any((own := a.likelihood(s["value"])) >= a.floor and own - base > a.limit for a in automata):
                         found.append(s)
                 rows.append(sorted(found, key=lambda s: (s["start"], KINDS.index(s["kind"]))))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, batch.schema.field("found").type)], ["doc_id", "spans"])
