@@ -31,28 +31,20 @@ def communication_matrix(blocks: list[int], shards: int, seed: int) -> np.ndarra
     room[: total % shards] += 1
     rng, sent = np.random.default_rng(seed), np.zeros((len(blocks), shards), np.int64)
     for k, rows in enumerate(blocks):
-        left = rows
-        rest = int(room.sum())
-        for j in range(shards):  # one margin after the other: exact at any size
-            rest -= int(room[j])
-            sent[k, j] = _draw(rng, int(room[j]), rest, left)
-            left -= int(sent[k, j])
+        sent[k] = _draw(rng, room, rows)
         room -= sent[k]
     return sent
 
 
-def _draw(rng: np.random.Generator, good: int, bad: int, rows: int) -> int:
-    """How many of ``rows`` rows drawn from good + bad ones are good."""
-    if not good or not rows:
-        return 0
-    if not bad:
-        return rows
-    if max(good, bad) < 10**9:
-        return int(rng.hypergeometric(good, bad, rows))
-    hits = 0  # beyond the generator's range: draw row by row, at most a block of them
-    for k in range(rows):
-        hits += rng.random() * (good + bad - k) < good - hits
-    return hits
+def _draw(rng: np.random.Generator, room: np.ndarray, rows: int, most: int = 10**9) -> np.ndarray:
+    """How many of ``rows`` distinct free places, drawn at random, lie in each shard."""
+    free = int(room.sum())
+    if free < most:
+        return rng.multivariate_hypergeometric(room, rows)
+    chosen = np.empty(0, np.int64)  # beyond the generator's range the places themselves are drawn, a block's worth
+    while missing := rows - len(chosen):
+        chosen = np.unique(np.append(chosen, rng.integers(0, free, missing)))
+    return np.bincount(np.searchsorted(np.cumsum(room), chosen, "right"), minlength=len(room))
 
 
 def shard_rows(rows: DataFrame, shards: int, seed: int = 11) -> DataFrame:
