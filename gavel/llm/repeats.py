@@ -33,6 +33,7 @@ RUN = 256  # strings in a run at most; longer ones, from texts that repeat thems
 CROWD = 20_000  # runs of different bytes in one bucket from which its strings are dealt out one by one
 PART = 1 << 20  # bytes of runs that are refined together
 LAST = 2**63 - 1
+BATCH_ROWS = 10_000  # most rows here are runs, far shorter than texts
 
 
 def _ids(rows: DataFrame) -> DataFrame:
@@ -84,7 +85,8 @@ def bucket_runs(docs: DataFrame, length: int) -> DataFrame:
             [pa.array(bucket), pa.array(content), pa.array(ids), pa.array(((starts - offsets[owner]) << 16) | sizes)],
             ["bucket", "content", "doc_id", "place"])
 
-    return map_text(_ids(docs.select("doc_id", "text")), find, "bucket long, content long, doc_id long, place long")
+    return map_text(_ids(docs.select("doc_id", "text")), find, "bucket long, content long, doc_id long, place long",
+                    batch_rows=BATCH_ROWS)
 
 
 def shared_buckets(docs: DataFrame, length: int) -> DataFrame:
@@ -97,7 +99,7 @@ def shared_buckets(docs: DataFrame, length: int) -> DataFrame:
         _, once = np.unique(mix(bucket.view(np.uint64) + mix(owner.astype(np.uint64))), return_index=True)
         return pa.RecordBatch.from_arrays([pa.array(bucket[once])], ["bucket"])
 
-    found = map_text(docs.select("text"), find, "bucket long")
+    found = map_text(docs.select("text"), find, "bucket long", batch_rows=BATCH_ROWS)
     return found.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
 
 
@@ -182,7 +184,7 @@ def refined_repeats(docs: DataFrame, open_runs: DataFrame, length: int) -> DataF
             ["bucket", "doc_id", "place", "bytes"])
 
     texts = _ids(docs.select("doc_id", "text")).join(wanted, F.col("doc_id") == F.col("_doc")).drop("_doc")
-    strings = map_text(texts, read, "bucket long, doc_id long, place long, bytes binary")
+    strings = map_text(texts, read, "bucket long, doc_id long, place long, bytes binary", batch_rows=BATCH_ROWS)
 
     def settle(batches):
         held = None
@@ -254,4 +256,4 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             ["doc_id", "n_bytes", "spans", "kept"])
 
     return map_text(keyed.join(places, F.col("_key") == F.col("_doc"), "left").select("doc_id", "text", "places"), cut,
-                    "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
+                    "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary", batch_rows=BATCH_ROWS)

@@ -47,10 +47,10 @@ def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.Reco
 
 
 def map_text(docs: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str | StructType,
-             column: str = "text") -> DataFrame:
-    """Apply ``work`` to slices of the documents, in Arrow batches, without a shuffle."""
+             column: str = "text", batch_rows: int = BATCH_ROWS) -> DataFrame:
+    """Apply ``work`` to slices of the documents, in Arrow batches of at most ``batch_rows``, without a shuffle."""
     ship_package(docs.sparkSession)
-    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
 
     def run(batches):
         for batch in batches:
