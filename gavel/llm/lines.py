@@ -1,4 +1,4 @@
-"""Removal of boilerplate lines: lines that stand on many different sites.
+"""Removal of boilerplate lines: lines that stand on many different sites, and long ones that repeat at all.
 
 A line's spread is the number of distinct sites (``source``) it stands on.
 HyperLogLog sketches of each line's sites merge by aggregation, so a line on
@@ -6,6 +6,11 @@ every page costs no more than any other.  Estimates far from the limit decide
 at once; lines near it get an exact distinct count.  Of a line with enough
 spread the first copy (smallest doc_id, then position) stays and all others go.
 
+A line of over 50 words is a passage that hardly arises twice by chance, so it
+needs no spread: two documents are enough, on different sites or on the same
+one.  Shorter lines that repeat within one site stay, and so does any line that
+repeats only within one document.
+
 Only built-in functions are used.  Lines without a word are left alone.  Null
 texts and texts without such lines come back unchanged; a null source counts
 as no site.  Repeated rows of one document are treated alike.
@@ -17,32 +22,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MARGIN = 0.25  # relative distance from the limit within which an estimate is checked exactly
+LONG = r"^[\x20\x09-\x0D]*+(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++){50}[^\x20\x09-\x0D]"  # over 50 words
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line with a word: doc_id, hash of the whole text, position, line hash and site hash."""
+    """One row per line with a word: doc_id, hash of the whole text, position, line hash, site hash and whether it is long."""
     return (
         docs.where(F.col("text").isNotNull())
         .select("doc_id", F.xxhash64("text").alias("_text"), F.when(F.col("source").isNotNull(), F.xxhash64("source")).alias("site"),
                 F.posexplode(F.split("text", "\n", -1)).alias("position", "line"))
         .where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
-        .select("doc_id", "_text", "site", "position", F.xxhash64("line").alias("line"))
+        .select("doc_id", "_text", "site", "position", F.xxhash64("line").alias("line"),
+                ((F.length("line") > 100) & F.col("line").rlike(LONG)).alias("long"))
     )
 
 
 def spread_lines(docs: DataFrame, min_sites: int) -> DataFrame:
-    """Hashes (``line``) of all lines on at least ``min_sites`` distinct sites."""
-    lines = _lines(docs).select("line", "site").where("site is not null")
+    """Hashes (``line``) of all lines on at least ``min_sites`` distinct sites, and of long lines in several documents."""
+    lines = _lines(docs).select("line", "site", F.when(F.col("long"), F.xxhash64("doc_id", "_text")).alias("holder"))
+    if min_sites < 2:
+        return lines.where("site is not null or holder is not null").select("line").distinct()
     # a line whose smallest and largest site agree stands on one site; most lines end here, in a cheap aggregate
-    shared = lines.groupBy("line").agg(F.min("site").alias("a"), F.max("site").alias("b")).where("a < b").select("line")
-    if min_sites <= 2:
-        return shared if min_sites == 2 else lines.select("line").distinct()
-    sketches = lines.join(shared, "line", "left_semi").groupBy("line").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(10))).alias("sites"))
-    clear = sketches.where(F.col("sites") > min_sites * (1 + MARGIN)).select("line")
-    near = sketches.where(F.col("sites").between(min_sites * (1 - MARGIN) - 1, min_sites * (1 + MARGIN))).select("line")
+    shared = lines.groupBy("line").agg(
+        F.min("site").alias("a"), F.max("site").alias("b"),
+        F.coalesce(F.min("holder") < F.max("holder"), F.lit(False)).alias("repeated")).where("a < b or repeated").select("line", "repeated")
+    if min_sites == 2:
+        return shared.select("line")
+    sketches = lines.join(shared, "line").groupBy("line").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(10))).alias("sites"), F.max("repeated").alias("repeated"))
+    clear = sketches.where(F.col("repeated") | (F.col("sites") > min_sites * (1 + MARGIN))).select("line")
+    near = sketches.where(~F.col("repeated") & F.col("sites").between(min_sites * (1 - MARGIN) - 1, min_sites * (1 + MARGIN))).select("line")
     exact = (
-        lines.join(near, "line", "left_semi").distinct().groupBy("line").count()
+        lines.where("site is not null").select("line", "site").join(near, "line", "left_semi").distinct().groupBy("line").count()
         .where(F.col("count") >= min_sites).select("line")
     )
     return clear.union(exact)
@@ -51,11 +62,11 @@ def spread_lines(docs: DataFrame, min_sites: int) -> DataFrame:
 def remove_boilerplate(docs: DataFrame, min_sites: int = 3) -> DataFrame:
     """All documents, in their own columns, without later copies of lines that stand on ``min_sites`` sites or more.
 
-    ``n_chars``, where there is one, follows the new text.  ``removed_lines``
+    Later copies of lines of over 50 words go from two documents on.  ``n_chars``, where there is one, follows the new text.  ``removed_lines``
     counts what went from each document.
     """
     found = _lines(docs).join(spread_lines(docs, min_sites), "line")
-    place = F.struct("doc_id", "position")
+    place = F.struct("doc_id", "_text", "position")
     first = found.groupBy("line").agg(F.min(place).alias("first"))
     drop = (
         found.join(first, "line")
