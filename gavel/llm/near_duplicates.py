@@ -201,7 +201,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> D
             [batch.column("doc_id"), pa.array([s.tobytes() for s in _sets(batch, size)], pa.binary())], ["set_id", "shingles"])
 
     # the hint keeps one plan at every size; left alone, Spark would send small lists of ids to all executors
-    texts = docs.select("doc_id", "text").join(wanted.hint("merge"), F.col("doc_id") == F.col("set_id"), "left_semi")
+    texts = docs.select("doc_id", "text").join(wanted.hint("merge"), F.col("doc_id") == F.col("set_id"), "left_semi").dropDuplicates(["doc_id"])
     shingles = materialize(map_text(texts, full, "set_id long, shingles binary"), "shingles")
     compared = materialize(compare(pairs, shingles, threshold), "compared")
     side = compare(side_pairs(compared, threshold), shingles, threshold)
@@ -217,6 +217,19 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> D
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The documents, in their own columns, with one of each near-duplicate group; a repeated row stays once."""
-    extra = near_duplicates(docs, size, threshold).where("not kept").select(F.col("doc_id").alias("_doc")).distinct()
-    return docs.join(extra, docs.doc_id.eqNullSafe(extra._doc), "left_anti")
+    """The documents, in their own columns, with one of each near-duplicate group; a repeated row stays once.
+
+    Rows are told apart by doc_id and text together, so a row without doc_id, or one that shares it with another
+    text, is judged by its own text.  The smallest doc_id of a group stays; rows without one come last.
+    """
+    own = F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text")
+    groups = near_duplicates(docs.select(own.alias("doc_id"), "text"), size, threshold).groupBy(F.col("doc_id").alias("_row")).agg(
+        F.first("component_id").alias("component"), F.count("*").alias("copies"))
+    named = docs.select(own.alias("_row"), F.col("doc_id").alias("id")).distinct()
+    rows = materialize(groups.join(named, "_row"), "rows")
+    first = rows.groupBy("component").agg(F.min(F.struct(F.col("id").isNull(), "id", "_row")).alias("first")).select("first._row")
+    extra = rows.select("_row").join(first, "_row", "left_anti")
+    repeated = rows.where("copies > 1").select("_row").join(first, "_row", "left_semi")
+    marks = materialize(extra.withColumn("kept", F.lit(False)).union(repeated.withColumn("kept", F.lit(True))), "marks")
+    once = docs.join(marks.where("kept"), own == F.col("_row"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(marks, own == F.col("_row"), "left_anti").union(once)
