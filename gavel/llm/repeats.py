@@ -14,7 +14,9 @@ strings only.
 The bytes judged are those of the input, so overlapping repeats all go and
 nothing depends on the order of removal.  A null text counts as empty, and a
 text shorter than ``length`` is kept whole.  A doc_id names one text: repeated
-rows are treated alike.  A row without doc_id counts as the last one.
+rows are treated alike.  A row without doc_id counts as the last one; such rows
+are told apart by a hash of their texts (``other``) and take nothing from each
+other.
 """
 
 from __future__ import annotations
@@ -37,7 +39,9 @@ BATCH_ROWS = 10_000  # most rows here are runs, far shorter than texts
 
 
 def _ids(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("doc_id", F.coalesce("doc_id", F.lit(LAST)))
+    """The order of each row in ``doc_id``, and in ``other`` what tells rows without doc_id apart (0 for all others)."""
+    return rows.select(F.coalesce("doc_id", F.lit(LAST)).alias("doc_id"), "text",
+                       F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(0).alias("other"))
 
 
 def runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -73,20 +77,19 @@ def runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray
 
 
 def bucket_runs(docs: DataFrame, length: int) -> DataFrame:
-    """One row per run: bucket, hash of its bytes, doc_id, and its place (first string, then count in 16 bits)."""
+    """One row per run: bucket, hash of its bytes, doc_id, other, and its place (first string, then count in 16 bits)."""
 
     def find(batch: pa.RecordBatch) -> pa.RecordBatch:
         data, offsets = buffer_of(batch.column("text"))
         bucket, starts, sizes = runs(data, offsets, length)
         owner = np.searchsorted(offsets, starts, "right") - 1
-        ids = batch.column("doc_id").to_numpy()[owner]
+        ids, others = (batch.column(c).to_numpy()[owner] for c in ("doc_id", "other"))
         content = span_hashes(data, starts, starts + sizes + length - 1).view(np.int64)
         return pa.RecordBatch.from_arrays(
-            [pa.array(bucket), pa.array(content), pa.array(ids), pa.array(((starts - offsets[owner]) << 16) | sizes)],
-            ["bucket", "content", "doc_id", "place"])
+            [pa.array(bucket), pa.array(content), pa.array(ids), pa.array(others), pa.array(((starts - offsets[owner]) << 16) | sizes)],
+            ["bucket", "content", "doc_id", "other", "place"])
 
-    return map_text(_ids(docs.select("doc_id", "text")), find, "bucket long, content long, doc_id long, place long",
-                    batch_rows=BATCH_ROWS)
+    return map_text(_ids(docs), find, "bucket long, content long, doc_id long, other long, place long", batch_rows=BATCH_ROWS)
 
 
 def shared_buckets(docs: DataFrame, length: int) -> DataFrame:
@@ -141,10 +144,10 @@ def refine(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
 
 
 def _settle(run: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """For runs (bucket, doc_id, place, bytes) the doc_id and place of strings that a smaller doc_id holds too."""
+    """For runs (bucket, doc_id, other, place, bytes) the doc_id, other and place of strings that a smaller doc_id holds too."""
     column = lambda name: run.column(name).to_numpy()
     data, base = buffer_of(run.column("bytes"))
-    place, owner = column("place"), column("doc_id")
+    place, owner, other = column("place"), column("doc_id"), column("other")
     sizes = place & 0xFFFF
     row = np.repeat(np.arange(len(sizes)), sizes)
     nth = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -158,33 +161,34 @@ def _settle(run: pa.RecordBatch, length: int) -> pa.RecordBatch:
     count = np.diff(np.append(first, len(hit)))
     start = (place >> 16)[row[hit]] + nth[hit]
     return pa.RecordBatch.from_arrays(
-        [pa.array(owner[row[hit]][first], pa.int64()), pa.array((start[first] << 16) | count, pa.int64())], ["doc_id", "place"])
+        [pa.array(owner[row[hit]][first], pa.int64()), pa.array(other[row[hit]][first], pa.int64()),
+         pa.array((start[first] << 16) | count, pa.int64())], ["doc_id", "other", "place"])
 
 
 def refined_repeats(docs: DataFrame, open_runs: DataFrame, length: int) -> DataFrame:
-    """(doc_id, place) of repeats inside buckets whose runs differ."""
-    wanted = open_runs.groupBy(F.col("doc_id").alias("_doc")).agg(
+    """(doc_id, other, place) of repeats inside buckets whose runs differ."""
+    wanted = open_runs.groupBy(F.col("doc_id").alias("_doc"), F.col("other").alias("_other")).agg(
         F.collect_list("bucket").alias("buckets"), F.collect_list("place").alias("places"), F.collect_list("crowded").alias("crowded"))
 
     def read(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = []
-        for doc, text, *lists in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "buckets", "places", "crowded"))):
+        for doc, other, text, *lists in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "other", "text", "buckets", "places", "crowded"))):
             raw = text.encode()
             for bucket, place, crowded in zip(*lists):
                 start, size = place >> 16, place & 0xFFFF
                 if crowded:
                     part = np.frombuffer(raw, np.uint8)[start : start + size + length - 1]
                     own = span_hashes(part, np.arange(size), np.arange(size) + length).view(np.int64).tolist()
-                    rows += [(own[k], doc, ((start + k) << 16) | 1, raw[start + k : start + k + length]) for k in range(size)]
+                    rows += [(own[k], doc, other, ((start + k) << 16) | 1, raw[start + k : start + k + length]) for k in range(size)]
                 else:
-                    rows.append((bucket, doc, place, raw[start : start + size + length - 1]))
-        columns = list(zip(*rows)) or [[]] * 4
+                    rows.append((bucket, doc, other, place, raw[start : start + size + length - 1]))
+        columns = list(zip(*rows)) or [[]] * 5
         return pa.RecordBatch.from_arrays(
-            [pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-            ["bucket", "doc_id", "place", "bytes"])
+            [pa.array(c, k) for c, k in zip(columns, (*[pa.int64()] * 4, pa.binary()))],
+            ["bucket", "doc_id", "other", "place", "bytes"])
 
-    texts = _ids(docs.select("doc_id", "text")).join(wanted, F.col("doc_id") == F.col("_doc")).drop("_doc")
-    strings = map_text(texts, read, "bucket long, doc_id long, place long, bytes binary", batch_rows=BATCH_ROWS)
+    texts = _ids(docs).join(wanted, (F.col("doc_id") == F.col("_doc")) & (F.col("other") == F.col("_other"))).drop("_doc", "_other")
+    strings = map_text(texts, read, "bucket long, doc_id long, other long, place long, bytes binary", batch_rows=BATCH_ROWS)
 
     def settle(batches):
         held = None
@@ -207,32 +211,35 @@ def refined_repeats(docs: DataFrame, open_runs: DataFrame, length: int) -> DataF
         if held is not None and held.num_rows:
             yield _settle(held, length)
 
-    return strings.repartition("bucket").sortWithinPartitions("bucket", "doc_id").mapInArrow(settle, "doc_id long, place long")
+    return strings.repartition("bucket").sortWithinPartitions("bucket", "doc_id").mapInArrow(
+        settle, "doc_id long, other long, place long")
 
 
 def repeated_places(docs: DataFrame, length: int) -> DataFrame:
-    """(doc_id, place): runs of strings that a smaller doc_id holds too."""
+    """(doc_id, other, place): runs of strings that a smaller doc_id holds too."""
     spark = docs.sparkSession
     passed: list[str] = []
     shared = materialize(shared_buckets(docs, length), "shared-buckets", made=passed)
     found = materialize(bucket_runs(docs, length).join(shared, "bucket"), "shared-runs", made=passed)
     first = found.groupBy("bucket", "content").agg(F.min("doc_id").alias("first"))
     settled = materialize(found.join(first, ["bucket", "content"]).select(
-        "bucket", "content", "doc_id", "place", (F.col("doc_id") > F.col("first")).alias("repeat")), "settled-runs")
+        "bucket", "content", "doc_id", "other", "place", (F.col("doc_id") > F.col("first")).alias("repeat")), "settled-runs")
     discard(spark, passed)
     kinds = settled.where("not repeat").groupBy("bucket").agg(
         F.count("*").alias("n"), F.min("content").alias("a"), F.max("content").alias("b"),
         F.min("doc_id").alias("c"), F.max("doc_id").alias("d")).where("a < b and c < d")
     open_runs = settled.where("not repeat").join(
-        kinds.select("bucket", (F.col("n") > CROWD).alias("crowded")), "bucket").select("bucket", "doc_id", "place", "crowded")
+        kinds.select("bucket", (F.col("n") > CROWD).alias("crowded")), "bucket").select(
+        "bucket", "doc_id", "other", "place", "crowded")
     refined = materialize(refined_repeats(docs, open_runs, length), "refined-repeats")
-    return settled.where("repeat").select("doc_id", "place").union(refined)
+    return settled.where("repeat").select("doc_id", "other", "place").union(refined)
 
 
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """doc_id, n_bytes, the removed spans (start and end in bytes) and the kept bytes of every document."""
-    places = repeated_places(docs, length).groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list("place").alias("places"))
-    keyed = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(LAST)).alias("_key"))
+    places = repeated_places(docs, length).groupBy(F.col("doc_id").alias("_doc"), F.col("other").alias("_other")).agg(
+        F.collect_list("place").alias("places"))
+    keyed = _ids(docs).withColumn("_id", F.when(F.col("other") == 0, F.col("doc_id")))
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         sizes, spans, kept = [], [], []
@@ -255,5 +262,6 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(spans, span), pa.array(kept, pa.binary())],
             ["doc_id", "n_bytes", "spans", "kept"])
 
-    return map_text(keyed.join(places, F.col("_key") == F.col("_doc"), "left").select("doc_id", "text", "places"), cut,
+    same = (F.col("doc_id") == F.col("_doc")) & (F.col("other") == F.col("_other"))
+    return map_text(keyed.join(places, same, "left").select(F.col("_id").alias("doc_id"), "text", "places"), cut,
                     "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary", batch_rows=BATCH_ROWS)
