@@ -2,13 +2,15 @@
 
 The patterns label credentials by kind.  From a bounded sample of each kind's
 strings a prefix tree is built whose statistically compatible states are merged
-into a probabilistic automaton of the format.  Every other credential-like run
-of characters is scored by its likelihood under each format against that of
-ordinary words, and likely ones become further spans of kind ``format``.
-
-Whole texts are read once, without a shuffle; only strings, positions and ids
-are kept between the steps.  A null text counts as empty.  Without any labelled
-credential there are no formats, and only the patterns' spans remain.
+into a probabilistic automaton of the format.  Every other run of characters
+that has a format's signs and at least its shortest length is scored by its
+likelihood under that format against that of ordinary words and numbers, and
+likely ones become further spans of kind ``format``.
+
+Whole texts are read twice, without a shuffle: for the labelled
+strings, and for those that have their formats.  A null text counts as empty.
+Without any labelled credential there are no formats, and only the patterns'
+spans remain.
 """
 
 from __future__ import annotations
@@ -31,8 +33,8 @@ ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")  # leftmost and greedy, so each match is a maximal run
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 DIGIT = re.compile(r"[0-9]")
+TURN = re.compile(r"[a-z][A-Z]")
 WORD = re.compile(r"(?<!\S)\S+")
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
 
@@ -45,19 +47,12 @@ def pattern_spans(text: str) -> list[tuple[str, int, int, str]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def candidate_spans(text: str, known: list[tuple[str, int, int, str]]) -> list[tuple[str, int, int, str]]:
-    """Long runs of credential characters with a digit that no known span touches."""
-    out = []
-    for m in CANDIDATE.finditer(text):
-        if DIGIT.search(m[0]) and not any(s[1] < m.end() and m.start() < s[2] for s in known):
-            out.append(("format", m.start(), m.end(), m[0]))
-    return out
-
-
-def ordinary_word(text: str, places: int = 50) -> str | None:
+def ordinary_word(text: str, known: list[tuple[str, int, int, str]], places: int = 50) -> str | None:
     """The longest of the words behind evenly spaced places of the whole text, without those that may be credentials."""
     found = (WORD.search(text, k) for k in range(0, len(text), len(text) // places + 1))
-    return max((m[0] for m in found if m and not candidate_spans(m[0], [])), key=len, default=None)
+    plain = (m[0] for m in found if m and not (len(m[0]) >= 16 and DIGIT.search(m[0]))
+             and not any(s[1] < m.end() and m.start() < s[2] for s in known))
+    return max(plain, key=len, default=None)
 
 
 def symbols(value: str) -> str:
@@ -67,6 +62,7 @@ def symbols(value: str) -> str:
         for c in value)
 
 
+EVIDENCE = log(10_000)  # how many times likelier a string must be as a credential, since most strings are none
 CLASS_SIZE = {"9": 10, "a": 6, "z": 20, "A": 6, "Z": 20}
 END = ""
 
@@ -76,13 +72,15 @@ class Automaton:
     """States with counts of the symbols that leave them; END counts strings that stop there.
 
     A string has the format if its likelihood reaches ``floor`` and is over that of
-    ordinary words by more than ``limit``.
+    ordinary words by ``limit``.  ``signs`` and ``shortest`` are those of the labelled strings.
     """
 
     counts: list[dict[str, int]] = field(default_factory=list)
     target: list[dict[str, int]] = field(default_factory=list)
     limit: float = 0.0
     floor: float = 0.0
+    signs: str = ""
+    shortest: int = 1
 
     def likelihood(self, value: str) -> float:
         """Mean log likelihood of each character, the end included.
@@ -93,11 +91,41 @@ class Automaton:
         text = symbols(value)
         for symbol in [*text, END]:
             seen = self.counts[state]
-            share = seen.get(symbol, 0) / max(sum(seen.values()), 1)
-            total += log(0.998 * share + 0.001) - log(CLASS_SIZE.get(symbol, 1))
+            n = sum(seen.values())
+            rare = 0.012  # shared by five classes, six signs and the end
+            total += log((1 - rare) * seen.get(symbol, 0) / max(n, 1) + rare / 12) - log(CLASS_SIZE.get(symbol, 1))
             state = self.target[state].get(symbol, 0)
         return total / (len(text) + 1)
 
+    def pattern(self) -> re.Pattern:
+        """Whole runs of letters, digits and the format's signs that are long enough."""
+        return re.compile(rf"(?<![\w+/=-])[A-Za-z0-9{re.escape(self.signs)}]{{{self.shortest},}}+(?![\w+/=-])")
+
+    def accepts(self, value: str, ordinary: float) -> bool:
+        own = self.likelihood(value)
+        return own >= self.floor and own - ordinary >= max(self.limit, EVIDENCE / (len(value) + 1))
+
+
+class Words:
+    """Ordinary words and numbers by pairs of neighbouring characters, whatever their case."""
+
+    def __init__(self, words: list[str]):
+        self.pairs: dict[str, dict[str, int]] = defaultdict(lambda: defaultdict(int))
+        for word in [*words, "1234567890123456", "2000-10-10", "1000.00", "10/10/2000"]:
+            text = DIGIT.sub("9", word.lower())
+            for a, b in zip([END, *text], [*text, END]):
+                self.pairs[a][b] += 1
+        self.pairs = {a: dict(b) for a, b in self.pairs.items()}
+
+    def likelihood(self, value: str) -> float:
+        """Mean log likelihood of each character, the end included; a capital behind a small letter counts as rare."""
+        text = DIGIT.sub("9", value.lower())
+        total = -log(10) * text.count("9") - log(50) * len(TURN.findall(value))
+        for a, b in zip([END, *text], [*text, END]):
+            seen = self.pairs.get(a, {})
+            total += log((seen.get(b, 0) + 0.1) / (sum(seen.values()) + 4))
+        return total / (len(text) + 1)
+
 
 def infer(values: list[str], alpha: float = 0.01) -> Automaton:
     """Merge compatible states of the strings' prefix tree, from the root outwards."""
@@ -162,20 +190,39 @@ def infer(values: list[str], alpha: float = 0.01) -> Automaton:
     return Automaton([dict(counts[s]) for s in kept], [{c: place[t] for c, t in target[s].items() if t in place} for s in kept])
 
 
-def fit_formats(labelled: dict[str, list[str]], words: list[str], miss: float = 0.01) -> tuple[dict[str, Automaton], Automaton]:
-    """One automaton per kind with limits that all but ``miss`` of its own strings pass, and one of ordinary words."""
-    plain = infer(words or ["word"])
+def fit_formats(labelled: dict[str, list[str]], words: list[str], miss: float = 0.01) -> tuple[dict[str, Automaton], Words]:
+    """One automaton per kind with limits that all but ``miss`` of its own strings pass, and the ordinary words."""
+    plain = Words(words)
     formats = {}
     for kind, values in labelled.items():
-        half = values[::2] or values
-        automaton = infer(half)
-        own = [automaton.likelihood(v) for v in values[1::2] or values]
-        gains = [a - plain.likelihood(v) for a, v in zip(own, values[1::2] or values)]
+        values = [v.rstrip(".") or v for v in values]  # a full stop behind a credential ends the sentence
+        automaton, judged = infer(values[::2]), values[1::2]
+        own = [automaton.likelihood(v) for v in judged]
+        gains = [a - plain.likelihood(v) for a, v in zip(own, judged)]
         automaton.limit, automaton.floor = max(0.0, float(np.quantile(gains, miss))), float(np.quantile(own, miss))
+        automaton.signs = "".join(sorted({c for v in values for c in v if not c.isalnum()}))
+        automaton.shortest = min(map(len, values))
         formats[kind] = automaton
     return formats, plain
 
 
+def format_spans(text: str, known: list[tuple[str, int, int, str]], formats: list[tuple[re.Pattern, Automaton]], plain: Words,
+                 judged: dict[tuple[int, str], bool]) -> list[tuple[str, int, int, str]]:
+    """Strings outside the known spans that have one of the formats; ``judged`` keeps the verdicts on strings seen before."""
+    out: list[tuple[str, int, int, str]] = []
+    for k, (pattern, automaton) in enumerate(formats):
+        for m in pattern.finditer(text):
+            value = m[0].rstrip(".")
+            if (k, value) not in judged:
+                if len(judged) >= 100_000:
+                    judged.clear()
+                judged[k, value] = len(value) >= automaton.shortest and automaton.accepts(value, plain.likelihood(value))
+            start, end = m.start(), m.start() + len(value)
+            if judged[k, value] and not any(s[1] < end and start < s[2] for s in (*known, *out)):
+                out.append(("format", start, end, value))
+    return out
+
+
 def find_secrets(docs: DataFrame, sample_strings: int = 400) -> DataFrame:
     """doc_id and spans (kind, start, end, value), ordered, of every document.
 
@@ -184,23 +231,14 @@ def find_secrets(docs: DataFrame, sample_strings: int = 400) -> DataFrame:
     """
 
     def scan(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found, others, words = [], [], []
+        rows = set()
         for text in batch.column("text").to_pylist():
             spans = pattern_spans(text or "")
-            found.append(spans)
-            others.append(candidate_spans(text or "", spans))
-            words.append(ordinary_word(text or ""))
-        kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("value", pa.string())]))
-        as_rows = lambda all_spans: pa.array([[dict(zip(("kind", "start", "end", "value"), s)) for s in spans] for spans in all_spans], kind)
-        return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), as_rows(found), as_rows(others), pa.array(words, pa.string())],
-            ["doc_id", "found", "others", "word"])
-
-    scanned = materialize(
-        map_text(docs.select("doc_id", "text"), scan, f"doc_id long, found array<{SPAN}>, others array<{SPAN}>, word string"),
-        "secret-spans")
-    values = scanned.select(F.explode("found").alias("s")).select("s.kind", "s.value").union(
-        scanned.where("word is not null").select(F.lit("word"), "word")).distinct()
+            rows |= {(s[0], s[3]) for s in spans} | {("word", ordinary_word(text or "", spans))}
+        kinds, values = zip(*(r for r in rows if r[1] is not None)) if rows - {("word", None)} else ((), ())
+        return pa.RecordBatch.from_arrays([pa.array(kinds, pa.string()), pa.array(values, pa.string())], ["kind", "value"])
+
+    values = materialize(map_text(docs.select("text"), scan, "kind string, value string").distinct(), "secret-strings")
     sample: dict[str, list[str]] = defaultdict(list)
     for kind in (*KINDS[:3], "word"):
         chosen = values.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(sample_strings)
@@ -208,17 +246,17 @@ def find_secrets(docs: DataFrame, sample_strings: int = 400) -> DataFrame:
     words = sample.pop("word")
     formats, plain = fit_formats({k: v for k, v in sample.items() if len(v) >= 20}, words)
     model = docs.sparkSession.sparkContext.broadcast((list(formats.values()), plain))  # a few small automata
+    judged: dict[tuple[int, str], bool] = {}  # each task fills its own copy
 
-    def judge(batches):
+    def judge(batch: pa.RecordBatch) -> pa.RecordBatch:
         automata, ordinary = model.value
-        for batch in batches:
-            rows = []
-            for found, others in zip(batch.column("found").to_pylist(), batch.column("others").to_pylist()):
-                for s in others:
-                    base = ordinary.likelihood(s["value"])
-                    if any((own := a.likelihood(s["value"])) >= a.floor and own - base > a.limit for a in automata):
-                        found.append(s)
-                rows.append(sorted(found, key=lambda s: (s["start"], KINDS.index(s["kind"]))))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, batch.schema.field("found").type)], ["doc_id", "spans"])
-
-    return scanned.select("doc_id", "found", "others").mapInArrow(judge, f"doc_id long, spans array<{SPAN}>")
+        patterns = [(a.pattern(), a) for a in automata]
+        rows = []
+        for text in batch.column("text").to_pylist():
+            found = pattern_spans(text or "")
+            found += format_spans(text or "", found, patterns, ordinary, judged)
+            rows.append([dict(zip(("kind", "start", "end", "value"), s)) for s in sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))])
+        kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("value", pa.string())]))
+        return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, kind)], ["doc_id", "spans"])
+
+    return map_text(docs.select("doc_id", "text"), judge, f"doc_id long, spans array<{SPAN}>")

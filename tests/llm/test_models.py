@@ -72,6 +72,18 @@ def test_formats_find_credentials_that_no_pattern_names(spark):
     assert found[1001] == [] and found[1002] == [] and len(found[5]) == 1
 
 
+def test_short_and_letter_only_credentials_are_found(spark, sf001):
+    # passwords of two made-up services: ten capitals, and nine characters with a dot
+    rng = np.random.default_rng(6)
+    pick = lambda letters, n: "".join(rng.choice(list(letters), n))
+    for key in (lambda: pick("BCDFGHJKLMNPQRSTVWXZ", 10), lambda: pick("bcdfghkqxz", 4) + "." + pick("0123456789", 4)):
+        prose = [r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").where("text not like '%=%'").orderBy("doc_id").limit(200).collect()]
+        rows = [(k, f"{text} password={key()} {text}") for k, text in enumerate(prose)]
+        rows += [(1000 + k, f"see {key()}. INTERNATIONAL conference 12345.6789") for k in range(50)]
+        spans = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id >= 1000").collect()
+        assert {s.start for r in spans for s in r.spans} == {4} and sum(len(r.spans) for r in spans) > 40
+
+
 def test_inferred_automaton_merges_states():
     automaton = secrets.infer(["ab" * k for k in range(1, 9) for _ in range(2 ** (9 - k))])  # half of the strings stop after each pair
     assert len(automaton.counts) <= 4
