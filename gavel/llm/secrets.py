@@ -7,7 +7,8 @@ that has a format's signs and at least its shortest length is scored by its
 likelihood under that format against that of ordinary words and numbers, and
 likely ones become further spans of kind ``format``.
 
-Whole texts are read twice, without a shuffle: for the labelled
+A kind with few strings has a format too, with limits that are the stricter the
+fewer they are.  Whole texts are read twice, without a shuffle: for the labelled
 strings, and for those that have their formats.  A null text counts as empty.
 Without any labelled credential there are no formats, and only the patterns'
 spans remain.
@@ -63,6 +64,7 @@ def symbols(value: str) -> str:
 
 
 EVIDENCE = log(10_000)  # how many times likelier a string must be as a credential, since most strings are none
+FEW = 40  # strings of a kind up to which each is judged by an automaton of all others
 CLASS_SIZE = {"9": 10, "a": 6, "z": 20, "A": 6, "Z": 20}
 END = ""
 
@@ -85,14 +87,15 @@ class Automaton:
     def likelihood(self, value: str) -> float:
         """Mean log likelihood of each character, the end included.
 
-        A step that no string took counts as rare and leads back to the start.
+        A step that no string took counts as rare, the less so the fewer strings there
+        were, and leads back to the start.
         """
         state, total = 0, 0.0
         text = symbols(value)
         for symbol in [*text, END]:
             seen = self.counts[state]
             n = sum(seen.values())
-            rare = 0.012  # shared by five classes, six signs and the end
+            rare = max(0.012, 1 / (n + 1))  # shared by five classes, six signs and the end
             total += log((1 - rare) * seen.get(symbol, 0) / max(n, 1) + rare / 12) - log(CLASS_SIZE.get(symbol, 1))
             state = self.target[state].get(symbol, 0)
         return total / (len(text) + 1)
@@ -191,15 +194,23 @@ def infer(values: list[str], alpha: float = 0.01) -> Automaton:
 
 
 def fit_formats(labelled: dict[str, list[str]], words: list[str], miss: float = 0.01) -> tuple[dict[str, Automaton], Words]:
-    """One automaton per kind with limits that all but ``miss`` of its own strings pass, and the ordinary words."""
+    """One automaton per kind with limits that all but ``miss`` of its own strings pass, and the ordinary words.
+
+    Of n strings at least one in n + 1 is taken to miss, so few strings give strict limits.
+    """
     plain = Words(words)
     formats = {}
     for kind, values in labelled.items():
         values = [v.rstrip(".") or v for v in values]  # a full stop behind a credential ends the sentence
-        automaton, judged = infer(values[::2]), values[1::2]
-        own = [automaton.likelihood(v) for v in judged]
+        if len(values) > FEW:
+            automaton, judged = infer(values[::2]), values[1::2]
+            own = [automaton.likelihood(v) for v in judged]
+        else:
+            automaton, judged = infer(values), values
+            own = [infer(values[:k] + values[k + 1 :] or values).likelihood(v) for k, v in enumerate(values)]
         gains = [a - plain.likelihood(v) for a, v in zip(own, judged)]
-        automaton.limit, automaton.floor = max(0.0, float(np.quantile(gains, miss))), float(np.quantile(own, miss))
+        part = max(miss, 1 / (len(judged) + 1))
+        automaton.limit, automaton.floor = max(0.0, float(np.quantile(gains, part))), float(np.quantile(own, part))
         automaton.signs = "".join(sorted({c for v in values for c in v if not c.isalnum()}))
         automaton.shortest = min(map(len, values))
         formats[kind] = automaton
@@ -244,7 +255,7 @@ def find_secrets(docs: DataFrame, sample_strings: int = 400) -> DataFrame:
         chosen = values.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(sample_strings)
         sample[kind] = [r.value for r in chosen.collect()]  # bounded by sample_strings
     words = sample.pop("word")
-    formats, plain = fit_formats({k: v for k, v in sample.items() if len(v) >= 20}, words)
+    formats, plain = fit_formats({k: v for k, v in sample.items() if v}, words)
     model = docs.sparkSession.sparkContext.broadcast((list(formats.values()), plain))  # a few small automata
     judged: dict[tuple[int, str], bool] = {}  # each task fills its own copy
 

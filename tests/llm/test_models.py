@@ -72,6 +72,17 @@ def test_formats_find_credentials_that_no_pattern_names(spark):
     assert found[1001] == [] and found[1002] == [] and len(found[5]) == 1
 
 
+def test_few_labelled_strings_give_a_format(spark):
+    # keys of a made-up service; only six are named
+    rng = np.random.default_rng(5)
+    key = lambda: "".join(rng.choice(list("0123456789abcdef"), 8)) + "-" + "".join(rng.choice(list("GHIJKLMNOP"), 12))
+    rows = [(k, f"some ordinary words around secret={key()} and more of them") for k in range(6)]
+    rows += [(k, f"see {key()} here, not internationalisation or 4207051279108084205127") for k in range(100, 140)]
+    found = [r.spans for r in secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id >= 100").collect()]
+    assert {(s.kind, s.start, s.end) for spans in found for s in spans} == {("format", 4, 25)}
+    assert sum(map(len, found)) > 20
+
+
 def test_short_and_letter_only_credentials_are_found(spark, sf001):
     # passwords of two made-up services: ten capitals, and nine characters with a dot
     rng = np.random.default_rng(6)
