@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.llm import contamination, language, lines, near_duplicates, packing, quality, repeats, rules, secrets, sharding
+from gavel.llm import contamination, language, lines, near_duplicates, packing, quality, repeats, rules, secrets, sharding, vector_links
 from gavel.session import materialize
 
 def held_out() -> Column:
@@ -95,3 +95,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles, and which document of each stays."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"), 3, 0.85)
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """How many vectors of its label each embedding is linked with, and which of each group stays."""
+    return vector_links.linked_vectors(_table(spark, folder, "embeddings"), 0.93)
