@@ -7,7 +7,7 @@ the Chebyshev recurrence, which keeps the unwanted part of the spectrum small
 while the wanted part grows.  Then the block is made orthonormal (QR) and turned
 to the best directions within it (Rayleigh-Ritz), until what the covariance adds
 to each component certifies it to double precision.  Only sums of the block's
-size travel to Spark's driver, joined in a tree.
+size travel to Spark's driver, joined in a tree where there are many.
 
 Vectors hold whole numbers, so that counts, sums and distances from the mean are
 exact; scale and round fractional embeddings first.  Each distinct vector counts
@@ -31,6 +31,7 @@ DEGREE = 8  # passes between two Rayleigh-Ritz steps
 CERTAIN = 1e-14  # residual of a component, as a share of the largest variance
 USABLE = 1e-10  # the residual has to fall below this share
 BLOCK_BYTES = 4 << 20  # vectors that a task multiplies at once
+DRIVER_BYTES = 32 << 20  # sums that the driver takes from one pass
 
 OUTPUT = "vec_id long, component int, n long, deviation decimal(38,0), whitened double, explained double, identity_error double"
 
@@ -102,6 +103,8 @@ def whiten(vectors: DataFrame, top: int = 16) -> DataFrame:
     filled = filled.where(F.size("vector") == dims)
     whole = _blocks(materialize(filled.select("vector").distinct(), "distinct-vectors"), dims)
     n, total = whole.map(lambda x: (len(x), x.sum(0).astype(object))).treeReduce(lambda a, b: (a[0] + b[0], a[1] + b[1]))
+    # few tasks send their sums straight to the driver; many first join them among each other
+    depth = 1 if whole.getNumPartitions() * dims * (top + SPARE) * 8 <= DRIVER_BYTES else 2
     middle = np.array([s // n for s in total], np.int64)
     rest = np.array([float(s % n) / n for s in total])
     centred = whole.map(lambda x: (x - middle) - rest).persist(StorageLevel.MEMORY_AND_DISK)
@@ -109,7 +112,7 @@ def whiten(vectors: DataFrame, top: int = 16) -> DataFrame:
         trace = centred.map(lambda x: float((x * x).sum())).treeReduce(add) / n
         if trace == 0:
             return none
-        covariance = lambda q: centred.map(lambda x: x.T @ (x @ q)).treeReduce(add) / n
+        covariance = lambda q: centred.map(lambda x: x.T @ (x @ q)).treeReduce(add, depth) / n
         values, axes = components(covariance, dims, min(top, dims))
         real = values > values[0] * 1e-11
         values, axes = values[real], axes[:, real]
