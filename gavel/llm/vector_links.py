@@ -114,9 +114,9 @@ def families(members: DataFrame, units: DataFrame, half: float) -> DataFrame:
     found = None
     while True:
         crowded = members.groupBy("bucket").count().where(F.col("count") >= CROWD)
-        dense = materialize(members.join(crowded, "bucket"), "crowded")
-        known = dense.groupBy("key").agg(F.sum("count").alias("known"))
-        dense = dense.select("bucket", "key").join(known, "key")
+        members = materialize(members.select("bucket", "key").join(crowded, "bucket"), "crowded")
+        known = members.groupBy("key").agg(F.sum("count").alias("known"))
+        dense = members.select("bucket", "key").join(known, "key")
         centers = materialize(dense.groupBy("bucket").agg(F.max(F.struct("known", "key")).alias("best")), "centers")
         chosen = materialize(dense.select("bucket", "key").join(centers, "bucket").groupBy("key").agg(
             F.max("best")["key"].alias("center")), "chosen")
