@@ -35,7 +35,6 @@ RUN = 256  # strings in a run at most; longer ones, from texts that repeat thems
 CROWD = 20_000  # runs of different bytes in one bucket from which its strings are dealt out one by one
 PART = 1 << 20  # bytes of runs that are refined together
 LAST = 2**63 - 1
-BATCH_ROWS = 10_000  # most rows here are runs, far shorter than texts
 
 
 def _ids(rows: DataFrame) -> DataFrame:
@@ -89,7 +88,7 @@ def bucket_runs(docs: DataFrame, length: int) -> DataFrame:
             [pa.array(bucket), pa.array(content), pa.array(ids), pa.array(others), pa.array(((starts - offsets[owner]) << 16) | sizes)],
             ["bucket", "content", "doc_id", "other", "place"])
 
-    return map_text(_ids(docs), find, "bucket long, content long, doc_id long, other long, place long", batch_rows=BATCH_ROWS)
+    return map_text(_ids(docs), find, "bucket long, content long, doc_id long, other long, place long")
 
 
 def shared_buckets(docs: DataFrame, length: int) -> DataFrame:
@@ -102,7 +101,7 @@ def shared_buckets(docs: DataFrame, length: int) -> DataFrame:
         _, once = np.unique(mix(bucket.view(np.uint64) + mix(owner.astype(np.uint64))), return_index=True)
         return pa.RecordBatch.from_arrays([pa.array(bucket[once])], ["bucket"])
 
-    found = map_text(docs.select("text"), find, "bucket long", batch_rows=BATCH_ROWS)
+    found = map_text(docs.select("text"), find, "bucket long")
     return found.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
 
 
@@ -188,7 +187,7 @@ def refined_repeats(docs: DataFrame, open_runs: DataFrame, length: int) -> DataF
             ["bucket", "doc_id", "other", "place", "bytes"])
 
     texts = _ids(docs).join(wanted, (F.col("doc_id") == F.col("_doc")) & (F.col("other") == F.col("_other"))).drop("_doc", "_other")
-    strings = map_text(texts, read, "bucket long, doc_id long, other long, place long, bytes binary", batch_rows=BATCH_ROWS)
+    strings = map_text(texts, read, "bucket long, doc_id long, other long, place long, bytes binary")
 
     def settle(batches):
         held = None
@@ -264,4 +263,4 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     same = (F.col("doc_id") == F.col("_doc")) & (F.col("other") == F.col("_other"))
     return map_text(keyed.join(places, same, "left").select(F.col("_id").alias("doc_id"), "text", "places"), cut,
-                    "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary", batch_rows=BATCH_ROWS)
+                    "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")

@@ -17,9 +17,9 @@ from pyspark.sql.types import StructType
 
 from gavel.session import ship_package
 
-SLICE_BYTES = 1 << 20  # texts handled at a time: keeps the numpy buffers small
+SLICE_BYTES = 1 << 18  # texts handled at a time: keeps the numpy buffers small
 SLICE_ROWS = 4096
-BATCH_ROWS = 1000  # rows that Spark hands over at a time: texts are long, and each batch is held several times
+BATCH_BYTES = 4 << 20  # texts that Spark hands over at a time: each batch is held several times, in the JVM and here
 
 _BYTE_HASH = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
@@ -47,10 +47,14 @@ def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.Reco
 
 
 def map_text(docs: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str | StructType,
-             column: str = "text", batch_rows: int = BATCH_ROWS) -> DataFrame:
-    """Apply ``work`` to slices of the documents, in Arrow batches of at most ``batch_rows``, without a shuffle."""
+             column: str = "text") -> DataFrame:
+    """Apply ``work`` to slices of the documents, in Arrow batches of at most BATCH_BYTES, without a shuffle.
+
+    A batch closes with the row that passes the bound, so a longer text comes alone or last.  The bound is the
+    session's from then on; it changes no result.
+    """
     ship_package(docs.sparkSession)
-    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
     def run(batches):
         for batch in batches:
