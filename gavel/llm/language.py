@@ -28,7 +28,11 @@ ORDERS = (2, 3, 4)
 BITS = 15
 WIDTH = 16
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+MAYBE_LETTER = re.compile(r"[^\W\d_]")  # also takes signs such as ½ and ²
+
+
+def has_letter(text: str | None) -> bool:
+    return text is not None and any(found[0].isalpha() for found in MAYBE_LETTER.finditer(text))
 
 
 def subwords(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
@@ -56,15 +60,17 @@ class LanguageModel:
     limit: float = 0.0
 
     def probabilities(self, texts: list[np.ndarray]) -> np.ndarray:
-        raw = np.array([self.logits[t].mean(0) if len(t) else np.zeros(len(self.languages)) for t in texts])
-        raw = (raw.reshape(len(texts), len(self.languages)) + self.bias) / self.temperature
+        return self._softmax([self.logits[t].mean(0) if len(t) else np.zeros(len(self.languages)) for t in texts])
+
+    def _softmax(self, means: list[np.ndarray]) -> np.ndarray:
+        raw = (np.array(means).reshape(len(means), len(self.languages)) + self.bias) / self.temperature
         raw = np.exp(raw - raw.max(1, keepdims=True))
         return raw / raw.sum(1, keepdims=True)
 
 
-def fit(texts: list[np.ndarray], labels: list[str], epochs: int = 6, rate: float = 0.5, accuracy: float = 0.99,
+def fit(texts: list[tuple[np.ndarray, np.ndarray]], labels: list[str], epochs: int = 6, rate: float = 0.5, accuracy: float = 0.99,
         seed: int = 5) -> LanguageModel:
-    """Train embeddings and softmax on subword ids with language names; every fifth row is held back to calibrate."""
+    """Train embeddings and softmax on each text's distinct subword ids and their counts; every fifth row is held back to calibrate."""
     names = sorted(set(labels))
     target = np.array([names.index(x) for x in labels], int)
     rng = np.random.default_rng(seed)
@@ -72,7 +78,7 @@ def fit(texts: list[np.ndarray], labels: list[str], epochs: int = 6, rate: float
     out, bias = rng.normal(0, 0.1, (WIDTH, len(names))), np.zeros(len(names))
     order = rng.permutation(len(texts))
     held, used = order[: len(order) // 5], order[len(order) // 5 :]
-    counted = {int(i): np.unique(texts[i], return_counts=True) for i in used if len(texts[i])}
+    counted = {int(i): texts[i] for i in used if len(texts[i][0])}
     steps, total = 0, max(1, epochs * len(counted))
     for _ in range(epochs):
         for i in rng.permutation(list(counted)):
@@ -90,15 +96,16 @@ def fit(texts: list[np.ndarray], labels: list[str], epochs: int = 6, rate: float
             bias -= step * 0.1 * p
             steps += 1
     model = LanguageModel(names, (embed @ out).astype(np.float32), bias)
-    rows = [i for i in held if len(texts[i])]
+    rows = [i for i in held if len(texts[i][0])]
     if rows:
+        means = [counts @ model.logits[ids] / counts.sum() for ids, counts in (texts[i] for i in rows)]
         loss = {}
         for temperature in np.geomspace(0.1, 10, 41):
             model.temperature = float(temperature)
-            chosen = model.probabilities([texts[i] for i in rows])[np.arange(len(rows)), target[rows]]
+            chosen = model._softmax(means)[np.arange(len(rows)), target[rows]]
             loss[model.temperature] = -np.log(np.maximum(chosen, 1e-12)).mean()
         model.temperature = min(loss, key=loss.get)
-        p = model.probabilities([texts[i] for i in rows])
+        p = model._softmax(means)
         best = np.argsort(-p.max(1), kind="stable")
         right = np.cumsum(p.argmax(1)[best] == target[rows][best]) / np.arange(1, len(rows) + 1)
         enough = np.flatnonzero(right >= accuracy)
@@ -116,18 +123,15 @@ def train_languages(docs: DataFrame, usable: Column, sample_rows: int = 3000) ->
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # bounded by sample_rows
 
     def grams(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = subwords(*buffer_of(batch.column("text")))
+        found = [np.unique(x, return_counts=True) for x in subwords(*buffer_of(batch.column("text")))]
+        column = lambda part, kind: pa.array([x[part].astype(kind).tobytes() for x in found], pa.binary())
         return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("label"), pa.array([_thinned(x).tobytes() for x in found], pa.binary())],
-            ["doc_id", "label", "grams"])
-
-    rows = map_text(texts, grams, "doc_id long, label string, grams binary").toArrow().sort_by("doc_id")
-    return fit([np.frombuffer(g, np.int32) for g in rows.column("grams").to_pylist()], rows.column("label").to_pylist())
-
+            [batch.column("doc_id"), batch.column("label"), column(0, np.int32), column(1, np.int64)],
+            ["doc_id", "label", "grams", "counts"])
 
-def _thinned(ids: np.ndarray, most: int = 6000) -> np.ndarray:
-    """Evenly spaced n-grams of a very long training text; predictions always use all of them."""
-    return ids[:: len(ids) // most + 1]
+    rows = map_text(texts, grams, "doc_id long, label string, grams binary, counts binary").toArrow().sort_by("doc_id")
+    numbers = lambda name, kind: [np.frombuffer(x, kind) for x in rows.column(name).to_pylist()]
+    return fit(list(zip(numbers("grams", np.int32), numbers("counts", np.int64))), rows.column("label").to_pylist())
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -136,7 +140,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(batch: pa.RecordBatch) -> pa.RecordBatch:
         m, texts = shared.value, batch.column("text")
-        known = np.array([t is not None and LETTER.search(t) is not None for t in texts.to_pylist()], bool)
+        known = np.array([has_letter(t) for t in texts.to_pylist()], bool)
         if not m.languages:
             known[:] = False
             names, scores = [UNKNOWN] * len(known), np.zeros(len(known))

@@ -13,6 +13,7 @@ A null text counts as empty and holds only the end token.
 from __future__ import annotations
 
 import base64
+import json
 from functools import lru_cache
 
 import numpy as np
@@ -30,29 +31,33 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 
 @lru_cache(maxsize=2)
-def _encoding(path: str):
+def _encoding(path: str, added: tuple[tuple[str, int], ...]):
     import tiktoken
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=dict(added))
 
 
 def token_pieces(docs: DataFrame, ranks_file: str, window: int = 1024) -> DataFrame:
     """Tokenise whole texts, end each with END_TOKEN and cut it after every ``window`` tokens.
 
     ``ranks_file`` is a byte-level vocabulary in rank form, readable by the
-    driver; Spark hands it to the executors.  Returns doc_id, start, length,
-    ids (little-endian unsigned 32-bit) and doc_tokens.
+    driver; Spark hands it to the executors.  The .json file of the same name
+    beside it lists the added tokens, whose strings get one id wherever they
+    stand.  Returns doc_id, start, length, ids (little-endian unsigned 32-bit)
+    and doc_tokens.
     """
     name = ranks_file.rsplit("/", 1)[-1]
+    with open(f"{ranks_file.rsplit('.', 1)[0]}.json", encoding="utf-8") as vocabulary:
+        added = tuple((token["content"], token["id"]) for token in json.load(vocabulary)["added_tokens"])
     docs.sparkSession.sparkContext.addFile(ranks_file)
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        encoding = _encoding(SparkFiles.get(name))
+        encoding = _encoding(SparkFiles.get(name), added)
         rows: list[tuple] = []
         for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-            ids = np.array(encoding.encode_ordinary(text or "") + [END_TOKEN], "<u4")
+            ids = np.array(encoding.encode(text or "", allowed_special="all") + [END_TOKEN], "<u4")
             for start in range(0, len(ids), window):
                 part = ids[start : start + window]
                 rows.append((doc, start, len(part), part.tobytes(), len(ids)))
@@ -145,7 +150,9 @@ def pack(pieces: DataFrame, window: int = 1024, seed: int = 13) -> DataFrame:
             offset += length
         sequence += n
     # at most a few rows per length, whatever the number of pieces
-    places = F.broadcast(spark.createDataFrame(runs, "size long, first long, end long, sequence long, offset long"))
+    names = ["size", "first", "end", "sequence", "offset"]
+    table = pa.table([pa.array(column, pa.int64()) for column in np.array(runs, np.int64).reshape(-1, 5).T], names)
+    places = F.broadcast(spark.createDataFrame(table))
     ranked = random_ranks(pieces, "length", "id", "rank", seed, int(counts.sum()))
     return ranked.join(places, (F.col("length") == F.col("size")) & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("end"))).select(
         "piece.*", (F.col("sequence") + F.col("rank") - F.col("first")).alias("sequence_id"), "offset")

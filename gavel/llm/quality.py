@@ -107,7 +107,7 @@ def _logistic(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 def fit(sets: list[np.ndarray], labels: np.ndarray, cost: float = 1.0, epochs: int = 12, seed: int = 7) -> QualityModel:
     """Fit ratios, weights and the score curve on n-gram sets with 0/1 labels."""
     size = 1 << BITS
-    if len(labels) < 8 or labels.min() == labels.max():
+    if not len(labels) or labels.min() == labels.max():
         share = float(np.clip(labels.mean(), 0.01, 0.99)) if len(labels) else 0.5
         return QualityModel(np.zeros(size), 0.0, 1.0, float(np.log(share / (1 - share))))
 
@@ -122,7 +122,7 @@ def fit(sets: list[np.ndarray], labels: np.ndarray, cost: float = 1.0, epochs: i
     order = np.random.default_rng(seed).permutation(len(labels))
     back = order[: len(order) // 5]
     model = train(np.sort(order))
-    if labels[back].min() != labels[back].max():
+    if len(set(labels[back])) == 2:
         part = train(np.sort(order[len(back) :]))
         model.slope, model.shift = _logistic(part.margins([sets[i] for i in back]), labels[back])
     return model

@@ -113,3 +113,24 @@ def test_empty_tables_give_empty_results(spark, empty):
 def test_empty_benchmark_marks_nothing(spark, corpus):
     none = spark.createDataFrame([], "item_id long, text string")
     assert measure_contamination(corpus, none).where("n_hit > 0 or contaminated").count() == 0
+
+
+def test_number_signs_are_no_letters():
+    assert not any(language.has_letter(t) for t in (None, "", "½ ² 12", "٣ _ %")) and language.has_letter("½ é")
+
+
+def test_six_labels_are_enough_to_tell_texts_apart(spark):
+    texts = ["good clear words on a page"] * 3 + ["xx 11 xx 22 zz 33"] * 3
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k < 3)) for k in range(6)], "doc_id long, quality int")
+    scores = {r.doc_id: r.score for r in quality.score_quality(docs, quality.train_quality(docs, labels)).collect()}
+    assert min(scores[k] for k in range(3)) > max(scores[k] for k in range(3, 6))
+
+
+def test_whole_long_texts_teach_a_language(spark):
+    """The end of a long text names its language; its first part is the same in both."""
+    same = "ab " * 20_000
+    rows = [(k, same + ("sol luz mar " if k % 2 else "tag zug weg ") * 3000, "es" if k % 2 else "de") for k in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.predict_languages(docs, language.train_languages(docs, docs.doc_id >= 0)).collect()
+    assert all(r.lang_pred == ("es" if r.doc_id % 2 else "de") for r in found)
