@@ -1,4 +1,4 @@
-"""The incremental sync: one landed cycle updates all three stored tables.
+"""The incremental sync: landed cycles update all three stored tables.
 
 For a cycle, in order:
 
@@ -6,18 +6,20 @@ For a cycle, in order:
    and the cap, and are upserted whole into auction_state (``written``);
 2. an auction is processed when its auctioneer is not blank, its id is a
    number and its lots page yielded lots; otherwise it is skipped;
-3. the lots of processed sales are classified against the stored lots:
+3. the lots of processed sales are compared with the stored lots:
    new keys are inserted, incomplete ones with an acceptable detail result
    are replaced whole, the rest are left;
 4. every seen lot's bid is compared with its last recorded bid of an earlier
    cycle and the changes become the cycle's rows of the price log;
 5. the cycle's counters are recorded last, in ``cycle_stats``.
 
-A cycle reads the tables as they were before it and writes a step of its own
-to each, so running it again, after a stop or with pages that landed late,
-replaces what it wrote and counts all of it.  Cycles up to the newest recorded
-one are skipped, and a cycle whose list pages hold no cards fails without
-changing anything.
+Any number of waiting cycles is applied by the same few jobs.  Each cycle sees
+what those before it wrote, because every lot's cycles are folded in order.
+
+Cycles read the tables as they were before the first of them and write a step
+each, so running them again, after a stop or with pages that landed late,
+replaces what they wrote and counts all of it.  Cycles up to the newest recorded
+one are skipped, and a cycle whose list pages hold no cards changes nothing.
 """
 
 from __future__ import annotations
@@ -28,15 +30,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gavel.operators import folds
 from gavel.operators import lots as lot_ops
-from gavel.operators import prices
 from gavel.plans.landed import Landed
-from gavel.plans.writes import catch_up_price_log_into, first_storage_rows, new_store, refresh_live_view_into
+from gavel.plans.writes import catch_up_price_log_into, first_storage_rows, log_bids, new_store, refresh_live_view_into
 from gavel.schemas import AUCTION_COLUMNS, LOT_KEY
 from gavel.session import discard, materialize
 from gavel.sinks.store import Store, no_rows, with_auctioneer
 from gavel.sources.tables import read_table
 
+STORED = ("auction_state", "lots", "lot_prices", "newest_bids")
 CYCLE_STATS = T.StructType(
     [T.StructField(n, T.LongType(), True) for n in (
         "cycle_id", "written", "processed", "skipped", "lots_seen", "lots_appended", "lot_price_rows",
@@ -44,10 +47,6 @@ CYCLE_STATS = T.StructType(
 )
 
 
-class CycleFailed(RuntimeError):
-    """A cycle that cannot be applied (its list pages hold no auction cards)."""
-
-
 def select_sales(cards: DataFrame, allow=None, limit: int | None = None) -> DataFrame:
     """Allow-listed cards (exact strings; no list keeps all), then the first ``limit`` in page order.
 
@@ -70,12 +69,6 @@ def select_sales(cards: DataFrame, allow=None, limit: int | None = None) -> Data
     return out.select(*columns)
 
 
-def one_row_each(measures: dict[str, tuple[DataFrame, F.Column]]) -> dict[str, int]:
-    """Aggregates over different tables, computed in one job."""
-    parts = [df.agg(measure.cast("long").alias("v")).select(F.lit(name).alias("k"), "v") for name, (df, measure) in measures.items()]
-    return {row["k"]: row["v"] for row in reduce(DataFrame.unionByName, parts).collect()}
-
-
 def cycle_stats(store: Store) -> DataFrame:
     """The counters of every applied cycle."""
     if not store.exists("cycle_stats"):
@@ -90,83 +83,67 @@ def newest_applied(store: Store) -> int | None:
 CARD_COLUMNS = ["cycle_id", "url", "fetched_at", "pos", *AUCTION_COLUMNS]
 
 
-class PreparedCycles:
-    """The store-independent inputs of a set of cycles, computed in one pass.
+def of_sales(rows: DataFrame, sales: DataFrame) -> DataFrame:
+    """Lot rows of the given sales only, matched per cycle on the numeric auction id."""
+    return (
+        rows.withColumn("numeric_id", lot_ops.numeric_id("auction_id"))
+        .join(sales.select("cycle_id", "numeric_id"), ["cycle_id", "numeric_id"], "left_semi")
+        .drop("numeric_id")
+    )
+
 
-    Card selection, eligibility and bid observations depend only on the
-    landed pages, so they are built for all the cycles at once and kept
-    partitioned by cycle; each cycle's application then reads its slice.
-    """
+def apply_cycles(store: Store, landed: Landed, cycles: list[int], allow=None, limit: int | None = None) -> list[dict]:
+    """Apply ``cycles``, in ascending order, to the store; returns their counters.
 
-    def __init__(self, spark: SparkSession, landed: Landed, cycles: list[int], allow=None, limit=None):
-        self.landed = landed
-        self.made: list = []
-        wanted = F.col("cycle_id").isin(list(cycles))
-        cards = lot_ops.distinct_keys(landed.sales.where(wanted))
-        lots = landed.lots.where(wanted)
-        self.selected = materialize(
-            lot_ops.eligible_sales(select_sales(cards, allow, limit), lots),
-            "selected", partition_by=["cycle_id"], made=self.made,
-        )
-        self.cards_per_cycle = {
-            r["cycle_id"]: r["n"] for r in cards.groupBy("cycle_id").agg(F.count(F.lit(1)).alias("n")).collect()
-        }
-        processed = self.selected.where(F.col("skip_reason").isNull())
-        self.observations = materialize(
-            lot_ops.bid_observations(self.of_processed(lots), processed.select(*CARD_COLUMNS)),
-            "observations", partition_by=["cycle_id"], made=self.made,
-        )
-
-    def of_processed(self, df: DataFrame) -> DataFrame:
-        """Rows of processed sales only, matched per cycle on the numeric auction id."""
-        ids = self.selected.where(F.col("skip_reason").isNull()).select("cycle_id", "numeric_id")
-        return (
-            df.withColumn("numeric_id", lot_ops.numeric_id("auction_id"))
-            .join(ids, ["cycle_id", "numeric_id"], "left_semi")
-            .drop("numeric_id")
-        )
-
-    def release(self, spark: SparkSession) -> None:
-        discard(spark, self.made)
-
-
-def apply_cycle(store: Store, prepared: PreparedCycles, cycle: int) -> dict:
-    """Apply one prepared cycle to the store; returns its counters."""
-    if not prepared.cards_per_cycle.get(cycle):
-        raise CycleFailed(f"cycle {cycle}: the list pages hold no auction cards")
-    this_cycle = F.col("cycle_id") == cycle
-    selected = prepared.selected.where(this_cycle)
+    All cycles go through the same few jobs, however many they are: what one cycle leaves for the next is folded per
+    lot (``gavel.operators.folds``).  Cycles whose list pages hold no cards are passed over.
+    """
+    spark, made = store.spark, []
+    this = lambda df: df.where(F.col("cycle_id").isin(cycles))
+    cards = lot_ops.distinct_keys(this(landed.sales))
+    selected = materialize(lot_ops.eligible_sales(select_sales(cards, allow, limit), this(landed.lots)), "selected", made=made)
+    cycles = sorted(r[0] for r in cards.select("cycle_id").distinct().collect())
+    if not cycles:
+        discard(spark, made)
+        return []
+    first = cycles[0]
     processed = selected.where(F.col("skip_reason").isNull())
-    observations = prepared.observations.where(this_cycle)
-    details = prepared.landed.details.where(this_cycle)
+    lots, details = of_sales(this(landed.lots), processed), this(landed.details)
+    observations = materialize(lot_ops.bid_observations(lots, processed.select(*CARD_COLUMNS)), "observations", made=made)
 
-    made: list = []
-    decisions = materialize(
-        lot_ops.lot_decisions(observations, store.read("lots", before=cycle), details), "decisions", made=made
-    )
-    to_write = decisions.where(F.col("action").isin("insert", "refresh")).select(*LOT_KEY)
-    enriched = lot_ops.enrich_lots(prepared.of_processed(prepared.landed.lots.where(this_cycle)), details)
-    lot_rows = lot_ops.to_storage_rows(enriched, processed.select(*CARD_COLUMNS)).join(to_write, LOT_KEY, "left_semi")
-    earlier = store.read("lot_prices", before=cycle).where(F.col("cycle_id") < cycle)
-    changes = prices.changed_bids(observations, earlier, restrict_to_observed=True)
+    writes = materialize(folds.written_lots(observations, store.read("lots", before=first), details), "lot-writes", made=made)
+    key = ["cycle_id", *LOT_KEY]
+    wanted = writes.select("cycle_id", "auction_id", "lot_id").distinct()
+    lots = lots.join(wanted, ["cycle_id", "auction_id", "lot_id"], "left_semi")
+    lot_rows = lot_ops.to_storage_rows(lot_ops.enrich_lots(lots, details), processed.select(*CARD_COLUMNS))
+    lot_rows = first_storage_rows(lot_rows.join(writes.select(*key), key, "left_semi"), ["cycle_id"])
 
+    step = F.col("cycle_id").alias("step")
     scraped_at = F.date_trunc("second", F.col("fetched_at")).alias("scraped_at")
-    store.write("auction_state", cycle, selected.select(*AUCTION_COLUMNS, scraped_at))
-    store.write("lots", cycle, with_auctioneer(first_storage_rows(lot_rows), "lots"))
-    store.write("lot_prices", cycle, with_auctioneer(changes, "lot_prices"))
-
-    rows = F.count(F.lit(1))
-    counts = one_row_each({
-        "written": (selected, rows),
-        "processed": (processed, rows),
-        "lots_seen": (observations, rows),
-        "lots_appended": (decisions, F.count_if(F.col("action") == "insert")),
-        "lot_price_rows": (store.changes("lot_prices").where(F.col("step") == cycle), rows),
-    })
-    stats = {"cycle_id": cycle, **counts, "skipped": counts["written"] - counts["processed"]}
-    recorded = store.spark.range(1).coalesce(1).select(*[F.lit(stats[c]).cast("long").alias(c) for c in CYCLE_STATS.fieldNames()])
-    recorded.write.mode("overwrite").parquet(f"{store.path('cycle_stats')}/cycle={cycle}")
-    discard(store.spark, made)
+    store.write_steps("auction_state", selected.select(*AUCTION_COLUMNS, scraped_at, step), cycles)
+    store.write_steps("lots", with_auctioneer(lot_rows, "lots").withColumnRenamed("cycle_id", "step"), cycles)
+    log_bids(store, observations, cycles)
+
+    one = F.lit(1).cast("long")
+    count = lambda df, name, value=one: df.select("cycle_id", F.lit(name).alias("name"), F.lit(value).cast("long").alias("value"))
+    logged = store.changes("lot_prices").where(F.col("step").isin(cycles)).withColumn("cycle_id", F.col("step"))
+    counts = reduce(DataFrame.unionByName, [
+        count(selected, "written"), count(processed, "processed"), count(observations, "lots_seen"),
+        count(writes.where("action = 'insert'"), "lots_appended"), count(logged, "lot_price_rows"),
+    ]).groupBy("cycle_id").pivot("name", ["written", "processed", "lots_seen", "lots_appended", "lot_price_rows"]).sum("value").fillna(0)
+    # a cycle counts as applied from here on
+    stats = record_cycles(store, counts.withColumn("skipped", F.col("written") - F.col("processed")), cycles)
+    discard(spark, made)
+    return stats
+
+
+def record_cycles(store: Store, counts: DataFrame, cycles: list[int]) -> list[dict]:
+    """Write the counters of ``cycles``, replacing any they had; cycles without a sale get zeros."""
+    every = store.spark.range(1).select(F.explode(F.array(*[F.lit(c).cast("long") for c in cycles])).alias("cycle_id"))
+    rows = every.join(counts, "cycle_id", "left").fillna(0).select(*CYCLE_STATS.fieldNames())
+    stats = [row.asDict() for row in rows.orderBy("cycle_id").collect()]  # one row per cycle
+    table = store.spark.createDataFrame(stats, CYCLE_STATS).withColumn("cycle", F.col("cycle_id"))
+    table.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("cycle").parquet(store.path("cycle_stats"))
     return stats
 
 
@@ -175,9 +152,8 @@ def sync_landed_cycles(
 ) -> list[dict]:
     """Apply every landed cycle after the newest applied one, in ascending order.
 
-    ``again_from`` names the first cycle to apply again, with all that follow.
-    What does not depend on the store is prepared for all cycles in one pass.
-    A failed cycle has no counters and is passed over.
+    ``again_from`` names the first cycle to apply again, with all that follow.  A failed cycle has no counters and is
+    passed over.  Afterwards the store's steps are merged if they have become many.
     """
     done = newest_applied(store)
     cycles = landed.routed.select("cycle_id").distinct()
@@ -186,22 +162,15 @@ def sync_landed_cycles(
     todo = sorted(r[0] for r in cycles.collect())
     if not todo:
         return []
-    prepared = PreparedCycles(store.spark, landed, todo, allow, limit)
-    out = []
-    try:
-        for cycle in todo:
-            try:
-                out.append(apply_cycle(store, prepared, cycle))
-            except CycleFailed:
-                continue
-    finally:
-        prepared.release(store.spark)
-    return out
+    stats = apply_cycles(store, landed, todo, allow, limit)
+    for name in STORED:
+        store.compact(name)
+    return stats
 
 
 def cap_sales(spark: SparkSession, folder: str, limit: int = 20) -> DataFrame:
     """The first ``limit`` listed sales of each landed cycle in page order: what a capped sync would process."""
-    return select_sales(Landed(spark, folder).sales, limit=limit)
+    return select_sales(lot_ops.distinct_keys(Landed(spark, folder).sales), limit=limit)
 
 
 def sync_cycles(spark: SparkSession, folder: str, allow: DataFrame | None = None, limit: int | None = None) -> DataFrame:

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.functions import is_blank
-from gavel.operators import extract, prices, reports, stored
+from gavel.operators import extract, folds, prices, reports, stored
 from gavel.operators import lots as lot_ops
 from gavel.plans.landed import Landed
 from gavel.schemas import AUCTION_COLUMNS, LOT_KEY, LOT_STORE_COLUMNS
-from gavel.session import job_folder, materialize
+from gavel.session import discard, job_folder, materialize
 from gavel.sinks.exports import write_json_lines
 from gavel.sinks.store import CAUGHT_UP, Store, with_auctioneer, write_by_cycle
 from gavel.sources.tables import read_table, table_path
@@ -85,11 +85,12 @@ def ingest_auction_list(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- lots ------------------------------------------------------------------
-def first_storage_rows(rows: DataFrame) -> DataFrame:
-    """One storage row per lot key: the first by page fetch time, page url and link position."""
+def first_storage_rows(rows: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """One storage row per lot key (and ``by``): the first by page fetch time, page url and link position."""
+    keys = [*(by or []), *LOT_KEY]
     rest = [c for c in LOT_STORE_COLUMNS if c not in LOT_KEY]
-    best = rows.groupBy(*LOT_KEY).agg(F.min(F.struct("fetched_at", "page_url", "pos", *rest)).alias("r"))
-    return best.select(*LOT_KEY, *[F.col(f"r.{c}").alias(c) for c in rest]).select(*LOT_STORE_COLUMNS)
+    best = rows.groupBy(*keys).agg(F.min(F.struct("fetched_at", "page_url", "pos", *rest)).alias("r"))
+    return best.select(*keys, *[F.col(f"r.{c}").alias(c) for c in rest]).select(*(by or []), *LOT_STORE_COLUMNS)
 
 
 def upsert_lots_into(store: Store, landed: Landed, cycle: int) -> None:
@@ -171,15 +172,26 @@ def ingest_auction_lots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- prices ----------------------------------------------------------------
-def append_lot_prices_into(store: Store, landed: Landed, cycle: int) -> None:
-    """Make the cycle's changed bids that cycle's rows of the price log.
+def log_bids(store: Store, observations: DataFrame, cycles: list[int]) -> None:
+    """Make the changed bids of ``cycles`` those cycles' rows of the price log.
 
-    Readings compare only with stored rows of lower cycles, so a re-run of the
-    cycle replaces its rows with the same ones.
+    What a lot showed last comes from the store's index of newest bids, not from the log, so a cycle costs as much as
+    its lots, however long the log has become.  Readings compare only with rows of lower cycles, so running cycles
+    again replaces their rows with the same ones.
     """
-    before = store.read("lot_prices", before=cycle).where(F.col("cycle_id") < cycle)
-    changed = prices.changed_bids(landed.observations.where(F.col("cycle_id") == cycle), before)
-    store.write("lot_prices", cycle, with_auctioneer(changed, "lot_prices"))
+    made: list[str] = []
+    seen = observations.select(*LOT_KEY).distinct()
+    recorded = store.newest_bids(cycles[0]).join(seen, LOT_KEY, "left_semi")
+    logged = materialize(folds.logged_bids(observations, recorded), "logged-bids", made=made)
+    step = F.col("cycle_id").alias("step")
+    store.write_steps("lot_prices", with_auctioneer(logged, "lot_prices").select("*", step), cycles)
+    store.write_steps("newest_bids", folds.newest_rows(logged.select("*", step), ["step"]), cycles)
+    discard(store.spark, made)
+
+
+def append_lot_prices_into(store: Store, landed: Landed, cycle: int) -> None:
+    """Make the cycle's changed bids that cycle's rows of the price log."""
+    log_bids(store, landed.observations.where(F.col("cycle_id") == cycle), [cycle])
 
 
 def append_lot_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,13 +202,18 @@ def append_lot_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catch_up_price_log_into(store: Store, observations: DataFrame) -> None:
-    """Append the rows that fold pending observations into the stored price log.
+    """Append the rows that fold pending observations into the stored price log, each cycle's as a step of its own.
 
     A re-run after the append adds nothing: every key then starts from a row
     at or above the observations' cycles.
     """
-    rows = prices.catch_up_price_log(store.read("lot_prices"), observations)
-    store.write("lot_prices", CAUGHT_UP, with_auctioneer(rows, "lot_prices"), mode="append")
+    made: list[str] = []
+    rows = materialize(with_auctioneer(prices.catch_up_price_log(store.read("lot_prices"), observations), "lot_prices"), "caught-up", made=made)
+    steps = [r[0] - CAUGHT_UP for r in rows.select("cycle_id").distinct().collect()]
+    store.write_steps("lot_prices", rows.withColumn("step", F.col("cycle_id") - CAUGHT_UP), steps, mode="append")
+    if indexed := store.steps("newest_bids"):
+        store.index_bids(indexed[0] + 1)
+    discard(store.spark, made)
 
 
 # -- the live view ----------------------------------------------------------

@@ -160,22 +160,21 @@ def contents(store):
     return [spark_rows(df) for df in (*tables, cycle_stats(store))]
 
 
-@pytest.mark.parametrize("stopped_before", ["lots", "lot_prices", "cycle_stats"])
-def test_a_stopped_cycle_is_finished_with_the_same_counters(spark, monkeypatch, stopped_before):
+@pytest.mark.parametrize("stopped_before", ["lots", "lot_prices", "newest_bids", "cycle_stats"])
+def test_stopped_cycles_are_finished_with_the_same_counters(spark, monkeypatch, stopped_before):
     expected, _, landed = run(spark, scenario_rows())
     store = Store(spark, job_folder(spark, "stopped"))
-    write = Store.write
+    write = Store.write_steps
 
-    def stop(self, name, step, rows, mode="overwrite"):
+    def stop(self, name, rows, steps, mode="overwrite"):
         if name == stopped_before:
             raise KeyboardInterrupt
-        write(self, name, step, rows, mode)
+        write(self, name, rows, steps, mode)
 
     with monkeypatch.context() as patched:
-        patched.setattr(Store, "write", stop)
+        patched.setattr(Store, "write_steps", stop)
         if stopped_before == "cycle_stats":
-            patched.setattr("gavel.plans.sync.one_row_each", lambda measures: 1 / 0)
-            patched.setattr(Store, "write", write)
+            patched.setattr("gavel.plans.sync.record_cycles", lambda *_: 1 / 0)
         with pytest.raises((KeyboardInterrupt, ZeroDivisionError)):
             sync_landed_cycles(store, landed)
     assert cycle_stats(store).count() == 0
