@@ -1,14 +1,16 @@
 """Jobs over the stored tables of one data folder.
 
 Each function takes a session and the folder holding the Parquet tables and
-returns the job's result as a DataFrame (nothing is collected).
+returns the job's result as a DataFrame.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gavel.operators import prices, stored
+from gavel.sources import tables
 from gavel.sources.tables import read_table
 
 
@@ -112,14 +114,10 @@ def sale_totals(spark: SparkSession, folder: str) -> DataFrame:
 def scan_stored(spark: SparkSession, folder: str) -> DataFrame:
     """Stored price rows of the watched sales (each with its stored auctioneer).
 
-    The chosen (auctioneer, auction_id) pairs come from auction_state rows whose
-    id is on the watch list; they are applied with a left semi-join, so
-    repeated parameters never repeat stored rows.
+    The watch list is a short list that people keep, so its sales are looked up first and their ids become filters of
+    the scan.
     """
-    from gavel.sources.tables import scan_stored_by_table
-
-    watched = read_table(spark, folder, "watchlist").select("auction_id")
-    pairs = read_table(spark, folder, "auction_state").join(watched, "auction_id", "left_semi").select(
-        "auctioneer", "auction_id"
-    )
-    return scan_stored_by_table(read_table(spark, folder, "lot_prices"), pairs)
+    watched = read_table(spark, folder, "watchlist").select("auction_id").distinct()
+    sales = read_table(spark, folder, "auction_state").join(watched, "auction_id", "left_semi")
+    pairs = sales.where(F.col("auctioneer").isNotNull()).select("auctioneer", "auction_id").distinct()
+    return tables.scan_stored(read_table(spark, folder, "lot_prices"), [tuple(row) for row in pairs.collect()])

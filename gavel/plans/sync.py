@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 
 from gavel.operators import folds
 from gavel.operators import lots as lot_ops
+from gavel.operators import prices
 from gavel.plans.landed import Landed
 from gavel.plans.writes import catch_up_price_log_into, first_storage_rows, log_bids, new_store, refresh_live_view_into
 from gavel.schemas import AUCTION_COLUMNS, LOT_KEY
@@ -148,12 +149,12 @@ def record_cycles(store: Store, counts: DataFrame, cycles: list[int]) -> list[di
 
 
 def sync_landed_cycles(
-    store: Store, landed: Landed, allow=None, limit: int | None = None, again_from: int | None = None
+    store: Store, landed: Landed, allow=None, limit: int | None = None, again_from: int | None = None, compact: bool = True
 ) -> list[dict]:
     """Apply every landed cycle after the newest applied one, in ascending order.
 
     ``again_from`` names the first cycle to apply again, with all that follow.  A failed cycle has no counters and is
-    passed over.  Afterwards the store's steps are merged if they have become many.
+    passed over.  Afterwards the store's steps are merged if they have become many (``compact``).
     """
     done = newest_applied(store)
     cycles = landed.routed.select("cycle_id").distinct()
@@ -163,7 +164,7 @@ def sync_landed_cycles(
     if not todo:
         return []
     stats = apply_cycles(store, landed, todo, allow, limit)
-    for name in STORED:
+    for name in STORED if compact else ():
         store.compact(name)
     return stats
 
@@ -198,3 +199,51 @@ def bring_up_to_date(spark: SparkSession, folder: str) -> DataFrame:
     view = bring_up_to_date_into(new_store(spark, folder), landed, read_table(spark, folder, "bid_observations"))
     landed.release()
     return view
+
+
+def live_view_changes_into(store: Store, landed: Landed, observations: DataFrame) -> DataFrame:
+    """Bring the store up to date; returns what changed in the live view, stored for its readers.
+
+    One row per lot that was added, dropped or shown differently, with the new view's values (of a dropped lot, the old
+    ones) and the bid shown before.  Readers that apply these rows need not load the whole view.
+    """
+    old = materialize(prices.live_lot_prices(store.read("lots"), store.read("auction_state"), store.read("lot_prices")), "old-view")
+    new = bring_up_to_date_into(store, landed, observations)
+    shown = [c for c in new.columns if c not in LOT_KEY]
+    side = lambda view, name: view.select(*LOT_KEY, F.struct(*shown).alias(name))
+    both = side(old, "old").join(side(new, "new"), LOT_KEY, "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    change = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
+    path = store.path("live_view_changes")
+    changes = both.select(
+        *LOT_KEY, change.alias("change"), F.coalesce("new", "old").alias("row"), F.col("old.latest_bid").alias("old_bid")
+    ).select(*LOT_KEY, "change", *[f"row.{c}" for c in shown], "old_bid")
+    changes.write.mode("overwrite").parquet(path)
+    return store.spark.read.schema(changes.schema).parquet(path)
+
+
+def live_view_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What bringing the folder's tables up to date changes in the latest bids on lots of live auctions."""
+    landed = Landed(spark, folder, checkpointed=True)
+    changes = live_view_changes_into(new_store(spark, folder), landed, read_table(spark, folder, "bid_observations"))
+    landed.release()
+    return changes.select(*LOT_KEY, "change", "auction_title", "lot_title", "image_url", "location", "lot_url",
+                          "latest_bid", "last_updated", "old_bid")
+
+
+def compact_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply everything that is pending, each cycle as a write of its own, then merge the writes.
+
+    Returns per stored table its rows and how many files a full read opens before and after.
+    """
+    store, landed = new_store(spark, folder), Landed(spark, folder, checkpointed=True)
+    catch_up_price_log_into(store, read_table(spark, folder, "bid_observations"))
+    sync_landed_cycles(store, landed, compact=False)
+    landed.release()
+    names = ("auction_state", "lots", "lot_prices")
+    before = {name: store.files(name) for name in names}
+    for name in STORED:
+        store.compact(name, whole=True)
+    one = lambda name: store.read(name).agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(name).alias("table_name"), "rows", F.lit(before[name]).cast("long").alias("files_before"),
+        F.lit(store.files(name)).cast("long").alias("files_after"))
+    return reduce(DataFrame.unionByName, map(one, names))

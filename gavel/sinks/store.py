@@ -241,9 +241,10 @@ class Store:
             self.write(name, step, rows)
 
     def snapshot(self, folder: str) -> None:
-        """Write all tables as they stand to a new folder, for a store to start from."""
-        for name in (*KEYS, "lot_prices"):
+        """Write all tables as they stand to a new folder, for a store to start from; the log lies by auction."""
+        for name in KEYS:
             self.read(name).hint("rebalance").write.parquet(table_path(folder, name))
+        write_by_auction(self.read("lot_prices"), table_path(folder, "lot_prices"))
 
 
 def with_auctioneer(rows: DataFrame, table: str) -> DataFrame:
@@ -262,3 +263,14 @@ def with_auctioneer(rows: DataFrame, table: str) -> DataFrame:
 def write_by_cycle(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a table partitioned by cycle_id; each cycle takes as many tasks as its size needs."""
     df.hint("rebalance", "cycle_id").write.mode(mode).partitionBy("cycle_id").parquet(path)
+
+
+def write_by_auction(prices: DataFrame, path: str) -> None:
+    """Write price rows so that a read of a few auctions skips most of the table.
+
+    Rows lie in order of auction and lot, so each row group spans few auctions, and Bloom filters tell the row groups
+    without a wanted id.  An auction larger than a file spans several, cut between its lots.
+    """
+    order = ["auction_id", "lot_id", "cycle_id"]
+    prices.repartitionByRange(*order).sortWithinPartitions(*order).write.option(
+        "parquet.bloom.filter.enabled#auction_id", "true").option("parquet.bloom.filter.expected.ndv#auction_id", "10000").parquet(path)

@@ -27,14 +27,6 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "raw_pages")
 
 
-def read_pages_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed pages as a stream of Parquet files with the declared schema."""
-    reader = spark.readStream.schema(schemas.RAW_PAGES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
-
-
 def scan_stored(
     prices: DataFrame,
     sales: list[tuple[str, str]],
@@ -44,8 +36,9 @@ def scan_stored(
 
     Matching is on exact strings.  Repeated parameters do not repeat rows
     (they are de-duplicated before the semi-join); repeated stored rows stay.
-    The pairs become one OR of equalities, which Parquet can push down as
-    min/max filters, and a small literal IN list for the lot ids.
+    The ids stand in the scan's own filters, so Parquet skips row groups whose
+    smallest and largest id or Bloom filter rule them out; a log written with
+    ``write_by_auction`` is laid out for that.
     """
     pairs = sorted(set(sales))
     if not pairs:
@@ -54,7 +47,7 @@ def scan_stored(
     for auctioneer, auction_id in pairs:
         cond = (F.col("auctioneer") == F.lit(auctioneer)) & (F.col("auction_id") == F.lit(auction_id))
         match = cond if match is None else (match | cond)
-    out = prices.where(match)
+    out = prices.where(F.col("auction_id").isin(sorted({auction_id for _, auction_id in pairs})) & match)
     if lot_ids:
         out = out.where(F.col("lot_id").isin(sorted(set(lot_ids))))
     return out

@@ -98,3 +98,49 @@ def test_bid_percentiles_follow_the_rank_definition(spark):
         assert got[auctioneer]["lots"] == n
         assert math.isclose(got[auctioneer]["median_bid"], exact(0.5), rel_tol=0.01)
         assert math.isclose(got[auctioneer]["p90_bid"], exact(0.9), rel_tol=0.01)
+
+
+def test_a_scan_of_few_auctions_skips_most_of_a_log_written_by_auction(spark, tmp_path):
+    import pyarrow.dataset as ds
+
+    from gavel.schemas import LOT_PRICES
+    from gavel.sinks.store import write_by_auction
+
+    # Made-up price rows: 400 auctions in mixed order.
+    rows = spark.range(40_000).selectExpr(
+        "'Acme' auctioneer", "cast(id * 7919 % 400 as string) auction_id", "cast(id as string) lot_id", "1D bid",
+        "timestamp'2026-05-04' scraped_at", "id % 5 cycle_id")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as if the log filled eight files
+    write_by_auction(rows, f"{tmp_path}/log")
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    found = scan_stored(spark.read.schema(LOT_PRICES).parquet(f"{tmp_path}/log"), [("Acme", "17"), ("Acme", "20")])
+    assert "In(auction_id, [17,20])" in found._jdf.queryExecution().toString()
+    assert found.count() == 200
+    groups = [g for part in ds.dataset(f"{tmp_path}/log").get_fragments() for g in part.row_groups]
+    wanted = [g for g in groups if any(g.statistics["auction_id"]["min"] <= a <= g.statistics["auction_id"]["max"] for a in ("17", "20"))]
+    assert len(groups) >= 4 and len(wanted) <= 2
+
+
+def test_rows_without_an_auctioneer_are_listed(spark):
+    from gavel.operators.stored import validate_lot_keys
+
+    t = datetime(2026, 5, 4, 8, 0)
+    # Made-up rows: names missing, empty, blank and present, and one missing twice.
+    rows = [(None, "1", "a", 1.0, t, 1), (None, "1", "a", 1.0, t, 1), ("", "1", "b", 1.0, t, 1), (" ", "1", "c", 1.0, t, 1), ("A", "1", "d", 1.0, t, 1)]
+    found = validate_lot_keys({"lot_prices": spark.createDataFrame(rows, PRICES_DDL)}).collect()
+    assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, [
+        ("lot_prices", None, "1", "a"), ("lot_prices", None, "1", "a"), ("lot_prices", "", "1", "b")]))
+
+
+def test_sale_totals_on_worked_rows(spark):
+    from gavel.operators.prices import sale_totals
+
+    t = lambda second: datetime(2026, 5, 4, 8, 0, second)
+    # Made-up rows: a tie for the dearest lot, a bid that vanished, a lot without prices, a sale without bids.
+    prices = spark.createDataFrame([
+        ("A", "1", "b", 5.0, t(1), 1), ("A", "1", "a", 5.0, t(1), 1), ("A", "1", "c", 9.0, t(1), 1), ("A", "1", "c", None, t(2), 2),
+        ("A", "1", "c", None, t(2), 2)], PRICES_DDL)
+    pending = spark.createDataFrame([("A", "1", "b", 4.0, t(3), 3), ("B", "2", "z", None, t(3), 3)], PRICES_DDL)
+    lots = spark.createDataFrame([("A", "1", "d")], "auctioneer string, auction_id string, lot_id string")
+    found = {r.auction_id: tuple(r)[2:] for r in sale_totals(lots, prices, pending).collect()}
+    assert found == {"1": (4, 2, 9.0, "a", 5.0), "2": (1, 0, None, None, None)}

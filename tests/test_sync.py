@@ -198,6 +198,87 @@ def test_late_pages_are_folded_in(spark):
     assert contents(store) == contents(expected)
 
 
+def test_a_page_delivered_again_replays_nothing(spark, monkeypatch):
+    from gavel.streaming import sync_stream
+
+    rows = scenario_rows()
+    frame = lambda part: spark.createDataFrame(part, P.RAW_PAGES_DDL)
+    store = Store(spark, job_folder(spark, "again"))
+    sync_stream.apply_pages_batch(frame(rows), store, settle=False)
+    files = set(spark.read.parquet(store.path("landed_pages")).inputFiles())
+    assert sync_stream.apply_pages_batch(frame(rows[:4]), store, settle=False) == []
+    assert set(spark.read.parquet(store.path("landed_pages")).inputFiles()) == files
+
+    # A stop between landing a late page and applying it: the same batch comes again.
+    late = [r for r in rows if r[0] == 1 and "AuctionLots" in r[2]]
+    expected, _, _ = run(spark, rows)
+    store = Store(spark, job_folder(spark, "stopped-late"))
+    sync_stream.apply_pages_batch(frame([r for r in rows if r not in late]), store, settle=False)
+    with monkeypatch.context() as patched:
+        patched.setattr(sync_stream, "apply_ready_cycles", lambda *_, **__: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            sync_stream.apply_pages_batch(frame(late), store, settle=False)
+    sync_stream.apply_pages_batch(frame(late), store, settle=False)
+    assert contents(store) == contents(expected)
+
+
+def test_changes_of_the_live_view_lead_from_the_old_to_the_new(spark, sf0001):
+    from gavel.plans.stored_reports import live_lot_prices
+    from gavel.plans.sync import live_view_changes_into
+    from gavel.plans.writes import new_store
+    from gavel.sources.tables import read_table
+
+    store, landed = new_store(spark, sf0001), Landed(spark, sf0001, checkpointed=True)
+    readings = read_table(spark, sf0001, "bid_observations")
+    key = lambda row: (row["auctioneer"], row["auction_id"], row["lot_id"])
+    view = {key(r): r.asDict() for r in live_lot_prices(spark, sf0001).collect()}
+    changes = [r.asDict() for r in live_view_changes_into(store, landed, readings).collect()]
+    for row in changes:
+        old = view.pop(key(row), None)
+        assert row.pop("old_bid") == (old and old["latest_bid"])
+        change = row.pop("change")
+        assert (old is None) == (change == "insert")
+        if change != "delete":
+            view[key(row)] = row
+    new = spark.read.parquet(store.path("live_lot_prices")).collect()
+    assert changes and view == {key(r): r.asDict() for r in new}
+    assert live_view_changes_into(store, landed, readings).count() == 0
+
+
+def test_merging_the_store_keeps_its_rows(spark, sf0001):
+    from gavel.plans.sync import compact_store
+    from gavel.plans.writes import catch_up_price_log_into, new_store
+    from gavel.sources.tables import read_table
+
+    store, landed = new_store(spark, sf0001), Landed(spark, sf0001, checkpointed=True)
+    catch_up_price_log_into(store, read_table(spark, sf0001, "bid_observations"))
+    sync_landed_cycles(store, landed)
+    report = {r.table_name: r for r in compact_store(spark, sf0001).collect()}
+    for name in ("auction_state", "lots", "lot_prices"):
+        assert report[name].rows == store.read(name).count()
+        assert report[name].files_after == 2 < report[name].files_before
+    assert report["lot_prices"].files_before > 40
+
+
+def test_a_cap_counts_repeated_cards_once(spark, tmp_path):
+    from gavel.plans.sync import cap_sales
+
+    cards = [P.card(a, a, "Acme") for a in ("30", "30", "10", "20")]
+    spark.createDataFrame(cycle_pages(1, cards, None, {}), P.RAW_PAGES_DDL).write.parquet(f"{tmp_path}/raw_pages.parquet")
+    assert sorted(r.auction_id for r in cap_sales(spark, str(tmp_path), 2).collect()) == ["10", "30"]
+
+
+def test_every_reason_to_skip_a_sale(spark):
+    from gavel.operators.lots import eligible_sales
+
+    cards = [P.card("1", "a", "Acme"), P.card("2", "b", None), P.card("3x", "c", "Acme"), P.card("4", "d", "Acme"), P.card("5", "e", " ")]
+    landed = Landed(spark, "unused", pages=spark.createDataFrame(
+        cycle_pages(1, cards, None, {}) + [(1, P.at(1, 2), P.lots_url("1"), 200, P.lots_page("a", [P.lot_link("1", "x", 1, "X", "$1")]))],
+        P.RAW_PAGES_DDL))
+    reasons = {r.auction_id: r.skip_reason for r in eligible_sales(landed.sales, landed.lots).collect()}
+    assert reasons == {"1": None, "2": "no_auctioneer", "3x": "bad_id", "4": "no_lots", "5": "no_auctioneer"}
+
+
 def test_bring_up_to_date_twice_gives_the_same_view(spark):
     store = Store(spark, job_folder(spark, "current"))
     landed = Landed(spark, "unused", pages=spark.createDataFrame(scenario_rows(), P.RAW_PAGES_DDL), checkpointed=True)
