@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavel.llm.text import map_text
-from gavel.session import materialize
+from gavel.session import discard, materialize
 
 KINDS = ["assign", "access", "hex", "format"]
 ASSIGN = re.compile(
@@ -64,7 +64,7 @@ def symbols(value: str) -> str:
 
 
 EVIDENCE = log(10_000)  # how many times likelier a string must be as a credential, since most strings are none
-FEW = 40  # strings of a kind up to which each is judged by an automaton of all others
+FOLDS = 10  # parts in which labelled strings are held back to set the limits
 CLASS_SIZE = {"9": 10, "a": 6, "z": 20, "A": 6, "Z": 20}
 END = ""
 
@@ -202,14 +202,12 @@ def fit_formats(labelled: dict[str, list[str]], words: list[str], miss: float =
     formats = {}
     for kind, values in labelled.items():
         values = [v.rstrip(".") or v for v in values]  # a full stop behind a credential ends the sentence
-        if len(values) > FEW:
-            automaton, judged = infer(values[::2]), values[1::2]
-            own = [automaton.likelihood(v) for v in judged]
-        else:
-            automaton, judged = infer(values), values
-            own = [infer(values[:k] + values[k + 1 :] or values).likelihood(v) for k, v in enumerate(values)]
-        gains = [a - plain.likelihood(v) for a, v in zip(own, judged)]
-        part = max(miss, 1 / (len(judged) + 1))
+        automaton, folds, own = infer(values), min(len(values), FOLDS), [0.0] * len(values)
+        for k in range(folds):  # each string is judged by an automaton that has not seen it
+            others = infer([v for i, v in enumerate(values) if i % folds != k] or values)
+            own[k::folds] = [others.likelihood(v) for v in values[k::folds]]
+        gains = [a - plain.likelihood(v) for a, v in zip(own, values)]
+        part = max(miss, 1 / (len(values) + 1))
         automaton.limit, automaton.floor = max(0.0, float(np.quantile(gains, part))), float(np.quantile(own, part))
         automaton.signs = "".join(sorted({c for v in values for c in v if not c.isalnum()}))
         automaton.shortest = min(map(len, values))
@@ -249,11 +247,13 @@ def find_secrets(docs: DataFrame, sample_strings: int = 400) -> DataFrame:
         kinds, values = zip(*(r for r in rows if r[1] is not None)) if rows - {("word", None)} else ((), ())
         return pa.RecordBatch.from_arrays([pa.array(kinds, pa.string()), pa.array(values, pa.string())], ["kind", "value"])
 
-    values = materialize(map_text(docs.select("text"), scan, "kind string, value string").distinct(), "secret-strings")
+    made: list[str] = []
+    values = materialize(map_text(docs.select("text"), scan, "kind string, value string").distinct(), "secret-strings", made=made)
     sample: dict[str, list[str]] = defaultdict(list)
     for kind in (*KINDS[:3], "word"):
         chosen = values.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(sample_strings)
         sample[kind] = [r.value for r in chosen.collect()]  # bounded by sample_strings
+    discard(docs.sparkSession, made)  # credentials stay nowhere but in the result
     words = sample.pop("word")
     formats, plain = fit_formats({k: v for k, v in sample.items() if v}, words)
     model = docs.sparkSession.sparkContext.broadcast((list(formats.values()), plain))  # a few small automata
