@@ -18,9 +18,11 @@ as no site.  Repeated rows of one document are treated alike.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gavel.session import materialize
+
 MARGIN = 0.25  # relative distance from the limit within which an estimate is checked exactly
 LONG = r"^[\x20\x09-\x0D]*+(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++){50}[^\x20\x09-\x0D]"  # over 50 words
 
@@ -37,6 +39,13 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
+def _marks(places: Column) -> Column:
+    """One byte per line up to the last of the ordered places: 1 at each place, 0 between them."""
+    before = F.concat(F.array(F.lit(-1)), places)
+    steps = F.zip_with(places, F.slice(before, F.lit(1), F.size(places)), lambda a, b: F.concat(F.repeat(F.lit("0"), a - b - 1), F.lit("1")))
+    return F.array_join(steps, "").cast("binary")
+
+
 def spread_lines(docs: DataFrame, min_sites: int) -> DataFrame:
     """Hashes (``line``) of all lines on at least ``min_sites`` distinct sites, and of long lines in several documents."""
     lines = _lines(docs).select("line", "site", F.when(F.col("long"), F.xxhash64("doc_id", "_text")).alias("holder"))
@@ -62,25 +71,30 @@ def spread_lines(docs: DataFrame, min_sites: int) -> DataFrame:
 def remove_boilerplate(docs: DataFrame, min_sites: int = 3) -> DataFrame:
     """All documents, in their own columns, without later copies of lines that stand on ``min_sites`` sites or more.
 
-    Later copies of lines of over 50 words go from two documents on.  ``n_chars``, where there is one, follows the new text.  ``removed_lines``
-    counts what went from each document.
+    Later copies of lines of over 50 words go from two documents on.  ``n_chars``,
+    where there is one, follows the new text.  ``removed_lines`` counts what went
+    from each document.
     """
-    found = _lines(docs).join(spread_lines(docs, min_sites), "line")
+    # joins of stored tables can split the rows of a very common line over many tasks; joins with an aggregate can't
+    spread = materialize(spread_lines(docs, min_sites), "spread-lines")
+    found = materialize(_lines(docs).select("doc_id", "_text", "position", "line").join(spread, "line"), "found-lines")
     place = F.struct("doc_id", "_text", "position")
-    first = found.groupBy("line").agg(F.min(place).alias("first"))
+    first = materialize(found.groupBy("line").agg(F.min(place).alias("first")), "first-lines")
     drop = (
         found.join(first, "line")
         .where(~place.eqNullSafe(F.col("first")))
         .groupBy(F.col("doc_id").alias("_doc"), "_text")
-        .agg(F.collect_set("position").alias("_drop"))
+        .agg(F.sort_array(F.collect_set("position")).alias("places"))
+        .select("_doc", "_text", F.size("places").alias("_dropped"), _marks(F.col("places")).alias("_marks"))
     )
     keyed = docs.drop("removed_lines").select(F.struct("*").alias("row"), F.xxhash64("text").alias("hash"))
     joined = keyed.join(drop, F.col("row.doc_id").eqNullSafe(F.col("_doc")) & (F.col("hash") == F.col("_text")), "left")
-    changed = F.col("_drop").isNotNull()
-    kept = F.array_join(F.filter(F.split("row.text", "\n", -1), lambda _, k: ~F.array_contains("_drop", k)), "\n")
+    changed = F.col("_dropped").isNotNull()
+    stays = lambda _, k: F.substring("_marks", k + 1, F.lit(1)) != F.lit(b"1")
+    kept = F.array_join(F.filter(F.split("row.text", "\n", -1), stays), "\n")
     out = joined.select(
         F.col("row").withField("text", F.when(changed, kept).otherwise(F.col("row.text"))).alias("row"),
-        F.when(changed, F.size("_drop")).otherwise(0).alias("removed_lines")).select("row.*", "removed_lines")
+        F.coalesce("_dropped", F.lit(0)).alias("removed_lines")).select("row.*", "removed_lines")
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         out = out.withColumn("n_chars", F.when(F.col("removed_lines") > 0, length).otherwise(F.col("n_chars")))
