@@ -8,9 +8,9 @@ agree in a band of registers become neighbours.
 A band shared by thousands of near copies is never expanded into pairs.  Every
 member is compared with the band's pivot, the member with most neighbours.  Two
 sets of which one is not linked with the pivot can only be linked if they share
-more than a part of their *differences* from it, so a join on the rarest
-differences finds all of those links.  Links are confirmed on full sets and
-joined to components.
+more than a part of their *differences* from it.  So a join on the rarest
+differences finds the links between sets that no pivot has connected yet.  Links
+are confirmed on full sets and joined to components.
 
 Documents with equal shingle sets count as one until the end.  Rows that share
 a doc_id count as one document.  Null texts and texts without words have no
@@ -132,37 +132,50 @@ def compare(pairs: DataFrame, shingles: DataFrame, threshold: float) -> DataFram
         differ, "pivot long, set_id long, n_own long, n_pivot long, differences array<long>, linked boolean")
 
 
-def side_pairs(compared: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of members of one pivot that may be linked although one of them is not linked with the pivot.
+def side_pairs(compared: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of members of one pivot that may be linked although nothing connects them yet.
 
+    ``labels`` (node, label) are the components of the links found so far.  Members
+    linked with the pivot are connected through it, so one of each pair is not.
     Sets x and y are linked if their difference has at most r (|x| + |y|)
     shingles, r = (1 - t) / (1 + t).  If y is not linked with the pivot, x and y
     must share more than (1 - r) / 2 of x's differences from the pivot, and at
     least half of what y's differences have over the bound.  So, in one order of
-    all differences, rarest first, the leading parts of both must meet, and from
-    where they first meet enough must be left in both.
+    all differences, the leading parts of both must meet, and from where they
+    first meet enough must be left in both.
+
+    Differences that only one component has come first in that order.  They fill
+    the leading parts and meet nothing new, so a second family of near copies
+    around the pivot costs no pairs among its own members.
     """
     r = (1 - threshold) / (1 + threshold)
     loose = compared.where(~F.col("linked")).select("pivot").distinct()
     crowd = compared.groupBy("pivot").count().where("count > 1").join(loose, "pivot").select("pivot")
     size = F.size("differences")
     over = size - r * (F.col("n_own") + F.col("n_pivot"))
-    rows = compared.join(crowd, "pivot").select(
-        "pivot", "set_id", "linked", "n_own", size.alias("size"), F.explode("differences").alias("odd"),
+    rows = compared.join(crowd, "pivot").join(labels, F.col("set_id") == F.col("node"), "left").select(
+        "pivot", "set_id", "linked", "n_own", F.coalesce("label", "set_id").alias("label"), size.alias("size"),
+        F.explode("differences").alias("odd"),
         (size - F.floor(size * (1 - r) / 2 - 1e-6)).alias("lead"),
         (size - F.greatest(F.ceil(over / 2 - 1e-6), F.lit(1)) + 1).alias("loose_lead"))
-    often = rows.groupBy("pivot", "odd").count().where("count > 1")
-    # differences that one set alone has come first in the order but meet nothing, so they are only counted
-    order = Window.partitionBy("pivot", "set_id").orderBy("count", "odd")
-    ranked = rows.join(often, ["pivot", "odd"], "left").fillna(1, "count").withColumn("nth", F.row_number().over(order)).where("count > 1")
-    part = lambda rows, name: rows.select(
-        "pivot", "odd", F.col("set_id").alias(name), F.col("n_own").alias(f"n_{name}"), F.col("size").alias(f"size_{name}"),
-        (F.col("size") - F.col("nth") + 1).alias(f"left_{name}"))
-    x, y = part(ranked.where("nth <= lead"), "x"), part(ranked.where("not linked and nth <= loose_lead"), "y")
-    needed = (F.col("size_x") + F.col("size_y") - r * (F.col("n_x") + F.col("n_y"))) / 2 - 1e-6
-    meets = (F.col("x") != F.col("y")) & (F.least("left_x", "left_y") >= needed)
-    return x.join(y, ["pivot", "odd"]).where(meets).select(
-        F.least("x", "y").alias("pivot"), F.greatest("x", "y").alias("set_id")).distinct()
+    held = rows.groupBy("pivot", "odd", "label").count()
+    mixed = held.groupBy("pivot", "odd").agg(
+        F.sum("count").alias("count"), F.max(F.struct("count", "label"))["label"].alias("major"), F.count("*").alias("labels")
+    ).where("labels > 1").drop("labels")
+    order = Window.partitionBy("pivot", "set_id").orderBy(F.col("count").asc_nulls_first(), "odd")
+    ranked = rows.join(mixed, ["pivot", "odd"], "left").withColumn("nth", F.row_number().over(order))
+    leading = materialize(
+        ranked.where("count is not null and (nth <= lead or not linked and nth <= loose_lead)")
+        .withColumn("minor", F.col("label") != F.col("major")).drop("count", "major"), "leading")
+    part = lambda rows, name: rows.select("pivot", "odd", F.col("set_id").alias(name), *[
+        F.col(c).alias(f"{c}_{name}") for c in ("label", "n_own", "size")], (F.col("size") - F.col("nth") + 1).alias(f"left_{name}"))
+    needed = (F.col("size_x") + F.col("size_y") - r * (F.col("n_own_x") + F.col("n_own_y"))) / 2 - 1e-6
+    meets = (F.col("label_x") != F.col("label_y")) & (F.least("left_x", "left_y") >= needed)
+    x, y = leading.where("nth <= lead"), leading.where("not linked and nth <= loose_lead")
+    # of two sets with different labels, one at least lies outside the difference's largest component
+    meet = lambda x, y: part(x, "x").join(part(y, "y"), ["pivot", "odd"]).where(meets).select(
+        F.least("x", "y").alias("pivot"), F.greatest("x", "y").alias("set_id"))
+    return meet(x.where("minor"), y).union(meet(x.where("not minor"), y.where("minor"))).distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -204,11 +217,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> D
     texts = docs.select("doc_id", "text").join(wanted.hint("merge"), F.col("doc_id") == F.col("set_id"), "left_semi").dropDuplicates(["doc_id"])
     shingles = materialize(map_text(texts, full, "set_id long, shingles binary"), "shingles")
     compared = materialize(compare(pairs, shingles, threshold), "compared")
-    side = compare(side_pairs(compared, threshold), shingles, threshold)
-    links = compared.select("pivot", "set_id", "linked").union(side.select("pivot", "set_id", "linked")).where("linked")
-    labels = components(links.select(F.col("pivot").alias("a"), F.col("set_id").alias("b")))
-    groups = sets.select("digest", "set_id").join(labels, F.col("set_id") == F.col("node"), "left").select(
-        "digest", F.coalesce("label", "set_id").alias("component"))
+    labels = components(compared.where("linked").select(F.col("pivot").alias("a"), F.col("set_id").alias("b")))
+    side = compare(side_pairs(compared, labels, threshold), shingles, threshold).where("linked")
+    label_of = lambda name, to: labels.select(F.col("node").alias(name), F.col("label").alias(to))
+    across = side.join(label_of("pivot", "_a"), "pivot", "left").join(label_of("set_id", "_b"), "set_id", "left").select(
+        F.coalesce("_a", "pivot").alias("a"), F.coalesce("_b", "set_id").alias("b"))
+    joined = components(across).select(F.col("node").alias("component"), F.col("label").alias("_joined"))
+    groups = (
+        sets.select("digest", "set_id").join(label_of("set_id", "_label"), "set_id", "left")
+        .select("digest", F.coalesce("_label", "set_id").alias("component")).join(joined, "component", "left")
+        .select("digest", F.coalesce("_joined", "component").alias("component"))
+    )
     return (
         signed.select("doc_id", "n_shingles", "digest").join(groups, "digest", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
