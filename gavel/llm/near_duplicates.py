@@ -250,5 +250,6 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8)
     extra = rows.select("_row").join(first, "_row", "left_anti")
     repeated = rows.where("copies > 1").select("_row").join(first, "_row", "left_semi")
     marks = materialize(extra.withColumn("kept", F.lit(False)).union(repeated.withColumn("kept", F.lit(True))), "marks")
-    once = docs.join(marks.where("kept"), own == F.col("_row"), "left_semi").dropDuplicates(["doc_id", "text"])
-    return docs.join(marks, own == F.col("_row"), "left_anti").union(once)
+    stays = marks.where("kept")
+    once = docs.join(stays, own == stays["_row"], "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(marks, own == marks["_row"], "left_anti").union(once)
