@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gavel.session import materialize
+from gavel.session import discard, materialize
 
 WINDOW = 13
 LISTS = 3  # rarest terms of a window whose lists are met first; one changed word leaves two of them
@@ -87,10 +87,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, near: int = 10) -> Data
 
     ``exact`` says that the word lies in a whole window of the item, ``near`` that
     at least ``near`` of 13 words of the item stand there, up to one place apart.
+    The postings go once the passages are written.
     """
-    postings = materialize(index_terms(docs), "postings")
-    terms = materialize(item_terms(benchmark), "item-terms")
-    places = materialize(meeting_places(postings, materialize(rarest_terms(postings, terms), "rarest-terms")), "places")
+    made: list[str] = []
+    postings = materialize(index_terms(docs), "postings", made=made)
+    terms = materialize(item_terms(benchmark), "item-terms", made=made)
+    rarest = materialize(rarest_terms(postings, terms), "rarest-terms", made=made)
+    places = materialize(meeting_places(postings, rarest), "places", made=made)
     reach = F.sequence(F.greatest(F.col("offset") - WINDOW + 1, F.lit(0)), F.least(F.col("offset") + WINDOW, F.col("size")) - 1)
     expected = (
         places.select("doc", "item", "shift", F.explode(reach).alias("offset")).distinct()
@@ -104,13 +107,14 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, near: int = 10) -> Data
     run = Window.partitionBy("doc", "item", "shift", "run")
     # a word counts for its own shift and for the next, so words on two neighbouring shifts are counted together
     lane = Window.partitionBy("doc", "item", "lane").orderBy("offset").rangeBetween(0, WINDOW - 1)
-    return (
+    passages = materialize(
         met.withColumn("run", F.col("offset") - F.row_number().over(row))
         .withColumn("exact", F.count("*").over(run) >= F.least("size", F.lit(WINDOW)))
         .withColumn("lane", F.explode(F.array("shift", F.col("shift") + 1)))
         .withColumn("near", F.size(F.collect_set("offset").over(lane)) >= near)
-        .select("doc", "position", "item_id", "exact", "near")
-    )
+        .where("exact or near").select("doc", "position", "item_id", "exact", "near"), "passages")
+    discard(docs.sparkSession, made)
+    return passages
 
 
 def measure_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -120,7 +124,7 @@ def measure_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     A document is contaminated if a twentieth of its words or more are hit.
     """
     ids = lambda which: F.collect_set(F.when(which, F.col("item_id").cast("string")))
-    found = find_passages(docs, benchmark).where("exact or near").groupBy("doc").agg(
+    found = find_passages(docs, benchmark).groupBy("doc").agg(
         F.count_distinct(F.when(F.col("exact"), F.col("position"))).alias("n_hit"),
         ids(F.col("exact")).alias("item_ids"), ids(F.col("near")).alias("near_ids"))
     words = F.split("text", GAPS, -1)
