@@ -195,7 +195,7 @@ def components(links: DataFrame) -> DataFrame:
         small = hung.select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("least").alias("b"))
         edges = materialize(small.where("a != b").distinct(), "links")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
+        if now == state or not now[0]:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("label")).union(
                 edges.select("b", "b").distinct())
         state = now
