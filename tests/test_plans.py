@@ -2,6 +2,8 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from gavel.operators import extract, prices
 from gavel.operators.lots import distinct_keys
 from gavel.plans import stored_reports
@@ -46,3 +48,15 @@ def test_kind_filter_runs_before_the_python_stage(spark, sf001):
     assert order.index("Filter") < order.index("MapInArrow"), order
     scan = next(line for line in text.splitlines() if "ReadSchema" in line)
     assert "html" in scan
+
+
+def test_pages_that_landed_together_are_parsed_by_many_tasks(spark):
+    # Made-up pages: all lots pages lie in the first of eight partitions.
+    name = F.when(F.col("id") < 200, "AuctionLots").otherwise("Other")
+    pages = spark.range(0, 1600, 1, 8).select(
+        F.lit(1).cast("long").alias("cycle_id"), F.current_timestamp().alias("fetched_at"),
+        F.concat(F.lit("https://site.test/"), name, F.lit(".aspx?aid="), "id").alias("url"),
+        F.lit(200).alias("status"), F.lit("<title>Lots</title>").alias("html"))
+    parsed = extract.read_pages(spark, extract.scan_pages(pages), ("lots",))
+    per_task = [r[1] for r in parsed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 200 and max(per_task) <= 50, per_task
