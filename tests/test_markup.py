@@ -121,3 +121,10 @@ def test_title_text_is_not_markup():
     doc = markup.parse_document("<title>A &amp; B <i>not a tag</i></title><p>x</p>")
     title = next(n for n in markup.elements(doc) if n.tag == "title")
     assert title.children == ["A & B <i>not a tag</i>"]
+
+
+def test_equal_tags_are_read_once():
+    first, second, other = markup.elements(markup.parse_document(
+        "<i class=lot_num_1 title='a &amp; b'>1</i><i class=lot_num_1 title='a &amp; b'>2</i><i class=lot_num_2>3</i>").children[0].children[1])
+    assert first.attrs == {"class": "lot_num_1", "title": "a & b"} and first.attrs is second.attrs
+    assert other.attrs == {"class": "lot_num_2"}
