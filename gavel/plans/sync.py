@@ -102,14 +102,15 @@ def apply_cycles(store: Store, landed: Landed, cycles: list[int], allow=None, li
     spark, made = store.spark, []
     this = lambda df: df.where(F.col("cycle_id").isin(cycles))
     cards = lot_ops.distinct_keys(this(landed.sales))
-    selected = materialize(lot_ops.eligible_sales(select_sales(cards, allow, limit), this(landed.lots)), "selected", made=made)
+    seen = materialize(this(landed.lots), "seen-lots", made=made)  # several steps read them; their texts are cleaned once
+    selected = materialize(lot_ops.eligible_sales(select_sales(cards, allow, limit), seen), "selected", made=made)
     cycles = sorted(r[0] for r in cards.select("cycle_id").distinct().collect())
     if not cycles:
         discard(spark, made)
         return []
     first = cycles[0]
     processed = selected.where(F.col("skip_reason").isNull())
-    lots, details = of_sales(this(landed.lots), processed), this(landed.details)
+    lots, details = of_sales(seen, processed), materialize(this(landed.details), "seen-details", made=made)
     observations = materialize(lot_ops.bid_observations(lots, processed.select(*CARD_COLUMNS)), "observations", made=made)
 
     writes = materialize(folds.written_lots(observations, store.read("lots", before=first), details), "lot-writes", made=made)

@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from gavel.operators import prices
+from gavel.plans import sync
 from gavel.plans.landed import Landed
 from gavel.plans.sync import bring_up_to_date_into, cycle_stats, sync_cycles, sync_landed_cycles
 from gavel.schemas import LOT_PRICES
-from gavel.session import job_folder
+from gavel.session import job_folder, materialize
 from gavel.sinks.store import Store
 from tests import pages as P
 from tests.compare import spark_rows
@@ -288,3 +289,16 @@ def test_bring_up_to_date_twice_gives_the_same_view(spark):
     assert [(r[3], r[8]) for r in view] == [("x", None), ("y", 50.0), ("z", 4.0)]
     assert store.read("lot_prices").where("lot_id = 'z'").count() == 2
     assert spark_rows(bring_up_to_date_into(store, landed, readings)) == view
+
+
+def test_waiting_cycles_clean_each_record_once(spark, monkeypatch):
+    plans = {}
+
+    def noting(df, name="frozen", **options):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return materialize(df, name, **options)
+
+    monkeypatch.setattr(sync, "materialize", noting)
+    run(spark, scenario_rows())
+    assert [name for name, plan in plans.items() if "= lots)" in plan] == ["seen-lots"]
+    assert [name for name, plan in plans.items() if "= detail)" in plan] == ["seen-details"]
