@@ -191,7 +191,9 @@ def log_bids(store: Store, observations: DataFrame, cycles: list[int]) -> None:
 
 def append_lot_prices_into(store: Store, landed: Landed, cycle: int) -> None:
     """Make the cycle's changed bids that cycle's rows of the price log."""
-    log_bids(store, landed.observations.where(F.col("cycle_id") == cycle), [cycle])
+    made: list[str] = []
+    log_bids(store, materialize(landed.observations.where(F.col("cycle_id") == cycle), "observations", made=made), [cycle])
+    discard(store.spark, made)
 
 
 def append_lot_prices(spark: SparkSession, folder: str) -> DataFrame:

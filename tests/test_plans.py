@@ -2,10 +2,12 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from gavel.operators import extract, prices
 from gavel.operators.lots import distinct_keys
+from gavel.plans import landed as queries
 from gavel.plans import stored_reports
 from gavel.plans.landed import Landed
 from gavel.plans.sync import select_sales
@@ -60,3 +62,27 @@ def test_pages_that_landed_together_are_parsed_by_many_tasks(spark):
     parsed = extract.read_pages(spark, extract.scan_pages(pages), ("lots",))
     per_task = [r[1] for r in parsed.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 200 and max(per_task) <= 50, per_task
+
+
+def many_detail_pages(spark, copies: int):
+    """Made-up detail pages of one cycle, each landed ``copies`` times."""
+    return spark.range(0, 160 * copies, 1, 8).select(
+        F.lit(1).cast("long").alias("cycle_id"), F.lit("2026-05-04 10:00:00").cast("timestamp").alias("fetched_at"),
+        F.concat(F.lit("https://site.test/LotDetails.aspx?aid=1&lid="), F.col("id") % 160).alias("url"),
+        F.lit(200).alias("status"), F.lit("<title>Lot</title>").alias("html"))
+
+
+def test_copies_of_a_page_are_dropped_before_it_is_parsed(spark):
+    parsed = extract.read_pages(spark, extract.scan_pages(many_detail_pages(spark, copies=3)))
+    assert parsed.count() == 160
+
+
+# Shuffles of each query: one per kind of page it parses, and those of its own joins and groups.
+SHUFFLES = {
+    "extract_lots": 1,
+}
+
+
+@pytest.mark.parametrize("name", SHUFFLES)
+def test_records_are_cleaned_where_their_page_was_parsed(spark, sf0001, name):
+    assert plan(getattr(queries, name)(spark, sf0001)).count(" Exchange ") <= SHUFFLES[name]
