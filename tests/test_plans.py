@@ -80,6 +80,7 @@ def test_copies_of_a_page_are_dropped_before_it_is_parsed(spark):
 # Shuffles of each query: one per kind of page it parses, and those of its own joins and groups.
 SHUFFLES = {
     "extract_lots": 1,
+    "parse_bids": 2,
 }
 
 
