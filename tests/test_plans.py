@@ -87,3 +87,10 @@ SHUFFLES = {
 @pytest.mark.parametrize("name", SHUFFLES)
 def test_records_are_cleaned_where_their_page_was_parsed(spark, sf0001, name):
     assert plan(getattr(queries, name)(spark, sf0001)).count(" Exchange ") <= SHUFFLES[name]
+
+
+def test_written_pages_lie_as_evenly_as_they_were_parsed(spark):
+    pages = Landed(spark, "unused", pages=many_detail_pages(spark, copies=1), checkpointed=True)
+    per_file = [r[1] for r in pages.pages_of("detail").groupBy(F.input_file_name()).count().collect()]
+    pages.release()
+    assert sum(per_file) == 160 and max(per_file) <= 40, per_file
