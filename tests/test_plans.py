@@ -82,6 +82,7 @@ SHUFFLES = {
     "extract_lots": 1,
     "parse_bids": 2,
     "changed_bids": 3,
+    "detail_worklist": 4,
 }
 
 
