@@ -81,6 +81,7 @@ def test_copies_of_a_page_are_dropped_before_it_is_parsed(spark):
 SHUFFLES = {
     "extract_lots": 1,
     "parse_bids": 2,
+    "eligible_sales": 4,
     "changed_bids": 3,
     "detail_worklist": 4,
 }
