@@ -84,6 +84,7 @@ SHUFFLES = {
     "eligible_sales": 4,
     "changed_bids": 3,
     "detail_worklist": 4,
+    "lot_list_report": 0,
 }
 
 
