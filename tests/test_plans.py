@@ -82,6 +82,7 @@ SHUFFLES = {
     "extract_lots": 1,
     "parse_bids": 2,
     "eligible_sales": 4,
+    "enrich_lots": 3,
     "changed_bids": 3,
     "detail_worklist": 4,
     "lot_list_report": 0,
