@@ -84,6 +84,7 @@ SHUFFLES = {
     "eligible_sales": 4,
     "enrich_lots": 3,
     "changed_bids": 3,
+    "classify_lot_changes": 5,
     "detail_worklist": 4,
     "lot_list_report": 0,
 }
