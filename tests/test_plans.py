@@ -85,6 +85,7 @@ SHUFFLES = {
     "enrich_lots": 3,
     "changed_bids": 3,
     "classify_lot_changes": 5,
+    "guard_refresh": 5,
     "detail_worklist": 4,
     "lot_list_report": 0,
 }
