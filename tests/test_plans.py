@@ -83,6 +83,7 @@ SHUFFLES = {
     "parse_bids": 2,
     "eligible_sales": 4,
     "enrich_lots": 3,
+    "attach_auctioneer": 4,
     "extract_bid_observations": 4,
     "changed_bids": 3,
     "classify_lot_changes": 5,
