@@ -84,6 +84,7 @@ SHUFFLES = {
     "eligible_sales": 4,
     "enrich_lots": 3,
     "attach_auctioneer": 4,
+    "to_storage_rows": 6,
     "extract_bid_observations": 4,
     "changed_bids": 3,
     "classify_lot_changes": 5,
