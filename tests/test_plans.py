@@ -104,3 +104,8 @@ def test_written_pages_lie_as_evenly_as_they_were_parsed(spark):
     per_file = [r[1] for r in pages.pages_of("detail").groupBy(F.input_file_name()).count().collect()]
     pages.release()
     assert sum(per_file) == 160 and max(per_file) <= 40, per_file
+
+
+def test_pending_readings_are_shuffled_once(spark, sf0001):
+    text = plan(prices.catch_up_price_log(read_table(spark, sf0001, "lot_prices"), read_table(spark, sf0001, "bid_observations")))
+    assert text.count(" Exchange ") == 2  # the stored log, reduced, and the readings with it
