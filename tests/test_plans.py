@@ -72,6 +72,12 @@ def many_detail_pages(spark, copies: int):
         F.lit(200).alias("status"), F.lit("<title>Lot</title>").alias("html"))
 
 
+def test_more_pages_take_more_tasks_not_longer_ones(spark, monkeypatch):
+    monkeypatch.setattr(extract, "PAGES_PER_TASK", 10)
+    parsed = extract.read_pages(spark, extract.scan_pages(many_detail_pages(spark, copies=4)))
+    assert parsed.rdd.getNumPartitions() == 64
+
+
 def test_copies_of_a_page_are_dropped_before_it_is_parsed(spark):
     parsed = extract.read_pages(spark, extract.scan_pages(many_detail_pages(spark, copies=3)))
     assert parsed.count() == 160
