@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gavel.functions import bid_changed
 from gavel.operators.lots import seen_keys, first_per
 from gavel.operators.stored import lot_detail_state
-from gavel.schemas import LOT_KEY
+from gavel.schemas import BY_LOT, LOT_KEY
 
 NEWEST = ["scraped_at", "cycle_id", "has_bid", "bid"]  # a lot's rows in the order in which they count as latest
 
@@ -34,10 +34,10 @@ def written_lots(observations: DataFrame, stored_lots: DataFrame, details: DataF
     known = lambda c: F.coalesce(F.col(c), F.lit(False)).alias(c)
     rounds = (
         seen.join(results, ["cycle_id", "auction_id", "lot_id"], "left")
-        .groupBy(*LOT_KEY).agg(F.sort_array(F.collect_list(F.struct(
+        .groupBy(*BY_LOT).agg(F.sort_array(F.collect_list(F.struct(
             "cycle_id", known("has_result"), known("has_text"), known("has_gallery")))).alias("rounds"))
     )
-    state = lot_detail_state(stored_lots.join(rounds.select(*LOT_KEY), LOT_KEY, "left_semi"))
+    state = lot_detail_state(stored_lots.join(rounds.select(*LOT_KEY), BY_LOT, "left_semi"))
     start = F.struct(
         F.col("complete").isNotNull().alias("stored"), known("has_description"), known("has_images"),
         F.array().cast("array<struct<cycle_id:bigint,action:string>>").alias("writes"))
@@ -53,14 +53,14 @@ def written_lots(observations: DataFrame, stored_lots: DataFrame, details: DataF
             F.when(action.isNull(), lot["writes"]).otherwise(F.concat(lot["writes"], F.array(write))).alias("writes"))
 
     writes = F.aggregate("rounds", start, step, lambda lot: lot["writes"])
-    return rounds.join(state, LOT_KEY, "left").select(*LOT_KEY, F.explode(writes).alias("write")).select(
+    return rounds.join(state, BY_LOT, "left").select(*LOT_KEY, F.explode(writes).alias("write")).select(
         "write.cycle_id", *LOT_KEY, "write.action")
 
 
 def newest_rows(prices: DataFrame, by: list[str]) -> DataFrame:
     """The latest row of each lot and ``by``, as in ``latest_bids``: scraped_at, cycle_id, has_bid, bid."""
     order = F.struct("scraped_at", "cycle_id", F.col("bid").isNotNull().alias("has_bid"), "bid")
-    return prices.groupBy(*LOT_KEY, *by).agg(F.max(order).alias("r")).select(*LOT_KEY, *by, "r.*")
+    return prices.groupBy(*BY_LOT, *by).agg(F.max(order).alias("r")).select(*LOT_KEY, *by, "r.*")
 
 
 def logged_bids(observations: DataFrame, recorded: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def logged_bids(observations: DataFrame, recorded: DataFrame) -> DataFrame:
     are all compared with the same bid, so repeated readings give repeated rows.
     """
     row = lambda: F.struct("scraped_at", "cycle_id", F.col("bid").isNotNull().alias("has_bid"), "bid")
-    readings = observations.groupBy(*LOT_KEY).agg(F.array_sort(
+    readings = observations.groupBy(*BY_LOT).agg(F.array_sort(
         F.collect_list(F.struct(F.col("cycle_id").alias("cycle"), row().alias("row")))).alias("readings"))
     last = recorded.select(*LOT_KEY, F.struct(*NEWEST).alias("last"))
     kind = "struct<scraped_at:timestamp,cycle_id:bigint,has_bid:boolean,bid:double>"
@@ -88,5 +88,5 @@ def logged_bids(observations: DataFrame, recorded: DataFrame) -> DataFrame:
             F.when(changed, F.concat(lot["logged"], F.array(row))).otherwise(lot["logged"]).alias("logged"))
 
     logged = F.aggregate("readings", start, step, lambda lot: lot["logged"])
-    return readings.join(last, LOT_KEY, "left").select(*LOT_KEY, F.explode(logged).alias("row")).select(
+    return readings.join(last, BY_LOT, "left").select(*LOT_KEY, F.explode(logged).alias("row")).select(
         *LOT_KEY, "row.bid", "row.scraped_at", "row.cycle_id")

@@ -97,11 +97,12 @@ def apply_cycles(store: Store, landed: Landed, cycles: list[int], allow=None, li
     """Apply ``cycles``, in ascending order, to the store; returns their counters.
 
     All cycles go through the same few jobs, however many they are: what one cycle leaves for the next is folded per
-    lot (``gavel.operators.folds``).  Cycles whose list pages hold no cards are passed over.
+    lot (``gavel.operators.folds``).  Cycles whose list pages hold no cards are passed over.  Each kind of record is
+    written once, cleaned, by the tasks that parse its pages.
     """
     spark, made = store.spark, []
     this = lambda df: df.where(F.col("cycle_id").isin(cycles))
-    cards = lot_ops.distinct_keys(this(landed.sales))
+    cards = materialize(lot_ops.distinct_keys(this(landed.sales)), "cards", made=made)
     seen = materialize(this(landed.lots), "seen-lots", made=made)  # several steps read them; their texts are cleaned once
     selected = materialize(lot_ops.eligible_sales(select_sales(cards, allow, limit), seen), "selected", made=made)
     cycles = sorted(r[0] for r in cards.select("cycle_id").distinct().collect())
@@ -181,9 +182,8 @@ def sync_cycles(spark: SparkSession, folder: str, allow: DataFrame | None = None
     All listed sales are synced unless ``allow`` (a table with an auction_id
     column) or ``limit`` (sales per cycle) says otherwise.
     """
-    store, landed = new_store(spark, folder), Landed(spark, folder, checkpointed=True)
+    store, landed = new_store(spark, folder), Landed(spark, folder)
     sync_landed_cycles(store, landed, allow=allow, limit=limit)
-    landed.release()
     return cycle_stats(store)
 
 
@@ -196,9 +196,8 @@ def bring_up_to_date_into(store: Store, landed: Landed, observations: DataFrame)
 
 def bring_up_to_date(spark: SparkSession, folder: str) -> DataFrame:
     """The latest bid on every lot of a live auction once all readings and pages are in the stored tables."""
-    landed = Landed(spark, folder, checkpointed=True)
+    landed = Landed(spark, folder)
     view = bring_up_to_date_into(new_store(spark, folder), landed, read_table(spark, folder, "bid_observations"))
-    landed.release()
     return view
 
 
@@ -224,9 +223,8 @@ def live_view_changes_into(store: Store, landed: Landed, observations: DataFrame
 
 def live_view_changes(spark: SparkSession, folder: str) -> DataFrame:
     """What bringing the folder's tables up to date changes in the latest bids on lots of live auctions."""
-    landed = Landed(spark, folder, checkpointed=True)
+    landed = Landed(spark, folder)
     changes = live_view_changes_into(new_store(spark, folder), landed, read_table(spark, folder, "bid_observations"))
-    landed.release()
     return changes.select(*LOT_KEY, "change", "auction_title", "lot_title", "image_url", "location", "lot_url",
                           "latest_bid", "last_updated", "old_bid")
 
@@ -236,10 +234,9 @@ def compact_store(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns per stored table its rows and how many files a full read opens before and after.
     """
-    store, landed = new_store(spark, folder), Landed(spark, folder, checkpointed=True)
+    store, landed = new_store(spark, folder), Landed(spark, folder)
     catch_up_price_log_into(store, read_table(spark, folder, "bid_observations"))
     sync_landed_cycles(store, landed, compact=False)
-    landed.release()
     names = ("auction_state", "lots", "lot_prices")
     before = {name: store.files(name) for name in names}
     for name in STORED:

@@ -17,7 +17,7 @@ from gavel.functions import is_blank
 from gavel.operators import extract, folds, prices, reports, stored
 from gavel.operators import lots as lot_ops
 from gavel.plans.landed import Landed
-from gavel.schemas import AUCTION_COLUMNS, LOT_KEY, LOT_STORE_COLUMNS
+from gavel.schemas import AUCTION_COLUMNS, BY_LOT, LOT_KEY, LOT_STORE_COLUMNS
 from gavel.session import discard, job_folder, materialize
 from gavel.sinks.exports import write_json_lines
 from gavel.sinks.store import CAUGHT_UP, Store, with_auctioneer, write_by_cycle
@@ -109,7 +109,7 @@ def upsert_lots(spark: SparkSession, folder: str) -> DataFrame:
 def new_lot_rows(landed: Landed, stored_lots: DataFrame, cycle: int) -> DataFrame:
     """Storage rows of the cycle's lots that have no stored row (first row per key)."""
     in_cycle = landed.storage_rows.where(F.col("cycle_id") == cycle)
-    return first_storage_rows(in_cycle.join(stored_lots.select(*LOT_KEY), LOT_KEY, "left_anti"))
+    return first_storage_rows(in_cycle.join(stored_lots.select(*LOT_KEY), BY_LOT, "left_anti"))
 
 
 def append_new_lots_into(store: Store, landed: Landed, cycle: int) -> DataFrame:
@@ -180,8 +180,8 @@ def log_bids(store: Store, observations: DataFrame, cycles: list[int]) -> None:
     again replaces their rows with the same ones.
     """
     made: list[str] = []
-    seen = observations.select(*LOT_KEY).distinct()
-    recorded = store.newest_bids(cycles[0]).join(seen, LOT_KEY, "left_semi")
+    seen = observations.select(*BY_LOT).distinct()
+    recorded = store.newest_bids(cycles[0]).join(seen, BY_LOT, "left_semi")
     logged = materialize(folds.logged_bids(observations, recorded), "logged-bids", made=made)
     step = F.col("cycle_id").alias("step")
     store.write_steps("lot_prices", with_auctioneer(logged, "lot_prices").select("*", step), cycles)

@@ -40,7 +40,7 @@ from gavel.operators.folds import newest_rows
 from gavel.session import discard, materialize
 from gavel.sources.tables import read_table, table_path
 
-KEYS = {"auction_state": ["auction_id"], "lots": schemas.LOT_KEY}
+KEYS = {"auction_state": ["auction_id"], "lots": schemas.BY_LOT}
 STEP = T.StructField("step", T.LongType(), True)
 CAUGHT_UP = 1 << 40  # less than its cycle is the step of rows that fold older readings in; it replaces no cycle
 FAN = 8  # steps, or merges of one size, from which on they are merged

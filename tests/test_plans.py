@@ -115,3 +115,8 @@ def test_written_pages_lie_as_evenly_as_they_were_parsed(spark):
 def test_pending_readings_are_shuffled_once(spark, sf0001):
     text = plan(prices.catch_up_price_log(read_table(spark, sf0001, "lot_prices"), read_table(spark, sf0001, "bid_observations")))
     assert text.count(" Exchange ") == 2  # the stored log, reduced, and the readings with it
+
+
+def test_lots_are_sorted_by_the_column_that_tells_them_apart(spark, sf0001):
+    text = plan(prices.catch_up_price_log(read_table(spark, sf0001, "lot_prices"), read_table(spark, sf0001, "bid_observations")))
+    assert set(re.findall(r"Sort \[(\w+)#", text)) == {"lot_id"}
